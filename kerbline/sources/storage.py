@@ -1,0 +1,112 @@
+"""Small files and working folders on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from typing import Any
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+from kerbline.errors import MissingInputError
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path as Hadoop knows it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_segment(name: str) -> str:
+    """A name from the data as one safe folder name. Different names stay different."""
+    segment = quote(name, safe="")
+    # Spark hides names that start with a dot or an underscore, and '..' would leave the folder.
+    return segment if segment[:1].isalnum() else f"@{segment}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When the file or folder was last changed, in seconds since the epoch."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime() / 1000
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path)
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step. A file takes the place of an older file of that name."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(source_path, target_path):
+        # HDFS only renames onto an existing file when it is told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(source_path, target_path, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        raise MissingInputError(f"{path} does not exist")
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see either its old or its new text, never a part."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, draft_path = _resolve(spark, draft)
+    stream = file_system.create(draft_path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused path under the shared folder that ``spark.checkpoint.dir`` names."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise MissingInputError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/kerbline/{label}-{uuid.uuid4().hex}"
+
+
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this run took from ``work_folder`` removed when the application ends."""
+    file_system, hadoop_path = _resolve(spark, own_folder)
+    file_system.deleteOnExit(hadoop_path)

@@ -1,0 +1,98 @@
+"""A publishable warehouse from a faulty release, by setting the faulty rows aside."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbline.config import DEFAULTS, Settings
+from kerbline.functions import rules
+from kerbline.functions.text import cleaned
+from kerbline.ingest.catalogue import Retrieval
+from kerbline.operators.execution import run_concurrently
+from kerbline.operators.joins import join_lookup, repeated_keys
+from kerbline.quality.validation import QualityReport, validate_warehouse
+from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, MATCH_NAME
+from kerbline.sources.stored import VersionedFolder, write_parquet
+from kerbline.warehouse.build import CORE_SOURCES, Warehouse, require_sources, write_warehouse
+from kerbline.warehouse.dimensions import bridge_lga_name
+from kerbline.warehouse.facts import with_match_name
+
+
+@dataclass(frozen=True)
+class ScreenedBuild:
+    """What a screened build wrote. It became the current warehouse if its report passed."""
+
+    warehouse: Warehouse
+    quarantined_crashes: DataFrame
+    quarantined_population: DataFrame
+    report: QualityReport
+
+    def outcomes(self) -> DataFrame:
+        """Crashes and casualties per year that were 'loaded' or set aside for each reason."""
+        loaded = self.warehouse["fact_crash"].select(F.lit("loaded"), "year_key", CASUALTY_TOTAL)
+        set_aside = self.quarantined_crashes.select(F.col("reason").alias("outcome"), "crash_year", CASUALTY_TOTAL)
+        return (
+            set_aside.union(loaded)
+            .groupBy("outcome", "crash_year")
+            .agg(F.count("*").alias("crash_count"), F.sum(CASUALTY_TOTAL).alias("all_casualties"))
+        )
+
+
+def screen_population(wide_population: DataFrame) -> DataFrame:
+    """Add a ``reason`` to the population rows that share their match name with another."""
+    shared = F.count(MATCH_NAME).over(Window.partitionBy(MATCH_NAME)) > 1
+    return with_match_name(wide_population).withColumn("reason", F.when(shared, "shared_match_name")).drop(MATCH_NAME)
+
+
+def screen_crashes(raw: DataFrame, sound_population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to the unchanged rows the first ``reason`` for which each would stop a build or fail a check."""
+    keyed = raw.withColumns({"_ref": cleaned(CRASH_REF), "_area": cleaned(AREA)})
+    unmatched = (
+        bridge_lga_name(keyed.select(F.col("_area").alias(AREA)))
+        .join(with_match_name(sound_population), MATCH_NAME, "left")
+        .select(F.col("tmr_lga_name").alias("_area"), F.isnull("lga_code_2025").alias("_unmatched"))
+    )
+    flagged = join_lookup(join_lookup(keyed, repeated_keys(keyed, ["_ref"]), ["_ref"]), unmatched, ["_area"])
+    reason = (
+        F.when(F.isnull("_ref"), "no_reference")
+        .when(F.isnotnull("row_count"), "repeated_reference")
+        .when(F.isnull("crash_year") | ~settings.release_years.covers("crash_year"), "bad_year")
+        .when(rules.stray_coordinates(settings.bounds), "bad_coordinates")
+        .when(rules.negative_counts(), "negative_count")
+        .when(rules.wrong_total(), "total_mismatch")
+        .when(F.col("_unmatched"), "unmatched_area")
+    )
+    return flagged.select(*raw.columns, reason.alias("reason"))
+
+
+def _accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnull("reason")).drop("reason")
+
+
+def build_screened(
+    sources: Mapping[str, DataFrame], retrieval: Retrieval, root: str, settings: Settings = DEFAULTS
+) -> ScreenedBuild:
+    """Quarantine the faulty rows, build from the rest, and make the build current if its checks pass."""
+    require_sources(sources, CORE_SOURCES)
+    raw = sources["crash_locations"]
+    versions = VersionedFolder(raw.sparkSession, root)
+    folder = versions.new_folder()
+    population = screen_population(sources["lga_population"])
+    crashes = screen_crashes(raw, _accepted(population), settings)
+    accepted = {**sources, "crash_locations": _accepted(crashes), "lga_population": _accepted(population)}
+
+    warehouse, rejected_crashes, rejected_population, source_rows = run_concurrently(
+        raw.sparkSession,
+        lambda: write_warehouse(accepted, retrieval, folder, settings),
+        lambda: write_parquet(crashes.dropna(subset="reason"), f"{folder}/quarantine/crash_locations"),
+        lambda: write_parquet(population.dropna(subset="reason"), f"{folder}/quarantine/lga_population"),
+        raw.count,
+    )
+    report = validate_warehouse(warehouse, source_rows - rejected_crashes.count(), folder, settings)
+    if report.passed:
+        versions.publish(folder)
+    return ScreenedBuild(warehouse, rejected_crashes, rejected_population, report)

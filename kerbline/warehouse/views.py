@@ -1,0 +1,43 @@
+"""The warehouse under the table and view names that analysts use in SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from kerbline.analytics import burden, circumstances, priority, tallies
+from kerbline.config import DEFAULTS, Settings
+from kerbline.warehouse.build import Warehouse
+
+
+def analytical_views(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """The five views. The factor view needs the factor tally, which a core-only warehouse lacks."""
+    crashes = warehouse.crashes
+    area_years = burden.area_yearly(crashes, warehouse["fact_lga_population"], settings)
+    views = {
+        "vw_state_yearly_burden": burden.state_yearly(crashes, settings),
+        "vw_lga_yearly_burden": area_years,
+        "vw_lga_recent_priority": priority.area_priority(area_years, settings),
+        "vw_recent_crash_context": circumstances.crash_context(crashes, settings),
+    }
+    if "fact_crash_factor_profile" in warehouse.tables:
+        views["vw_police_region_factor_profile"] = tallies.factors_yearly(warehouse["fact_crash_factor_profile"])
+    return views
+
+
+def register_views(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Make all tables and views available to ``spark.sql`` in this session, and return them by name."""
+    named = {**warehouse.tables, **analytical_views(warehouse, settings)}
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(name)
+    return named
+
+
+def run_sql(
+    warehouse: Warehouse, statement: str, args: Mapping[str, Any] | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run an analyst's statement, with ``args`` bound to its ``:name`` parameters."""
+    register_views(warehouse, settings)
+    return warehouse.spark.sql(statement, args=dict(args or {}))
