@@ -23,12 +23,14 @@ listed AS (
            logical_name || coalesce(nullif(lower(regexp_extract(
                regexp_replace(entry ->> 'url', '^[a-z]+://[^/?#]*|[?#].*', '', 'g'), '[^/](\.[^./]+)$', 1)), ''),
                if((entry ->> 'url') IS NULL, NULL, '.csv')) AS local_file,
-           (SELECT count(*) FROM source_files f WHERE f.url = (entry ->> 'url')) AS file_count,
+           coalesce(downloaded, 0) AS file_count,
            CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 1
                 WHEN (document -> 'success')::VARCHAR IS DISTINCT FROM 'true' THEN 2
                 WHEN entry IS NULL THEN 3 WHEN file_count = 0 THEN 4 ELSE 5 END AS step,
            ['unreadable', 'refused', 'missing_resources', 'download_failed', 'good'][step] AS status
     FROM entries
+    LEFT JOIN (SELECT url AS address, count(*) AS downloaded FROM source_files GROUP BY ALL)
+           ON address = (entry ->> 'url')
 ),
 good AS (
     SELECT retrieval_id, lag(retrieval_id) OVER in_time AS previous_retrieval_id,

@@ -40,7 +40,7 @@ def same_location(left: str, right: str) -> str:
 
 def tidy(table: str) -> str:
     """A subquery for the cleaned table."""
-    rewrites = {"string": clean, "double": lambda name: f"nullif({name}, 'nan'::DOUBLE)"}
+    rewrites = {"string": clean, "double": lambda name: f"if(isnan({name}), NULL, {name})"}
     columns = (
         f"{rewrites.get(field.dataType.simpleString(), str)(field.name)} AS {field.name}"
         for field in SOURCE_SCHEMAS[table]

@@ -44,12 +44,14 @@ SELECT row_number() OVER (ORDER BY rounded_rate DESC NULLS LAST, lga) AS positio
 FROM areas WHERE fsi >= 100 QUALIFY position <= 20
 """
 
-TWO_TRACK_SHORTLIST = f"""{AREAS}
+TWO_TRACK_SHORTLIST = f"""{AREAS},
+b AS (SELECT lga, position FROM ({TOP_BURDEN_AREAS})),
+r AS (SELECT lga, position FROM ({TOP_RATE_AREAS}))
 SELECT lga, CASE WHEN r.position IS NULL THEN 'burden' WHEN b.position IS NULL THEN 'diagnostic' ELSE 'both' END
            AS track,
        b.position AS burden_position, r.position AS rate_position, fsi AS {_FSI},
        erp AS population_person_years, rounded_rate AS rate_per_100k
-FROM ({TOP_BURDEN_AREAS}) b FULL JOIN ({TOP_RATE_AREAS}) r USING (lga) JOIN areas USING (lga)
+FROM b FULL JOIN r USING (lga) JOIN areas USING (lga)
 """
 
 PERSISTENT_HIGH_BURDEN = f"""{AREAS}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.config import DEFAULTS, Settings
 from kerbline.plans import inputs
 from kerbline.schemas import CASUALTY_TOTAL, CRASH_REF, FSI
-from kerbline.sources.tables import read_source
+from kerbline.sources.tables import read_source, source_path
 from kerbline.streaming.feeds import replay
 from kerbline.streaming.loads import FactLoad, FileManifest
 from kerbline.streaming.revisions import AreaYearBurden, CrashUpsert, QualityMonitor
@@ -64,13 +64,13 @@ def dim_location_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_crash_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the revisions into a table of each revised crash's current state."""
     job = CrashUpsert(spark, inputs.output_folder(spark, output, "crashes"))
-    return _in_brief(replay(_revisions(spark, data_dir), job), "revision_id", "revised_at", "withdrawn")
+    return _in_brief(replay(source_path(spark, data_dir, "crash_revisions"), job), "revision_id", "revised_at", "withdrawn")
 
 
 def stream_area_year_burden(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start each area's yearly burden from the release, and keep it current as the revisions stream in."""
     job = AreaYearBurden(spark, inputs.output_folder(spark, output, "burden"))
-    return replay(_revisions(spark, data_dir), job.start_from(_released(spark, data_dir)))
+    return replay(source_path(spark, data_dir, "crash_revisions"), job.start_from(_released(spark, data_dir)))
 
 
 def stream_quality_monitor(
@@ -78,7 +78,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch the revision feed day by day for records that break the row checks."""
     job = QualityMonitor(spark, inputs.output_folder(spark, output, "monitor"), settings)
-    return replay(_revisions(spark, data_dir), job)
+    return replay(source_path(spark, data_dir, "crash_revisions"), job)
 
 
 def stream_fact_load(
@@ -87,10 +87,10 @@ def stream_fact_load(
     """Stream the crashes into the fact stored by year, and return its control totals."""
     population = read_source(spark, data_dir, "lga_population")
     job = FactLoad(spark, inputs.output_folder(spark, output, "fact"), population, settings)
-    return replay(_released(spark, data_dir), job)
+    return replay(source_path(spark, data_dir, "crash_locations"), job)
 
 
 def stream_file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Checksum the raw files as they stream in, and flag those whose content was already delivered."""
     job = FileManifest(spark, inputs.output_folder(spark, output, "manifest"))
-    return replay(read_source(spark, data_dir, "source_files"), job)
+    return replay(source_path(spark, data_dir, "source_files"), job)

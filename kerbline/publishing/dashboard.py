@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.analytics import burden, priority, tallies
 from kerbline.config import DEFAULTS, Settings
-from kerbline.operators.execution import collect_summary, map_concurrently, materialise
-from kerbline.operators.ranking import position_by
+from kerbline.operators.execution import collect_summary, materialise, run_concurrently
 from kerbline.operators.reshaping import rows_for
 from kerbline.schemas import FSI
 from kerbline.sources import storage
@@ -43,29 +42,25 @@ def _metadata(settings: Settings) -> dict[str, str]:
     }
 
 
-def _sections(warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
-    """Each section's rows with their ``position``."""
-    area_years = burden.area_yearly(warehouse.crashes, warehouse["fact_lga_population"], settings)
-    areas = materialise(priority.area_priority(area_years, settings))
-    trend = burden.recent_trend(burden.state_yearly(warehouse.crashes, settings), settings)
-    regions = tallies.factors_in_period(tallies.factors_yearly(warehouse["fact_crash_factor_profile"]), settings)
-    busiest_first = position_by([F.desc_nulls_last("crash_count"), "police_region"])
-    return {
-        "statewide_trend": trend.withColumn("position", position_by(["year_key"])),
-        "top_burden_lgas": priority.top_burden(areas, settings),
-        "top_rate_lgas_min_100_fsi": priority.top_rate(areas, settings),
-        "police_region_factor_profile": regions.withColumn("position", busiest_first),
-    }
-
-
 def write_dashboard(warehouse: Warehouse, folder: str, settings: Settings = DEFAULTS) -> None:
     """Replace the dashboard document in the folder."""
-    sections = map_concurrently(
-        warehouse.spark,
-        lambda _, rows: collect_summary(rows.orderBy("position").drop("position")),
-        _sections(warehouse, settings),
-    )
-    storage.write_json(warehouse.spark, f"{folder}/{DASHBOARD_FILE}", {"metadata": _metadata(settings), **sections})
+
+    def trend() -> list[dict]:
+        return collect_summary(burden.recent_trend(burden.state_yearly(warehouse["fact_crash"], settings), settings))
+
+    def shortlists() -> list[list[dict]]:
+        area_years = burden.area_yearly(warehouse.crashes, warehouse["fact_lga_population"], settings)
+        areas = materialise(priority.area_priority(area_years, settings))
+        tops = (priority.top_burden(areas, settings), priority.top_rate(areas, settings))
+        return [collect_summary(top.orderBy("position")) for top in tops]
+
+    def regions() -> list[dict]:
+        shares = tallies.factors_in_period(tallies.factors_yearly(warehouse["fact_crash_factor_profile"]), settings)
+        return collect_summary(shares.orderBy(F.desc_nulls_last("crash_count"), "police_region"))
+
+    years, tops, factors = run_concurrently(warehouse.spark, trend, shortlists, regions)
+    document = {"metadata": _metadata(settings), **dict(zip(_CHARTS, [years, *tops, factors]))}
+    storage.write_json(warehouse.spark, f"{folder}/{DASHBOARD_FILE}", document)
 
 
 def chart_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +82,6 @@ def chart_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """The burden shortlist as the document in the folder has it."""
-    schema = f"top_burden_lgas array<struct<lga string, fatalities long, hospitalisations long, {FSI} long>>"
-    return (
-        spark.read.json(f"{folder}/{DASHBOARD_FILE}", schema, multiLine=True)
-        .select(F.posexplode("top_burden_lgas").alias("index", "area"))
-        .select((F.col("index").cast("long") + 1).alias("position"), "area.*")
-    )
+    area = f"position long, lga string, fatalities long, hospitalisations long, {FSI} long"
+    document = spark.read.json(f"{folder}/{DASHBOARD_FILE}", f"top_burden_lgas array<struct<{area}>>", multiLine=True)
+    return document.select(F.inline("top_burden_lgas"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbline.sources import storage
+from kerbline.sources.stored import VersionedFolder
 
 # Bounds the work of one batch, and so what a failure can lose, when a backlog is taken in.
 DEFAULT_BATCH_BYTES = 64 << 30
@@ -33,6 +34,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def arranged(self, history: DataFrame) -> DataFrame:
+        """The rows to replay, laid out over tasks in the way that suits the job."""
+        return history
+
     def no_rows(self) -> DataFrame:
         """An empty batch of the feed, from which the layouts of the job's tables follow."""
         return self.spark.createDataFrame([], self.schema)
@@ -49,23 +54,34 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
 
-def replay(history: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from a stored table, and return its result.
+def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Backfill a job from a stored Parquet table in several batches, and return its result.
 
-    The table's rows reach the job's inbox in several deliveries and in no particular order. The job runs once
-    for each, resuming from its checkpoint just as it does on a schedule.
+    A table that is a folder of files is streamed where it lies. A single file cannot be a stream's source, so
+    it is first cut into deliveries, and the job runs once for each, resuming from its checkpoint as it does on
+    a schedule. Either way, a replay that is run again takes in only what is left.
     """
-    pending = storage.work_folder(job.spark, "deliveries")
-    delivery = (F.rand(seed=0) * deliveries).cast("int")
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
-    folders = storage.subfolders(job.spark, pending)
-    if not folders:
-        # Even an empty table makes one delivery, so that the job creates its tables.
-        folders = [f"{pending}/empty"]
-        history.write.parquet(folders[0])
-
+    spark = job.spark
+    if storage.is_folder(spark, table):
+        job.drain(table, min(storage.size(spark, table) // batches + 1, DEFAULT_BATCH_BYTES))
+        return job.result()
+
+    backlog = VersionedFolder(spark, f"{job.root}/backlog")
+    if not backlog.exists():
+        with backlog.replacing() as folder:
+            _cut_into_deliveries(job.arranged(spark.read.schema(job.schema).parquet(table)), folder, batches)
     inbox = f"{job.root}/inbox"
-    for folder in folders:
-        storage.move(job.spark, folder, f"{inbox}/{uuid.uuid4().hex}")
+    pending = storage.subfolders(spark, backlog.current())
+    for delivery in pending:
+        storage.move(spark, delivery, f"{inbox}/{uuid.uuid4().hex}")
+        job.drain(inbox)
+    if not pending:
         job.drain(inbox)
     return job.result()
+
+
+def _cut_into_deliveries(rows: DataFrame, folder: str, deliveries: int) -> None:
+    rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries)).write.partitionBy("delivery").parquet(folder)
+    if not storage.subfolders(rows.sparkSession, folder):
+        # Even an empty table makes one delivery, so that the job creates its tables.
+        rows.write.parquet(f"{folder}/empty")

@@ -17,7 +17,7 @@ def analytical_views(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dic
     crashes = warehouse.crashes
     area_years = burden.area_yearly(crashes, warehouse["fact_lga_population"], settings)
     views = {
-        "vw_state_yearly_burden": burden.state_yearly(crashes, settings),
+        "vw_state_yearly_burden": burden.state_yearly(warehouse["fact_crash"], settings),
         "vw_lga_yearly_burden": area_years,
         "vw_lga_recent_priority": priority.area_priority(area_years, settings),
         "vw_recent_crash_context": circumstances.crash_context(crashes, settings),

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from kerbline.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import expected_resources, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,13 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), expected_resources=expected_resources())
