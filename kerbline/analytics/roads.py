@@ -22,11 +22,14 @@ from kerbline.schemas import FSI
 
 def _at_junctions(crashes: DataFrame, settings: Settings) -> DataFrame:
     """Recent crashes between two different streets, with those in order as ``street_a`` and ``street_b``."""
-    streets = ascii_lower("crash_street"), ascii_lower("crash_street_intersecting")
+    streets = F.struct(ascii_lower("crash_street").alias("one"), ascii_lower("crash_street_intersecting").alias("other"))
     return (
         recent_placed(crashes, settings)
-        .where(streets[1] != streets[0])
-        .withColumns({"street_a": F.least(*streets), "street_b": F.greatest(*streets)})
+        .where(F.isnotnull("crash_street_intersecting"))
+        # Out of a generator, the names are lowered once and not again in the filter.
+        .select("*", F.inline(F.array(streets)))
+        .where(F.col("one") != F.col("other"))
+        .withColumns({"street_a": F.least("one", "other"), "street_b": F.greatest("one", "other")})
     )
 
 

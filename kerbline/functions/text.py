@@ -14,9 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
-WHITE_SPACE = ASCII_WHITE_SPACE + (
-    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -31,18 +30,30 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip_sql(text: str) -> str:
-    """Strip Unicode white space.
+def _is_tidy_sql(text: str) -> str:
+    """A cheap test on the first and last byte that spares nearly every value the far slower trimming."""
+    last_byte = f"substring(binary({text}), -1)"
+    return f"{text} > '!' AND {text} < '~' AND contains(binary('{string.ascii_letters}{string.digits}'), {last_byte})"
 
-    Trimming takes time in proportion to the set of characters, so ASCII text is given the short set.
-    """
-    characters = f"if(length({text}) = octet_length({text}), '{ASCII_WHITE_SPACE}', '{WHITE_SPACE}')"
-    return f"btrim({text}, {characters})"
+
+def strip_sql(text: str) -> str:
+    """Strip Unicode white space."""
+    return f"if({_is_tidy_sql(text)}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
 def clean_sql(text: str) -> str:
     """Strip Unicode white space and turn blank text into null."""
-    return f"nullif({strip_sql(text)}, '')"
+    return f"if({_is_tidy_sql(text)}, {text}, nullif(btrim({text}, '{WHITE_SPACE}'), ''))"
+
+
+def own_method_sql(value: str) -> str:
+    """The same value, in a form that Spark compiles to a method of its own.
+
+    Spark inlines a whole projection into one method, and the JVM only interprets methods above 8000 bytes.
+    A repeated expression is computed once and moved out of line, which makes wide projections about three
+    times as fast.
+    """
+    return f"greatest({value}, {value})"
 
 
 def stripped(column: str) -> Column:
@@ -55,9 +66,13 @@ def cleaned(column: str) -> Column:
     return F.expr(clean_sql(quoted(column)))
 
 
+def _letter_by_letter_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(_letter_by_letter_lower(text))
 
 
 @cache
@@ -72,6 +87,6 @@ def fold_case(text: Column) -> Column:
     folds = F.str_to_map(F.lit(_non_ascii_folds()))
     return F.aggregate(
         F.regexp_extract_all(text, F.lit(r"\P{ASCII}"), 0),
-        ascii_lower(text),
+        _letter_by_letter_lower(text),
         lambda folded, each: F.replace(folded, each, F.coalesce(F.try_element_at(folds, each), each)),
     )

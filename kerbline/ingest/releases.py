@@ -32,7 +32,7 @@ from kerbline.schemas import (
     TALLY_COUNTS,
     TALLY_SCHEMAS,
 )
-from kerbline.sources.csv_text import parse_headers, parse_records
+from kerbline.sources.csv_text import header_line, parse_headers, parse_records
 
 # A crash counts as changed between releases when one of these differs.
 COMPARED_COLUMNS = ("crash_year", AREA, "crash_severity", *CASUALTY_COMPONENTS, CASUALTY_TOTAL)
@@ -53,7 +53,7 @@ def _downloads(files: DataFrame, urls: Iterable[str]) -> DataFrame:
 
 def _staged(files: DataFrame, urls: Iterable[str], schema: StructType, columns: Sequence[str]) -> DataFrame:
     wanted = StructType([schema[name] for name in columns])
-    return clean_values(parse_records(spread(_downloads(files, urls), "file_id"), wanted), columns)
+    return clean_values(parse_records(spread(_downloads(files, urls), run_rows=1), wanted), columns)
 
 
 def stage_crashes(retrievals: Sequence[Retrieval], files: DataFrame) -> DataFrame:
@@ -92,11 +92,12 @@ def header_drift(retrievals: Sequence[Retrieval], files: DataFrame) -> DataFrame
         [(name, url, field.name, True) for name, url in listed for field in RELEASE_SCHEMAS.get(name, ())],
         "logical_name string, url string, column_name string, expected boolean",
     )
+    headers = _downloads(files, _urls(retrievals)).groupBy("url", header_line().alias("content")).count()
     found = (
-        parse_headers(spread(_downloads(files, _urls(retrievals)), "file_id"))
+        parse_headers(headers)
         .groupBy("url", "column_name")
         .agg(
-            F.count("*").alias("file_count"),
+            F.sum("count").alias("file_count"),
             F.min("raw_header").alias("raw_header"),
             F.min("position").alias("position"),
         )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from kerbline.errors import RejectedDataError
 from kerbline.functions.names import column_name
 from kerbline.functions.numbers import integer_sql, real_sql
-from kerbline.functions.text import clean_sql, quoted, strip_sql
+from kerbline.functions.text import clean_sql, own_method_sql, quoted, strip_sql
 
 # The cell texts that mean "no value" in published CSV files. They match before any stripping.
 MISSING_VALUES = (
@@ -80,7 +80,8 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def clean_values(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Strip Unicode white space and turn blank text and NaN into null, in all columns or ``only`` some."""
-    return _rewrite_by_type(rows, {"string": clean_sql, "double": _nan_as_null_sql}, only)
+    rewrites = {"string": lambda text: own_method_sql(clean_sql(text)), "double": _nan_as_null_sql}
+    return _rewrite_by_type(rows, rewrites, only)
 
 
 def typed_projection(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import TYPE_CHECKING, Any, TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,8 @@ Function = TypeVar("Function", bound=Callable)
 
 # Summaries have one row per area, column, check or retrieval. This many rows means something else is amiss.
 MAX_SUMMARY_ROWS = 200_000
-_SMALL_INPUT_BYTES = 256 << 20
+# Spark makes no scan task smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
 _CONCURRENT_JOBS = 12
 
 
@@ -43,16 +45,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a small scan among all cores ahead of heavy work per row. A large one is left as it is.
+def spread(scan: DataFrame, run_rows: int = 4096) -> DataFrame:
+    """Share a scan that is too small to occupy all cores among them, ahead of heavy work per row.
 
-    A few well-compressed files make only a task or two, however much work their rows cause.
+    Rows are dealt out in runs of neighbours, whatever their values, so no key can crowd a task. A scan that
+    fills the cores by itself is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > _SMALL_INPUT_BYTES or len(scan.inputFiles()) >= cores:
+    if int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= cores * _MIN_SPLIT_BYTES:
         return scan
-    return scan.repartition(cores, *keys)
+    run = F.floor(F.monotonically_increasing_id() / run_rows)
+    return scan.withColumn("_task", (run % cores).cast("int")).repartitionById(cores, "_task").drop("_task")
 
 
 def map_concurrently(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import fatal_and_serious
-from kerbline.functions.text import ascii_lower
+from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
 from kerbline.operators.execution import map_concurrently, materialise
 from kerbline.operators.reshaping import union_named
@@ -61,18 +61,18 @@ def control_totals(exported: Mapping[str, DataFrame]) -> DataFrame:
     return union_named({name: totals(name, table) for name, table in exported.items()}, "export_name")
 
 
-def _area_folder() -> Column:
+def _area_folder(area: Column) -> Column:
     """A name that is readable, valid on every file system, and different for labels that differ only in case."""
-    readable = F.left(F.regexp_replace(ascii_lower(AREA), "[^a-z0-9]+", "-"), F.lit(60))
-    digest = F.lpad(F.hex(F.xxhash64(AREA)), 16, "0")
+    readable = F.left(F.regexp_replace(area, "[^A-Za-z0-9]+", "-"), F.lit(60))
+    digest = F.lpad(F.hex(F.xxhash64(area)), 16, "0")
     return F.coalesce(F.concat(readable, F.lit("_"), digest), F.lit("no-area"))
 
 
 def export_by_area(raw_crashes: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the export of the period's cleaned crashes, one folder per area. Returns it as read back."""
-    crashes = clean_values(raw_crashes.where(settings.period.covers("crash_year")))
+    recent = raw_crashes.where(settings.period.covers("crash_year")).withColumn("area", _area_folder(cleaned(AREA)))
     # Rebalancing gives a small area one file, and splits a large area over as many tasks as it needs.
-    by_area = crashes.withColumn("area", _area_folder()).hint("rebalance", "area")
+    by_area = clean_values(recent.hint("rebalance", "area"), only=raw_crashes.columns)
     with VersionedFolder(raw_crashes.sparkSession, root).replacing() as folder:
         return write_csv(by_area, folder, partition_by=["area"])
 

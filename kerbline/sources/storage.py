@@ -54,10 +54,10 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return file_system.getFileStatus(hadoop_path).getModificationTime() / 1000
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    file_system, hadoop_path = _resolve(spark, path)
-    entries = file_system.listStatus(hadoop_path)
-    return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

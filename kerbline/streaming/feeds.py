@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 from abc import ABC, abstractmethod
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbline.operators.execution import spread
 from kerbline.sources import storage
 from kerbline.sources.stored import VersionedFolder
 
@@ -34,10 +36,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def arranged(self, history: DataFrame) -> DataFrame:
-        """The rows to replay, laid out over tasks in the way that suits the job."""
-        return history
-
     def no_rows(self) -> DataFrame:
         """An empty batch of the feed, from which the layouts of the job's tables follow."""
         return self.spark.createDataFrame([], self.schema)
@@ -66,22 +64,16 @@ def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
         job.drain(table, min(storage.size(spark, table) // batches + 1, DEFAULT_BATCH_BYTES))
         return job.result()
 
-    backlog = VersionedFolder(spark, f"{job.root}/backlog")
+    backlog, inbox = VersionedFolder(spark, f"{job.root}/backlog"), f"{job.root}/inbox"
     if not backlog.exists():
+        history = spark.read.schema(job.schema).parquet(table)
         with backlog.replacing() as folder:
-            _cut_into_deliveries(job.arranged(spark.read.schema(job.schema).parquet(table)), folder, batches)
-    inbox = f"{job.root}/inbox"
-    pending = storage.subfolders(spark, backlog.current())
-    for delivery in pending:
-        storage.move(spark, delivery, f"{inbox}/{uuid.uuid4().hex}")
-        job.drain(inbox)
-    if not pending:
+            spread(history).write.option("maxRecordsPerFile", history.count() // batches + 1).parquet(folder)
+
+    folder = backlog.current()
+    pending = [name for name in storage.names_in(spark, folder) if name.endswith(".parquet")]
+    for delivery in list(batched(pending, math.ceil(len(pending) / batches) or 1)) or [()]:
+        for name in delivery:
+            storage.move(spark, f"{folder}/{name}", f"{inbox}/{name}")
         job.drain(inbox)
     return job.result()
-
-
-def _cut_into_deliveries(rows: DataFrame, folder: str, deliveries: int) -> None:
-    rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries)).write.partitionBy("delivery").parquet(folder)
-    if not storage.subfolders(rows.sparkSession, folder):
-        # Even an empty table makes one delivery, so that the job creates its tables.
-        rows.write.parquet(f"{folder}/empty")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline.analytics.scope import crash_count, sums
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.names import area_match_name
-from kerbline.operators.execution import spread
 from kerbline.operators.joins import join_lookup
 from kerbline.schemas import CRASH_SCHEMA, FSI, MATCH_NAME, SOURCE_SCHEMAS, WEIGHTED_BURDEN
 from kerbline.streaming.feeds import StreamJob
@@ -29,9 +28,6 @@ class FactLoad(StreamJob):
         self._names = with_match_name(wide_population).select(MATCH_NAME).distinct()
         self._path = f"{self.root}/fact_crash"
 
-    def arranged(self, history: DataFrame) -> DataFrame:
-        return spread(history, "crash_year")
-
     def _fact(self, raw: DataFrame) -> DataFrame:
         crashes = crash_records(raw, self.settings.weights)
         matched = crashes.join(self._names, area_match_name("lga") == F.col(MATCH_NAME), "left")

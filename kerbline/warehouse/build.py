@@ -138,7 +138,7 @@ def write_warehouse(
     spark = raw.sparkSession
 
     def fact_and_years() -> dict[str, DataFrame]:
-        fact = fact_crash(crash_records(spread(raw, "crash_year"), settings.weights))
+        fact = fact_crash(crash_records(spread(raw), settings.weights))
         fact = write_parquet(fact, f"{folder}/fact_crash", ["year_key"])
         years = write_parquet(dim_year(fact, settings.last_complete_year), f"{folder}/dim_year")
         return {"fact_crash": fact, "dim_year": years}

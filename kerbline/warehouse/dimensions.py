@@ -47,8 +47,10 @@ def dim_location(crashes: DataFrame) -> DataFrame:
 
 def bridge_lga_name(locations: DataFrame) -> DataFrame:
     """Every known area label of the crashes or their locations, with the name it is matched by."""
-    labels = locations.select(F.col(AREA).alias("tmr_lga_name")).distinct().where(is_known("tmr_lga_name"))
-    return labels.withColumn(MATCH_NAME, area_match_name("tmr_lga_name"))
+    # The label is an aggregate's result, not its key, so that a later join on the match name cannot push the
+    # matching below the aggregate, where it would run for every crash.
+    labels = locations.groupBy(AREA).agg(F.when(F.count("*") > 0, F.col(AREA)).alias("tmr_lga_name"))
+    return labels.where(is_known("tmr_lga_name")).select("tmr_lga_name", area_match_name("tmr_lga_name").alias(MATCH_NAME))
 
 
 def area_keys(bridge: DataFrame) -> DataFrame:

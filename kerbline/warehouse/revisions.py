@@ -49,7 +49,7 @@ class CrashTable:
         self.set_aside = UpsertTable(spark, f"{root}/without_reference", "revision_id", VERSION)
 
     def store_release(self, raw: DataFrame) -> None:
-        self.release.replace(clean_values(spread(raw, "crash_year")), partition_by=["crash_year"])
+        self.release.replace(clean_values(spread(raw)), partition_by=["crash_year"])
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Apply revisions in one step. Those without a crash reference are set aside unchanged."""
