@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import crash_count, in_complete_years, in_period, placed, sums
+from kerbline.analytics.scope import crash_count, in_complete_years, in_period, placed
 from kerbline.config import DEFAULTS, Settings
-from kerbline.functions.measures import all_units, is_complete_year, vulnerable_units
+from kerbline.functions.measures import is_complete_year
 from kerbline.functions.names import is_known
-from kerbline.functions.numbers import PER_100K, PERCENT, add_all, ratio, rounded_ratio, total
-from kerbline.schemas import CASUALTY_TOTAL, ESTIMATE, FATALITY, FSI, HOSPITALISED, WEIGHTED_BURDEN
+from kerbline.functions.numbers import PER_100K, PERCENT, add_all, ratio, rounded_ratio, sums, total
+from kerbline.schemas import (
+    CASUALTY_TOTAL,
+    ESTIMATE,
+    FATALITY,
+    FSI,
+    HOSPITALISED,
+    UNIT_COLUMNS,
+    VULNERABLE_UNIT_COLUMNS,
+    WEIGHTED_BURDEN,
+)
 from kerbline.warehouse.facts import attach_population
 
-BURDEN_MEASURES = ("crash_count", "fatalities", "hospitalisations", FSI, "all_casualties", WEIGHTED_BURDEN)
-UNIT_MEASURES = ("vulnerable_road_user_units", "all_involved_units")
+# The additive measures, and what each crash adds to them.
+BURDEN_MEASURES = {
+    "crash_count": "1",
+    "fatalities": FATALITY,
+    "hospitalisations": HOSPITALISED,
+    FSI: FSI,
+    "all_casualties": CASUALTY_TOTAL,
+    WEIGHTED_BURDEN: WEIGHTED_BURDEN,
+}
+UNIT_MEASURES = {
+    "vulnerable_road_user_units": " + ".join(VULNERABLE_UNIT_COLUMNS),
+    "all_involved_units": " + ".join(UNIT_COLUMNS),
+}
 FSI_PER_100_CRASHES = "fatal_and_serious_casualties_per_100_reported_crashes"
 
 
-def _burden_aggregates() -> list[Column]:
-    return [
-        crash_count(),
-        F.sum(FATALITY).alias("fatalities"),
-        F.sum(HOSPITALISED).alias("hospitalisations"),
-        F.sum(FSI).alias(FSI),
-        F.sum(CASUALTY_TOTAL).alias("all_casualties"),
-        F.sum(WEIGHTED_BURDEN).alias(WEIGHTED_BURDEN),
-    ]
-
-
 def fsi_per_100_crashes() -> Column:
     """How severe the reported crashes are, from summed measures."""
     return rounded_ratio(FSI, "crash_count", PERCENT).alias(FSI_PER_100_CRASHES)
@@ -41,7 +52,7 @@ def vulnerable_share_pct() -> Column:
 
 def state_yearly(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole state's burden in every year. Unfinished years are kept and flagged."""
-    yearly = crashes.where(F.isnotnull("year_key")).groupBy("year_key").agg(*_burden_aggregates())
+    yearly = crashes.where(F.isnotnull("year_key")).groupBy("year_key").agg(*sums(**BURDEN_MEASURES))
     complete = is_complete_year(settings.last_complete_year).alias("is_complete_year")
     return yearly.select("year_key", complete, *BURDEN_MEASURES, fsi_per_100_crashes())
 
@@ -68,8 +79,8 @@ def complete_year_trend(state_years: DataFrame, settings: Settings = DEFAULTS) -
 
 def area_year_totals(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The additive measures per finished year and area. An area has no row for a year without crashes."""
-    units = (F.sum(value).alias(name) for name, value in zip(UNIT_MEASURES, (vulnerable_units(), all_units())))
-    return placed(in_complete_years(crashes, settings)).groupBy("year_key", "lga").agg(*_burden_aggregates(), *units)
+    by_area_year = placed(in_complete_years(crashes, settings)).groupBy("year_key", "lga")
+    return by_area_year.agg(*sums(**BURDEN_MEASURES, **UNIT_MEASURES))
 
 
 def area_yearly(crashes: DataFrame, population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,32 +100,32 @@ def area_yearly(crashes: DataFrame, population: DataFrame, settings: Settings =
 def area_trend(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each area's least-squares trend in FSI over the trend period. A year without crashes counts as 0."""
     period = settings.trend_period
-    value = {year: F.col(str(year)) for year in period.years}
+    value = {year: f"fsi_{year}" for year in period.years}
     series = (
         placed(crashes.where(period.covers()))
         .groupBy("lga")
-        .agg(*(total(F.when(F.col("year_key") == year, F.col(FSI))).alias(str(year)) for year in period.years))
+        .agg(*sums(**{name: f"if(year_key = {year}, coalesce({FSI}, 0), 0)" for year, name in value.items()}))
     )
     # Twice a year's distance from the middle of the period is a whole number, which keeps the sum exact.
     distance = {year: 2 * year - period.first - period.last for year in period.years}
     spread = sum(each * each for each in distance.values()) / 2
-    slope = ratio(add_all(value[year] * distance[year] for year in period.years), F.lit(spread))
+    slope = ratio(add_all(f"{distance[year]} * {value[year]}" for year in period.years), F.lit(spread))
     overall = add_all(value.values())
-    rises = [(value[year] > value[year - 1]).cast("long") for year in period.years[1:]]
+    rises = [f"bigint({later} > {earlier})" for earlier, later in pairwise(value.values())]
     values = F.array(*value.values())
     return series.select(
         "lga",
         overall.alias(FSI),
         slope.alias("slope_per_year"),
         ratio(slope, overall / len(period.years), PERCENT).alias("slope_pct"),
-        add_all([F.lit(0).cast("long"), *rises]).alias("rising_years"),
+        add_all(["0L", *rises]).alias("rising_years"),
         (F.array_position(values, F.array_max(values)) + period.first - 1).alias("peak_year"),
     )
 
 
 def period_kpis(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the period's totals. FSI here adds the two totals, as the report cards do."""
-    areas = in_period(crashes, settings).groupBy("lga").agg(*_burden_aggregates())
+    areas = in_period(crashes, settings).groupBy("lga").agg(*sums(**BURDEN_MEASURES))
     return areas.agg(
         *(total(name).alias(name) for name in ("crash_count", "fatalities", "hospitalisations")),
         (total("fatalities") + total("hospitalisations")).alias(FSI),

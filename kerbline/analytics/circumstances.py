@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import crash_count, in_period, placed, recent_placed, sums
+from kerbline.analytics.scope import crash_count, in_period, placed, recent_placed
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import any_positive
-from kerbline.functions.numbers import PERCENT, ratio
+from kerbline.functions.numbers import PERCENT, ratio, sums
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.ranking import rank_by, top_k_per_group
-from kerbline.operators.reshaping import rows_for
 from kerbline.schemas import CONTEXT_COLUMNS, FSI, NO, VULNERABLE_UNIT_COLUMNS, WEIGHTED_BURDEN, YES
 
 

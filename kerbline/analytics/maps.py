@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import crash_count, placed, recent_mappable, sums
+from kerbline.analytics.scope import crash_count, placed, recent_mappable
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import any_positive
-from kerbline.functions.numbers import ratio
+from kerbline.functions.numbers import ratio, sums
 from kerbline.operators.components import connected_components
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.burden import BURDEN_MEASURES, UNIT_MEASURES, fsi_per_100_crashes, vulnerable_share_pct
-from kerbline.analytics.scope import crash_count, in_period, recent_placed, sums
+from kerbline.analytics.scope import crash_count, in_period, recent_placed
 from kerbline.config import DEFAULTS, Period, Settings, SeverityWeights
 from kerbline.functions.measures import weighted_burden
-from kerbline.functions.numbers import PER_100K, PERCENT, add_all, ratio, rounded_ratio, total
+from kerbline.functions.numbers import PER_100K, PERCENT, add_all, ratio, rounded_ratio, sums, total
 from kerbline.operators.ranking import position_by, rank_by, top_k
 from kerbline.operators.reshaping import rows_for
 from kerbline.schemas import CASUALTY_COMPONENTS, ESTIMATE, FSI, PERSON_YEARS, WEIGHTED_BURDEN

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import crash_count, in_period, sums
+from kerbline.analytics.scope import crash_count, in_period
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import incomplete_year_warning, weighted_casualties
-from kerbline.functions.numbers import PER_100K, add_present, ratio, total
+from kerbline.functions.numbers import PER_100K, add_present, ratio, sums, total
 from kerbline.operators.execution import materialise
 from kerbline.operators.reshaping import grouped_by
 from kerbline.schemas import (

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import crash_count, recent_placed, sums
+from kerbline.analytics.scope import crash_count, recent_placed
 from kerbline.config import DEFAULTS, Settings
-from kerbline.functions.numbers import PERCENT, add_all, ratio, total
+from kerbline.functions.numbers import PERCENT, add_all, ratio, sums, total
 from kerbline.functions.text import ascii_lower
 from kerbline.operators.components import connected_components
 from kerbline.operators.execution import materialise
@@ -22,12 +22,12 @@ from kerbline.schemas import FSI
 
 def _at_junctions(crashes: DataFrame, settings: Settings) -> DataFrame:
     """Recent crashes between two different streets, with those in order as ``street_a`` and ``street_b``."""
-    streets = F.struct(ascii_lower("crash_street").alias("one"), ascii_lower("crash_street_intersecting").alias("other"))
+    streets = ascii_lower("crash_street").alias("one"), ascii_lower("crash_street_intersecting").alias("other")
     return (
         recent_placed(crashes, settings)
         .where(F.isnotnull("crash_street_intersecting"))
         # Out of a generator, the names are lowered once and not again in the filter.
-        .select("*", F.inline(F.array(streets)))
+        .select("*", F.inline(F.array(F.struct(*streets))))
         .where(F.col("one") != F.col("other"))
         .withColumns({"street_a": F.least("one", "other"), "street_b": F.greatest("one", "other")})
     )
@@ -36,8 +36,7 @@ def _at_junctions(crashes: DataFrame, settings: Settings) -> DataFrame:
 def corridor_ranking(crashes: DataFrame, settings: Settings = DEFAULTS, k: int = 10) -> DataFrame:
     """Every area's k streets with most FSI, with their share of the area's FSI."""
     recent = recent_placed(crashes, settings)
-    harmful_year = F.when(F.col(FSI) > 0, F.col("year_key"))
-    years_with_fsi = add_all(F.max(harmful_year.eqNullSafe(year)).cast("long") for year in settings.period.years)
+    years_with_fsi = add_all(f"max(if(year_key = {year} AND {FSI} > 0, 1L, 0L))" for year in settings.period.years)
     corridors = (
         recent.where(F.isnotnull("crash_street"))
         .groupBy("lga", ascii_lower("crash_street").alias("street"))

@@ -36,9 +36,4 @@ def recent_mappable(crashes: DataFrame, settings: Settings) -> DataFrame:
 
 def crash_count() -> Column:
     """The number of rows, as ``crash_count``."""
-    return F.count("*").alias("crash_count")
-
-
-def sums(*columns: str) -> list[Column]:
-    """The sum of each column under its own name."""
-    return [F.sum(name).alias(name) for name in columns]
+    return F.expr("count(*) AS crash_count")

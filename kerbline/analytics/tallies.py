@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import in_period, sums
+from kerbline.analytics.scope import in_period
 from kerbline.config import DEFAULTS, Settings
-from kerbline.functions.numbers import PERCENT, ratio, rounded_ratio, total
+from kerbline.functions.numbers import PERCENT, ratio, rounded_ratio, sums, total
 from kerbline.schemas import YES
 
 # Recorded factors and their flags. Vehicle defects are counted but have no published share.

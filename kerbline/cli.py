@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.analytics.views import run_sql
 from kerbline.config import DEFAULTS, Settings
 from kerbline.errors import KerblineError
 from kerbline.plans import (
@@ -30,7 +31,6 @@ from kerbline.plans.outcomes import Job
 from kerbline.refresh import STAGES, Refresh
 from kerbline.session import build_session
 from kerbline.warehouse.build import open_warehouse
-from kerbline.warehouse.views import run_sql
 
 _JOB_MODULES = (ingestion, warehousing, quality, trends, priorities, factors, places, estimates, updates, publication)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, is_dataclass, replace
+from dataclasses import astuple, dataclass, is_dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,7 +30,7 @@ class Period:
 
     def covers(self, column: str = "year_key") -> Column:
         """A filter on the year column that Spark can push into the scan."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} BETWEEN {self.first:d} AND {self.last:d}")
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,10 @@ class SeverityWeights:
     medical: int = 2
     minor: int = 1
 
+    def __post_init__(self) -> None:
+        if not all(isinstance(weight, int) for weight in astuple(self)):
+            raise ValueError("severity weights must be whole numbers")
+
 
 @dataclass(frozen=True)
 class Bounds:

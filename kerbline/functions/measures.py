@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.config import SeverityWeights
 from kerbline.functions.numbers import add_all
-from kerbline.schemas import (
-    CASUALTY_COMPONENTS,
-    FATALITY,
-    HOSPITALISED,
-    UNIT_COLUMNS,
-    VULNERABLE_UNIT_COLUMNS,
-)
+from kerbline.schemas import CASUALTY_COMPONENTS, FATALITY, HOSPITALISED
 
 # The wording that reports show beside an unfinished year.
 INCOMPLETE_YEAR_WARNING = "Preliminary/incomplete year - do not compare with full years"
@@ -26,9 +20,9 @@ def fatal_and_serious() -> Column:
     return add_all([FATALITY, HOSPITALISED])
 
 
-def weighted_casualties(weights: SeverityWeights) -> list[Column]:
-    """Each of the four casualty counts times its weight."""
-    return [F.col(count) * weight for count, weight in zip(CASUALTY_COMPONENTS, astuple(weights))]
+def weighted_casualties(weights: SeverityWeights) -> list[str]:
+    """SQL terms for each of the four casualty counts times its weight."""
+    return [f"{weight} * {count}" for count, weight in zip(CASUALTY_COMPONENTS, astuple(weights))]
 
 
 def weighted_burden(weights: SeverityWeights) -> Column:
@@ -36,16 +30,6 @@ def weighted_burden(weights: SeverityWeights) -> Column:
     return add_all(weighted_casualties(weights))
 
 
-def vulnerable_units() -> Column:
-    """Motorcycles, bicycles and pedestrians involved."""
-    return add_all(VULNERABLE_UNIT_COLUMNS)
-
-
-def all_units() -> Column:
-    """Units of every kind involved."""
-    return add_all(UNIT_COLUMNS)
-
-
 def any_positive(*counts: str) -> Column:
     """Whether any of the counts is positive; never null."""
     return F.greatest(*counts, F.lit(0)) > 0

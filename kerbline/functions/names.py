@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.text import ascii_lower, fold_case, literal, quoted, strip_sql, stripped
+from kerbline.functions.text import fold_case, literal, quoted, strip_sql, stripped
 from kerbline.schemas import UNKNOWN
 
 # Endings by which crash data states an area's legal form, and the qualifier that population data adds.
@@ -50,4 +50,4 @@ def column_name_of(header: Column) -> Column:
     """``column_name`` for headers that are data."""
     for pattern, replacement in _HEADER_REWRITES:
         header = F.regexp_replace(header, pattern, replacement)
-    return ascii_lower(header)
+    return F.lower(header)

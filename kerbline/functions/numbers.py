@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbline.functions.text import quoted
+
 PERCENT = 100
 PER_100K = 100_000
 
@@ -27,21 +27,21 @@ def real_sql(text: str) -> str:
     return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def as_column(value: Column | str) -> Column:
-    """A Column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
+def add_all(terms: Iterable[str]) -> Column:
+    """The sum of SQL terms within a row; null if any of them is."""
+    return F.expr(" + ".join(f"({term})" for term in terms))
 
 
-def add_all(terms: Iterable[Column | str]) -> Column:
-    """The sum of the terms within a row; null if any of them is."""
-    return reduce(operator.add, map(as_column, terms))
+def add_present(terms: Sequence[str]) -> Column:
+    """The sum of the non-null SQL terms within a row; null only if all of them are."""
+    present = " + ".join(f"coalesce({term}, 0)" for term in terms)
+    return F.expr(f"if(coalesce({', '.join(terms)}) IS NULL, NULL, {present})")
 
 
-def add_present(terms: Iterable[Column | str]) -> Column:
-    """The sum of the non-null terms within a row; null only if all of them are."""
-    terms = list(terms)
-    zero = F.lit(0)
-    return F.when(F.coalesce(*terms).isNotNull(), add_all(F.coalesce(term, zero) for term in terms))
+def sums(*columns: str, **terms: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name, and of each SQL term under the given name."""
+    named = {name: quoted(name) for name in columns} | terms
+    return [F.expr(f"sum({term}) AS {quoted(name)}") for name, term in named.items()]
 
 
 def total(value: Column | str) -> Column:
@@ -51,9 +51,19 @@ def total(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str, per: int = 1) -> Column:
     """``per * numerator / denominator``, null for a zero denominator."""
-    return F.try_divide(as_column(numerator) * float(per), denominator)
+    return F.try_divide(F.try_multiply(numerator, F.lit(float(per))), denominator)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, per: int, digits: int = 2) -> Column:
     """``ratio``, rounded half away from zero."""
     return F.round(ratio(numerator, denominator, per), digits)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, held within the limits."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def repeatable(estimate: Column) -> Column:
+    """An estimate without the last digits, which vary with the order in which tasks add their parts."""
+    return F.round(estimate, 6)

@@ -48,6 +48,7 @@ class Resource:
     url: str
     source_last_modified: str | None
     local_file: str
+    file_count: int
 
 
 RESOURCE_COLUMNS = tuple(field.name for field in fields(Resource))

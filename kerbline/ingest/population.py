@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.errors import RejectedDataError
 from kerbline.functions.documents import object_keys, parse_each
 from kerbline.functions.times import utc_text
@@ -13,7 +14,6 @@ from kerbline.ingest.snapshots import SnapshotStore, snapshot_name
 from kerbline.operators.execution import collect_summary, local_frame
 from kerbline.operators.reshaping import unpivot_years
 from kerbline.schemas import ESTIMATE_PREFIX, POPULATION_SCHEMA
-from kerbline.sources import storage
 from kerbline.sources.csv_files import DIALECT, read_written_csv
 from kerbline.sources.raw_files import land_files
 

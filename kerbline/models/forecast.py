@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULTS, Period, Settings
-from kerbline.functions.numbers import total
+from kerbline.functions.numbers import clamp, repeatable, total
 from kerbline.schemas import FSI
 
-# Each year further back counts this much less.
+# Each year further back counts this much as the year after it.
 _DECAY = 0.9
-# An area's own yearly growth against the state's has this standard deviation before any evidence, and this cap.
+# Before any evidence, an area's yearly growth differs from the state's with this standard deviation.
 _GROWTH_SPREAD = 0.025
+# A few odd years must not be extrapolated at more than this yearly growth.
 _MAX_GROWTH = 0.3
-
-
-def _capped(growth: Column) -> Column:
-    return F.least(F.greatest(growth, F.lit(-_MAX_GROWTH)), F.lit(_MAX_GROWTH))
+_MOMENTS = ("time", "time_squared", "level", "time_level")
 
 
 def expected_burden(area_years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,45 +24,49 @@ def expected_burden(area_years: DataFrame, settings: Settings = DEFAULTS) -> Dat
     The state's total is extrapolated by a log-linear fit. An area gets its share of the discounted history,
     moved by its own trend as far as its counts can show one. ``area_years`` is ``burden.area_year_totals``.
     """
-    target = settings.last_complete_year
-    time, weight, level = F.col("time"), F.col("weight"), F.col("level")
-    harm = F.greatest(FSI, F.lit(0))
-    rows = (
-        area_years.where(Period(settings.release_years.first, target).covers())
-        .withColumn("time", F.col("year_key") - target)
-        .withColumns(
-            {
-                "weight": F.when(time < 0, harm * F.pow(F.lit(_DECAY), -time)),
-                "level": F.log(F.sum(harm).over(Window.partitionBy("year_key"))),
-            }
-        )
+    state = Window.partitionBy()
+    state_weight = F.sum("weight").over(state)
+    state_means = {f"mean_{name}": F.try_divide(F.sum(name).over(state), state_weight) for name in _MOMENTS}
+    expected = F.coalesce(F.col("share") * F.exp(_log_of_grown_total()), F.lit(0.0))
+    return (
+        _discounted_history(area_years, Period(settings.release_years.first, settings.last_complete_year))
+        .withColumns({"share": F.try_divide("weight", state_weight), **state_means})
+        .select("lga", "observed_fsi", "previous_fsi", repeatable(expected).alias("expected_fsi"))
+        .withColumn("excess_fsi", F.col("observed_fsi") - F.col("expected_fsi"))
     )
-    moments = {"time": time, "time_squared": time * time, "level": level, "time_level": time * level}
-    areas = (
-        rows.groupBy("lga")
+
+
+def _discounted_history(area_years: DataFrame, years: Period) -> DataFrame:
+    """For each area with a history, the sums that a weighted regression needs.
+
+    ``time`` counts from the last year, ``level`` is the log of a year's statewide FSI, and ``weight`` is the
+    area's discounted FSI before the last year.
+    """
+    time, level = F.col("year_key") - years.last, F.col("level")
+    harm = F.greatest(FSI, F.lit(0))
+    weight = F.when(time < 0, harm * F.pow(F.lit(_DECAY), -time))
+    moments = zip(_MOMENTS, (time, time * time, level, time * level))
+    return (
+        area_years.where(years.covers())
+        .withColumn("level", F.log(F.sum(harm).over(Window.partitionBy("year_key"))))
+        .groupBy("lga")
         .agg(
             total(F.when(time == 0, F.col(FSI))).alias("observed_fsi"),
             total(F.when(time == -1, F.col(FSI))).alias("previous_fsi"),
             F.sum(weight).alias("weight"),
-            *(F.sum(weight * value).alias(name) for name, value in moments.items()),
+            *(F.sum(weight * value).alias(name) for name, value in moments),
         )
         .dropna(subset="weight")
     )
 
-    state = Window.partitionBy()
-    areas = areas.withColumns(
-        {
-            "share": F.try_divide(weight, F.sum(weight).over(state)),
-            **{f"mean_{name}": F.try_divide(F.sum(name).over(state), F.sum(weight).over(state)) for name in moments},
-        }
-    )
-    mean_time, mean_level = F.col("mean_time"), F.col("mean_level")
+
+def _log_of_grown_total() -> Column:
+    """The log of the state's total at time 0, had all of the state grown as this area does."""
+    mean_time, mean_level, weight = F.col("mean_time"), F.col("mean_level"), F.col("weight")
     variance = F.col("mean_time_squared") - mean_time * mean_time
     covariance = F.col("mean_time_level") - mean_time * mean_level
-    state_growth = _capped(F.when(variance > 1e-6, covariance / variance).otherwise(0.0))
-    own_growth = _capped((time - weight * mean_time) / (weight * variance + _GROWTH_SPREAD**-2))
-    log_total = mean_level - (state_growth + own_growth) * mean_time - own_growth * own_growth * variance / 2
-    expected = F.coalesce(F.col("share") * F.exp(log_total), F.lit(0.0))
-    return areas.select("lga", "observed_fsi", "previous_fsi", expected.alias("expected_fsi")).withColumn(
-        "excess_fsi", F.col("observed_fsi") - F.col("expected_fsi")
-    )
+    state_growth = clamp(F.when(variance > 1e-6, covariance / variance).otherwise(0.0), -_MAX_GROWTH, _MAX_GROWTH)
+    # One Newton step of a Poisson regression with a ridge penalty: is the area's harm more recent than the state's?
+    own_growth = (F.col("time") - weight * mean_time) / (weight * variance + _GROWTH_SPREAD**-2)
+    own_growth = clamp(own_growth, -_MAX_GROWTH, _MAX_GROWTH)
+    return mean_level - (state_growth + own_growth) * mean_time - own_growth * own_growth * variance / 2

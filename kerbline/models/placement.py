@@ -29,14 +29,17 @@ def impute_areas(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     year, held_out = F.col("year_key"), settings.last_complete_year
     purpose = (
-        F.when(~is_known("lga").eqNullSafe(True), "impute").when(year == held_out, "test").when(year < held_out, "train")
+        F.when(~is_known("lga").eqNullSafe(True), "impute")
+        .when(year == held_out, "test")
+        .when(year < held_out, "train")
     )
     points = crashes.where(inside(settings.bounds)).select(
         CRASH_REF, LONGITUDE, LATITUDE, purpose.alias("purpose"), "lga", *grid_cell(_CELLS_PER_DEGREE)
     )
     training = F.col("purpose") == "train"
     # One scan finds the votes of the training crashes and, under a null label, the cells that need an answer.
-    cells = materialise(points.dropna(subset="purpose").groupBy(*_CELL, F.when(training, F.col("lga")).alias("label")).count())
+    label = F.when(training, F.col("lga")).alias("label")
+    cells = materialise(points.dropna(subset="purpose").groupBy(*_CELL, label).count())
     predictions = _nearest_labels(cells.where(F.isnull("label")).select(*_CELL), cells.dropna(subset="label"))
     placed = join_lookup(points.where(~training), predictions, _CELL)
     return placed.drop(*_CELL).withColumnsRenamed({"lga": "recorded_lga", "label": "predicted_lga"})
@@ -49,7 +52,7 @@ def _in_blocks(cells: DataFrame) -> DataFrame:
 
 def _nearest_labels(wanted: DataFrame, votes: DataFrame) -> DataFrame:
     """For each wanted cell, the majority label of the nearest block, at the smallest size that has one nearby."""
-    centres = [(F.sum(F.col(f"cell_{axis}") * F.col("count")) / F.sum("count")).alias(f"centre_{axis}") for axis in "xy"]
+    centres = [F.expr(f"sum(cell_{axis} * count) / sum(count)").alias(f"centre_{axis}") for axis in "xy"]
     tallied = _in_blocks(votes).groupBy(*_BLOCK, "label").agg(F.sum("count").alias("votes"), *centres)
     blocks = first_per_group(tallied, _BLOCK, [F.desc("votes"), "label"])
 

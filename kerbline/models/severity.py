@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.analytics.scope import in_complete_years, sums
+from kerbline.analytics.scope import in_complete_years
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import any_positive
+from kerbline.functions.numbers import clamp, repeatable, sums
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.reshaping import rows_for
@@ -17,6 +18,8 @@ FACTORS = (*CONTEXT_COLUMNS, "vulnerable_user")
 # How many crashes' worth of weight the broader estimate has against one label, and against one context.
 _LABEL_PRIOR = 20
 _CONTEXT_PRIOR = 50
+# No outcome is ever predicted to be rarer than this.
+_LEAST_SHARE = 1e-6
 
 
 def _log_odds(share: Column) -> Column:
@@ -47,7 +50,8 @@ def severity_mix(crashes: DataFrame, settings: Settings = DEFAULTS, test_years:
             F.count_if(~tested & serious).alias("seen_serious"),
         )
     )
-    labelled = contexts.select("*", rows_for("factor", {name: {"label": F.col(name).cast("string")} for name in FACTORS}))
+    labels = {name: {"label": F.col(name).cast("string")} for name in FACTORS}
+    labelled = contexts.select("*", rows_for("factor", labels))
 
     whole_factor = Window.partitionBy("factor")
     overall = (F.sum("seen_serious").over(whole_factor) + 0.5) / (F.sum("seen").over(whole_factor) + 1)
@@ -59,9 +63,10 @@ def severity_mix(crashes: DataFrame, settings: Settings = DEFAULTS, test_years:
     )
 
     additive = 1 / (1 + F.exp(-F.max("base") - F.sum("effect")))
+    predicted = clamp(_smoothed(additive, _CONTEXT_PRIOR), _LEAST_SHARE, 1 - _LEAST_SHARE)
     return (
         join_null_safe(labelled.where(F.col("crash_count") > 0), effects, ["factor", "label"])
         .groupBy(*contexts.columns)
-        .agg(_smoothed(additive, _CONTEXT_PRIOR).alias("predicted_share"))
+        .agg(repeatable(predicted).alias("predicted_share"))
         .drop("seen", "seen_serious")
     )

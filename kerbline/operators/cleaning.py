@@ -37,6 +37,8 @@ MISSING_VALUES = (
 )
 
 _NUMBER_PARSERS = {"bigint": integer_sql, "double": real_sql}
+# The code that cleans more text columns than this does not fit one method that the JVM will compile.
+_MAX_INLINED_COLUMNS = 13
 
 
 def missing_as_null_sql(text: str) -> str:
@@ -80,8 +82,12 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def clean_values(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Strip Unicode white space and turn blank text and NaN into null, in all columns or ``only`` some."""
-    rewrites = {"string": lambda text: own_method_sql(clean_sql(text)), "double": _nan_as_null_sql}
-    return _rewrite_by_type(rows, rewrites, only)
+    is_wide = sum(data_type == "string" for _, data_type in rows.dtypes) > _MAX_INLINED_COLUMNS
+
+    def clean_text(text: str) -> str:
+        return own_method_sql(clean_sql(text)) if is_wide else clean_sql(text)
+
+    return _rewrite_by_type(rows, {"string": clean_text, "double": _nan_as_null_sql}, only)
 
 
 def typed_projection(rows: DataFrame, schema: StructType) -> DataFrame:

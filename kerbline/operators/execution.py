@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.errors import TooManyRowsError
-from kerbline.sources import storage
 
 if TYPE_CHECKING:
     import pandas as pd

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import as_column
 from kerbline.functions.text import quoted
 
 
@@ -24,11 +23,12 @@ def union_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def rows_for(label: str, variants: Mapping[str, Mapping[str, Column | str]]) -> Column:
     """A generator for ``select`` with one row per variant: its name as ``label``, and its columns."""
-    structs = (
-        F.struct(F.lit(name).alias(label), *(as_column(value).alias(alias) for alias, value in columns.items()))
-        for name, columns in variants.items()
-    )
-    return F.inline(F.array(*structs))
+
+    def row(name: str, columns: Mapping[str, Column | str]) -> Column:
+        fields = {label: F.lit(name), **columns}
+        return F.named_struct(*(part for alias, value in fields.items() for part in (F.lit(alias), value)))
+
+    return F.inline(F.array(*(row(name, columns) for name, columns in variants.items())))
 
 
 def unpivot_years(wide: DataFrame, prefix: str, year: str, value: str) -> DataFrame:

@@ -35,7 +35,8 @@ counted AS (
 )
 SELECT lga,
        row_number() OVER (PARTITION BY lga
-                          ORDER BY n * in_state - statewide * in_area DESC, dimension, category NULLS FIRST) AS position,
+                          ORDER BY n * in_state - statewide * in_area DESC, dimension, category NULLS FIRST)
+           AS position,
        dimension, category, n AS crash_count, 100 * n / in_area AS area_share_pct,
        100 * statewide / in_state AS state_share_pct, area_share_pct - state_share_pct AS difference_points
 FROM counted WHERE lga IS NOT NULL QUALIFY position <= 5
@@ -98,7 +99,8 @@ FROM {tidy("restraint_helmet_use")} WHERE {RECENT} GROUP BY 1, 2, 3
 VEHICLE_DRIVER_INVOLVEMENT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS logical_name, crash_police_region AS police_region, crash_severity, flag,
-           coalesce(sum(count_crashes), 0)::BIGINT AS crash_count, coalesce({_flagged("answer")}, 0) AS involved_crashes,
+           coalesce(sum(count_crashes), 0)::BIGINT AS crash_count,
+           coalesce({_flagged("answer")}, 0) AS involved_crashes,
            100 * involved_crashes / nullif(crash_count, 0) AS share_pct
     FROM {tidy(table)} UNPIVOT INCLUDE NULLS (answer FOR flag IN (COLUMNS('^involving_')))
     WHERE {RECENT} GROUP BY 2, 3, 4

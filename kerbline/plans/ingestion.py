@@ -14,6 +14,8 @@ from kerbline.plans.outcomes import no_rows_if_rejected
 from kerbline.schemas import POPULATION_SCHEMA
 from kerbline.sources.tables import read_source
 
+_POPULATION_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in POPULATION_SCHEMA)
+
 
 def retrieval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each catalogue retrieval can be ingested and, if not, why."""
@@ -55,7 +57,7 @@ def snapshot_verify(spark: SparkSession, data_dir: str, output: str | None = Non
     return by_status.agg(F.count("*").alias("file_count"), F.sum("bytes").alias("total_bytes"))
 
 
-@no_rows_if_rejected(", ".join(["retrieval_id string", *(field.simpleString().replace(":", " ") for field in POPULATION_SCHEMA)]))
+@no_rows_if_rejected(f"retrieval_id string, {_POPULATION_COLUMNS}")
 def population_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -129,7 +129,8 @@ TALLY_CSV_STAGING = CSV_FILES + " UNION ALL ".join(
 )
 
 _EXPECTED_COLUMNS = " UNION ALL ".join(
-    f"SELECT '{name}' AS logical_name, unnest({schema.names}) AS column_name" for name, schema in RELEASE_SCHEMAS.items()
+    f"SELECT '{name}' AS logical_name, unnest({schema.names}) AS column_name"
+    for name, schema in RELEASE_SCHEMAS.items()
 )
 HEADER_DRIFT = f"""{CSV_FILES},
 urls AS (SELECT DISTINCT logical_name, url FROM delivered),
@@ -172,7 +173,8 @@ SELECT retrieval_id, previous_retrieval_id, crash_ref_number,
        CASE WHEN b.n IS NULL THEN 'added' WHEN a.n IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
        coalesce(b.n, 0) AS records_before, coalesce(a.n, 0) AS records_after
 FROM (FROM steps JOIN held ON holder = previous_retrieval_id) b
-FULL JOIN (FROM steps JOIN held ON holder = retrieval_id) a USING (retrieval_id, previous_retrieval_id, crash_ref_number)
+FULL JOIN (FROM steps JOIN held ON holder = retrieval_id) a
+     USING (retrieval_id, previous_retrieval_id, crash_ref_number)
 WHERE a.versions IS DISTINCT FROM b.versions
 """
 
@@ -185,12 +187,11 @@ SELECT retrieval_id, count(file_id) AS record_count, record_count - count(DISTIN
 FROM delivered LEFT JOIN staged USING (url) WHERE logical_name = 'crash_locations' GROUP BY retrieval_id
 """
 
-_ATTRIBUTES = ", ".join(
-    f"nullif(area ->> '{field.name}', '') AS {field.name}"
-    if field.dataType.simpleString() == "string"
-    else f"if(json_type(area, '{field.name}') LIKE '%INT', try_cast(area ->> '{field.name}' AS BIGINT), NULL) AS {field.name}"
-    for field in POPULATION_SCHEMA
-)
+_ATTRIBUTE = {
+    "string": "nullif(area ->> '{0}', '') AS {0}",
+    "bigint": "if(json_type(area, '{0}') LIKE '%INT', try_cast(area ->> '{0}' AS BIGINT), NULL) AS {0}",
+}
+_ATTRIBUTES = ", ".join(_ATTRIBUTE[field.dataType.simpleString()].format(field.name) for field in POPULATION_SCHEMA)
 POPULATION_INGEST = f"""
 SELECT retrieval_id, {_ATTRIBUTES}
 FROM (

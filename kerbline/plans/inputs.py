@@ -6,24 +6,46 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import storage
 from kerbline.analytics import burden
 from kerbline.config import DEFAULTS, Settings
 from kerbline.ingest.catalogue import Retrieval, SourceConfig, good_retrievals
 from kerbline.operators.cleaning import clean_values
-from kerbline.sources import storage
+from kerbline.schemas import AREA, CONTEXT_COLUMNS, CRASH_REF, CRASH_SCHEMA
 from kerbline.sources.tables import read_available, read_source, source_path
 from kerbline.warehouse.build import ALL_SOURCES, Warehouse, derive_warehouse
 from kerbline.warehouse.facts import crash_records, fact_population
 
+_ANALYSED = (
+    *(field.name for field in CRASH_SCHEMA if field.dataType.simpleString() != "string"),
+    CRASH_REF,
+    "crash_month",
+    "crash_street",
+    "crash_street_intersecting",
+    "loc_suburb",
+    AREA,
+    "loc_post_code",
+    "loc_police_region",
+    "loc_transport_region",
+    "loc_abs_remoteness",
+    *CONTEXT_COLUMNS,
+)
+
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or storage.work_folder(spark, label)
 
 
-def crashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def whole_crashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Crash records with all their columns."""
     return crash_records(read_source(spark, data_dir, "crash_locations"), settings.weights)
 
 
+def crashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Crash records with the columns that analytics use, which keeps their plans quick to build."""
+    return crash_records(read_source(spark, data_dir, "crash_locations").selectExpr(*_ANALYSED), settings.weights)
+
+
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_population(read_source(spark, data_dir, "lga_population"))
 

@@ -90,7 +90,7 @@ def area_boundary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the counts from the source through the fact and its star join into the area view."""
-    crashes = inputs.crashes(spark, data_dir, settings)
+    crashes = inputs.whole_crashes(spark, data_dir, settings)
     fact = fact_crash(crashes)
     area_view = burden.area_year_totals(star_join(fact, dim_location(crashes)), settings)
     return reconciliation.reconcile_layers(read_source(spark, data_dir, "crash_locations"), fact, area_view, settings)

@@ -49,7 +49,7 @@ def revision_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the revisions that the current year and location dimensions cannot resolve."""
-    crashes = inputs.crashes(spark, data_dir)
+    crashes = inputs.whole_crashes(spark, data_dir)
     years = dim_year(crashes, settings.last_complete_year)
     return revisions.orphans(_revisions(spark, data_dir), years, dim_location(crashes))
 
@@ -57,14 +57,15 @@ def revision_orphans(spark: SparkSession, data_dir: str, settings: Settings = DE
 def dim_location_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the release's location dimension, then add the revisions' locations without changing a key."""
     dimension = revisions.LocationDimension(spark, inputs.output_folder(spark, output, "locations"))
-    dimension.add(inputs.crashes(spark, data_dir))
+    dimension.add(inputs.whole_crashes(spark, data_dir))
     return dimension.add_revisions(_revisions(spark, data_dir))
 
 
 def stream_crash_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the revisions into a table of each revised crash's current state."""
     job = CrashUpsert(spark, inputs.output_folder(spark, output, "crashes"))
-    return _in_brief(replay(source_path(spark, data_dir, "crash_revisions"), job), "revision_id", "revised_at", "withdrawn")
+    current = replay(source_path(spark, data_dir, "crash_revisions"), job)
+    return _in_brief(current, "revision_id", "revised_at", "withdrawn")
 
 
 def stream_area_year_burden(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

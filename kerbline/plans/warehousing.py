@@ -7,13 +7,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.analytics import views
 from kerbline.config import DEFAULTS, Settings
 from kerbline.ingest.catalogue import require_any
 from kerbline.plans import inputs
 from kerbline.plans.outcomes import no_rows_if_rejected
+from kerbline.quality import screening
 from kerbline.schemas import CRASH_REF, FSI, TALLY_SCHEMAS
 from kerbline.sources.tables import read_source
-from kerbline.warehouse import build, dimensions, facts, screening, views
+from kerbline.warehouse import build, dimensions, facts
 
 # An analyst's question across views: how did each area's last year compare with its period and the state?
 LATEST_YEAR_REVIEW = """
@@ -36,7 +38,8 @@ def warehouse_build(
 ) -> DataFrame:
     """Rebuild the eleven tables, publish them if no key repeats, and report on each."""
     sources, retrieval = inputs.warehouse_sources(spark, data_dir), inputs.folder_as_retrieval(spark, data_dir)
-    return build.build_warehouse(sources, retrieval, inputs.output_folder(spark, output, "warehouse"), settings).summary()
+    root = inputs.output_folder(spark, output, "warehouse")
+    return build.build_warehouse(sources, retrieval, root, settings).summary()
 
 
 def screened_release_build(
@@ -62,12 +65,12 @@ def dim_year_build(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def dim_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the location dimension, one keyed row per distinct location."""
-    return dimensions.dim_location(inputs.crashes(spark, data_dir))
+    return dimensions.dim_location(inputs.whole_crashes(spark, data_dir))
 
 
 def fact_crash_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the crash fact: cleaned attributes, dimension keys and the two severity measures."""
-    return facts.fact_crash(inputs.crashes(spark, data_dir, settings))
+    return facts.fact_crash(inputs.whole_crashes(spark, data_dir, settings))
 
 
 def population_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,8 @@ def population_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_facts_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five tallies as facts of their own, and return control totals from what was stored."""
     sources = {name: read_source(spark, data_dir, name) for name in TALLY_SCHEMAS}
-    return facts.tally_control_totals(build.load_tallies(spark, sources, inputs.output_folder(spark, output, "tallies")))
+    stored = build.load_tallies(spark, sources, inputs.output_folder(spark, output, "tallies"))
+    return facts.tally_control_totals(stored)
 
 
 def adhoc_view_sql(

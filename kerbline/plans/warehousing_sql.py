@@ -78,7 +78,9 @@ SELECT crash_ref_number, crash_year AS year_key, lga_key, fsi AS fatal_and_serio
 FROM crashes LEFT JOIN labels USING (lga)
 """
 
-POPULATION_KEYED = f"{AREAS} SELECT lga_key, crash_year AS year_key, erp AS estimated_resident_population FROM residents"
+POPULATION_KEYED = f"""{AREAS}
+SELECT lga_key, crash_year AS year_key, erp AS estimated_resident_population FROM residents
+"""
 
 _CONTROL_COLUMNS = {
     "count_crashes": "crash_severity, count_crashes, count_casualty_total",

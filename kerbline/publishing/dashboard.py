@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import storage
 from kerbline.analytics import burden, priority, tallies
 from kerbline.config import DEFAULTS, Settings
 from kerbline.operators.execution import collect_summary, materialise, run_concurrently
 from kerbline.operators.reshaping import rows_for
 from kerbline.schemas import FSI
-from kerbline.sources import storage
 from kerbline.warehouse.build import Warehouse
 
 DASHBOARD_FILE = "summary.json"
@@ -63,18 +63,19 @@ def write_dashboard(warehouse: Warehouse, folder: str, settings: Settings = DEFA
     storage.write_json(warehouse.spark, f"{folder}/{DASHBOARD_FILE}", document)
 
 
-def chart_points(spark: SparkSession, folder: str) -> DataFrame:
-    """What the dashboard draws from a written document: a ``label`` and ``value`` per section and position."""
+def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.json(f"{folder}/{DASHBOARD_FILE}", schema, multiLine=True)
 
-    def points(section: str, chart: _Chart):
-        return F.transform(section, lambda each: F.struct(each[chart.label].alias("label"), each[chart.value].alias("value")))
 
+def chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """What the dashboard draws from a written document: a ``label`` and ``value`` per section and position."""
     schema = ", ".join(
         f"{section} array<struct<{chart.label} string, {chart.value} double>>" for section, chart in _CHARTS.items()
     )
+    sections = {name: {"points": F.col(name).cast("array<struct<label string, value double>>")} for name in _CHARTS}
     return (
-        spark.read.json(f"{folder}/{DASHBOARD_FILE}", schema, multiLine=True)
-        .select(rows_for("section", {section: {"points": points(section, chart)} for section, chart in _CHARTS.items()}))
+        _read(spark, folder, schema)
+        .select(rows_for("section", sections))
         .select("section", F.posexplode("points").alias("index", "point"))
         .select("section", (F.col("index").cast("long") + 1).alias("position"), "point.*")
     )
@@ -83,5 +84,4 @@ def chart_points(spark: SparkSession, folder: str) -> DataFrame:
 def published_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """The burden shortlist as the document in the folder has it."""
     area = f"position long, lga string, fatalities long, hospitalisations long, {FSI} long"
-    document = spark.read.json(f"{folder}/{DASHBOARD_FILE}", f"top_burden_lgas array<struct<{area}>>", multiLine=True)
-    return document.select(F.inline("top_burden_lgas"))
+    return _read(spark, folder, f"top_burden_lgas array<struct<{area}>>").select(F.inline("top_burden_lgas"))

@@ -12,6 +12,7 @@ from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
 from kerbline.operators.execution import map_concurrently, materialise
+from kerbline.operators.joins import join_null_safe
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, ESTIMATE, FSI, TALLY_COUNTS
 from kerbline.sources.csv_files import write_csv
@@ -61,20 +62,31 @@ def control_totals(exported: Mapping[str, DataFrame]) -> DataFrame:
     return union_named({name: totals(name, table) for name, table in exported.items()}, "export_name")
 
 
-def _area_folder(area: Column) -> Column:
+def _area_folder(area: str) -> Column:
     """A name that is readable, valid on every file system, and different for labels that differ only in case."""
     readable = F.left(F.regexp_replace(area, "[^A-Za-z0-9]+", "-"), F.lit(60))
     digest = F.lpad(F.hex(F.xxhash64(area)), 16, "0")
     return F.coalesce(F.concat(readable, F.lit("_"), digest), F.lit("no-area"))
 
 
-def export_by_area(raw_crashes: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the export of the period's cleaned crashes, one folder per area. Returns it as read back."""
-    recent = raw_crashes.where(settings.period.covers("crash_year")).withColumn("area", _area_folder(cleaned(AREA)))
-    # Rebalancing gives a small area one file, and splits a large area over as many tasks as it needs.
-    by_area = clean_values(recent.hint("rebalance", "area"), only=raw_crashes.columns)
+def export_by_area(
+    raw_crashes: DataFrame, root: str, settings: Settings = DEFAULTS, rows_per_part: int = 50_000
+) -> DataFrame:
+    """Replace the export of the period's cleaned crashes, one folder per area. Returns it as read back.
+
+    Areas are counted first, so that a small area gets one file and a large one is salted over many tasks.
+    """
+    recent = raw_crashes.where(settings.period.covers("crash_year")).withColumn("lga", cleaned(AREA))
+    parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
+    areas = materialise(recent.groupBy("lga").agg(_area_folder("lga").alias("area"), parts))
+    by_area = (
+        join_null_safe(recent.withColumn("place", F.monotonically_increasing_id()), areas, ["lga"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("place"), "parts"))
+        .repartition("area", "part")
+        .select(*raw_crashes.columns, "area")
+    )
     with VersionedFolder(raw_crashes.sparkSession, root).replacing() as folder:
-        return write_csv(by_area, folder, partition_by=["area"])
+        return write_csv(clean_values(by_area, only=raw_crashes.columns), folder, partition_by=["area"])
 
 
 def area_index(exported: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import storage
+from kerbline.analytics.views import register_views
 from kerbline.config import DEFAULTS, Settings
 from kerbline.errors import RejectedDataError
 from kerbline.functions import rules
@@ -16,9 +18,7 @@ from kerbline.operators import checks
 from kerbline.operators.checks import Check, Expectation
 from kerbline.operators.execution import collect_summary
 from kerbline.schemas import CRASH_REF, MATCH_NAME
-from kerbline.sources import storage
 from kerbline.warehouse.build import Warehouse
-from kerbline.warehouse.views import register_views
 
 REPORT_FILE = "data_quality.json"
 _REPORT = "passed boolean, checks array<struct<check_id string, description string, passed boolean, observed string>>"

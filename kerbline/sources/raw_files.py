@@ -17,8 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.operators.execution import self_contained
-from kerbline.sources import storage
 
 _BLOCK_BYTES = 1 << 22
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.errors import MissingInputError
 from kerbline.operators.ranking import first_per_group
 from kerbline.operators.reshaping import union_all
-from kerbline.sources import storage
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

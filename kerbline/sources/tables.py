@@ -6,9 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import storage
 from kerbline.errors import MissingInputError
 from kerbline.schemas import SOURCE_SCHEMAS
-from kerbline.sources import storage
 from kerbline.sources.csv_files import scan_csv
 
 

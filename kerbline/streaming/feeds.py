@@ -7,16 +7,16 @@ from abc import ABC, abstractmethod
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.operators.execution import spread
-from kerbline.sources import storage
 from kerbline.sources.stored import VersionedFolder
 
 # Bounds the work of one batch, and so what a failure can lose, when a backlog is taken in.
 DEFAULT_BATCH_BYTES = 64 << 30
+_ROWS_WORTH_A_TASK = 10_000
 
 
 class StreamJob(ABC):
@@ -47,8 +47,7 @@ class StreamJob(ABC):
 
     def drain(self, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> None:
         """Take in the inbox's files that earlier runs have not, and stop."""
-        reader = self.spark.readStream.schema(self.schema)
-        feed = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+        feed = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
         self.start(feed).awaitTermination()
 
 
@@ -66,9 +65,8 @@ def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
 
     backlog, inbox = VersionedFolder(spark, f"{job.root}/backlog"), f"{job.root}/inbox"
     if not backlog.exists():
-        history = spark.read.schema(job.schema).parquet(table)
         with backlog.replacing() as folder:
-            spread(history).write.option("maxRecordsPerFile", history.count() // batches + 1).parquet(folder)
+            _cut_into_files(spark.read.schema(job.schema).parquet(table), folder, batches)
 
     folder = backlog.current()
     pending = [name for name in storage.names_in(spark, folder) if name.endswith(".parquet")]
@@ -77,3 +75,10 @@ def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
             storage.move(spark, f"{folder}/{name}", f"{inbox}/{name}")
         job.drain(inbox)
     return job.result()
+
+
+def _cut_into_files(history: DataFrame, folder: str, batches: int) -> None:
+    """Write at least a file per batch and, where there are rows enough, one per batch and core."""
+    per_batch = history.count() // batches + 1
+    per_core = max(per_batch // history.sparkSession.sparkContext.defaultParallelism, _ROWS_WORTH_A_TASK)
+    spread(history).write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(folder)

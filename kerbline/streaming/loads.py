@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbline.analytics.scope import crash_count, sums
+from kerbline.analytics.scope import crash_count
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.names import area_match_name
+from kerbline.functions.numbers import sums
 from kerbline.operators.joins import join_lookup
 from kerbline.schemas import CRASH_SCHEMA, FSI, MATCH_NAME, SOURCE_SCHEMAS, WEIGHTED_BURDEN
 from kerbline.streaming.feeds import StreamJob
@@ -70,5 +71,5 @@ class FileManifest(StreamJob):
         manifest = self.spark.read.schema(self._checksums(self.no_rows()).schema).parquet(self._path)
         content = ["url", "sha256"]
         firsts = manifest.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
-        is_repeat = F.col("file_id") != F.col("first_file_id")
-        return join_lookup(manifest, firsts, content).select(*manifest.columns, "first_file_id", is_repeat.alias("is_repeat"))
+        is_repeat = (F.col("file_id") != F.col("first_file_id")).alias("is_repeat")
+        return join_lookup(manifest, firsts, content).select(*manifest.columns, "first_file_id", is_repeat)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.config import DEFAULTS, Settings
+from kerbline.functions.numbers import sums
 from kerbline.functions.rules import monitored_faults
 from kerbline.functions.text import cleaned
 from kerbline.functions.times import utc_day
@@ -97,8 +98,7 @@ class AreaYearBurden(StreamJob):
 
 
 def _summed(shares: DataFrame, *more_keys: str) -> DataFrame:
-    totals = shares.groupBy(*more_keys, "year_key", "lga").agg(F.sum("crashes").alias("crashes"), F.sum("fsi").alias("fsi"))
-    return totals.where(F.col("crashes") > 0)
+    return shares.groupBy(*more_keys, "year_key", "lga").agg(*sums("crashes", "fsi")).where(F.col("crashes") > 0)
 
 
 class QualityMonitor(StreamJob):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline import storage
 from kerbline.config import DEFAULTS, Settings, SeverityWeights
 from kerbline.errors import MissingInputError, RejectedDataError
 from kerbline.ingest.catalogue import Retrieval
@@ -22,7 +23,6 @@ from kerbline.operators.execution import local_frame, map_concurrently, run_conc
 from kerbline.operators.joins import repeated_keys
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import CRASH_REF, MATCH_NAME, RELEASE_SCHEMAS
-from kerbline.sources import storage
 from kerbline.sources.stored import VersionedFolder, read_parquet, write_parquet
 from kerbline.warehouse.dimensions import bridge_lga_name, dim_location, dim_year
 from kerbline.warehouse.facts import TALLY_FACTS, crash_records, fact_crash, fact_population, star_join

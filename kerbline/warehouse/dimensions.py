@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import is_complete_year
 from kerbline.functions.names import area_match_name, is_known
+from kerbline.functions.text import own_method_sql
 from kerbline.operators.ranking import position_by
 from kerbline.schemas import AREA, LOCATION_COLUMNS, MATCH_NAME
 
@@ -29,7 +30,8 @@ def location_key() -> Column:
     Because the key follows from the values, the fact needs no join to get it, and it is the same in every
     build. Cleaned text is never empty, so empty text can stand in for a null and keep its place.
     """
-    return F.expr("xxhash64(" + ", ".join(f"coalesce({name}, '')" for name in LOCATION_COLUMNS) + ")")
+    parts = ", ".join(f"coalesce({name}, '')" for name in LOCATION_COLUMNS)
+    return F.expr(own_method_sql(f"xxhash64({parts})"))
 
 
 def require_distinct_keys(locations: DataFrame) -> DataFrame:
@@ -49,8 +51,8 @@ def bridge_lga_name(locations: DataFrame) -> DataFrame:
     """Every known area label of the crashes or their locations, with the name it is matched by."""
     # The label is an aggregate's result, not its key, so that a later join on the match name cannot push the
     # matching below the aggregate, where it would run for every crash.
-    labels = locations.groupBy(AREA).agg(F.when(F.count("*") > 0, F.col(AREA)).alias("tmr_lga_name"))
-    return labels.where(is_known("tmr_lga_name")).select("tmr_lga_name", area_match_name("tmr_lga_name").alias(MATCH_NAME))
+    labels = locations.groupBy(AREA).agg(F.when(F.count("*") > 0, F.col(AREA)).alias("tmr_lga_name")).drop(AREA)
+    return labels.where(is_known("tmr_lga_name")).withColumn(MATCH_NAME, area_match_name("tmr_lga_name"))
 
 
 def area_keys(bridge: DataFrame) -> DataFrame:

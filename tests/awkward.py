@@ -10,9 +10,11 @@ SHARP_S = "\N{LATIN SMALL LETTER SHARP S}"
 AREAS = [
     *(f"{name} {form}" for name in ("Alder", "Birch", "Elm") for form in ("City", "Shire", "Aboriginal Shire")),
     *(f"Stra{SHARP_S}e Town", "ALDER City", "alder city", "O'Fir, East Region", "Gum/Tree=1% Town", "Nil Shire"),
-    *("City", "Unknown", "unknown", "NA", "Oak  Town", "\N{DECIDUOUS TREE} Town", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}"),
+    *("City", "Unknown", "unknown", "NA", "Oak  Town"),
+    *("\N{DECIDUOUS TREE} Town", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}"),
 ]
-POPULATION_NAMES = ["Alder (Qld)", "\tBIRCH", "Birch", "STRASSE", "O'Fir, East", "city", "Unknown", "Yew", " ", "", None, None]
+POPULATION_NAMES = ["Alder (Qld)", "\tBIRCH", "Birch", "STRASSE", "O'Fir, East", "city", "Unknown", "Yew"]
+POPULATION_NAMES += [" ", "", None, None]
 STREETS = ["Ash St", "ASH ST", "Bay Rd", "Cove Ln", "Dale Av", "Eyre Hwy", "Fen Ct", 'Gap, "The"', "Hill\nTop"]
 
 _CHOICES = {
@@ -31,7 +33,8 @@ def _value(field, chance):
     if chance.random() < 0.08:
         return None
     is_text = field.dataType.simpleString() == "string"
-    value = chance.choice(_CHOICES.get(field.name, ["Yes", "Yes", "yes", "Unknown"] if is_text else [0, 0, 1, 1, 9, -1]))
+    usual = ["Yes", "Yes", "yes", "Unknown"] if is_text else [0, 0, 1, 1, 9, -1]
+    value = chance.choice(_CHOICES.get(field.name, usual))
     if is_text and chance.random() < 0.2:
         return chance.choice([f" {value}\t", f"\N{NO-BREAK SPACE}{value}\N{IDEOGRAPHIC SPACE}", "", "\N{EM SPACE} "])
     return value
@@ -52,18 +55,24 @@ def _population(chance):
 
 def _revisions(crashes, chance):
     changed = _rows(CRASH_SCHEMA, 150, chance) + crashes[:60]
+    hours, withdrawn = [0, 13, 23, 24, 900], [True, False, False, None]
     rows = [
-        builders.revision(number, None, chance.choice([0, 13, 23, 24, 900]), chance.choice([True, False, False, None])) | row
+        builders.revision(number, None, chance.choice(hours), chance.choice(withdrawn)) | row
         for number, row in enumerate(changed)
     ]
     return rows + rows[::5]
 
 
+def _responses(payloads):
+    return [builders.response(name, day, payload) for day, (name, payload) in enumerate(payloads.items())]
+
+
 def _downloads(chance):
     first = {name: _rows(schema, 60, chance) for name, schema in RELEASE_SCHEMAS.items()}
     second = {name: rows[20:] + _rows(RELEASE_SCHEMAS[name], 30, chance) for name, rows in first.items()}
     second["vehicle_types"] = []
-    ragged = "\N{ZERO WIDTH NO-BREAK SPACE}" + '"Crash, Year", crashRefNumber ,CRASH_YEAR,Age 75+\r\n2021.9,a,1\n\n+2003\r\n x ,b,,,,\n'
+    ragged = "\N{ZERO WIDTH NO-BREAK SPACE}" + '"Crash, Year", crashRefNumber ,CRASH_YEAR,Age 75+\r\n'
+    ragged += "2021.9,a,1\n\n+2003\r\n x ,b,,,,\n"
     files = builders.release_files(first) + builders.release_files(second, "v2")
     files.append({"file_id": -1, "url": builders.url("crash_locations", "v2"), "content": ragged})
     files.append({**files[0], "file_id": -2})
@@ -82,26 +91,28 @@ def _downloads(chance):
         "none": None,
     }
     areas = _population(chance)
+    broken = [{"erp_2001": 1.5, "erp_2002": "7", "lga_name_2025": "NA"}, {}]
     answers = {
         "z oldest": builders.features(areas),
         "again": builders.features(areas[3:] + _population(chance)[5:8]),
         "short": builders.features([]),
         "bare": builders.features(areas, state=4),
-        "../by hand*": builders.features(_population(chance) + [{"erp_2001": 1.5, "erp_2002": "7", "lga_name_2025": "NA"}, {}]),
+        "../by hand*": builders.features(_population(chance) + broken),
         "dead": {"error": None, **builders.features(areas)},
         "cut": '{"features": [',
     }
     return {
         "expected_resources": builders.expected_resources(),
         "source_files": files,
-        "catalog_responses": [builders.response(name, day, body) for day, (name, body) in enumerate(catalogues.items())],
-        "population_responses": [builders.response(name, day, body) for day, (name, body) in enumerate(answers.items())],
+        "catalog_responses": _responses(catalogues),
+        "population_responses": _responses(answers),
     }
 
 
 def awkward_tables(seed=0):
     chance = random.Random(seed)
-    tables = {name: _rows(schema, 1200 if schema is CRASH_SCHEMA else 200, chance) for name, schema in RELEASE_SCHEMAS.items()}
+    sizes = {"crash_locations": 1200}
+    tables = {name: _rows(schema, sizes.get(name, 200), chance) for name, schema in RELEASE_SCHEMAS.items()}
     return tables | _downloads(chance) | {
         "lga_population": _population(chance),
         "crash_revisions": _revisions(tables["crash_locations"], chance),

@@ -26,7 +26,11 @@ from kerbline.warehouse.facts import crash_records, fact_population
 START = datetime(2025, 7, 1, tzinfo=UTC)
 RETRIEVAL = Retrieval("first", "2025-07-01T00:00:00+00:00")
 CONFIG = SourceConfig(
-    "crashes", "https://catalogue.example/api", "Test Office", "Test Licence", {f"id-{name}": name for name in RELEASE_SCHEMAS}
+    dataset_id="crashes",
+    package_api="https://catalogue.example/api",
+    publisher="Test Office",
+    license="Test Licence",
+    expected_resources={f"id-{name}": name for name in RELEASE_SCHEMAS},
 )
 
 _serial = itertools.count(1)

@@ -28,18 +28,21 @@ def test_rankings_count_residents_only_in_years_with_crashes_but_the_report_in_a
 
 def test_unplaced_crashes_count_for_the_state_and_unknown_is_an_area(spark):
     crashes = crashes_of(spark, [crash(None), crash("Unknown"), crash(year=2025), crash(year=None)])
-    assert values(burden.state_yearly(crashes), "year_key", "is_complete_year", "crash_count") == [(2022, 1, 2), (2025, 0, 1)]
+    state_years = burden.state_yearly(crashes)
+    assert values(state_years, "year_key", "is_complete_year", "crash_count") == [(2022, 1, 2), (2025, 0, 1)]
     area_years = burden.area_yearly(crashes, population_of(spark, [area("Unknown")]))
     assert values(area_years, "lga", "estimated_resident_population") == [("Unknown", None)]
 
 
 def test_shortlists_follow_the_settings(spark):
     settings = Settings(period=Period(2010, 2011), shortlist_size=1, min_fsi=3, tiles=3)
-    rows = [harmed("Big", 5, 2010), harmed("Big", 4, 2011), harmed("Small", 3, 2010), harmed("Tiny", 2, 2011), harmed("Tiny", 99)]
+    rows = [harmed("Big", 5, 2010), harmed("Big", 4, 2011), harmed("Small", 3, 2010)]
+    rows += [harmed("Tiny", 2, 2011), harmed("Tiny", 99)]
     population = population_of(spark, [area("Big", 90_000), area("Small", 1000), area("Tiny", 10)])
     area_years = burden.area_yearly(crashes_of(spark, rows), population, settings)
     shortlist = priority.two_track_shortlist(priority.area_priority(area_years, settings), settings)
-    assert values(shortlist, "lga", "track", "rate_per_100k") == [("Big", "burden", 5.0), ("Small", "diagnostic", 300.0)]
+    tracks = values(shortlist, "lga", "track", "rate_per_100k")
+    assert tracks == [("Big", "burden", 5.0), ("Small", "diagnostic", 300.0)]
     assert values(priority.persistent_areas(area_years, settings), "lga") == [("Big",)]
     assert priority.year_matrix(area_years, settings).columns == ["lga", "fsi_2010", "fsi_2011", "top_2010", "top_2011"]
 
@@ -51,13 +54,15 @@ def test_other_weights_move_the_ranking(spark):
 
 
 def test_headline_compares_the_latest_year_with_the_first_of_the_period(spark):
-    rows = [harmed("Old", 900, 2016), harmed("B", 80, 2020), harmed("A", 80, 2023), harmed(None, 1, 2023), harmed("C", 99, 2025)]
+    rows = [harmed("Old", 900, 2016), harmed("B", 80, 2020), harmed("A", 80, 2023)]
+    rows += [harmed(None, 1, 2023), harmed("C", 99, 2025)]
     assert values(burden.headline(crashes_of(spark, rows))) == [(2023, 81, 80, 1.3, 2, 1, 100.0, "A")]
 
 
 def test_a_steady_rise_has_its_step_as_slope(spark):
     rising = crashes_of(spark, [harmed("A", 2 * step, 2020 + step) for step in (1, 2)])
-    assert values(burden.area_trend(rising, Settings(trend_period=Period(2020, 2022)))) == [("A", 6, 2.0, 100.0, 2, 2022)]
+    settings = Settings(trend_period=Period(2020, 2022))
+    assert values(burden.area_trend(rising, settings)) == [("A", 6, 2.0, 100.0, 2, 2022)]
 
 
 def test_contexts_of_one_area(spark):
@@ -90,7 +95,7 @@ def test_networks_stop_at_area_borders_and_harmless_crashes(spark):
 
 def test_hotspots_join_at_corners_but_not_across_a_cool_cell(spark):
     cells = {(0, 1): 2, (1, 0): 3, (2, 0): 1, (3, 0): 2}
-    rows = [harmed("A", people, crash_longitude=140.5 + x, crash_latitude=-19.5 + y) for (x, y), people in cells.items()]
+    rows = [harmed("A", n, crash_longitude=140.5 + x, crash_latitude=-19.5 + y) for (x, y), n in cells.items()]
     assert values(maps.hotspots(crashes_of(spark, rows), cells_per_degree=1)) == [
         (140, -19, 2, 2, 5, 141, -20, -19),
         (143, -20, 1, 1, 2, 143, -20, -20),

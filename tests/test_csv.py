@@ -33,7 +33,8 @@ def test_records_are_those_that_the_csv_module_wrote(spark, lines):
         line = io.StringIO()
         csv.writer(line).writerow(cells)
         content += line.getvalue().removesuffix("\r\n") + ending
-    expected = [(0, *(None if cell in MISSING_VALUES else cell for cell in (cells + [""] * 3)[:3])) for cells, _ in lines if cells]
+    records = [(cells + [""] * 3)[:3] for cells, _ in lines if cells]
+    expected = [(0, *(None if cell in MISSING_VALUES else cell for cell in record)) for record in records]
     assert [tuple(row) for row in parse_records(files_of(spark, content), TEXT).collect()] == expected
 
 
@@ -67,7 +68,8 @@ def test_written_values_come_back_exactly(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_published_files_are_scanned_with_conformed_names(spark, tmp_path, multiline):
     path = tmp_path / "one.csv"
-    path.write_text(f'{MARK}Post Code,CrashYear,Note\r\n0870,2020.0,"a ""b"", c"\r\nNA,tbc, NA \r\n', "utf-8", newline="")
+    content = f'{MARK}Post Code,CrashYear,Note\r\n0870,2020.0,"a ""b"", c"\r\nNA,tbc, NA \r\n'
+    path.write_text(content, "utf-8", newline="")
     schema = StructType.fromDDL("crash_year long, post_code string, note string")
     assert values(scan_csv(spark, str(path), schema, multiline)) == [(None, None, " NA "), (2020, "0870", 'a "b", c')]
 

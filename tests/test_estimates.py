@@ -36,7 +36,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
 
 
 def test_frequent_streets_are_within_their_error(spark, data_dir):
-    counts = dict(exact(f"SELECT {ascii_lower('crash_street')} AS s, count(*) FROM crashes WHERE s > '' GROUP BY s", data_dir))
+    statement = f"SELECT {ascii_lower('crash_street')} AS s, count(*) FROM crashes WHERE s > '' GROUP BY s"
+    counts = dict(exact(statement, data_dir))
     total = sum(counts.values())
     found = values(places.approx_frequent_streets(spark, data_dir))
     assert {street for street, count in counts.items() if count >= 0.002 * total} <= {row[0] for row in found}
@@ -77,7 +78,8 @@ def test_shortlist_chances_agree_with_resampling_every_crash(spark, data_dir):
 
     found = values(estimates.rank_stability(spark, data_dir))
     sums = {lga: sum(harm) for lga, harm in harms}
-    assert [row[:3] for row in found] == [(lga, own, 1 + sum(n > own for n in sums.values())) for lga, own in sums.items()]
+    ranked = [(lga, own, 1 + sum(n > own for n in sums.values())) for lga, own in sums.items()]
+    assert [row[:3] for row in found] == ranked
     errors = np.abs(np.array([row[3] for row in found]) - chances)
     assert errors.max() < 0.1 and errors.mean() < 0.02
     assert found == values(estimates.rank_stability(spark, data_dir))
@@ -111,7 +113,8 @@ def test_no_nearby_prior_is_more_likely_than_the_fitted_one(spark, data_dir):
 
 @pytest.mark.parametrize("count", [0, 7])
 def test_areas_with_one_common_rate_keep_it(spark, count):
-    areas = local_frame(spark, [("a", count, 100_000), ("b", 2 * count, 200_000)], f"lga string, {FSI} long, {PERSON_YEARS} long")
+    rows = [("a", count, 100_000), ("b", 2 * count, 200_000)]
+    areas = local_frame(spark, rows, f"lga string, {FSI} long, {PERSON_YEARS} long")
     for row in records(rates.shrunken_rates(areas)):
         assert row["prior_rate"] == pytest.approx(count) == row["shrunken_rate"]
         assert 9000 < row["prior_shape"] <= 10_000
@@ -136,7 +139,8 @@ def test_peer_groups_reach_the_best_of_all_groupings(spark):
 def test_peer_groups_cover_the_known_areas_and_are_repeatable(spark, data_dir):
     groups = estimates.area_peer_groups(spark, data_dir)
     profiles = f"""{CRASHES}
-        SELECT lga, count(*) AS crash_count, count(*) FILTER (killed > 0 OR hospitalised > 0) / count(*) AS serious_share,
+        SELECT lga, count(*) AS crash_count,
+               count(*) FILTER (killed > 0 OR hospitalised > 0) / count(*) AS serious_share,
                count(*) FILTER (count_unit_motorcycle_moped > 0 OR count_unit_bicycle > 0 OR count_unit_pedestrian > 0)
                    / count(*) AS vulnerable_share,
                count(*) FILTER (count_unit_truck > 0) / count(*) AS truck_share,
@@ -165,17 +169,20 @@ def test_imputed_areas_are_right_on_the_held_out_year(spark, request, folder, le
 def test_imputing_never_learns_from_the_held_out_year(spark):
     far_away = crash("Learned", 2023, crash_longitude=137.0, crash_latitude=-9.0)
     to_place = [crash("Held out", 2024), crash("Later", 2025), crash(None, None)]
-    assert values(placement.impute_areas(crashes_of(spark, [far_away, *to_place])), "predicted_lga") == [("Learned",)] * 2
+    imputed = placement.impute_areas(crashes_of(spark, [far_away, *to_place]))
+    assert values(imputed, "predicted_lga") == [("Learned",)] * 2
     assert values(placement.impute_areas(crashes_of(spark, to_place)), "predicted_lga") == [(None,)] * 2
 
 
 def test_the_severity_model_beats_the_overall_share_on_later_years(spark, medium_dir):
     model = estimates.severity_mix_model(spark, medium_dir).toPandas()
     ((overall,),) = exact("SELECT avg((fsi > 0)::INT) FROM crashes WHERE crash_year <= 2022", medium_dir)
-    tested = exact("SELECT count(fsi), count(*) FILTER (fsi > 0) FROM crashes WHERE crash_year IN (2023, 2024)", medium_dir)
+    outcomes = "SELECT count(fsi), count(*) FILTER (fsi > 0) FROM crashes WHERE crash_year IN (2023, 2024)"
+    tested = exact(outcomes, medium_dir)
 
     def log_loss(share):
-        return -(model.serious_crashes * np.log(share) + (model.crash_count - model.serious_crashes) * np.log(1 - share)).sum()
+        others = model.crash_count - model.serious_crashes
+        return -(model.serious_crashes * np.log(share) + others * np.log(1 - share)).sum()
 
     assert [(model.crash_count.sum(), model.serious_crashes.sum())] == tested
     assert log_loss(model.predicted_share) <= 0.95 * log_loss(overall)
@@ -196,7 +203,8 @@ def test_expected_burden_beats_last_years_value(spark, large_dir):
 
 
 def test_expected_burden_ignores_the_year_it_estimates(spark):
-    history = [crash("Level", year, (0, 4, 0, 0)) for year in range(2015, 2024)] + [crash("Void", 2010, (None, 0, 0, 0))]
+    history = [crash("Level", year, (0, 4, 0, 0)) for year in range(2015, 2024)]
+    history.append(crash("Void", 2010, (None, 0, 0, 0)))
     later = [crash("Level", 2024, (0, 50, 0, 0)), crash("New", 2024)]
     areas = forecast.expected_burden(burden.area_year_totals(crashes_of(spark, history + later)))
     assert values(areas) == [("Level", 50, 4, pytest.approx(4), pytest.approx(46)), ("Void", 0, 0, 0.0, 0.0)]

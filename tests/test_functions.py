@@ -130,7 +130,8 @@ def test_a_missing_count_voids_a_measure(spark):
 
 
 def test_one_stray_coordinate_suffices_and_nan_is_no_fault(spark):
-    cases = {(137.0, -9.0): False, (154.01, -20.0): True, (None, 0.0): True, (math.nan, -20.0): None, (None, None): None}
+    cases = {(137.0, -9.0): False, (154.01, -20.0): True, (None, 0.0): True}
+    cases |= {(math.nan, -20.0): None, (None, None): None}
     rows = frame(spark, "crash_locations", [crash(crash_longitude=x, crash_latitude=y) for x, y in cases])
     assert [row[0] for row in rows.select(rules.stray_coordinates(DEFAULTS.bounds)).collect()] == list(cases.values())
 
@@ -142,7 +143,8 @@ def test_only_one_whole_json_object_has_keys(spark):
 
 def test_times_are_given_in_utc(spark):
     moments = [datetime(2026, 1, 31, 23, 5, 0, 999999, UTC), datetime(2025, 9, 28, 2, 30, tzinfo=UTC)]
-    assert applied(spark, utc_text("x"), moments, "timestamp") == [each.isoformat(timespec="seconds") for each in moments]
+    texts = [each.isoformat(timespec="seconds") for each in moments]
+    assert applied(spark, utc_text("x"), moments, "timestamp") == texts
     assert applied(spark, utc_day("x"), moments, "timestamp") == [date(2026, 1, 31), date(2025, 9, 28)]
 
 

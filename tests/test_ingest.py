@@ -47,12 +47,15 @@ def test_audit_names_the_first_thing_that_went_wrong(spark):
 
 
 def test_the_local_name_takes_the_extension_of_the_url_path(spark):
-    extensions = {"/a.export.CSV?m=b.2#c.d": ".csv", "/a.Txt": ".txt", "/v1.0/a?f=x.y": ".csv", "/.hidden": ".csv", "": ".csv"}
+    extensions = {"/a.export.CSV?m=b.2#c.d": ".csv", "/a.Txt": ".txt", "/v1.0/a?f=x.y": ".csv"}
+    extensions |= {"/.hidden": ".csv", "": ".csv"}
     responses = [
-        response(path, 0, catalogue([{"id": "id-crash_factors", "url": f"https://files.example{path}"}])) for path in extensions
+        response(path, 0, catalogue([{"id": "id-crash_factors", "url": f"https://files.example{path}"}]))
+        for path in extensions
     ]
     listed = catalogue_resources(*downloads(spark, *responses)).dropna(subset="url")
-    assert by_key(listed, "retrieval_id", "local_file") == {path: f"crash_factors{end}" for path, end in extensions.items()}
+    local_files = by_key(listed, "retrieval_id", "local_file")
+    assert local_files == {path: f"crash_factors{end}" for path, end in extensions.items()}
 
 
 def test_a_snapshot_holds_the_exact_bytes_and_is_never_rewritten(spark, tmp_path):
@@ -108,7 +111,9 @@ def test_layout_and_padding_are_no_change_between_releases(spark):
         ("v2", "CrashYear,CrashRefNumber\r\n2020.0, same\r\n2021,moved"),
         ("v2", "Crash Ref Number,Crash Year\nsame,+2020\nmoved,2020\nnew,"),
     ]
-    files = [{"file_id": -n, "url": url("extract", release), "content": text} for n, (release, text) in enumerate(contents)]
+    files = [
+        {"file_id": -n, "url": url("extract", release), "content": text} for n, (release, text) in enumerate(contents)
+    ]
     responses = [
         response(release, day, catalogue([*entries(), {"id": "id-crash_locations", "url": url("extract", release)}]))
         for day, release in enumerate(["v1", "v2"])
@@ -128,7 +133,8 @@ def test_population_files_are_sorted_exact_and_described_by_their_manifest(spark
         area("", lga_code_2025="020", erp_2001="12"),
         area("Abroad", state_code_2021=1),
     ]
-    answers = [response("full", 0, features(areas)), response("empty", 1, features([])), response("bad", 2, {"error": 1})]
+    answers = [response("full", 0, features(areas)), response("empty", 1, features([]))]
+    answers.append(response("bad", 2, {"error": 1}))
     assert ingest_population(frame(spark, "population_responses", answers), str(tmp_path), 3) == ["empty", "full"]
 
     rows = read_population(spark, str(tmp_path / "full")).collect()

@@ -20,11 +20,12 @@ from tests.compare import values
 def test_histogram_ranks_equal_counting_the_higher_rows(spark):
     chance = random.Random(1)
     rows = [(number, chance.choice(["a", "a", "b", None]), chance.randrange(-2, 9)) for number in range(300)]
-    ranked = with_ranks(local_frame(spark, rows, "id long, team string, score long"), "score", {"all": [], "own": ["team"]})
-    assert values(ranked) == [
-        (*row, 1 + sum(other[2] > row[2] for other in rows), 1 + sum(other[2] > row[2] and other[1] == row[1] for other in rows))
-        for row in rows
-    ]
+    table = local_frame(spark, rows, "id long, team string, score long")
+    ranked = values(with_ranks(table, "score", {"overall": [], "in_team": ["team"]}))
+    assert [row[:3] for row in ranked] == rows
+    for _, team, score, overall, in_team in ranked:
+        higher = [other_team for _, other_team, other_score in rows if other_score > score]
+        assert (overall, in_team) == (1 + len(higher), 1 + higher.count(team))
 
 
 def test_top_k_overall_and_per_group(spark):
@@ -36,7 +37,8 @@ def test_top_k_overall_and_per_group(spark):
 def test_null_safe_join_minds_the_place_of_a_null(spark):
     left = local_frame(spark, [(None, "a"), ("a", None), (None, None)], "x string, y string")
     right = local_frame(spark, [(None, "a", 1), (None, None, 2)], "x string, y string, id long")
-    assert values(join_null_safe(left, right, ["x", "y"], "left")) == [(None, None, 2), (None, "a", 1), ("a", None, None)]
+    joined = join_null_safe(left, right, ["x", "y"], "left")
+    assert values(joined) == [(None, None, 2), (None, "a", 1), ("a", None, None)]
 
 
 def test_repeats_ignore_null_keys_and_tell_copies_from_conflicts(spark):
@@ -69,7 +71,8 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     edges += [("random", chance.randrange(300), chance.randrange(300)) for _ in range(170)]
     edges = [(graph, str(one), str(other)) for graph, one, other in edges]
 
-    labels = values(connected_components(local_frame(spark, edges, "g string, src string, dst string"), ["g"], edges_per_task))
+    table = local_frame(spark, edges, "g string, src string, dst string")
+    labels = values(connected_components(table, ["g"], edges_per_task))
     found = defaultdict(set)
     for graph, node, component in labels:
         found[graph, component].add((graph, node))

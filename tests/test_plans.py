@@ -24,7 +24,8 @@ def plan_of(capsys):
 
 
 def rows_per_task(frame):
-    return [row["count"] for row in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = frame.select(F.spark_partition_id().alias("task"))
+    return [row["count"] for row in tasks.groupBy("task").count().collect()]
 
 
 def test_the_area_ranking_reads_the_crashes_once_and_only_what_it_needs(spark, small_dir, plan_of):

@@ -62,7 +62,8 @@ def test_the_dashboard_document_keeps_order_and_nulls(spark, refreshed):
         [3, "Unknown", 0, 0, 0, None, 1],
     ]
     assert document["top_rate_lgas_min_100_fsi"] == []
-    assert [list(region.values()) for region in document["police_region_factor_profile"]] == [["North", 7, 0.0, 0.0, 0.0]]
+    regions = document["police_region_factor_profile"]
+    assert [list(region.values()) for region in regions] == [["North", 7, 0.0, 0.0, 0.0]]
 
 
 def test_stages_run_again_one_by_one_give_the_same_outputs(spark, refreshed):
@@ -94,7 +95,8 @@ def test_a_refresh_stops_without_the_population_of_its_own_retrieval(spark, tmp_
 
 
 def test_each_area_gets_its_own_folder_and_a_rerun_leaves_no_stale_one(spark, tmp_path):
-    labels = ["Elm Town", "ELM Town", "O'Fir, East/../x", "\N{LATIN CAPITAL LETTER E WITH ACUTE}l " * 200 + "x", "Unknown", None]
+    long_label = "\N{LATIN CAPITAL LETTER E WITH ACUTE}l " * 200 + "x"
+    labels = ["Elm Town", "ELM Town", "O'Fir, East/../x", long_label, "Unknown", None]
     exported = export_by_area(frame(spark, "crash_locations", map(crash, labels)), str(tmp_path))
     assert by_key(area_index(exported), "lga", "crash_count") == dict.fromkeys(labels, 1)
     folders = list(Path(VersionedFolder(spark, str(tmp_path)).current()).glob("area=*"))

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline import storage
 from kerbline.errors import MissingInputError
 from kerbline.operators.execution import local_frame, materialise
-from kerbline.sources import storage
 from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder
 from tests.compare import values
 
@@ -49,7 +49,8 @@ def test_a_table_changes_only_by_whole_writes(spark, tmp_path):
     earlier = table.read()
     table.append(spark.range(2, 3))
     with pytest.raises(Exception, match="lost"):
-        table.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        failing_last = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost"))
+        table.append(spark.range(9).select(failing_last.alias("id")))
     assert values(earlier) == [(0,), (1,)]
     assert values(table.read()) == [(0,), (1,), (2,)]
 

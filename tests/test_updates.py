@@ -22,7 +22,12 @@ NEWER = [
     revision(4, "added", 5, withdrawn=None, lga=None),
     revision(5, " ", 30),
 ]
-OLDER = [revision(3, "added", 5), revision(6, "moved", 1), revision(7, "gone", 1), revision(8, "never", 1, withdrawn=True)]
+OLDER = [
+    revision(3, "added", 5),
+    revision(6, "moved", 1),
+    revision(7, "gone", 1),
+    revision(8, "never", 1, withdrawn=True),
+]
 MERGED = [(None, None, "Alder City"), ("added", 4, None), ("kept", None, "Alder City"), ("moved", 1, "Birch Shire")]
 ORDERS = pytest.mark.parametrize("deliveries", [(NEWER, OLDER, NEWER), (OLDER, NEWER + NEWER)])
 
@@ -86,7 +91,8 @@ def test_adding_locations_changes_no_key(spark, tmp_path):
     assert by_key(grown, AREA, "is_new") == {"Alder City": False, "Birch Shire": True, None: True}
     assert grown.where("location_key = key_before").count() == 1
     again = dimension.add_revisions(revisions)
-    assert values(again, AREA, "location_key") == values(again, AREA, "key_before") == values(grown, AREA, "location_key")
+    keys = values(grown, AREA, "location_key")
+    assert values(again, AREA, "location_key") == values(again, AREA, "key_before") == keys
 
 
 @ORDERS
@@ -124,7 +130,8 @@ def test_the_monitor_counts_each_revision_once_in_its_own_day(spark, tmp_path):
 
 
 def test_the_fact_load_keeps_source_repeats_and_adds_none(spark, tmp_path):
-    job = FactLoad(spark, str(tmp_path), frame(spark, "lga_population", [area("Alder"), area("ALDER"), area("Unknown")]))
+    population = frame(spark, "lga_population", [area("Alder"), area("ALDER"), area("Unknown")])
+    job = FactLoad(spark, str(tmp_path), population)
     totals = stream_with_repeats(job, "crash_locations", [RELEASE[:1], [RELEASE[0], crash("Unknown", None)]])
     assert values(totals) == [(None, False, 1, 1, 5), (2022, True, 2, 2, 10)]
     assert (tmp_path / "fact_crash" / "year_key=2022").is_dir()

@@ -7,16 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.analytics.views import analytical_views, run_sql
 from kerbline.errors import MissingInputError, RejectedDataError
 from kerbline.operators.checks import Check, no_rows_where
 from kerbline.operators.execution import local_frame
 from kerbline.quality.profile import write_profile
 from kerbline.quality.reconciliation import reconcile_layers
+from kerbline.quality.screening import build_screened
 from kerbline.quality.validation import validate_warehouse
 from kerbline.warehouse import dimensions, facts
 from kerbline.warehouse.build import build_warehouse, open_warehouse
-from kerbline.warehouse.screening import build_screened
-from kerbline.warehouse.views import analytical_views, run_sql
 from tests.builders import RETRIEVAL, area, crash, crashes_of, frames, population_of, sound_tables
 from tests.compare import by_key, records, values
 
@@ -46,7 +46,8 @@ def test_location_keys_mind_nulls_and_column_borders(spark):
 
 def test_two_locations_never_silently_share_a_key(spark):
     with pytest.raises(Exception, match="share the key 7"):
-        dimensions.require_distinct_keys(local_frame(spark, [(7, "a"), (7, "b")], "location_key long, x string")).collect()
+        clashing = local_frame(spark, [(7, "a"), (7, "b")], "location_key long, x string")
+        dimensions.require_distinct_keys(clashing).collect()
 
 
 def test_an_unmatched_area_shifts_no_key(spark):
@@ -55,7 +56,8 @@ def test_an_unmatched_area_shifts_no_key(spark):
     keys = dimensions.area_keys(dimensions.bridge_lga_name(crashes))
     assert by_key(dimensions.dim_lga(keys, population), "lga", "lga_key") == {"A Town": 1, "C Town": 3}
     assert values(facts.with_area_key(crashes, keys), "lga_key") == [(None,), (None,), (1,), (2,), (3,)]
-    assert values(facts.population_by_area(keys, population).where("year_key = 2001")) == [(1, 2001, 1000), (3, 2001, 9)]
+    estimates = facts.population_by_area(keys, population)
+    assert values(estimates.where("year_key = 2001")) == [(1, 2001, 1000), (3, 2001, 9)]
 
 
 def test_a_build_stores_eleven_tables_and_its_lineage(warehouse):
