@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics.views import run_sql
@@ -95,7 +96,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = open_warehouse(spark, options.warehouse)
-    _deliver(run_sql(warehouse, options.statement, settings=options.settings), options)
+    try:
+        result = run_sql(warehouse, options.statement, settings=options.settings)
+    except AnalysisException as mistake:
+        raise KerblineError(str(mistake).strip().splitlines()[0]) from mistake
+    _deliver(result, options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

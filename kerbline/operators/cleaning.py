@@ -37,8 +37,8 @@ MISSING_VALUES = (
 )
 
 _NUMBER_PARSERS = {"bigint": integer_sql, "double": real_sql}
-# The code that cleans more text columns than this does not fit one method that the JVM will compile.
-_MAX_INLINED_COLUMNS = 13
+# With more text columns than this, the cleaning code is too long to be inlined into one method.
+_MAX_INLINED_COLUMNS = 14
 
 
 def missing_as_null_sql(text: str) -> str:

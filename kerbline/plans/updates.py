@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import storage
 from kerbline.config import DEFAULTS, Settings
 from kerbline.plans import inputs
 from kerbline.schemas import CASUALTY_TOTAL, CRASH_REF, FSI
 from kerbline.sources.tables import read_source, source_path
-from kerbline.streaming.feeds import replay
+from kerbline.streaming.feeds import StreamJob, replay_folder, replay_rows
 from kerbline.streaming.loads import FactLoad, FileManifest
 from kerbline.streaming.revisions import AreaYearBurden, CrashUpsert, QualityMonitor
 from kerbline.warehouse import revisions
@@ -28,6 +29,13 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "crash_revisions")
 
 
+def _backfill(data_dir: str, source: str, job: StreamJob) -> DataFrame:
+    path = source_path(job.spark, data_dir, source)
+    if path.endswith(".parquet") and storage.is_folder(job.spark, path):
+        return replay_folder(path, job)
+    return replay_rows(read_source(job.spark, data_dir, source), job)
+
+
 def _in_brief(cleaned_rows: DataFrame, *revision_columns: str) -> DataFrame:
     shown = (CRASH_REF, *revision_columns, "crash_year", "lga", "crash_severity", CASUALTY_TOTAL, FSI)
     return with_measures(cleaned_rows, DEFAULTS.weights).select(*shown)
@@ -64,14 +72,14 @@ def dim_location_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_crash_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the revisions into a table of each revised crash's current state."""
     job = CrashUpsert(spark, inputs.output_folder(spark, output, "crashes"))
-    current = replay(source_path(spark, data_dir, "crash_revisions"), job)
+    current = _backfill(data_dir, "crash_revisions", job)
     return _in_brief(current, "revision_id", "revised_at", "withdrawn")
 
 
 def stream_area_year_burden(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start each area's yearly burden from the release, and keep it current as the revisions stream in."""
     job = AreaYearBurden(spark, inputs.output_folder(spark, output, "burden"))
-    return replay(source_path(spark, data_dir, "crash_revisions"), job.start_from(_released(spark, data_dir)))
+    return _backfill(data_dir, "crash_revisions", job.start_from(_released(spark, data_dir)))
 
 
 def stream_quality_monitor(
@@ -79,7 +87,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch the revision feed day by day for records that break the row checks."""
     job = QualityMonitor(spark, inputs.output_folder(spark, output, "monitor"), settings)
-    return replay(source_path(spark, data_dir, "crash_revisions"), job)
+    return _backfill(data_dir, "crash_revisions", job)
 
 
 def stream_fact_load(
@@ -88,10 +96,10 @@ def stream_fact_load(
     """Stream the crashes into the fact stored by year, and return its control totals."""
     population = read_source(spark, data_dir, "lga_population")
     job = FactLoad(spark, inputs.output_folder(spark, output, "fact"), population, settings)
-    return replay(source_path(spark, data_dir, "crash_locations"), job)
+    return _backfill(data_dir, "crash_locations", job)
 
 
 def stream_file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Checksum the raw files as they stream in, and flag those whose content was already delivered."""
     job = FileManifest(spark, inputs.output_folder(spark, output, "manifest"))
-    return replay(source_path(spark, data_dir, "source_files"), job)
+    return _backfill(data_dir, "source_files", job)

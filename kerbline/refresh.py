@@ -27,7 +27,7 @@ from kerbline.publishing.dashboard import write_dashboard
 from kerbline.publishing.exports import export_star_schema
 from kerbline.quality.profile import write_profile
 from kerbline.quality.validation import QualityReport, validate_warehouse
-from kerbline.schemas import RELEASE_SCHEMAS
+from kerbline.schemas import CRASH_REF, RELEASE_SCHEMAS
 from kerbline.sources.tables import read_source
 from kerbline.warehouse.build import build_warehouse, open_warehouse
 
@@ -76,9 +76,9 @@ class Refresh:
         build_warehouse(sources, self._snapshot.retrieval, self.warehouse_root, self.settings).require_keys()
 
     def validate(self) -> None:
-        """Check the current warehouse, and keep the report with that version."""
+        """Check the current warehouse against the snapshot it was built from, and keep the report with it."""
         warehouse = open_warehouse(self.spark, self.warehouse_root)
-        source_rows = self._release["crash_locations"].count()
+        source_rows = self.snapshots.open(warehouse.retrieval_id()).read("crash_locations", [CRASH_REF]).count()
         validate_warehouse(warehouse, source_rows, warehouse.folder, self.settings).require_pass()
 
     def outputs(self) -> None:

@@ -32,13 +32,13 @@ def land_files(files: DataFrame, root: str, drafts: str) -> DataFrame:
     so a task that dies leaves nothing under a real name and can simply be retried.
     """
     schema = _with_checksum(files.drop("content").schema).add("kept", "boolean")
-    folders = (storage.qualified(files.sparkSession, folder) for folder in (root, drafts))
+    folders = (storage.make_folder(files.sparkSession, folder) for folder in (root, drafts))
     return files.mapInArrow(partial(self_contained(_land_batches), *folders), schema)
 
 
 def checksum_files(paths: DataFrame, root: str) -> DataFrame:
     """Add ``bytes`` and ``sha256`` of the file at each ``path`` under the root; null where there is none."""
-    measure = partial(self_contained(_checksum_batches), storage.qualified(paths.sparkSession, root))
+    measure = partial(self_contained(_checksum_batches), storage.make_folder(paths.sparkSession, root))
     return paths.mapInArrow(measure, _with_checksum(paths.schema))
 
 

@@ -42,10 +42,11 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that it means the same on every machine."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure of a folder, and return its full address with any Hadoop mount point resolved."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    file_system.mkdirs(hadoop_path)
+    return file_system.resolvePath(hadoop_path).toString()
 
 
 def modified_at(spark: SparkSession, path: str) -> float:

@@ -51,26 +51,32 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
 
-def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
-    """Backfill a job from a stored Parquet table in several batches, and return its result.
+def replay_folder(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Stream a folder of Parquet files where it lies, in several batches, and return the job's result.
 
-    A table that is a folder of files is streamed where it lies. A single file cannot be a stream's source, so
-    it is first cut into deliveries, and the job runs once for each, resuming from its checkpoint as it does on
-    a schedule. Either way, a replay that is run again takes in only what is left.
+    Run again, it takes in only the files that are new.
     """
-    spark = job.spark
-    if storage.is_folder(spark, table):
-        job.drain(table, min(storage.size(spark, table) // batches + 1, DEFAULT_BATCH_BYTES))
-        return job.result()
+    job.drain(table, min(storage.size(job.spark, table) // batches + 1, DEFAULT_BATCH_BYTES))
+    return job.result()
+
+
+def replay_rows(history: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Backfill a job from rows that cannot be a stream's source, such as one file, and return its result.
 
-    backlog, inbox = VersionedFolder(spark, f"{job.root}/backlog"), f"{job.root}/inbox"
+    The rows are cut into deliveries once. The job runs for each, resuming from its checkpoint as it does on a
+    schedule. Run again, the backfill takes in only the deliveries that are left.
+    """
+    spark, inbox = job.spark, f"{job.root}/inbox"
+    backlog = VersionedFolder(spark, f"{job.root}/backlog")
     if not backlog.exists():
         with backlog.replacing() as folder:
-            _cut_into_files(spark.read.schema(job.schema).parquet(table), folder, batches)
+            _cut_into_files(history, folder, batches)
 
     folder = backlog.current()
     pending = [name for name in storage.names_in(spark, folder) if name.endswith(".parquet")]
-    for delivery in list(batched(pending, math.ceil(len(pending) / batches) or 1)) or [()]:
+    if not pending:
+        job.drain(inbox)
+    for delivery in batched(pending, max(math.ceil(len(pending) / batches), 1)):
         for name in delivery:
             storage.move(spark, f"{folder}/{name}", f"{inbox}/{name}")
         job.drain(inbox)

@@ -53,6 +53,10 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.crashes.sparkSession
 
+    def retrieval_id(self) -> str:
+        """The retrieval that a stored warehouse was built from."""
+        return self["build_metadata"].where("key = 'retrieval_id'").first()["value"]
+
 
 @dataclass(frozen=True)
 class Build:

@@ -151,11 +151,11 @@ def expected_resources():
     return [{"resource_id": key, "logical_name": name, **details} for key, name in CONFIG.expected_resources.items()]
 
 
-def download_tables(tables):
+def download_tables(tables, retrieval_id="first", day=0):
     """The downloads of one good retrieval that delivers the tables."""
     return {
         "expected_resources": expected_resources(),
-        "catalog_responses": [response("first", 0, catalogue(entries()))],
-        "population_responses": [response("first", 0, features(tables["lga_population"]))],
+        "catalog_responses": [response(retrieval_id, day, catalogue(entries()))],
+        "population_responses": [response(retrieval_id, day, features(tables["lga_population"]))],
         "source_files": release_files(tables),
     }

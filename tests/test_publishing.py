@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from kerbline.publishing.exports import area_index, export_by_area
 from kerbline.refresh import STAGES, Refresh
 from kerbline.schemas import AREA, CRASH_SCHEMA
 from kerbline.sources.stored import VersionedFolder
+from kerbline.warehouse.build import open_warehouse
 from tests.builders import crash, download_tables, frame, response, sound_tables, write_tables
 from tests.compare import by_key, values
 
@@ -76,6 +78,18 @@ def test_stages_run_again_one_by_one_give_the_same_outputs(spark, refreshed):
     assert unordered(*outputs(spark, refreshed.root)) == before
 
 
+def test_a_rejected_release_leaves_the_previous_warehouse_current_and_valid(spark, refreshed, tmp_path):
+    root = str(shutil.copytree(refreshed.root, tmp_path / "root"))
+    repeats = [crash(crash_ref_number="twice")] * 2
+    downloads = write_tables(tmp_path / "in", **download_tables(sound_tables(*repeats), "second", day=1))
+    refresh = Refresh(spark, downloads, root)
+    with pytest.raises(RejectedDataError, match="repeated keys"):
+        refresh.run(["ingest", "population", "warehouse"])
+    assert refresh.snapshots.latest().retrieval.retrieval_id == "second"
+    assert open_warehouse(spark, refresh.warehouse_root).retrieval_id() == "first"
+    refresh.run(["validate"])
+
+
 def test_a_failed_check_is_reported_and_blocks_the_outputs(spark, tmp_path):
     downloads = write_tables(tmp_path / "in", **download_tables(sound_tables(crash("Elm Town"))))
     assert publication.full_refresh(spark, downloads, output=str(tmp_path / "out")).collect() == []
@@ -126,5 +140,7 @@ def test_the_command_line_lists_and_runs_jobs_with_settings(spark, command, smal
 def test_the_command_line_queries_a_warehouse_and_reports_refusals(command, refreshed, tmp_path, capsys):
     assert command("sql", "SELECT lga FROM vw_lga_recent_priority", "--warehouse", refreshed.warehouse_root) == 0
     assert "Birch Shire" in capsys.readouterr().out
+    assert command("sql", "SELECT nope FROM fact_crash", "--warehouse", refreshed.warehouse_root) == 1
+    assert "`nope` cannot be resolved" in capsys.readouterr().err
     assert command("refresh", "--data", tmp_path, "--root", tmp_path, "--stage", "outputs") == 1
     assert "nothing has been published" in capsys.readouterr().err

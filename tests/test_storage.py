@@ -12,7 +12,7 @@ from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder
 from tests.compare import values
 
 
-def test_intermediates_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
+def test_intermediates_go_to_the_sessions_checkpoint_folder(spark):
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://store.example/shared/"}, sparkContext=None)
     assert storage.work_folder(session, "x").startswith("hdfs://store.example/shared/kerbline/x-")
     assert "/kerbline/intermediate-" in materialise(spark.range(3)).inputFiles()[0]
