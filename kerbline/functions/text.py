@@ -7,7 +7,6 @@ is far cheaper to build than hundreds of Column calls.
 from __future__ import annotations
 
 import string
-import sys
 from functools import cache
 
 from pyspark.sql import Column
@@ -18,6 +17,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_END_OF_CASED_PLANES = 0x20000
 
 
 def quoted(name: str) -> str:
@@ -66,27 +66,27 @@ def cleaned(column: str) -> Column:
     return F.expr(clean_sql(quoted(column)))
 
 
-def _letter_by_letter_lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def ascii_lower(text: Column | str) -> Column:
+def ascii_lower(column: str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(_letter_by_letter_lower(text))
+    text = quoted(column)
+    letter_by_letter = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return F.expr(f"if(length({text}) = octet_length({text}), lower({text}), {letter_by_letter})")
 
 
 @cache
-def _non_ascii_folds() -> str:
-    """Unicode's full case folding beyond ASCII, as ``character:folded`` pairs joined by commas."""
-    characters = map(chr, range(0x80, sys.maxunicode + 1))
-    return ",".join(f"{each}:{each.casefold()}" for each in characters if each.casefold() != each)
+def _case_folds() -> tuple[dict[str, str], dict[str, str]]:
+    """Unicode's full case folding: the characters that fold to one other, and those that fold to several."""
+    folds = {each: each.casefold() for each in map(chr, range(_END_OF_CASED_PLANES)) if each.casefold() != each}
+    single = {each: folded for each, folded in folds.items() if len(folded) == 1}
+    return single, {each: folded for each, folded in folds.items() if each not in single}
 
 
 def fold_case(text: Column) -> Column:
     """Full Unicode case folding. Unlike ``lower``, it makes a sharp s and 'ss' the same."""
-    folds = F.str_to_map(F.lit(_non_ascii_folds()))
+    single, expanding = _case_folds()
+    expansions = F.str_to_map(F.lit(",".join(f"{each}:{folded}" for each, folded in expanding.items())))
     return F.aggregate(
-        F.regexp_extract_all(text, F.lit(r"\P{ASCII}"), 0),
-        _letter_by_letter_lower(text),
-        lambda folded, each: F.replace(folded, each, F.coalesce(F.try_element_at(folds, each), each)),
+        F.regexp_extract_all(text, F.lit(rf"(?=\P{{ASCII}})[{''.join(expanding)}]"), 0),
+        F.translate(text, "".join(single), "".join(single.values())),
+        lambda folded, each: F.replace(folded, each, F.try_element_at(expansions, each)),
     )

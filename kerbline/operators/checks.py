@@ -1,17 +1,18 @@
-"""Declarative data checks, evaluated together as one query."""
+"""Declarative data checks."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import total
+from kerbline.operators.execution import map_concurrently
 from kerbline.operators.joins import repeated_keys
-from kerbline.operators.reshaping import rows_for, union_all
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,6 +24,16 @@ class Expectation:
     expected: int | str = 0
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a check found."""
+
+    check_id: str
+    description: str
+    passed: bool
+    observed: str | None
+
+
 @dataclass(frozen=True, eq=False)
 class Check:
     """A named expectation."""
@@ -31,6 +42,10 @@ class Check:
     description: str
     expectation: Expectation
 
+    def outcome(self, observed: Any) -> Outcome:
+        passed = observed == self.expectation.expected
+        return Outcome(self.check_id, self.description, passed, None if observed is None else str(observed))
+
 
 def row_count_is(rows: DataFrame, expected: int) -> Expectation:
     """Observes the number of rows."""
@@ -64,28 +79,21 @@ def keys_resolve(rows: DataFrame, dimension: DataFrame, key: str) -> Expectation
     return Expectation(orphans, total("count"))
 
 
-def evaluate(checks: Iterable[Check]) -> DataFrame:
-    """One row per check: ``check_id``, ``description``, ``passed`` and ``observed`` as text.
-
-    Checks over the same DataFrame share one scan.
-    """
-    checks = list(checks)
+def evaluate(checks: Sequence[Check]) -> list[Outcome]:
+    """The outcome of every check, in order. Checks over the same DataFrame share a scan; the others overlap."""
     if len({check.check_id for check in checks}) < len(checks):
         raise ValueError("every check needs its own check_id")
+    if not checks:
+        return []
     by_table: dict[int, list[Check]] = defaultdict(list)
     for check in checks:
         by_table[id(check.expectation.rows)].append(check)
-    return union_all(_evaluate_together(group) for group in by_table.values())
-
-
-def _evaluate_together(checks: list[Check]) -> DataFrame:
-    observed = [check.expectation.observed.alias(f"observed_{i}") for i, check in enumerate(checks)]
-    outcomes = {
-        check.check_id: {
-            "description": F.lit(check.description),
-            "passed": F.col(f"observed_{i}").eqNullSafe(check.expectation.expected),
-            "observed": F.col(f"observed_{i}").cast("string"),
-        }
-        for i, check in enumerate(checks)
-    }
-    return checks[0].expectation.rows.agg(*observed).select(rows_for("check_id", outcomes))
+    groups = map_concurrently(checks[0].expectation.rows.sparkSession, lambda _, group: _observe(group), by_table)
+    observed = ChainMap(*groups.values())
+    return [check.outcome(observed[check.check_id]) for check in checks]
+
+
+def _observe(checks: list[Check]) -> dict[str, Any]:
+    """The observed value of each check over one table."""
+    values = checks[0].expectation.rows.agg(*(check.expectation.observed for check in checks)).first()
+    return {check.check_id: value for check, value in zip(checks, values)}

@@ -1,26 +1,25 @@
 """The results of the publishing jobs in DuckDB SQL."""
 
 from kerbline.plans.factors_sql import REGION_FACTOR_PERIOD
-from kerbline.plans.ingestion_sql import STAGED_CRASHES
-from kerbline.plans.inputs_sql import AREAS, CRASHES, LOCATION
+from kerbline.plans.ingestion_sql import POPULATION_INGEST, STAGED_CRASHES
+from kerbline.plans.inputs_sql import AREAS, CRASHES, LOCATION, POPULATION
 from kerbline.plans.priorities_sql import TOP_BURDEN_AREAS, TOP_RATE_AREAS
+from kerbline.plans.quality_sql import CHECK_OUTCOMES
 from kerbline.plans.trends_sql import RECENT_TREND
 from kerbline.schemas import TALLY_COUNTS
 from kerbline.warehouse.facts import TALLY_FACTS
 
-# What a refresh publishes, given that the latest release passes its gates.
-REFRESHED_SHORTLIST = f"""{STAGED_CRASHES},
-totals AS (
-    SELECT loc_local_government_area AS lga, sum(count_casualty_fatality)::BIGINT AS fatalities,
-           sum(count_casualty_hospitalised)::BIGINT AS hospitalisations,
-           sum(count_casualty_fatality + count_casualty_hospitalised)::BIGINT AS fatal_and_serious_casualties,
-           retrieval_id
-    FROM delivered JOIN staged USING (url)
-    WHERE is_latest AND logical_name = 'crash_locations' AND crash_year BETWEEN 2020 AND 2024 AND lga IS NOT NULL
-    GROUP BY ALL
-)
-SELECT row_number() OVER (ORDER BY fatal_and_serious_casualties DESC NULLS LAST, lga) AS position, *
-FROM totals QUALIFY position <= 20
+# The latest release takes the names of the source tables, so that the statements over those apply to it.
+FULL_REFRESH = f"""{STAGED_CRASHES},
+crash_locations AS (
+    FROM staged WHERE url IN (SELECT url FROM delivered WHERE is_latest AND logical_name = 'crash_locations')
+),
+lga_population AS (FROM ({POPULATION_INGEST}) SEMI JOIN latest USING (retrieval_id))
+SELECT position, lga, fatalities, hospitalisations, fatal_and_serious_casualties,
+       (SELECT retrieval_id FROM latest) AS retrieval_id
+FROM ({TOP_BURDEN_AREAS})
+WHERE (SELECT bool_and(passed) FROM ({CHECK_OUTCOMES}))
+  AND ({POPULATION} SELECT count(match_name) = count(DISTINCT match_name) FROM named)
 """
 
 _TALLY_TOTALS = " UNION ALL ".join(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from kerbline.errors import RejectedDataError
 from kerbline.functions import rules
 from kerbline.operators import checks
 from kerbline.operators.checks import Check, Expectation
-from kerbline.operators.execution import collect_summary
 from kerbline.schemas import CRASH_REF, MATCH_NAME
 from kerbline.warehouse.build import Warehouse
 
@@ -135,14 +134,13 @@ def validate_warehouse(
     Call ``require_pass`` on the result to stop a run whose warehouse must not be published.
     """
     priority = register_views(warehouse, settings)["vw_lga_recent_priority"]
-    all_checks = [*standard_checks(warehouse, priority, source_rows, settings), *extra_checks]
-    outcomes = {row["check_id"]: row for row in collect_summary(checks.evaluate(all_checks))}
+    outcomes = checks.evaluate([*standard_checks(warehouse, priority, source_rows, settings), *extra_checks])
     report = QualityReport(warehouse.spark, report_folder)
     document = {
         "generated_at_utc": datetime.now(UTC).isoformat(timespec="seconds"),
         "warehouse": warehouse.folder,
-        "passed": all(outcome["passed"] for outcome in outcomes.values()),
-        "checks": [outcomes[check.check_id] for check in all_checks],
+        "passed": all(outcome.passed for outcome in outcomes),
+        "checks": [asdict(outcome) for outcome in outcomes],
     }
     storage.write_json(warehouse.spark, report.path, document)
     return report

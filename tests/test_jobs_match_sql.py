@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from kerbline.cli import find_jobs
-from kerbline.plans import publication, publication_sql, quality_sql, updates_sql, warehousing, warehousing_sql
+from kerbline.plans import quality_sql, updates_sql, warehousing, warehousing_sql
 from tests.compare import assert_matches_sql
 
 JOBS = find_jobs()
@@ -45,7 +45,7 @@ ADAPTED = {
 CASES = {
     name: ADAPTED.get(name) or (job, getattr(import_module(f"{job.__module__}_sql"), name.upper()))
     for name, job in JOBS.items()
-    if name not in INEXACT and job is not publication.full_refresh
+    if name not in INEXACT
 }
 
 
@@ -72,12 +72,6 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_refresh_publishes_the_shortlist_of_the_latest_release(spark, medium_dir):
-    shortlist = publication.full_refresh(spark, medium_dir)
-    assert shortlist.count() == 20
-    assert_matches_sql(shortlist, publication_sql.REFRESHED_SHORTLIST, medium_dir)
-
-
-@pytest.mark.parametrize("name", sorted(INEXACT - {"approx_column_cardinality"}) + ["full_refresh"])
+@pytest.mark.parametrize("name", sorted(INEXACT - {"approx_column_cardinality"}))
 def test_job_has_no_rows_on_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

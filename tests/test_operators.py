@@ -139,8 +139,8 @@ def test_checks_observe_and_judge(spark):
         "range": checks.range_is(rows, "n", 1, 3),
         "unique": checks.key_is_unique(rows, "key"),
     }
-    outcomes = checks.evaluate(checks.Check(name, "", each) for name, each in expectations.items())
-    assert values(outcomes, "check_id", "passed", "observed") == [
+    outcomes = checks.evaluate([checks.Check(name, "", each) for name, each in expectations.items()])
+    assert [(each.check_id, each.passed, each.observed) for each in outcomes] == [
         ("count", True, "3"),
         ("fault", True, "0"),
         ("grain", True, "0"),
