@@ -49,7 +49,7 @@ def clean_sql(text: str) -> str:
 def own_method_sql(value: str) -> str:
     """The same value, in a form that Spark compiles to a method of its own.
 
-    Spark inlines a whole projection into one method, and the JVM only interprets methods above 8000 bytes.
+    Spark inlines a whole projection into one method, and the JVM never compiles one above 8000 bytes.
     A repeated expression is computed once and moved out of line, which makes wide projections about three
     times as fast.
     """

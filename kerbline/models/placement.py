@@ -60,5 +60,6 @@ def _nearest_labels(wanted: DataFrame, votes: DataFrame) -> DataFrame:
     for name in ("block_x", "block_y"):
         around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
     distance = F.hypot(F.col("cell_x") - F.col("centre_x"), F.col("cell_y") - F.col("centre_y"))
-    nearest = first_per_group(around.join(blocks, list(_BLOCK)), _CELL, ["side", distance, F.desc("votes"), "label"])
-    return nearest.select(*_CELL, "label")
+    # Spark's size estimates ignore explode, so without the hint it would broadcast the much larger side.
+    candidates = around.join(blocks.hint("shuffle_hash"), list(_BLOCK))
+    return first_per_group(candidates, _CELL, ["side", distance, F.desc("votes"), "label"]).select(*_CELL, "label")

@@ -45,14 +45,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialise`` several independent frames at once."""
+    return run_concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))
+
+
 def spread(scan: DataFrame, run_rows: int = 4096) -> DataFrame:
     """Share a scan that is too small to occupy all cores among them, ahead of heavy work per row.
 
     Rows are dealt out in runs of neighbours, whatever their values, so no key can crowd a task. A scan that
-    fills the cores by itself is left as it is.
+    fills the cores by itself is left as it is. So are rows that have been through an exchange, because their
+    order, and with it their runs, could differ when a task is retried.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= cores * _MIN_SPLIT_BYTES:
+    plans = scan._jdf.queryExecution()
+    is_small = int(plans.optimizedPlan().stats().sizeInBytes()) < cores * _MIN_SPLIT_BYTES
+    if not is_small or "Exchange" in plans.executedPlan().toString():
         return scan
     run = F.floor(F.monotonically_increasing_id() / run_rows)
     return scan.withColumn("_task", (run % cores).cast("int")).repartitionById(cores, "_task").drop("_task")
@@ -77,7 +85,7 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
 
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[dict[str, Any]]:
     """The rows of a summary as plain data. More than ``max_rows`` is an error, never a cut."""
-    rows = summary.coalesce(1).take(max_rows + 1)
+    rows = summary.take(max_rows + 1)
     if len(rows) > max_rows:
         raise TooManyRowsError(f"expected at most {max_rows} rows of {', '.join(summary.columns)}")
     return [row.asDict(recursive=True) for row in rows]

@@ -10,7 +10,7 @@ from kerbline.analytics import burden
 from kerbline.config import DEFAULTS, Settings
 from kerbline.operators import profiling
 from kerbline.operators.checks import Check
-from kerbline.operators.execution import map_concurrently
+from kerbline.operators.execution import map_concurrently, materialise
 from kerbline.operators.reshaping import union_named
 from kerbline.plans import inputs
 from kerbline.quality import faults, reconciliation
@@ -92,7 +92,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Follow the counts from the source through the fact and its star join into the area view."""
     crashes = inputs.whole_crashes(spark, data_dir, settings)
     fact = fact_crash(crashes)
-    area_view = burden.area_year_totals(star_join(fact, dim_location(crashes)), settings)
+    area_view = burden.area_year_totals(star_join(fact, materialise(dim_location(crashes))), settings)
     return reconciliation.reconcile_layers(read_source(spark, data_dir, "crash_locations"), fact, area_view, settings)
 
 

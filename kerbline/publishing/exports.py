@@ -74,14 +74,15 @@ def export_by_area(
 ) -> DataFrame:
     """Replace the export of the period's cleaned crashes, one folder per area. Returns it as read back.
 
-    Areas are counted first, so that a small area gets one file and a large one is salted over many tasks.
+    Areas are counted first, so that a small area gets one file and a large one is salted over many tasks. The
+    salt includes the reading task, which also separates the copies of a much repeated row.
     """
     recent = raw_crashes.where(settings.period.covers("crash_year")).withColumn("lga", cleaned(AREA))
     parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
     areas = materialise(recent.groupBy("lga").agg(_area_folder("lga").alias("area"), parts))
     by_area = (
-        join_null_safe(recent.withColumn("place", F.monotonically_increasing_id()), areas, ["lga"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("place"), "parts"))
+        join_null_safe(recent.withColumn("task", F.spark_partition_id()), areas, ["lga"], "left")
+        .withColumn("part", F.pmod(F.xxhash64(CRASH_REF, "task"), "parts"))
         .repartition("area", "part")
         .select(*raw_crashes.columns, "area")
     )

@@ -12,8 +12,8 @@ from kerbline.config import DEFAULTS, Settings
 from kerbline.functions import rules
 from kerbline.functions.text import cleaned
 from kerbline.ingest.catalogue import Retrieval
-from kerbline.operators.execution import run_concurrently
-from kerbline.operators.joins import join_lookup, repeated_keys
+from kerbline.operators.execution import materialise_all, run_concurrently, spread
+from kerbline.operators.joins import repeated_keys
 from kerbline.quality.validation import QualityReport, validate_warehouse
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, MATCH_NAME
 from kerbline.sources.stored import VersionedFolder, write_parquet
@@ -56,7 +56,8 @@ def screen_crashes(raw: DataFrame, sound_population: DataFrame, settings: Settin
         .join(with_match_name(sound_population), MATCH_NAME, "left")
         .select(F.col("tmr_lga_name").alias("_area"), F.isnull("lga_code_2025").alias("_unmatched"))
     )
-    flagged = join_lookup(join_lookup(keyed, repeated_keys(keyed, ["_ref"]), ["_ref"]), unmatched, ["_area"])
+    repeated, unmatched = materialise_all(repeated_keys(keyed, ["_ref"]), unmatched)
+    flagged = spread(keyed).join(repeated, "_ref", "left").join(unmatched, "_area", "left")
     reason = (
         F.when(F.isnull("_ref"), "no_reference")
         .when(F.isnotnull("row_count"), "repeated_reference")

@@ -13,7 +13,7 @@ from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.numbers import total
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import materialise, run_concurrently, spread
+from kerbline.operators.execution import materialise, materialise_all, run_concurrently, spread
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.ranking import first_per_group
 from kerbline.schemas import AREA, CRASH_REF, CRASH_SCHEMA, LOCATION_COLUMNS
@@ -99,9 +99,7 @@ class LocationDimension:
 
 def orphans(raw_revisions: DataFrame, years: DataFrame, locations: DataFrame) -> DataFrame:
     """The revisions, other than withdrawals, whose year or location the given dimensions lack."""
-    years, locations = run_concurrently(
-        raw_revisions.sparkSession, lambda: materialise(years.select("year_key")), lambda: materialise(locations)
-    )
+    years, locations = materialise_all(years.select("year_key"), locations)
     incoming = tidy_revisions(raw_revisions).where(~F.col("withdrawn"))
     return (
         join_null_safe(incoming, locations, LOCATION_COLUMNS, "left")

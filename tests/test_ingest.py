@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from kerbline.errors import MissingInputError, RejectedDataError
 from kerbline.ingest.catalogue import audit_retrievals, catalogue_resources, good_retrievals
@@ -96,6 +97,21 @@ def test_a_stopped_ingest_is_hidden_and_then_finished(spark, tmp_path):
     assert landed_bytes(snapshot.folder) == {file["file_id"]: file["content"].encode() for file in FILES}
 
 
+def test_a_landing_task_that_dies_halfway_is_simply_retried(spark, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 5)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch.slice(5)
+
+    responses, config, files = downloads(spark, response("one", 0, catalogue(entries())))
+    (retrieval,) = good_retrievals(responses, config, files)
+    failing = files.coalesce(1).mapInArrow(die_once, files.schema)
+    snapshot = SnapshotStore(spark, str(tmp_path)).land(retrieval, config, failing)
+    assert values(snapshot.verify(), "file_id", "status") == [(file["file_id"], "intact") for file in FILES]
+
+
 def test_verifying_finds_altered_and_lost_files(spark, tmp_path):
     (snapshot,) = ingest_snapshots(*downloads(spark, response("one", 0, catalogue(entries()))), str(tmp_path))
     altered, lost = snapshot.file_list().where("bytes > 0").take(2)
