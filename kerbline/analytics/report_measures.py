@@ -71,18 +71,22 @@ def measure_cube(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def population_rate_cube(
-    crashes: DataFrame, population: DataFrame, settings: Settings = DEFAULTS, location_slicer: str = "remoteness"
+    crashes: DataFrame,
+    population: DataFrame,
+    settings: Settings = DEFAULTS,
+    location_slicer: str = "remoteness",
+    crash_filter: Column | str = "true",
 ) -> DataFrame:
     """FSI per 100,000 residents under every combination of year, area and one location slicer.
 
-    Population is only known by year and area, so the location slicer narrows the casualties but not the
-    residents. Every year of the period counts residents, with or without crashes. Crashes of areas without
-    population fall under a null area.
+    Population is only known by year and area, so the location slicer and ``crash_filter`` narrow the casualties
+    but not the residents. Every year of the period counts residents, with or without crashes. Crashes of areas
+    without population fall under a null area.
     """
     residents = population_by_area(bridge_lga_name(crashes), population, key="tmr_lga_name")
     residents = materialise(in_period(residents, settings).withColumnRenamed("tmr_lga_name", "lga"))
     casualties = (
-        in_period(crashes.withColumnsRenamed(_SLICER_NAMES), settings)
+        in_period(crashes.where(crash_filter).withColumnsRenamed(_SLICER_NAMES), settings)
         .groupBy("year_key", F.col("lga").alias("label"), location_slicer)
         .agg((total(FATALITY) + total(HOSPITALISED)).alias(FSI))
         .join(residents.select("lga").distinct(), F.col("label") == F.col("lga"), "left")

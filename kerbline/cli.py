@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--data", required=True, help="folder of download tables")
     refresh.add_argument("--root", required=True, help="folder for snapshots, warehouse and outputs")
     refresh.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+    refresh.add_argument("--retrieval-id", help="use this retrieval instead of the latest good one")
     refresh.set_defaults(handler=_refresh)
 
     run = commands.add_parser("run", parents=[session, result], help="run one job")
@@ -85,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    Refresh(spark, options.data, options.root, options.settings).run(options.stage or STAGES)
+    Refresh(spark, options.data, options.root, options.settings, options.retrieval_id).run(options.stage or STAGES)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -65,10 +65,12 @@ class Retrieval:
 
     @classmethod
     def from_dict(cls, data: Mapping) -> Retrieval:
+        """From a manifest, or a row with the same fields."""
         resources = tuple(Resource(**{name: each[name] for name in RESOURCE_COLUMNS}) for each in data["resources"])
         return cls(data["retrieval_id"], data["retrieved_at_utc"], data["source_metadata_modified"], resources)
 
     def resource(self, logical_name: str) -> Resource:
+        """The resource that delivers a source."""
         for resource in self.resources:
             if resource.logical_name == logical_name:
                 return resource

@@ -42,6 +42,7 @@ _MAX_INLINED_COLUMNS = 14
 
 
 def missing_as_null_sql(text: str) -> str:
+    """SQL that turns a missing-value marker into null."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_VALUES)
     return f"if({text} IN ({markers}), NULL, {text})"
 

@@ -36,7 +36,8 @@ _CONCURRENT_JOBS = 12
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder and read them from there.
 
-    Unlike a cache, the result survives the loss of executors and tells the planner its true size.
+    Unlike a cache, the result survives the loss of executors and tells the planner its true size. It is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = storage.work_folder(spark, "intermediate")

@@ -4,12 +4,15 @@ from kerbline.plans.inputs_sql import AREAS
 
 RATE_CONFIDENCE_INTERVALS = f"""{AREAS}
 SELECT lga, fsi AS fatal_and_serious_casualties, erp AS population_person_years, rate AS rate_per_100k,
-       if(fsi = 0, 0, 100000 * pow(sqrt(fsi + z * z / 4) - z / 2, 2) / erp) AS lower_per_100k,
-       100000 * pow(sqrt(fsi + z * z / 4) + z / 2, 2) / erp AS upper_per_100k,
+       if(fsi = 0, 0, 100000 * (low * low) / erp) AS lower_per_100k,
+       100000 * (high * high) / erp AS upper_per_100k,
        100000 * sum(fsi) OVER () / sum(erp) OVER () AS pooled_rate,
        CASE WHEN lower_per_100k > pooled_rate THEN 'above' WHEN upper_per_100k < pooled_rate THEN 'below'
             ELSE 'unclear' END AS verdict
-FROM (SELECT *, 1.96::DOUBLE AS z FROM areas) WHERE fsi >= 0 AND erp > 0
+FROM (
+    SELECT *, 1.96::DOUBLE AS z, sqrt(fsi + z * z / 4) AS root, root - z / 2 AS low, root + z / 2 AS high
+    FROM areas WHERE fsi >= 0 AND erp > 0
+)
 """
 
 PRIORITY_FRONTIER_LAYERS = f"""{AREAS},

@@ -31,9 +31,12 @@ def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     "retrieval_id string, logical_name string, file_id long, resource_id string, source_name string, "
     "format string, url string, source_last_modified string, local_file string, bytes long, sha256 string"
 )
-def snapshot_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land every good retrieval as an immutable snapshot, and return the manifests."""
-    snapshots = ingest_snapshots(*inputs.downloads(spark, data_dir), inputs.output_folder(spark, output, "raw"))
+def snapshot_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, retrieval_id: str | None = None
+) -> DataFrame:
+    """Land every good retrieval, or the one named, as an immutable snapshot, and return the manifests."""
+    raw_root = inputs.output_folder(spark, output, "raw")
+    snapshots = ingest_snapshots(*inputs.downloads(spark, data_dir), raw_root, retrieval_id)
     return union_all(snapshot.manifest() for snapshot in snapshots)
 
 

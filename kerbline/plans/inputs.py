@@ -33,6 +33,7 @@ _ANALYSED = (
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """The folder that the caller chose, or else a new one in the shared checkpoint folder."""
     return output or storage.work_folder(spark, label)
 
 
@@ -47,10 +48,12 @@ def crashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population fact."""
     return fact_population(read_source(spark, data_dir, "lga_population"))
 
 
 def tally(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A cleaned tally."""
     return clean_values(read_source(spark, data_dir, name))
 
 
@@ -65,14 +68,17 @@ def area_years(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 
 
 def warehouse_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw warehouse sources that the folder has."""
     return read_available(spark, data_dir, ALL_SOURCES)
 
 
 def warehouse(spark: SparkSession, data_dir: str, settings: Settings) -> Warehouse:
+    """The warehouse that the folder's sources give, without storing it."""
     return derive_warehouse(warehouse_sources(spark, data_dir), settings)
 
 
 def source_config(spark: SparkSession, data_dir: str) -> SourceConfig:
+    """The resources that a retrieval must deliver."""
     return SourceConfig.from_table(read_source(spark, data_dir, "expected_resources"))
 
 

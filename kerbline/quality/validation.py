@@ -36,6 +36,7 @@ class QualityReport:
 
     @property
     def failures(self) -> list[str]:
+        """The ids of the checks that failed."""
         outcomes = storage.read_json(self.spark, self.path)["checks"]
         return [outcome["check_id"] for outcome in outcomes if not outcome["passed"]]
 

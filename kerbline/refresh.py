@@ -37,13 +37,24 @@ _log = logging.getLogger(__name__)
 
 
 class Refresh:
-    """One run over the folder of ``downloads``, writing under ``root``."""
-
-    def __init__(self, spark: SparkSession, downloads: str, root: str, settings: Settings = DEFAULTS) -> None:
+    """One run over the folder of ``downloads``, writing under ``root``.
+
+    It works on the latest good retrieval, unless ``retrieval_id`` names another, as when a release is taken back.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        downloads: str,
+        root: str,
+        settings: Settings = DEFAULTS,
+        retrieval_id: str | None = None,
+    ) -> None:
         self.spark = spark
         self.downloads = downloads
         self.root = root.rstrip("/")
         self.settings = settings
+        self.retrieval_id = retrieval_id
         self.snapshots = SnapshotStore(spark, f"{self.root}/raw")
         self.warehouse_root = f"{self.root}/warehouse"
         self.dashboard_folder = f"{self.root}/dashboard"
@@ -55,10 +66,10 @@ class Refresh:
             getattr(self, stage)()
 
     def ingest(self) -> None:
-        """Land the latest good retrieval and point to it."""
+        """Land the retrieval's files as a snapshot."""
         config = SourceConfig.from_table(self._download("expected_resources"))
         responses, files = self._download("catalog_responses"), self._download("source_files")
-        ingest_snapshots(responses, config, files, self.snapshots.root, latest_only=True)
+        ingest_snapshots(responses, config, files, self.snapshots.root, self.retrieval_id, latest_only=True)
 
     def population(self) -> None:
         """Land the population answer that belongs to the current snapshot."""
@@ -96,7 +107,7 @@ class Refresh:
 
     @cached_property
     def _snapshot(self) -> Snapshot:
-        return self.snapshots.latest()
+        return self.snapshots.latest() if self.retrieval_id is None else self.snapshots.open(self.retrieval_id)
 
     @cached_property
     def _release(self) -> dict[str, DataFrame]:

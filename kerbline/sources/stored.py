@@ -65,9 +65,11 @@ class VersionedFolder(_Published):
     """A set of files that is replaced as a whole, such as a warehouse or an export."""
 
     def current(self) -> str:
+        """The published folder."""
         return f"{self.root}/{self._state()['version']}"
 
     def publish(self, folder: str) -> None:
+        """Make a filled ``new_folder`` the current one."""
         self._switch(version=self._name(folder))
 
     @contextmanager
@@ -82,6 +84,7 @@ class StoredTable(_Published):
     """A Parquet table made of segments, each added in one step. It takes one writer at a time."""
 
     def segments(self) -> list[str]:
+        """The names of the folders that make up the table."""
         return self._state()["segments"] if self.exists() else []
 
     def batch_id(self) -> int | None:
@@ -96,9 +99,11 @@ class StoredTable(_Published):
         return union_all(read_parquet(self.spark, folder, schema) for folder in folders)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
+        """Make these rows the whole table. They may be computed from the table itself."""
         self._add(rows, [], partition_by, batch_id)
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows as a new segment."""
         self._add(rows, self.segments(), (), None)
 
     def _add(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], batch_id: int | None) -> None:
@@ -128,6 +133,7 @@ class UpsertTable:
         return self._table.exists()
 
     def upsert(self, rows: DataFrame) -> None:
+        """Add new keys, and supersede the rows of known keys where these have a greater version."""
         self._table.append(self._winners(rows))
         if len(self._table.segments()) > self._max_segments:
             self._table.replace(self.read())

@@ -18,6 +18,7 @@ def _find(spark: SparkSession, folder: str, name: str) -> str | None:
 
 
 def source_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a source table lies. A missing one is an error."""
     path = _find(spark, folder, name)
     if path is None:
         raise MissingInputError(f"{folder} has no source table {name}")

@@ -16,7 +16,6 @@ from kerbline.functions.rules import monitored_faults
 from kerbline.functions.text import cleaned
 from kerbline.functions.times import utc_day
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import materialise
 from kerbline.schemas import CRASH_REF, FSI, REVISION_SCHEMA
 from kerbline.sources.stored import StoredTable, UpsertTable
 from kerbline.streaming.feeds import StreamJob
@@ -58,7 +57,9 @@ class AreaYearBurden(StreamJob):
     def start_from(self, raw_release: DataFrame) -> AreaYearBurden:
         """Set the totals from the release. It does nothing once the job has totals."""
         if not self.totals.exists():
-            self.released.replace(contributions(clean_values(raw_release)).withColumn("crashes", F.lit(1)))
+            shares = contributions(clean_values(raw_release)).withColumn("crashes", F.lit(1))
+            # Summed once here, a much repeated crash reference is no hot key in any later batch.
+            self.released.replace(_summed(shares, CRASH_REF))
             self.totals.replace(_summed(self.released.read()))
         return self
 
@@ -68,19 +69,25 @@ class AreaYearBurden(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. The totals record its id and are written first, which makes a repeat harmless."""
         counts = (~F.col("withdrawn")).cast("int")
-        incoming = materialise(
+        incoming = (
             contributions(winning_revisions(batch), *VERSION, "withdrawn")
             .withColumns({"crashes": counts, "fsi": F.col("fsi") * counts})
             .drop("withdrawn")
+            .persist()
         )
-        if self.totals.batch_id() != batch_id:
-            self.totals.replace(_summed(self.totals.read().unionByName(self._changes(incoming))), batch_id=batch_id)
-        self.revised.upsert(incoming)
+        try:
+            # Counting fills the cache, so the joins below are planned with the batch's true size.
+            if incoming.count() and self.totals.batch_id() != batch_id:
+                adjusted = self.totals.read().unionByName(self._changes(incoming))
+                self.totals.replace(_summed(adjusted), batch_id=batch_id)
+            self.revised.upsert(incoming)
+        finally:
+            incoming.unpersist()
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
         """For crashes whose incoming revision is the newest yet: plus its share, minus the one it replaces."""
         crashes = incoming.select(CRASH_REF)
-        held = _summed(self.released.read().join(crashes, CRASH_REF, "left_semi"), CRASH_REF)
+        held = self.released.read().join(crashes, CRASH_REF, "left_semi")
         if self.revised.exists():
             held = held.unionByName(self.revised.read(crashes), allowMissingColumns=True)
         rows = held.unionByName(incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -94,6 +101,7 @@ class AreaYearBurden(StreamJob):
         return signed.dropna(subset="crashes")
 
     def result(self) -> DataFrame:
+        """Crashes and FSI of every area-year that has a crash now."""
         return self.totals.read().withColumnsRenamed({"crashes": "crash_count", "fsi": FSI})
 
 
@@ -127,4 +135,5 @@ class QualityMonitor(StreamJob):
         )
 
     def result(self) -> DataFrame:
+        """One row of counts per UTC day."""
         return self.days.read()

@@ -70,6 +70,7 @@ class Build:
         return not any(self.repeated_keys.values())
 
     def require_keys(self) -> Warehouse:
+        """The gate: the warehouse, or an error if a repeated key kept it from being published."""
         if not self.keys_hold:
             raise RejectedDataError(f"the build was not published; repeated keys: {dict(self.repeated_keys)}")
         return self.warehouse
@@ -98,6 +99,7 @@ def lineage(spark: SparkSession, retrieval: Retrieval, weights: SeverityWeights)
 
 
 def require_sources(sources: Mapping[str, DataFrame], names: tuple[str, ...]) -> None:
+    """Fail before anything is written if a source is missing."""
     missing = [name for name in names if name not in sources]
     if missing:
         raise MissingInputError(f"the warehouse cannot be built without {', '.join(missing)}")

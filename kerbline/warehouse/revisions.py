@@ -49,6 +49,7 @@ class CrashTable:
         self.set_aside = UpsertTable(spark, f"{root}/without_reference", "revision_id", VERSION)
 
     def store_release(self, raw: DataFrame) -> None:
+        """Store the released crashes, cleaned and by year. Revisions merged earlier stay in force."""
         self.release.replace(clean_values(spread(raw)), partition_by=["crash_year"])
 
     def merge(self, raw_revisions: DataFrame) -> None:

@@ -26,6 +26,13 @@ def test_rankings_count_residents_only_in_years_with_crashes_but_the_report_in_a
     assert values(whole, "fsi_per_100k_residents") == [(40.0,)]
 
 
+def test_a_location_filter_narrows_the_casualties_but_not_the_residents(spark):
+    crashes = crashes_of(spark, [harmed("A", 3, loc_suburb="Dale"), harmed("A", 5), harmed("B", 7)])
+    population = population_of(spark, [area("A"), area("B")])
+    cube = report_measures.population_rate_cube(crashes, population, crash_filter="loc_suburb = 'Dale'")
+    assert values(cube.where("grouped_by = 'none'"), FSI, "estimated_resident_population") == [(3, 10_000)]
+
+
 def test_unplaced_crashes_count_for_the_state_and_unknown_is_an_area(spark):
     crashes = crashes_of(spark, [crash(None), crash("Unknown"), crash(year=2025), crash(year=None)])
     state_years = burden.state_yearly(crashes)

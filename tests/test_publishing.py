@@ -88,6 +88,7 @@ def test_a_rejected_release_leaves_the_previous_warehouse_current_and_valid(spar
     assert refresh.snapshots.latest().retrieval.retrieval_id == "second"
     assert open_warehouse(spark, refresh.warehouse_root).retrieval_id() == "first"
     refresh.run(["validate"])
+    Refresh(spark, downloads, root, retrieval_id="first").run(["warehouse"])
 
 
 def test_a_failed_check_is_reported_and_blocks_the_outputs(spark, tmp_path):
