@@ -34,16 +34,36 @@ def connected_components(
         passes.append(materialise(_pick_leaders(edges, scope, seed=len(passes))))
         edges = materialise(_contract(edges, passes[-1], scope))
 
-    schema = edges.toDF(*scope, "node", "component").schema
-    labels = edges.groupBy(*scope).applyInPandas(self_contained(_label_graph), schema)
+    labels = _label_each(edges, scope)
     for leaders in reversed(passes):
-        of_leader = materialise(labels.withColumnRenamed("node", "leader"))
-        labels = leaders.join(of_leader, [*scope, "leader"], "left").select(
-            *scope, "node", F.coalesce("component", "leader").alias("component")
-        )
+        labels = _follow(leaders, materialise(labels), scope)
     return labels
 
 
+def connected_components_by_block(edges: DataFrame, block: Sequence[str]) -> DataFrame:
+    """``connected_components`` of one graph whose edges come in blocks of bounded size, such as map tiles.
+
+    Every block is labelled on its own. Only the seams, where a node lies in several blocks, are then left for
+    the general method.
+    """
+    local = _label_each(edges.select(*block, "src", "dst"), block)
+    nodes = materialise(local.groupBy("node").agg(F.collect_set("component").alias("labels")))
+    leaders = nodes.withColumn("leader", F.array_min("labels"))
+    seams = leaders.select(F.col("leader").alias("src"), F.explode("labels").alias("dst")).where("src != dst")
+    return _follow(leaders, connected_components(seams), scope=())
+
+
+def _label_each(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    schema = edges.toDF(*scope, "node", "component").schema
+    return edges.groupBy(*scope).applyInPandas(self_contained(_label_graph), schema)
+
+
+def _follow(leaders: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each node its leader's component. A leader without edges of its own is a component by itself."""
+    joined = leaders.join(labels.withColumnRenamed("node", "leader"), [*scope, "leader"], "left")
+    return joined.select(*scope, "node", F.coalesce("component", "leader").alias("component"))
+
+
 def _largest_graph(edges: DataFrame, scope: Sequence[str]) -> int:
     return edges.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
 

@@ -107,3 +107,8 @@ def test_hotspots_join_at_corners_but_not_across_a_cool_cell(spark):
         (140, -19, 2, 2, 5, 141, -20, -19),
         (143, -20, 1, 1, 2, 143, -20, -20),
     ]
+
+
+def test_a_hotspot_may_run_across_the_whole_state(spark):
+    rows = [harmed("A", 2, crash_longitude=138 + step / 128, crash_latitude=-10 - step / 128) for step in range(2000)]
+    assert values(maps.hotspots(crashes_of(spark, rows)), "anchor_x", "cell_count") == [(138 * 128, 2000)]

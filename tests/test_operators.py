@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import TooManyRowsError
 from kerbline.operators import checks, profiling
-from kerbline.operators.components import EDGES_PER_TASK, connected_components
+from kerbline.operators.components import EDGES_PER_TASK, connected_components, connected_components_by_block
 from kerbline.operators.execution import collect_summary, local_frame, run_concurrently
 from kerbline.operators.joins import join_null_safe, key_versions, repeated_keys
 from kerbline.operators.ranking import top_k, top_k_per_group, with_ranks
@@ -81,6 +81,15 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     assert all(component in members for component, members in found.items())
 
 
+def test_components_are_the_same_however_the_edges_fall_into_blocks(spark):
+    chance = random.Random(4)
+    edges = [(chance.randrange(6), chance.randrange(200), chance.randrange(200)) for _ in range(130)]
+    labels = values(connected_components_by_block(local_frame(spark, edges, "b long, src long, dst long"), ["b"]))
+    found = {frozenset((0, node) for node, own in labels if own == component) for _, component in labels}
+    assert found == flood_fill([(0, one, other) for _, one, other in edges])
+    assert len(labels) == sum(map(len, found))
+
+
 def test_components_can_be_found_by_contraction_alone(spark):
     edges = local_frame(spark, [(1, 2), (2, 3), (2**60, 2**60 + 1)], "src long, dst long")
     sizes = connected_components(edges, edges_per_task=0).groupBy("component").count()
