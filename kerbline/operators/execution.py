@@ -10,7 +10,7 @@ from typing import TYPE_CHECKING, Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,17 +51,25 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return run_concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))
 
 
+def _keeps_its_order(rows: DataFrame) -> bool:
+    """Whether a retried task sees its rows in the same order, which an exchange does not promise."""
+    return "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def salt_of(rows: DataFrame) -> Column:
+    """A number that tells identical rows apart as far as is safe to retry: by position, or else by task."""
+    return F.monotonically_increasing_id() if _keeps_its_order(rows) else F.spark_partition_id()
+
+
 def spread(scan: DataFrame, run_rows: int = 4096) -> DataFrame:
     """Share a scan that is too small to occupy all cores among them, ahead of heavy work per row.
 
     Rows are dealt out in runs of neighbours, whatever their values, so no key can crowd a task. A scan that
-    fills the cores by itself is left as it is. So are rows that have been through an exchange, because their
-    order, and with it their runs, could differ when a task is retried.
+    fills the cores by itself is left as it is, and so is anything whose runs could differ on a retry.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    plans = scan._jdf.queryExecution()
-    is_small = int(plans.optimizedPlan().stats().sizeInBytes()) < cores * _MIN_SPLIT_BYTES
-    if not is_small or "Exchange" in plans.executedPlan().toString():
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= cores * _MIN_SPLIT_BYTES or not _keeps_its_order(scan):
         return scan
     run = F.floor(F.monotonically_increasing_id() / run_rows)
     return scan.withColumn("_task", (run % cores).cast("int")).repartitionById(cores, "_task").drop("_task")

@@ -11,7 +11,7 @@ from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import map_concurrently, materialise
+from kerbline.operators.execution import map_concurrently, materialise, salt_of
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, ESTIMATE, FSI, TALLY_COUNTS
@@ -74,15 +74,14 @@ def export_by_area(
 ) -> DataFrame:
     """Replace the export of the period's cleaned crashes, one folder per area. Returns it as read back.
 
-    Areas are counted first, so that a small area gets one file and a large one is salted over many tasks. The
-    salt includes the reading task, which also separates the copies of a much repeated row.
+    Areas are counted first, so that a small area gets one file and a large one is salted over many tasks.
     """
     recent = raw_crashes.where(settings.period.covers("crash_year")).withColumn("lga", cleaned(AREA))
     parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
     areas = materialise(recent.groupBy("lga").agg(_area_folder("lga").alias("area"), parts))
     by_area = (
-        join_null_safe(recent.withColumn("task", F.spark_partition_id()), areas, ["lga"], "left")
-        .withColumn("part", F.pmod(F.xxhash64(CRASH_REF, "task"), "parts"))
+        join_null_safe(recent.withColumn("salt", salt_of(recent)), areas, ["lga"], "left")
+        .withColumn("part", F.pmod(F.xxhash64(CRASH_REF, "salt"), "parts"))
         .repartition("area", "part")
         .select(*raw_crashes.columns, "area")
     )

@@ -48,6 +48,10 @@ def test_a_quote_inside_a_cell_is_text_and_a_blank_line_is_a_record(spark):
     assert values(parse_records(files, TEXT), "a", "b") == [(" ", None), ('5" kerb', "x"), ('6" kerb', None)]
 
 
+def test_a_file_cut_inside_its_last_line_end_keeps_a_clean_last_cell(spark):
+    assert values(parse_records(files_of(spark, "a,b\r\n1,NA\r"), TEXT), "a", "b") == [("1", None)]
+
+
 def test_a_very_long_cell_is_read_whole(spark):
     cell = 'left, "then" right\n' * 50_000
     content = 'a,b\n"' + cell.replace('"', '""') + '",end\n'

@@ -123,11 +123,12 @@ def test_each_area_gets_its_own_folder_and_a_rerun_leaves_no_stale_one(spark, tm
     assert list(row) == CRASH_SCHEMA.names and row[AREA] == "Alder City"
 
 
-def test_a_large_area_is_written_by_several_tasks_even_if_its_rows_are_copies(spark, tmp_path):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_large_area_is_written_by_several_tasks_even_if_its_rows_are_copies(spark, tmp_path, shuffled):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(session, "crash_locations", [crash("Large")] * 400 + [crash("Small") for _ in range(20)])
-    exported = export_by_area(rows.repartition(16), str(tmp_path), rows_per_part=20)
+    exported = export_by_area(rows.repartition(16) if shuffled else rows.coalesce(1), str(tmp_path), rows_per_part=20)
     assert by_key(area_index(exported), "lga", "crash_count") == {"Large": 400, "Small": 20}
     assert sum("area=Small" in path for path in exported.inputFiles()) == 1
     assert sum("area=Large" in path for path in exported.inputFiles()) > 1
