@@ -12,8 +12,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a method above 8000 bytes, which code fused over 52 columns exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
