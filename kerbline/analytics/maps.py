@@ -12,7 +12,7 @@ from kerbline.analytics.scope import crash_count, placed, recent_mappable
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import any_positive
 from kerbline.functions.numbers import ratio, sums
-from kerbline.operators.components import connected_components_by_block
+from kerbline.operators.components import connected_components
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.sampling import sample_per_group
@@ -21,8 +21,6 @@ from kerbline.schemas import CRASH_REF, FATALITY, FSI, LATITUDE, LONGITUDE
 # A cell's id is x * _COLUMN + y, so these steps reach half of its neighbours; the others reach it.
 _COLUMN = 1 << 32
 _FORWARD_STEPS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
-# Hot cells are joined tile by tile. A tile has at most 4 * 256 * 256 pairs of neighbours.
-_TILE_SIDE = 256
 # Percentiles are off by at most 1 / accuracy of an area's points.
 _PERCENTILE_ACCURACY = 1000
 
@@ -64,11 +62,10 @@ def hotspots(
         .withColumn("node", F.col("cell_x") * _COLUMN + F.col("cell_y"))
     )
     around = F.explode(F.array(*(F.col("node") + step for step in _FORWARD_STEPS)))
-    tile = [F.floor(F.col(f"cell_{axis}") / _TILE_SIDE).alias(f"tile_{axis}") for axis in "xy"]
-    steps = hot.select(*tile, F.col("node").alias("src"), around.alias("dst"))
+    steps = hot.select(F.col("node").alias("src"), around.alias("dst"))
     touching = steps.join(hot.select(F.col("node").alias("dst")), "dst", "left_semi")
     return (
-        hot.join(connected_components_by_block(touching, ["tile_x", "tile_y"]), "node", "left")
+        hot.join(connected_components(touching), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("hotspot"))
         .agg(
             F.min("cell_x").alias("anchor_x"),

@@ -5,7 +5,7 @@ Street names recur across areas and come in any letter case, so a street is a lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.analytics.scope import crash_count, recent_placed
@@ -61,20 +61,28 @@ def high_injury_networks(crashes: DataFrame, settings: Settings = DEFAULTS) -> D
     """Every street that a crash with FSI links to another, with the network that such links join it into."""
     links = materialise(
         _at_junctions(crashes.where(F.col(FSI) > 0), settings)
-        .groupBy("lga", F.col("street_a").alias("src"), F.col("street_b").alias("dst"))
+        .groupBy("lga", "street_a", "street_b")
         .agg(crash_count(), *sums(FSI))
     )
+    edges = links.select(_street_node("street_a").alias("src"), _street_node("street_b").alias("dst"))
     # A link's crashes are booked on its first street, so that a network counts them once.
-    booked = links.groupBy("lga", F.col("src").alias("node")).agg(*sums("crash_count", FSI))
-    streets = materialise(connected_components(links, scope=["lga"]).join(booked, ["lga", "node"], "left"))
-    networks = streets.groupBy("lga", "component").agg(
-        F.min("node").alias("network"),
+    ends = links.select("lga", F.col("street_a").alias("street"), "crash_count", FSI).unionByName(
+        links.select("lga", F.col("street_b").alias("street")), allowMissingColumns=True
+    )
+    booked = ends.groupBy("lga", "street").agg(*sums("crash_count", FSI)).withColumn("node", _street_node("street"))
+    streets = materialise(booked.join(connected_components(edges), "node").drop("node"))
+    networks = streets.groupBy("component").agg(
+        F.min("street").alias("network"),
         F.count("*").alias("network_streets"),
         F.sum("crash_count").alias("network_crashes"),
         F.sum(FSI).alias("network_fsi"),
     )
-    members = streets.select("lga", "component", F.col("node").alias("street"))
-    return join_lookup(members, networks, ["lga", "component"]).drop("component")
+    return join_lookup(streets.select("component", "lga", "street"), networks, ["component"]).drop("component")
+
+
+def _street_node(street: str) -> Column:
+    """A street's name in the graph. Streets of different areas are different nodes."""
+    return F.to_json(F.array("lga", street))
 
 
 def frequent_streets(crashes: DataFrame, error: float = 0.001) -> DataFrame:

@@ -1,99 +1,81 @@
 """Connected components of an undirected graph of any size and diameter.
 
 The method is randomised local contraction (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via
-Local Contractions", 2018). Each pass merges every node into a neighbour picked by hash, which removes a
-constant share of the nodes, so even a long chain needs only a logarithmic number of passes.
+Local Contractions", 2018). Each pass deals the edges evenly over partitions and merges every node into the one
+with the least hash that it reaches within any of them. That removes at least a constant share of the nodes, so
+even a long chain needs only a logarithmic number of passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.execution import materialise, self_contained
+from kerbline.operators.execution import materialise, materialise_counted, self_contained
 
-EDGES_PER_TASK = 500_000
+_ENDS = ("src", "dst")
 
 
-def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Give each ``node`` of the ``src``-``dst`` edges a ``component``, which is one of that component's nodes.
+def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
+    """Give each ``node`` of the non-null ``src``-``dst`` edges a ``component``, which is one of that component's nodes.
 
-    The non-null ``scope`` columns split the edges into separate graphs. Graphs are contracted with joins
-    until each has at most ``edges_per_task`` edges left, and only then finished within a task. The edges are
-    read more than once, so they should be cheap to read.
+    ``edges_per_task`` sets the size of a partition, and with it the memory that a task needs.
     """
-    edges = edges.select(*scope, "src", "dst")
+    edges, remaining = materialise_counted(edges.select(*_ENDS))
     passes: list[DataFrame] = []
-    while _largest_graph(edges, scope) > edges_per_task:
-        passes.append(materialise(_pick_leaders(edges, scope, seed=len(passes))))
-        edges = materialise(_contract(edges, passes[-1], scope))
+    while remaining:
+        dealt = edges.repartition(math.ceil(remaining / edges_per_task))
+        passes.append(materialise(_pick_leaders(dealt, seed=len(passes))))
+        edges, remaining = materialise_counted(_contract(edges, passes[-1]))
 
-    labels = _label_each(edges, scope)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        labels = _follow(leaders, materialise(labels), scope)
+        labels = materialise(_follow(leaders, labels))
     return labels
 
 
-def connected_components_by_block(edges: DataFrame, block: Sequence[str]) -> DataFrame:
-    """``connected_components`` of one graph whose edges come in blocks of bounded size, such as map tiles.
-
-    Every block is labelled on its own. Only the seams, where a node lies in several blocks, are then left for
-    the general method.
-    """
-    local = _label_each(edges.select(*block, "src", "dst"), block)
-    nodes = materialise(local.groupBy("node").agg(F.collect_set("component").alias("labels")))
-    leaders = nodes.withColumn("leader", F.array_min("labels"))
-    seams = leaders.select(F.col("leader").alias("src"), F.explode("labels").alias("dst")).where("src != dst")
-    return _follow(leaders, connected_components(seams), scope=())
-
-
-def _label_each(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    schema = edges.toDF(*scope, "node", "component").schema
-    return edges.groupBy(*scope).applyInPandas(self_contained(_label_graph), schema)
-
-
-def _follow(leaders: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give each node its leader's component. A leader without edges of its own is a component by itself."""
-    joined = leaders.join(labels.withColumnRenamed("node", "leader"), [*scope, "leader"], "left")
-    return joined.select(*scope, "node", F.coalesce("component", "leader").alias("component"))
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash that the edges of any one partition connect it with."""
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in _ENDS})
+    offers = hashed.mapInArrow(self_contained(_label_partition), edges.toDF("node", "leader").schema)
+    best = F.min(F.struct(F.xxhash64("leader", F.lit(seed)), "leader"))
+    return offers.groupBy("node").agg(best["leader"].alias("leader"))
 
 
-def _largest_graph(edges: DataFrame, scope: Sequence[str]) -> int:
-    return edges.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
-
-
-def _pick_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    lesser_end = F.least(
-        *(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst"))
-    )
-    offers = edges.select(*scope, F.explode(F.array("src", "dst")).alias("node"), lesser_end.alias("offer"))
-    return offers.groupBy(*scope, "node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
-    for end in ("src", "dst"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), [*scope, end])
-        edges = edges.drop(end).withColumnRenamed("leader", end)
-    ordered = edges.select(*scope, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    for end in _ENDS:
+        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+    ordered = edges.select(F.least(*_ENDS).alias("src"), F.greatest(*_ENDS).alias("dst"))
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _label_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label one small graph by hooking roots onto lesser roots and flattening the trees."""
-    nodes, ends = np.unique(edges[["src", "dst"]].to_numpy(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
+def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each node its leader's component. A leader without edges of its own is a component by itself."""
+    joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+    return joined.select("node", F.coalesce("component", "leader").alias("component"))
+
+
+def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label one partition's nodes by hooking roots onto roots of lesser hash and flattening the trees."""
+    batches = list(batches)
+    if not batches:
+        return
+    coded = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches]).dictionary_encode()
+    nodes, ends = coded.dictionary, coded.indices.to_numpy()
+    hashes = np.empty(len(nodes), np.int64)
+    hashes[ends] = np.concatenate([batch[f"{end}_hash"] for end in _ENDS for batch in batches])
+    by_hash = np.argsort(hashes)
+    ends = np.argsort(by_hash)[ends].reshape(2, -1).T
+
     root = np.arange(len(nodes))
     while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
         np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    scope = {name: edges[name].iloc[0] for name in edges.columns if name not in ("src", "dst")}
-    return pd.DataFrame({**scope, "node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes.take(by_hash), "leader": nodes.take(by_hash[root])})

@@ -46,6 +46,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialise`` the rows and say how many there are."""
+    stored = materialise(rows)
+    return stored, stored.count()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialise`` several independent frames at once."""
     return run_concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))

@@ -10,6 +10,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -42,6 +43,22 @@ def checksum_files(paths: DataFrame, root: str) -> DataFrame:
     return paths.mapInArrow(measure, _with_checksum(paths.schema))
 
 
+@contextmanager
+def create_file(root: str, name: str) -> Iterator[pa.NativeFile]:
+    """Within a task, write a file that gets its name once it is complete. ``root`` comes from ``make_folder``."""
+    file_system, base = _open_root(root)
+    draft = f"{base}/.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft, compression=None) as file:
+        yield file
+    file_system.move(draft, f"{base}/{name}")
+
+
+def open_file(root: str, name: str) -> pa.NativeFile:
+    """Within a task, open a file for reads at any position. ``root`` comes from ``make_folder``."""
+    file_system, base = _open_root(root)
+    return file_system.open_input_file(f"{base}/{name}")
+
+
 def _with_checksum(schema: StructType) -> StructType:
     return StructType(list(schema)).add("bytes", "long").add("sha256", "string")
 

@@ -86,18 +86,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so that readers see either its old or its new text, never a part."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file so that readers see either its old or its new content, never a part."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, draft_path = _resolve(spark, draft)
     stream = file_system.create(draft_path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import TooManyRowsError
 from kerbline.operators import checks, profiling
-from kerbline.operators.components import EDGES_PER_TASK, connected_components, connected_components_by_block
+from kerbline.operators.components import connected_components
 from kerbline.operators.execution import collect_summary, local_frame, run_concurrently
 from kerbline.operators.joins import join_null_safe, key_versions, repeated_keys
+from kerbline.operators.ranges import range_number, with_next_row
 from kerbline.operators.ranking import top_k, top_k_per_group, with_ranks
 from kerbline.operators.sampling import sample_per_group
 from tests.compare import values
@@ -49,9 +50,9 @@ def test_repeats_ignore_null_keys_and_tell_copies_from_conflicts(spark):
 
 def flood_fill(edges):
     neighbours = defaultdict(set)
-    for graph, one, other in edges:
-        neighbours[graph, one].add((graph, other))
-        neighbours[graph, other].add((graph, one))
+    for one, other in edges:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
     unseen, components = set(neighbours), set()
     while unseen:
         members = frontier = {unseen.pop()}
@@ -62,38 +63,41 @@ def flood_fill(edges):
     return components
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 40])
+@pytest.mark.parametrize("edges_per_task", [100_000, 150])
 def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     chance = random.Random(2)
-    chain = chance.sample(range(400), 400)
-    edges = [("chain", one, other) for one, other in zip(chain, chain[1:])]
+    edges = [("chain", number, number + 1) for number in range(400)] + [("loop", 1, 1)]
     edges += [("hub", 150, leaf) for leaf in range(300)] * 2
     edges += [("random", chance.randrange(300), chance.randrange(300)) for _ in range(170)]
-    edges = [(graph, str(one), str(other)) for graph, one, other in edges]
+    edges = [(f"{graph} {one:03}", f"{graph} {other:03}") for graph, one, other in edges]
 
-    table = local_frame(spark, edges, "g string, src string, dst string")
-    labels = values(connected_components(table, ["g"], edges_per_task))
+    labels = values(connected_components(local_frame(spark, edges, "src string, dst string"), edges_per_task))
     found = defaultdict(set)
-    for graph, node, component in labels:
-        found[graph, component].add((graph, node))
+    for node, component in labels:
+        found[component].add(node)
     assert set(map(frozenset, found.values())) == flood_fill(edges)
     assert len(labels) == sum(map(len, flood_fill(edges)))
     assert all(component in members for component, members in found.items())
 
 
-def test_components_are_the_same_however_the_edges_fall_into_blocks(spark):
-    chance = random.Random(4)
-    edges = [(chance.randrange(6), chance.randrange(200), chance.randrange(200)) for _ in range(130)]
-    labels = values(connected_components_by_block(local_frame(spark, edges, "b long, src long, dst long"), ["b"]))
-    found = {frozenset((0, node) for node, own in labels if own == component) for _, component in labels}
-    assert found == flood_fill([(0, one, other) for _, one, other in edges])
-    assert len(labels) == sum(map(len, found))
-
-
-def test_components_can_be_found_by_contraction_alone(spark):
+def test_components_need_no_two_edges_in_one_task(spark):
     edges = local_frame(spark, [(1, 2), (2, 3), (2**60, 2**60 + 1)], "src long, dst long")
-    sizes = connected_components(edges, edges_per_task=0).groupBy("component").count()
+    sizes = connected_components(edges, edges_per_task=1).groupBy("component").count()
     assert values(sizes, "count") == [(2,), (3,)]
+    assert values(connected_components(edges.limit(0))) == []
+
+
+def test_range_numbers_follow_the_starts(spark):
+    numbered = spark.range(-1, 9).select("id", range_number(F.col("id"), [0, 2, 3, 7]))
+    assert [number for _, number in values(numbered)] == [0, 0, 0, 1, 2, 2, 2, 2, 3, 3]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 57])
+def test_every_row_sees_the_next_and_the_last_sees_the_first(spark, size):
+    keys = sorted(random.Random(3).sample(range(-(2**61), 2**61), size))
+    rows = local_frame(spark, [(key, str(key)) for key in reversed(keys)], "id long, range string")
+    expected = [(key, str(key), str(after)) for key, after in zip(keys, keys[1:] + keys[:1])]
+    assert values(with_next_row(rows, "id"), "id", "range", "next.range") == expected
 
 
 def test_sample_has_the_right_size_whatever_the_layout(spark):
