@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from kerbline.schemas import SOURCE_SCHEMAS
-
 
 def run_duckdb(statement, data_dir):
     """The statement's result over a folder's source tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
