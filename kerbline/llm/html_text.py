@@ -50,6 +50,7 @@ _FURNITURE_NAME = re.compile(
     r"|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|topbar)(?![a-z])"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _BLANK_LINES_PER_CONTAINER = 2
 _MENU_LINK_SHARE = 0.7
 
@@ -149,7 +150,7 @@ class _Page:
     def write(self, text: str) -> None:
         inside = self._open[-1]
         if not inside.hidden_by:
-            self._parts.append(text := html.unescape(text))
+            self._parts.append(text := _decoded(text))
             self._linked += len(text.strip()) * inside.in_link
             self._after_break &= text.isspace()
 
@@ -196,6 +197,13 @@ class _Page:
             self.lines += [Line()] * _BLANK_LINES_PER_CONTAINER
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits are beyond Unicode already."""
+    if "&" not in text:
+        return text
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     """What follows for the text inside an element from its tag, its attributes and its parent."""
     block = tag if tag in _BLOCK_TAGS else parent.block
