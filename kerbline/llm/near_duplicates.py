@@ -30,6 +30,7 @@ from kerbline.operators.joins import join_lookup
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 _TOLERANCE = 1e-9
 _PIVOT_GROWTH = 8
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -86,15 +87,15 @@ def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     while unsettled:
         # Members of a bucket's largest class need not be pivots: they are linked to each other already.
         is_pivot = (F.col("class_id") != F.col("largest")) & (uniform("node") * F.col("outsiders") < pivots)
-        chosen = members.where(is_pivot).select("bucket", F.struct("node", "class_id", "slack").alias("other"))
+        chosen = members.where(is_pivot).select("bucket", F.struct("node", "class_id", "outline").alias("other"))
         pairs = members.join(chosen, "bucket").where(
             (F.col("class_id") != F.col("other.class_id"))
-            & (F.col("slack") + F.col("other.slack") <= _max_slack(similarity))
             & ~(is_pivot & (F.col("node") < F.col("other.node")))
+            & _may_be_similar(F.col("outline"), F.col("other.outline"), similarity)
         )
         links = _verify(pairs.select("node", F.col("other.node").alias("pivot")), texts, similarity)
         classes = _classes(links.union(classes))
-        members, unsettled = _unsettled(members.where(~is_pivot).select("bucket", "node", "slack"), classes)
+        members, unsettled = _unsettled(members.where(~is_pivot).select("bucket", "node", "outline"), classes)
         pivots *= _PIVOT_GROWTH
     return classes
 
@@ -125,16 +126,11 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
     return materialise_counted(join_lookup(members, mixed, ["bucket"], "inner"))
 
 
-def _max_slack(similarity: Similarity) -> float:
-    return 1 / similarity.threshold - 1 + _TOLERANCE
-
-
 def _by_rarest_shingles(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """New buckets, one for each shingle that can be the rarest which a document shares with a similar one.
 
-    If that shingle and all commoner ones make up the share a of one document and b of the other, then their
-    similarity is at most 1 / (1 + (1/a - 1) + (1/b - 1)). The terms in brackets are their ``slack``. Shingles
-    that no other class holds cannot be shared, which is what removes documents that only quote a passage.
+    That shingle and all commoner ones must make up the threshold's share of the document. Shingles that no other
+    class holds cannot be shared, which is what removes documents that only quote a passage.
     """
     held = materialise(suspects.select("node", "class_id", F.inline(_weighted_shingles(similarity))))
     shared = (
@@ -142,9 +138,38 @@ def _by_rarest_shingles(suspects: DataFrame, similarity: Similarity) -> DataFram
         .agg(F.count("*").alias("holders"), (F.min("class_id") != F.max("class_id")).alias("across_classes"))
         .where("across_classes")
     )
-    share = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
-    rated = join_lookup(held, shared, ["bucket"], "inner").select("bucket", "node", (1 / share - 1).alias("slack"))
-    return rated.where(F.col("slack") <= _max_slack(similarity))
+    document = Window.partitionBy("node")
+    commonest_first = document.orderBy(F.desc("holders"), "bucket")
+    bit, word = F.expr("shiftleft(1L, int(bucket & 63))"), F.pmod(F.shiftright("bucket", 6), F.lit(_BITMAP_WORDS))
+    bitmap = (F.bit_or(F.when(word == number, bit).otherwise(0)).over(document) for number in range(_BITMAP_WORDS))
+    outline = F.struct(
+        F.sum("weight").over(commonest_first).alias("this_and_commoner"),
+        F.lead("bucket").over(commonest_first).alias("next_rarer"),
+        F.sum("weight").over(document).alias("shareable"),
+        F.min("weight").over(document).alias("least_weight"),
+        F.array(*bitmap).alias("bitmap"),
+    )
+    outlined = join_lookup(held, shared, ["bucket"], "inner").select("bucket", "node", outline.alias("outline"))
+    return outlined.where(F.col("outline.this_and_commoner") >= similarity.threshold - _TOLERANCE)
+
+
+def _may_be_similar(one: Column, other: Column, similarity: Similarity) -> Column:
+    """False only for members of a bucket whose outlines rule it out, or who also meet under a rarer shingle.
+
+    With the shares a and b of their weight in common, two documents are at most ab / (a + b - ab) alike. Each bit
+    that only one of the bitmaps has stands for a shingle that is not in common.
+    """
+
+    def can_reach_threshold(a: Column, b: Column) -> Column:
+        return a * b >= (similarity.threshold - _TOLERANCE) * (a + b - a * b)
+
+    def most_in_common(own: Column, partner: Column) -> Column:
+        alone = F.zip_with(own.bitmap, partner.bitmap, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return own.shareable - own.least_weight * F.aggregate(alone, F.lit(0), lambda total, bits: total + bits)
+
+    meet_elsewhere = (one.next_rarer == other.next_rarer).eqNullSafe(True)
+    worth_a_look = ~meet_elsewhere & can_reach_threshold(one.this_and_commoner, other.this_and_commoner)
+    return F.when(worth_a_look, can_reach_threshold(most_in_common(one, other), most_in_common(other, one)))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
