@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -64,6 +65,13 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def log_gamma(x: Column) -> Column:
+    """The log of the gamma function for positive x: Stirling's series at x + 12, less the steps up to there."""
+    z, steps = x + 12.0, math.prod(x + float(step) for step in range(12))
+    correction = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - 1 / (1680 * z**7)
+    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + correction - F.log(steps)
+
+
 def repeatable(estimate: Column) -> Column:
     """An estimate without the last digits, which vary with the order in which tasks add their parts."""
     return F.round(estimate, 6)

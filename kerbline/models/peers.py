@@ -2,12 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import Counter
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +9,17 @@ from kerbline.analytics.scope import crash_count, in_complete_years
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import any_positive
 from kerbline.functions.names import is_known
-from kerbline.operators.execution import extend_summary
+from kerbline.operators.clustering import with_cluster
+from kerbline.operators.execution import materialise
+from kerbline.operators.frontier import with_layers
 from kerbline.schemas import FATALITY, FSI, HOSPITALISED, VULNERABLE_UNIT_COLUMNS
 
 PROFILE_SHARES = ("serious_share", "vulnerable_share", "truck_share", "junction_share")
-_RESTARTS = 60
-_MAX_STEPS = 100
 
 
 def frontier_layers(rates: DataFrame) -> DataFrame:
     """Pareto layers of ``priority.area_rates``: layer 1 holds the areas that none beats on both measures."""
-    return extend_summary(rates.select("lga", FSI, "rate_per_100k"), _sweep_layers, "layer long, beaten_by long")
-
-
-def _sweep_layers(areas: pd.DataFrame) -> dict[str, list[int]]:
-    """Visit the points from most FSI down, so that a point is beaten by the earlier ones with a rate as high."""
-    points = list(zip(-areas[FSI], -areas["rate_per_100k"]))
-    rates_seen: list[float] = []
-    best_rate_of_layer: list[float] = []
-    layer, beaten_by = {}, {}
-    for point, copies in sorted(Counter(points).items()):
-        rate = point[1]
-        depth, better = bisect_right(best_rate_of_layer, rate), bisect_right(rates_seen, rate)
-        layer[point], beaten_by[point] = depth + 1, better
-        best_rate_of_layer[depth : depth + 1] = [rate]
-        rates_seen[better:better] = [rate] * copies
-    return {"layer": [layer[point] for point in points], "beaten_by": [beaten_by[point] for point in points]}
+    return with_layers(materialise(rates.select("lga", FSI, "rate_per_100k")), FSI, "rate_per_100k")
 
 
 def crash_profiles(crashes: DataFrame, settings: Settings = DEFAULTS, min_crashes: int = 20) -> DataFrame:
@@ -58,42 +37,4 @@ def crash_profiles(crashes: DataFrame, settings: Settings = DEFAULTS, min_crashe
 
 def peer_groups(profiles: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``peer_group`` to ``crash_profiles``: the best of many k-means runs on standardised shares."""
-    return extend_summary(profiles, partial(_cluster_profiles, groups, seed), "peer_group long")
-
-
-def _cluster_profiles(groups: int, seed: int, areas: pd.DataFrame) -> dict[str, np.ndarray]:
-    shares = areas[list(PROFILE_SHARES)].to_numpy()
-    points, point_of_area, weights = np.unique(shares, axis=0, return_inverse=True, return_counts=True)
-    centred = points - np.average(points, axis=0, weights=weights)
-    deviation = np.sqrt(np.average(centred**2, axis=0, weights=weights))
-    points = centred / np.where(np.ptp(points, axis=0) > 0, deviation, np.inf)
-
-    random = np.random.default_rng(seed)
-    runs = (_k_means(points, weights, min(groups, len(points)), random) for _ in range(_RESTARTS))
-    _, labels = min(runs, key=lambda run: run[0])
-    return {"peer_group": labels[point_of_area.ravel()] + 1}
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and labels of one weighted run from a k-means++ start. No group is left empty."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def means(labels: np.ndarray) -> np.ndarray:
-        members = (labels == np.arange(k)[:, None]) * weights
-        return members @ points / members.sum(axis=1, keepdims=True)
-
-    seeds, odds = [], weights.astype(float)
-    while len(seeds) < k:
-        seeds.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * distances(points[seeds]).min(axis=1)
-    labels = distances(points[seeds]).argmin(axis=1)
-    for _ in range(_MAX_STEPS):
-        moved = distances(means(labels)).argmin(axis=1)
-        if np.array_equal(moved, labels) or len(np.unique(moved)) < k:
-            break
-        labels = moved
-    return weights @ ((points - means(labels)[labels]) ** 2).sum(axis=1), labels
+    return with_cluster(materialise(profiles), PROFILE_SHARES, groups, "peer_group", seed=seed)

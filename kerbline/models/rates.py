@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import math
+import json
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import PER_100K, ratio
-from kerbline.operators.execution import extend_summary
+from kerbline.functions.numbers import PER_100K, log_gamma, ratio
+from kerbline.operators.execution import materialise
 from kerbline.schemas import FSI, PERSON_YEARS
 
 SHAPE_RANGE = (0.01, 10_000.0)
+_GRID_SIZE = 65
+_NARROWINGS = 4
+_MAX_STEPS = 100
 
 
 def confidence_intervals(rates: DataFrame, z: float = 1.96) -> DataFrame:
@@ -38,39 +40,45 @@ def confidence_intervals(rates: DataFrame, z: float = 1.96) -> DataFrame:
 
 def shrunken_rates(rates: DataFrame) -> DataFrame:
     """Empirical Bayes rates: the fewer residents an area has, the more it is pulled to the common level."""
-    counted = rates.where(F.col(FSI) >= 0).select("lga", FSI, PERSON_YEARS)
-    shape, prior = F.col("prior_shape"), F.col("prior_rate")
+    counted = materialise(rates.where(F.col(FSI) >= 0).select("lga", FSI, PERSON_YEARS))
+    prior, shape = (F.lit(float(f"{value:.10g}")) for value in _fit_prior(counted))
     posterior_mean = prior * (F.col(FSI) + shape) / (prior * F.col(PERSON_YEARS) / PER_100K + shape)
-    fitted = extend_summary(counted, _fit_prior, "prior_rate double, prior_shape double")
-    return fitted.withColumn("shrunken_rate", posterior_mean)
-
-
-def _fit_prior(areas: pd.DataFrame) -> dict[str, float]:
-    """The gamma prior that maximises the negative binomial likelihood, by narrowing a grid of shapes."""
-    areas = areas.sort_values("lga")
-    counts, exposure = areas[FSI].to_numpy(float), areas[PERSON_YEARS].to_numpy(float) / PER_100K
-    low, high = SHAPE_RANGE
-    if not counts.any():
-        return {"prior_rate": 0.0, "prior_shape": high}
-    for _ in range(7):
-        shapes = np.geomspace(low, high, 25)
-        means = _best_means(counts, exposure, shapes)
-        best = np.argmax([_log_likelihood(counts, mean * exposure, shape) for mean, shape in zip(means, shapes)])
-        low, high = shapes[max(best - 1, 0)], shapes[min(best + 1, len(shapes) - 1)]
-    return {"prior_rate": means[best], "prior_shape": shapes[best]}
-
-
-def _best_means(counts: np.ndarray, exposure: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-    """For each shape, the mean rate at which the likelihood peaks. Its slope changes sign once, so bisect."""
-    low, high = np.zeros_like(shapes), np.full_like(shapes, (counts / exposure).max())
-    for _ in range(64):
-        middle = (low + high) / 2
-        expected = np.outer(middle, exposure)
-        rising = ((counts - expected) / (shapes[:, None] + expected)).sum(axis=1) > 0
-        low, high = np.where(rising, middle, low), np.where(rising, high, middle)
-    return high
-
-
-def _log_likelihood(counts: np.ndarray, expected: np.ndarray, shape: float) -> float:
-    gamma_terms = sum(math.lgamma(count + shape) - math.lgamma(shape) for count in counts)
-    return gamma_terms - (shape * np.log1p(expected / shape) + counts * np.log1p(shape / expected)).sum()
+    return counted.withColumns({"prior_rate": prior, "prior_shape": shape, "shrunken_rate": posterior_mean})
+
+
+def _fit_prior(areas: DataFrame) -> tuple[float, float]:
+    """The mean and shape of the gamma prior that maximises the negative binomial likelihood.
+
+    One aggregate sums the likelihood over all areas for a whole grid of shapes, along with a Newton step for each
+    shape's log mean. Once the means are settled, the grid is narrowed around the best shape.
+    """
+    pooled = areas.agg(ratio(F.sum(FSI), F.sum(PERSON_YEARS), PER_100K)).first()[0]
+    if not pooled:
+        return 0.0, SHAPE_RANGE[1]
+
+    count, shape = F.col(FSI), F.col("shape")
+    expected = F.col("mean") * F.col(PERSON_YEARS) / PER_100K
+    gamma_terms = log_gamma(count + shape) - log_gamma(shape)
+    likelihood = F.sum(gamma_terms - shape * F.log1p(expected / shape) - count * F.log1p(shape / expected))
+    slope = F.sum((count - expected) / (shape + expected))
+    bend = F.sum(expected * (shape + count) / (shape + expected) ** 2)
+
+    shapes, means = np.geomspace(*SHAPE_RANGE, _GRID_SIZE), np.full(_GRID_SIZE, pooled)
+    for _ in range(_NARROWINGS):
+        for attempt in range(_MAX_STEPS):
+            grid = F.from_json(F.lit(_as_json(shapes, means)), "array<struct<shape: double, mean: double>>")
+            sums = areas.select("*", F.inline(grid)).groupBy("shape").agg(likelihood, slope / bend)
+            _, likelihoods, steps = np.array(sorted(sums.collect())).T
+            # A limit that shrinks keeps Newton's steps from jumping back and forth for ever.
+            means = means * np.exp(np.clip(steps, -(0.95**attempt), 0.95**attempt))
+            if np.abs(steps).max() < 1e-7:
+                break
+        best = likelihoods.argmax()
+        fitted = means[best], shapes[best]
+        narrower = np.geomspace(shapes[max(best - 1, 0)], shapes[min(best + 1, _GRID_SIZE - 1)], _GRID_SIZE)
+        shapes, means = narrower, np.interp(narrower, shapes, means)
+    return fitted
+
+
+def _as_json(shapes: np.ndarray, means: np.ndarray) -> str:
+    return json.dumps([{"shape": shape, "mean": mean} for shape, mean in zip(shapes, means)])

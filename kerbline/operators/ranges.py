@@ -8,14 +8,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.execution import shuffle_partitions
+from kerbline.operators.execution import materialise, shuffle_partitions
 
 
 def range_starts(rows: DataFrame, key: str, ranges: int) -> list[Any]:
     """Values of a numeric key, the least first, that start at most that many ranges of about equal size."""
     fractions = [number / ranges for number in range(ranges)]
-    least, others = rows.agg(F.min(key), F.percentile_approx(key, fractions, 20 * ranges)).first()
-    return sorted({least, *others}) if others else []
+    estimates = rows.agg(F.percentile_approx(key, fractions, 20 * ranges)).first()[0] or []
+    # Percentiles pass through doubles, so a large one need not be a value of the key.
+    firsts = rows.groupBy(range_number(F.col(key), estimates)).agg(F.min(key))
+    return sorted(first for _, first in firsts.collect())
 
 
 def range_number(key: Column, starts: Sequence[Any]) -> Column:
@@ -27,6 +29,17 @@ def range_number(key: Column, starts: Sequence[Any]) -> Column:
     )
 
 
+def with_positions(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """Add each row's ``position`` from 1 in its non-null group. A large group is sorted by many tasks."""
+    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    places = {"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+    numbered = materialise(ranged.withColumns(places))
+    runs = numbered.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max("_at").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(group).orderBy("_range")) - F.col("last")
+    shifted = numbered.join(runs.select(group, "_range", shift.alias("position")), [group, "_range"])
+    return shifted.withColumn("position", F.col("position") + F.col("_at")).drop("_range", "_at")
+
+
 def with_next_row(rows: DataFrame, key: str, name: str = "next") -> DataFrame:
     """Add the row that follows by the unique, non-null numeric key, as a struct. The first follows the last.
 
