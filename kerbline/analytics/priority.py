@@ -52,14 +52,16 @@ def burden_tiles(area_years: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return _with_tile(in_period(area_years, settings), settings.tiles)
 
 
+def persistence(area_years: DataFrame, settings: Settings = DEFAULTS, *measures: Column) -> DataFrame:
+    """Per area, any aggregates over the period, its years in the highest tile and its years with crashes."""
+    observed = F.count("*").alias("years_observed")
+    return burden_tiles(area_years, settings).groupBy("lga").agg(*measures, _top_years(), observed)
+
+
 def period_rollup(area_years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per area, the period's sums and its persistence. Ratios over a period must be taken from these sums."""
     person_years = [F.sum(ESTIMATE).alias(PERSON_YEARS)] if ESTIMATE in area_years.columns else []
-    return (
-        burden_tiles(area_years, settings)
-        .groupBy("lga")
-        .agg(*sums(*BURDEN_MEASURES, *UNIT_MEASURES), *person_years, _top_years(), F.count("*").alias("years_observed"))
-    )
+    return persistence(area_years, settings, *sums(*BURDEN_MEASURES, *UNIT_MEASURES), *person_years)
 
 
 def area_priority(area_years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

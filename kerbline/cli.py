@@ -9,13 +9,14 @@ import logging
 import sys
 from collections.abc import Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics.views import run_sql
-from kerbline.config import DEFAULTS, Settings
-from kerbline.errors import KerblineError
+from kerbline.config import DEFAULTS
+from kerbline.errors import KerblineError, RejectedDataError
 from kerbline.plans import (
     estimates,
     factors,
@@ -31,9 +32,14 @@ from kerbline.plans import (
 from kerbline.plans.outcomes import Job
 from kerbline.refresh import STAGES, Refresh
 from kerbline.session import build_session
+from kerbline.sources.stored import superseded_folders
 from kerbline.warehouse.build import open_warehouse
 
 _JOB_MODULES = (ingestion, warehousing, quality, trends, priorities, factors, places, estimates, updates, publication)
+# The columns in which jobs report that a gate was passed.
+_VERDICTS = {"overall_passed", "published", "accepted"}
+# The options of 'run' that go to those jobs which have a parameter of that name.
+_JOB_OPTIONS = ("output", "retrieval_id", "expected_rows", "lga", "k")
 
 
 def find_jobs() -> dict[str, Job]:
@@ -46,17 +52,22 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def _settings_file(path: str) -> Settings:
+def _settings_file(path: str) -> dict[str, Any]:
     try:
-        return DEFAULTS.updated(json.loads(Path(path).read_text(encoding="utf-8")))
+        changes = json.loads(Path(path).read_text(encoding="utf-8"))
+        DEFAULTS.updated(changes)
+        return changes
     except (OSError, TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of changed settings")
+    session.add_argument("--settings", type=_settings_file, default={}, help="JSON file of changed settings")
     session.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    release = argparse.ArgumentParser(add_help=False)
+    release.add_argument("--retrieval-id", help="use this retrieval instead of the latest good one")
+    release.add_argument("--expected-rows", type=int, help="the number of crashes that the publisher announced")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -65,40 +76,62 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    refresh = commands.add_parser("refresh", parents=[session], help="go from downloads to published outputs")
+    refresh = commands.add_parser("refresh", parents=[session, release], help="go from downloads to published outputs")
     refresh.add_argument("--data", required=True, help="folder of download tables")
     refresh.add_argument("--root", required=True, help="folder for snapshots, warehouse and outputs")
     refresh.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
-    refresh.add_argument("--retrieval-id", help="use this retrieval instead of the latest good one")
     refresh.set_defaults(handler=_refresh)
 
-    run = commands.add_parser("run", parents=[session, result], help="run one job")
+    run = commands.add_parser("run", parents=[session, release, result], help="run one job")
     run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from 'kerbline jobs'")
     run.add_argument("--data", required=True, help="folder of source tables")
     run.add_argument("--output", help="where a job that writes files puts them")
+    run.add_argument("--lga", help="the one area for top_contexts")
+    run.add_argument("--k", type=int, help="how many contexts top_contexts gives")
     run.set_defaults(handler=_run)
 
     sql = commands.add_parser("sql", parents=[session, result], help="query the current warehouse and its views")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, help="the warehouse root")
     sql.set_defaults(handler=_sql)
+
+    superseded = commands.add_parser("superseded", parents=[session], help="list versions that are no longer in use")
+    superseded.add_argument("root", help="the root of a warehouse, an export or a stored table")
+    superseded.set_defaults(handler=_superseded)
     return parser
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    Refresh(spark, options.data, options.root, options.settings, options.retrieval_id).run(options.stage or STAGES)
+    settings = DEFAULTS.updated(options.settings)
+    refresh = Refresh(spark, options.data, options.root, settings, options.retrieval_id, options.expected_rows)
+    refresh.run(options.stage or STAGES)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
-    accepted = inspect.signature(job).parameters.keys() & {"settings", "output"}
-    _deliver(job(spark, options.data, **{name: getattr(options, name) for name in accepted}), options)
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - parameters.keys():
+        raise KerblineError(f"{options.job} has no use for {', '.join(sorted(unknown))}")
+    if "settings" in parameters:
+        given["settings"] = parameters["settings"].default.updated(options.settings)
+
+    result = job(spark, options.data, **given)
+    _deliver(result, options)
+    for verdict in _VERDICTS.intersection(result.columns):
+        if not result.where(~result[verdict]).isEmpty():
+            raise RejectedDataError(f"{options.job} reports that {verdict} is false")
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, options.root):
+        print(folder)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = open_warehouse(spark, options.warehouse)
     try:
-        result = run_sql(warehouse, options.statement, settings=options.settings)
+        result = run_sql(warehouse, options.statement, settings=DEFAULTS.updated(options.settings))
     except AnalysisException as mistake:
         raise KerblineError(str(mistake).strip().splitlines()[0]) from mistake
     _deliver(result, options)

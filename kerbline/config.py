@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, is_dataclass, replace
+from dataclasses import astuple, dataclass, field, is_dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -57,12 +57,22 @@ class Bounds:
     north: float = -9.0
 
 
+@dataclass(frozen=True)
+class PopulationSource:
+    """Who publishes the population estimates, and on what terms. The defaults are placeholders."""
+
+    publisher: str = "Example Statistics Office"
+    dataset: str = "regional-population"
+    url: str = "https://stats.opendata.example/population"
+    license: str = "Example Attribution Terms"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that changes from one release, state or policy to the next.
 
     Attributes:
-        release_years: the years a release must span.
+        release_years: the years a release must span, and for which population is read.
         last_complete_year: later years are stored, but left out of comparisons.
         period: the recent years over which areas are ranked.
         trend_period: the years shown in trends.
@@ -72,6 +82,8 @@ class Settings:
         tiles: how many burden tiles each year's areas are split into.
         shortlist_size: the length of each area shortlist.
         min_fsi: the least FSI for which a rate is steady enough to be shortlisted.
+        header_map: the column names to use for delivered ones, where the publisher has renamed a header.
+        population_source: the attribution that population manifests carry.
     """
 
     release_years: Period = Period(2001, 2025)
@@ -84,6 +96,8 @@ class Settings:
     tiles: int = 5
     shortlist_size: int = 20
     min_fsi: int = 100
+    header_map: Mapping[str, str] = field(default_factory=dict)
+    population_source: PopulationSource = PopulationSource()
 
     def updated(self, changes: Mapping[str, Any]) -> Settings:
         """These settings with plain data applied, such as ``{"weights": {"fatality": 100}}``."""

@@ -13,5 +13,13 @@ class RejectedDataError(KerblineError):
     """The data is there but must not be published: a failed retrieval, a repeated key or a failed check."""
 
 
+class DamagedSnapshotError(KerblineError):
+    """A file that a snapshot's manifest lists is lost or no longer has its checksum."""
+
+
+class ChangedSourceError(KerblineError):
+    """A job's stored state was made from another source than the one that it is now given."""
+
+
 class TooManyRowsError(KerblineError):
     """A summary that is small by its nature is not, which points to a broken source."""

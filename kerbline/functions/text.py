@@ -85,8 +85,9 @@ def fold_case(text: Column) -> Column:
     """Full Unicode case folding. Unlike ``lower``, it makes a sharp s and 'ss' the same."""
     single, expanding = _case_folds()
     expansions = F.str_to_map(F.lit(",".join(f"{each}:{folded}" for each, folded in expanding.items())))
-    return F.aggregate(
+    in_full = F.aggregate(
         F.regexp_extract_all(text, F.lit(rf"(?=\P{{ASCII}})[{''.join(expanding)}]"), 0),
         F.translate(text, "".join(single), "".join(single.values())),
         lambda folded, each: F.replace(folded, each, F.try_element_at(expansions, each)),
     )
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(in_full)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +19,17 @@ _ENTRY = "id string, url string, name string, format string, last_modified strin
 
 @dataclass(frozen=True)
 class SourceConfig:
-    """The data set to ingest. ``expected_resources`` maps catalogue ids to logical source names."""
+    """The data set to ingest. ``expected_resources`` maps catalogue ids to logical source names.
+
+    ``own_details`` holds, by logical name, those of the first four details in which a resource differs.
+    """
 
     dataset_id: str
     package_api: str
     publisher: str
     license: str
     expected_resources: Mapping[str, str]
+    own_details: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, expected: DataFrame) -> SourceConfig:
@@ -34,7 +38,9 @@ class SourceConfig:
         if not rows:
             raise MissingInputError("the source configuration expects no resources")
         details = {name: rows[0][name] for name in ("dataset_id", "package_api", "publisher", "license")}
-        return cls(**details, expected_resources={row["resource_id"]: row["logical_name"] for row in rows})
+        own = {row["logical_name"]: {name: row[name] for name in details if row[name] != details[name]} for row in rows}
+        resources = {row["resource_id"]: row["logical_name"] for row in rows}
+        return cls(**details, expected_resources=resources, own_details=own)
 
 
 @dataclass(frozen=True)
@@ -51,7 +57,7 @@ class Resource:
     file_count: int
 
 
-RESOURCE_COLUMNS = tuple(field.name for field in fields(Resource))
+RESOURCE_COLUMNS = tuple(each.name for each in fields(Resource))
 
 
 @dataclass(frozen=True)
@@ -62,12 +68,19 @@ class Retrieval:
     retrieved_at_utc: str
     source_metadata_modified: str | None = None
     resources: Sequence[Resource] = ()
+    microsecond: int = 0
 
     @classmethod
     def from_dict(cls, data: Mapping) -> Retrieval:
         """From a manifest, or a row with the same fields."""
         resources = tuple(Resource(**{name: each[name] for name in RESOURCE_COLUMNS}) for each in data["resources"])
-        return cls(data["retrieval_id"], data["retrieved_at_utc"], data["source_metadata_modified"], resources)
+        details = (data[name] for name in ("retrieval_id", "retrieved_at_utc", "source_metadata_modified"))
+        return cls(*details, resources, data.get("microsecond", 0))
+
+    @property
+    def order(self) -> tuple[str, int, str]:
+        """Retrievals follow each other by their exact time, then by id."""
+        return self.retrieved_at_utc, self.microsecond, self.retrieval_id
 
     def resource(self, logical_name: str) -> Resource:
         """The resource that delivers a source."""
@@ -149,10 +162,11 @@ def good_retrievals(responses: DataFrame, config: SourceConfig, files: DataFrame
             F.sort_array(F.collect_list(F.struct(*RESOURCE_COLUMNS))).alias("resources"),
         )
         .where("good")
-        .withColumns({"retrieved_at_utc": utc_text("retrieved_at"), "retrieved_at": F.unix_micros("retrieved_at")})
+        .withColumn("retrieved_at_utc", utc_text("retrieved_at"))
+        .withColumn("microsecond", F.pmod(F.unix_micros("retrieved_at"), F.lit(1_000_000)))
+        .drop("retrieved_at")
     )
-    rows = sorted(collect_summary(complete), key=lambda row: (row["retrieved_at"], row["retrieval_id"]))
-    return [Retrieval.from_dict(row) for row in rows]
+    return sorted(map(Retrieval.from_dict, collect_summary(complete)), key=lambda retrieval: retrieval.order)
 
 
 def require_any(retrievals: Sequence[Retrieval], retrieval_id: str | None = None) -> list[Retrieval]:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import asdict
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline import storage
-from kerbline.errors import RejectedDataError
+from kerbline.config import DEFAULTS, Period, Settings
+from kerbline.errors import DamagedSnapshotError, RejectedDataError
 from kerbline.functions.documents import object_keys, parse_each
 from kerbline.functions.times import utc_text
 from kerbline.ingest.snapshots import SnapshotStore, snapshot_name
 from kerbline.operators.execution import collect_summary, local_frame
 from kerbline.operators.reshaping import unpivot_years
-from kerbline.schemas import ESTIMATE_PREFIX, POPULATION_SCHEMA
+from kerbline.schemas import ESTIMATE_PREFIX, population_schema
 from kerbline.sources.csv_files import DIALECT, read_written_csv
 from kerbline.sources.raw_files import land_files
 
@@ -21,19 +26,19 @@ POPULATION_FILE = "lga_population.csv"
 POPULATION_MANIFEST = "population_manifest.json"
 
 _STATE = "state_code_2021"
-_FEATURE = StructType().add("attributes", StructType(list(POPULATION_SCHEMA)).add(_STATE, "long"))
 
 
-def usable_responses(responses: DataFrame, state_code: int) -> DataFrame:
+def usable_responses(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The answers that hold a feature list and no error, with the state's ``areas`` ordered by code."""
     features = F.from_json("payload", "features array<string>")["features"]
-    own = F.filter(parse_each(features, _FEATURE)["attributes"], lambda area: area[_STATE] == state_code)
+    feature = StructType().add("attributes", population_schema(settings.release_years).add(_STATE, "long"))
+    own = F.filter(parse_each(features, feature)["attributes"], lambda area: area[_STATE] == settings.state_code)
     areas = F.sort_array(F.transform(own, lambda area: area.dropFields(_STATE)))
     usable = features.isNotNull() & ~F.array_contains(object_keys("payload"), "error")
     return responses.where(usable).select("retrieval_id", "retrieved_at", areas.alias("areas"))
 
 
-def ingest_population(responses: DataFrame, raw_root: str, state_code: int) -> list[str]:
+def ingest_population(responses: DataFrame, raw_root: str, settings: Settings = DEFAULTS) -> list[str]:
     """Write a wide CSV file and then its manifest for every usable answer. Returns their retrieval ids.
 
     Raises:
@@ -41,38 +46,46 @@ def ingest_population(responses: DataFrame, raw_root: str, state_code: int) -> l
     """
     spark = responses.sparkSession
     store = SnapshotStore(spark, raw_root)
-    usable = usable_responses(responses, state_code)
+    usable = usable_responses(responses, settings)
     retrieval_ids = sorted(row["retrieval_id"] for row in collect_summary(usable.select("retrieval_id")))
     if not retrieval_ids:
         raise RejectedDataError("the population service gave no usable answer")
     paths = [(each, f"{snapshot_name(each)}/{POPULATION_FILE}") for each in retrieval_ids]
 
-    header = F.lit(",".join(POPULATION_SCHEMA.names))
+    header = F.lit(",".join(population_schema(settings.release_years).names))
     records = F.transform("areas", lambda area: F.to_csv(area, {**DIALECT, "emptyValue": ""}))
     files = usable.join(local_frame(spark, paths, "retrieval_id string, path string"), "retrieval_id").select(
         "retrieval_id",
         utc_text("retrieved_at").alias("retrieved_at_utc"),
-        F.lit(state_code).alias("state_code"),
         F.lit(POPULATION_FILE).alias("local_file"),
         F.size("areas").alias("rows"),
         "path",
         F.concat_ws("\n", header, records, F.lit("")).alias("content"),
     )
-    for manifest in collect_summary(land_files(files, store.root, store.drafts).drop("path", "kept")):
-        storage.write_json(spark, f"{store.folder(manifest['retrieval_id'])}/{POPULATION_MANIFEST}", manifest)
+    query = {"state_code": settings.state_code, "years": asdict(settings.release_years)}
+    for receipt in collect_summary(land_files(files, store.root, store.drafts).drop("path", "kept")):
+        manifest = {**asdict(settings.population_source), "query": query, **receipt}
+        storage.write_json(spark, f"{store.folder(receipt['retrieval_id'])}/{POPULATION_MANIFEST}", manifest)
     return retrieval_ids
 
 
+def population_manifest(spark: SparkSession, snapshot_folder: str) -> dict[str, Any]:
+    return storage.read_json(spark, f"{snapshot_folder}/{POPULATION_MANIFEST}")
+
+
 def read_population(spark: SparkSession, snapshot_folder: str) -> DataFrame:
-    """The wide population table of a retrieval, found through its manifest."""
-    manifest = storage.read_json(spark, f"{snapshot_folder}/{POPULATION_MANIFEST}")
-    return read_written_csv(spark, f"{snapshot_folder}/{manifest['local_file']}", POPULATION_SCHEMA)
+    """The wide population table of a retrieval, found through its manifest. A damaged file is refused."""
+    manifest = population_manifest(spark, snapshot_folder)
+    path = f"{snapshot_folder}/{manifest['local_file']}"
+    if hashlib.sha256(storage.read_bytes(spark, path)).hexdigest() != manifest["sha256"]:
+        raise DamagedSnapshotError(f"{path} no longer has its checksum")
+    return read_written_csv(spark, path, population_schema(Period(**manifest["query"]["years"])))
 
 
-def restatements(responses: DataFrame, state_code: int) -> DataFrame:
+def restatements(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimates that differ from the answer before, for areas that both answers hold."""
     coded = F.filter("areas", lambda area: area["lga_code_2025"].isNotNull())
-    answers = usable_responses(responses, state_code).withColumn("areas", coded)
+    answers = usable_responses(responses, settings).withColumn("areas", coded)
     in_order = ("retrieved_at", "retrieval_id")
     successions = answers.where(F.size("areas") > 0).select(
         "retrieval_id", F.lag("retrieval_id").over(Window.orderBy(*in_order)).alias("previous_retrieval_id")

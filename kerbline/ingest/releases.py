@@ -18,7 +18,7 @@ from kerbline.config import Bounds
 from kerbline.functions.rules import monitored_faults
 from kerbline.ingest.catalogue import Retrieval
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import local_frame, spread
+from kerbline.operators.execution import local_frame
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import (
     AREA,
@@ -53,7 +53,7 @@ def _downloads(files: DataFrame, urls: Iterable[str]) -> DataFrame:
 
 def _staged(files: DataFrame, urls: Iterable[str], schema: StructType, columns: Sequence[str]) -> DataFrame:
     wanted = StructType([schema[name] for name in columns])
-    return clean_values(parse_records(spread(_downloads(files, urls), run_rows=1), wanted), columns)
+    return clean_values(parse_records(_downloads(files, urls), wanted), columns)
 
 
 def stage_crashes(retrievals: Sequence[Retrieval], files: DataFrame) -> DataFrame:

@@ -73,10 +73,10 @@ def range_is(rows: DataFrame, column: str, first: int, last: int) -> Expectation
     return Expectation(rows, extremes, f"{first}-{last}")
 
 
-def keys_resolve(rows: DataFrame, dimension: DataFrame, key: str) -> Expectation:
-    """Observes the rows whose key the dimension lacks. Only one count per key takes part in the join."""
-    orphans = rows.groupBy(key).count().join(dimension.select(key), key, "left_anti")
-    return Expectation(orphans, total("count"))
+def keys_resolve(rows: DataFrame, dimension: DataFrame, key: str, weight: str | None = None) -> Expectation:
+    """Observes the rows, or their ``weight``, whose key the dimension lacks. Only one sum per key is joined."""
+    by_key = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
+    return Expectation(by_key.join(dimension.select(key), key, "left_anti"), total("count"))
 
 
 def evaluate(checks: Sequence[Check]) -> list[Outcome]:

@@ -91,17 +91,18 @@ def clean_values(rows: DataFrame, only: Collection[str] | None = None) -> DataFr
     return _rewrite_by_type(rows, {"string": clean_text, "double": _nan_as_null_sql}, only)
 
 
-def typed_projection(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` with its types. An absent column, or a value that does not fit, is null."""
-    found = dict(rows.dtypes)
+def converted_sql(name: str, found: str | None, wanted: str) -> str:
+    """SQL for a column of the found type, or an absent one, as the wanted type. What does not fit is null."""
+    if found is None:
+        return f"CAST(NULL AS {wanted})"
+    if found == "string" and wanted in _NUMBER_PARSERS:
+        return _NUMBER_PARSERS[wanted](strip_sql(quoted(name)))
+    return f"try_cast({quoted(name)} AS {wanted})"
 
-    def converted(name: str, wanted: str) -> str:
-        if name not in found:
-            return f"CAST(NULL AS {wanted})"
-        if found[name] == "string" and wanted in _NUMBER_PARSERS:
-            return _NUMBER_PARSERS[wanted](strip_sql(quoted(name)))
-        return f"try_cast({quoted(name)} AS {wanted})"
 
+def typed_projection(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with its types. An absent column, or a value that does not fit, is null."""
+    found, wanted = dict(rows.dtypes), {field.name: field.dataType.simpleString() for field in schema}
     return rows.selectExpr(
-        *(f"{converted(field.name, field.dataType.simpleString())} AS {quoted(field.name)}" for field in schema)
+        *(f"{converted_sql(name, found.get(name), kind)} AS {quoted(name)}" for name, kind in wanted.items())
     )

@@ -1,4 +1,4 @@
-"""Where and when work runs: cutting lineage, concurrent jobs, and the guarded ways to handle summaries."""
+"""Where and when work runs: cutting lineage, concurrent jobs, and the guarded way to collect a summary."""
 
 from __future__ import annotations
 
@@ -6,30 +6,26 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TYPE_CHECKING, Any, TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline import storage
 from kerbline.errors import TooManyRowsError
-
-if TYPE_CHECKING:
-    import pandas as pd
+from kerbline.functions.text import quoted
 
 Key = TypeVar("Key")
 Value = TypeVar("Value")
 Result = TypeVar("Result")
 Function = TypeVar("Function", bound=Callable)
 
-# Summaries have one row per area, column, check or retrieval. This many rows means something else is amiss.
+# Summaries have one row per year, column, region or retrieval. This many rows means something else is amiss.
 MAX_SUMMARY_ROWS = 200_000
-# Spark makes no scan task smaller than this.
-_MIN_SPLIT_BYTES = 4 << 20
 _CONCURRENT_JOBS = 12
 
 
@@ -61,28 +57,18 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return run_concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))
 
 
-def _keeps_its_order(rows: DataFrame) -> bool:
-    """Whether a retried task sees its rows in the same order, which an exchange does not promise."""
-    return "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
-
-
-def salt_of(rows: DataFrame) -> Column:
-    """A number that tells identical rows apart as far as is safe to retry: by position, or else by task."""
-    return F.monotonically_increasing_id() if _keeps_its_order(rows) else F.spark_partition_id()
+def with_salt(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells even identical rows apart. Each task sorts first, so that a retry numbers alike."""
+    in_order = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    return in_order.withColumn(name, F.monotonically_increasing_id())
 
 
-def spread(scan: DataFrame, run_rows: int = 4096) -> DataFrame:
-    """Share a scan that is too small to occupy all cores among them, ahead of heavy work per row.
-
-    Rows are dealt out in runs of neighbours, whatever their values, so no key can crowd a task. A scan that
-    fills the cores by itself is left as it is, and so is anything whose runs could differ on a retry.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size >= cores * _MIN_SPLIT_BYTES or not _keeps_its_order(scan):
-        return scan
-    run = F.floor(F.monotonically_increasing_id() / run_rows)
-    return scan.withColumn("_task", (run % cores).cast("int")).repartitionById(cores, "_task").drop("_task")
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes when the rows do, but not with their order or partitioning."""
+    # The hash skips nulls, so their places are hashed as well.
+    hashed = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
+    count, total = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({hashed}) AS DECIMAL(20)))").first()
+    return f"{count}:{total}"
 
 
 def map_concurrently(
@@ -122,25 +108,3 @@ def self_contained(function: Function) -> Function:
     defined = function.func if isinstance(function, partial) else function
     cloudpickle.register_pickle_by_value(sys.modules[defined.__module__])
     return function
-
-
-def extend_summary(
-    summary: DataFrame,
-    fit: Callable[[pd.DataFrame], Mapping[str, Any]],
-    added: str,
-    max_rows: int = MAX_SUMMARY_ROWS,
-) -> DataFrame:
-    """Add columns that depend on all rows of a summary at once, such as a model fitted over areas.
-
-    ``fit`` runs in one task and returns the values of the columns that the DDL ``added`` declares. More than
-    ``max_rows`` is an error, never a cut.
-    """
-    self_contained(fit)
-
-    def extend(rows):
-        if len(rows) > max_rows:
-            raise ValueError(f"expected a summary of at most {max_rows} rows, found {len(rows)}")
-        return rows.assign(**fit(rows))
-
-    schema = StructType(summary.schema.fields + StructType.fromDDL(added).fields)
-    return summary.groupBy().applyInPandas(extend, schema)

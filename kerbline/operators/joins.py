@@ -29,6 +29,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(materialise(lookup), list(keys), how)
 
 
+def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or anti join in which rows with a null key, which match nothing, do not all meet in one task."""
+    in_lanes = rows.withColumn("_lane", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
+    # Spark would take a literal 0 out of the join's keys.
+    in_lane_zero = lookup.withColumn("_lane", F.least(F.spark_partition_id(), F.lit(0)))
+    return in_lanes.join(in_lane_zero, [key, "_lane"], how).drop("_lane")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``. A key with a null part is no key."""
     counted = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("row_count"))

@@ -15,9 +15,11 @@ def crash_context(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return circumstances.crash_context(inputs.crashes(spark, data_dir, settings), settings)
 
 
-def top_contexts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every area's 20 combinations of circumstances with most fatal and serious casualties."""
-    return circumstances.top_contexts(crash_context(spark, data_dir, settings))
+def top_contexts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = 20, lga: str | None = None
+) -> DataFrame:
+    """Give the k combinations of circumstances with most fatal and serious casualties, for every area or one."""
+    return circumstances.top_contexts(crash_context(spark, data_dir, settings), k, lga)
 
 
 def area_vs_state_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

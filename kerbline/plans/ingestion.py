@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULTS, Settings
-from kerbline.ingest import catalogue, population, releases
-from kerbline.ingest.snapshots import SnapshotStore, ingest_snapshots
+from kerbline.errors import RejectedDataError
+from kerbline.ingest import catalogue, delivered, population, releases
+from kerbline.ingest.provenance import provenance
+from kerbline.ingest.snapshots import Snapshot, SnapshotStore, ingest_snapshots, snapshot_name
+from kerbline.operators.execution import map_concurrently
 from kerbline.operators.reshaping import union_all, union_named
 from kerbline.plans import inputs
 from kerbline.plans.outcomes import no_rows_if_rejected
+from kerbline.quality import profile
 from kerbline.schemas import POPULATION_SCHEMA
 from kerbline.sources.tables import read_source
 
 _POPULATION_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in POPULATION_SCHEMA)
+_LOAD_SETTINGS = replace(DEFAULTS, header_map={"involving_visiting_driver": "involving_non_local_driver"})
 
 
 def retrieval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,20 +69,75 @@ def snapshot_verify(spark: SparkSession, data_dir: str, output: str | None = Non
     return by_status.agg(F.count("*").alias("file_count"), F.sum("bytes").alias("total_bytes"))
 
 
-@no_rows_if_rejected(f"retrieval_id string, {_POPULATION_COLUMNS}")
+@no_rows_if_rejected(f"retrieval_id string, {_POPULATION_COLUMNS}", fixed=False)
 def population_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write a population file and manifest for every usable answer, and return the files' rows."""
     store = SnapshotStore(spark, inputs.output_folder(spark, output, "raw"))
     answers = read_source(spark, data_dir, "population_responses")
-    landed = population.ingest_population(answers, store.root, settings.state_code)
+    landed = population.ingest_population(answers, store.root, settings)
     return union_named({each: population.read_population(spark, store.folder(each)) for each in landed}, "retrieval_id")
 
 
+def _for_each_snapshot(
+    spark: SparkSession, data_dir: str, raw_root: str, report: Callable[[str, Snapshot], DataFrame]
+) -> DataFrame:
+    """Land all good retrievals, and stack the ``report(folder name, snapshot)`` of each."""
+    snapshots = ingest_snapshots(*inputs.downloads(spark, data_dir), raw_root)
+    by_id = {snapshot.retrieval.retrieval_id: snapshot for snapshot in snapshots}
+    reports = map_concurrently(spark, lambda key, snapshot: report(snapshot_name(key), snapshot), by_id)
+    return union_named(reports, "retrieval_id")
+
+
+@no_rows_if_rejected(
+    "retrieval_id string, logical_name string, column_name string, row_count long, null_count long, year_min long, "
+    "year_max long, duplicate_references long, category_count long"
+)
+def delivered_file_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Profile every snapshot's files before typing or cleaning, so that added and dropped columns and junk show."""
+    root = inputs.output_folder(spark, output, "deliveries")
+
+    def report(name: str, snapshot: Snapshot) -> DataFrame:
+        sources, retrieval_id = delivered.read_as_delivered(snapshot), snapshot.retrieval.retrieval_id
+        return profile.by_column(profile.write_profile(spark, sources, retrieval_id, f"{root}/reports/{name}"))
+
+    return _for_each_snapshot(spark, data_dir, f"{root}/raw", report)
+
+
+@no_rows_if_rejected(
+    "retrieval_id string, logical_name string, column_name string, status string, row_count long, "
+    "filled_count long, integer_total long"
+)
+def delivered_columns_load(
+    spark: SparkSession, data_dir: str, settings: Settings = _LOAD_SETTINGS, output: str | None = None
+) -> DataFrame:
+    """Store every snapshot with all columns that were shipped, and refuse one that lacks a crash column."""
+    root = inputs.output_folder(spark, output, "deliveries")
+
+    def report(name: str, snapshot: Snapshot) -> DataFrame:
+        return delivered.load_delivery(snapshot, f"{root}/tables/{name}", settings.header_map)
+
+    return _for_each_snapshot(spark, data_dir, f"{root}/raw", report)
+
+
+@no_rows_if_rejected(
+    "retrieval_id string, kind string, logical_name string, publisher string, dataset string, url string, "
+    "license string, retrieved_at timestamp, record_count long"
+)
+def source_provenance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Say who published each snapshot's sources and population, where, when and under which licence."""
+    raw_root = inputs.output_folder(spark, output, "raw")
+    with suppress(RejectedDataError):
+        population.ingest_population(read_source(spark, data_dir, "population_responses"), raw_root, settings)
+    return _for_each_snapshot(spark, data_dir, raw_root, lambda _, snapshot: provenance(snapshot))
+
+
 def population_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the population estimates revised between answers, since each moves a per-resident rate."""
-    return population.restatements(read_source(spark, data_dir, "population_responses"), settings.state_code)
+    return population.restatements(read_source(spark, data_dir, "population_responses"), settings)
 
 
 def crash_csv_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from kerbline.operators.cleaning import MISSING_VALUES
-from kerbline.plans.inputs_sql import IN_STATE, NEGATIVE, PARTS, clean
+from kerbline.plans.inputs_sql import IN_STATE, NEGATIVE, PARTS, clean, strip
+from kerbline.quality.profile import CATEGORY_COLUMNS
 from kerbline.schemas import CRASH_SCHEMA, POPULATION_SCHEMA, RELEASE_SCHEMAS, TALLY_COUNTS
 
 RETRIEVALS = r"""
@@ -218,3 +219,66 @@ JOIN estimates earlier(previous_retrieval_id, lga_code_2025, population_year, pr
      USING (previous_retrieval_id, lga_code_2025, population_year)
 WHERE estimate IS DISTINCT FROM previous_estimate
 """
+
+
+def _delivered_cells(names: str) -> str:
+    """Every delivered column's cells, and one without a ``file_id`` for a source that has no record."""
+    return rf"""{CSV_FILES},
+shipped AS (SELECT DISTINCT url, unnest({names}) AS column_name FROM files),
+cells AS (
+    SELECT url, column_name, file_id, list_position({names}, column_name) AS place,
+           if(cells[place] IN {MISSING_VALUES}, NULL, cells[place]) AS cell,
+           try_cast(regexp_extract({strip("cell")}, '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS BIGINT) AS whole
+    FROM shipped LEFT JOIN records USING (url)
+)"""
+
+
+_CATEGORIES = [f"{source}.{name}" for source, names in CATEGORY_COLUMNS.items() for name in names]
+DELIVERED_FILE_PROFILE = f"""{_delivered_cells("names")}
+SELECT retrieval_id, logical_name, column_name, count(file_id) AS row_count, row_count - count(cell) AS null_count,
+       if(column_name = 'crash_year', min(whole), NULL) AS year_min,
+       if(column_name = 'crash_year', max(whole), NULL) AS year_max,
+       if((logical_name, column_name) = ('crash_locations', 'crash_ref_number'), count(cell) - count(DISTINCT cell),
+          NULL) AS duplicate_references,
+       if(logical_name || '.' || column_name IN {_CATEGORIES}, count(DISTINCT {strip("cell")}), NULL) AS category_count
+FROM delivered JOIN cells USING (url) GROUP BY 1, 2, 3
+"""
+
+_DECLARED = ", ".join(
+    str((source, field.name, field.dataType.simpleString()))
+    for source, schema in RELEASE_SCHEMAS.items()
+    for field in schema
+)
+_RENAMED = "[if(n = 'involving_visiting_driver', 'involving_non_local_driver', n) FOR n IN names]"
+DELIVERED_COLUMNS_LOAD = rf"""{_delivered_cells(_RENAMED)},
+declared(logical_name, column_name, kind) AS (VALUES {_DECLARED}),
+lacking AS (
+    SELECT DISTINCT retrieval_id, logical_name, column_name, 'lacking' AS status
+    FROM delivered JOIN files USING (url) JOIN declared USING (logical_name)
+    WHERE logical_name = 'crash_locations' AND len(lines) > 1 AND NOT list_contains(names, column_name)
+)
+SELECT retrieval_id, logical_name, column_name, if(kind IS NULL, 'extra', 'declared') AS status,
+       count(file_id) AS row_count,
+       CASE kind WHEN 'bigint' THEN count(whole)
+                 WHEN 'double' THEN count(*) FILTER ({strip("cell")} ~ '[+-]?[0-9]+(\.[0-9]+)?')
+                 ELSE count({clean("cell")}) END AS filled_count,
+       sum(whole) FILTER (kind = 'bigint')::BIGINT AS integer_total
+FROM delivered ANTI JOIN lacking USING (retrieval_id)
+JOIN cells USING (url) LEFT JOIN declared USING (logical_name, column_name) GROUP BY 1, 2, 3, kind
+UNION ALL BY NAME FROM lacking
+"""
+
+SOURCE_PROVENANCE = f"""{CSV_FILES},
+answers AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM population_responses)
+SELECT * REPLACE (date_trunc('second', make_timestamp(epoch_us(retrieved_at))) AS retrieved_at) FROM (
+    SELECT retrieval_id, 'crash_data' AS kind, logical_name, publisher, dataset_id AS dataset, url, license,
+           retrieved_at, count(file_id) AS record_count
+    FROM delivered JOIN expected_resources USING (resource_id, logical_name) LEFT JOIN records USING (url) GROUP BY ALL
+    UNION ALL
+    SELECT retrieval_id, 'population', 'lga_population', 'Example Statistics Office', 'regional-population',
+           'https://stats.opendata.example/population', 'Example Attribution Terms', retrieved_at,
+           len([1 FOR code IN json_extract(document, '$.features[*].attributes.state_code_2021') IF code = '3'])
+    FROM answers SEMI JOIN good USING (retrieval_id)
+    WHERE json_type(document, 'features') = 'ARRAY' AND NOT list_contains(json_keys(document), 'error')
+)
+"""

@@ -47,9 +47,9 @@ def crashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     return crash_records(read_source(spark, data_dir, "crash_locations").selectExpr(*_ANALYSED), settings.weights)
 
 
-def population(spark: SparkSession, data_dir: str) -> DataFrame:
+def population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The population fact."""
-    return fact_population(read_source(spark, data_dir, "lga_population"))
+    return fact_population(read_source(spark, data_dir, "lga_population", settings))
 
 
 def tally(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,17 +64,17 @@ def area_totals(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
 
 def area_years(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Area-years with population."""
-    return burden.area_yearly(crashes(spark, data_dir, settings), population(spark, data_dir), settings)
+    return burden.area_yearly(crashes(spark, data_dir, settings), population(spark, data_dir, settings), settings)
 
 
-def warehouse_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def warehouse_sources(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
     """The raw warehouse sources that the folder has."""
-    return read_available(spark, data_dir, ALL_SOURCES)
+    return read_available(spark, data_dir, ALL_SOURCES, settings)
 
 
 def warehouse(spark: SparkSession, data_dir: str, settings: Settings) -> Warehouse:
     """The warehouse that the folder's sources give, without storing it."""
-    return derive_warehouse(warehouse_sources(spark, data_dir), settings)
+    return derive_warehouse(warehouse_sources(spark, data_dir, settings), settings)
 
 
 def source_config(spark: SparkSession, data_dir: str) -> SourceConfig:

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULTS, Settings
-from kerbline.operators.execution import spread
 from kerbline.plans import inputs
 from kerbline.plans.outcomes import no_rows_if_rejected
 from kerbline.publishing import dashboard, exports
 from kerbline.refresh import Refresh
 from kerbline.schemas import FSI
 from kerbline.sources.tables import read_source
-from kerbline.warehouse.facts import crash_records
+from kerbline.warehouse.build import count_by_year_and_location, derive_warehouse
 
 
 @no_rows_if_rejected(
@@ -35,8 +32,8 @@ def bi_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Export the star schema as ten CSV tables, and return control totals read back from the files."""
-    crashes = crash_records(spread(read_source(spark, data_dir, "crash_locations")), settings.weights)
-    warehouse = replace(inputs.warehouse(spark, data_dir, settings), crashes=crashes)
+    places = count_by_year_and_location(read_source(spark, data_dir, "crash_locations"))
+    warehouse = derive_warehouse(inputs.warehouse_sources(spark, data_dir, settings), settings, places)
     root = inputs.output_folder(spark, output, "exports")
     return exports.control_totals(exports.export_star_schema(warehouse, root))
 

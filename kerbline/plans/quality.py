@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import burden
 from kerbline.config import DEFAULTS, Settings
+from kerbline.functions.numbers import total
 from kerbline.operators import profiling
 from kerbline.operators.checks import Check
 from kerbline.operators.execution import map_concurrently, materialise
 from kerbline.operators.reshaping import union_named
 from kerbline.plans import inputs
-from kerbline.quality import faults, reconciliation
-from kerbline.quality.profile import CATEGORY_COLUMNS, write_profile
+from kerbline.quality import faults, profile, reconciliation
 from kerbline.quality.validation import validate_warehouse
 from kerbline.schemas import RELEASE_SCHEMAS
 from kerbline.sources.tables import read_source
+from kerbline.warehouse.build import count_by_year_and_location, derive_warehouse
 from kerbline.warehouse.dimensions import dim_location
 from kerbline.warehouse.facts import fact_crash, star_join
 
@@ -31,7 +32,8 @@ def _raw_release(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def source_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the profile document of the six raw sources, and return its line for each."""
-    return write_profile(spark, _raw_release(spark, data_dir), data_dir, inputs.output_folder(spark, output, "reports"))
+    folder = inputs.output_folder(spark, output, "reports")
+    return profile.by_source(profile.write_profile(spark, _raw_release(spark, data_dir), data_dir, folder))
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labels of the main category columns, to spot new or misspelled ones before loading."""
     labels = {
         name: profiling.distinct_values(read_source(spark, data_dir, name), columns)
-        for name, columns in CATEGORY_COLUMNS.items()
+        for name, columns in profile.CATEGORY_COLUMNS.items()
     }
     return union_named(labels, "logical_name")
 
@@ -61,16 +63,21 @@ def warehouse_validate(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     extra_checks: Iterable[Check] = (),
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Check the warehouse that the sources give and write the report. ``overall_passed`` is the verdict."""
-    source_rows = read_source(spark, data_dir, "crash_locations").count()
-    warehouse, folder = inputs.warehouse(spark, data_dir, settings), inputs.output_folder(spark, output, "reports")
-    return validate_warehouse(warehouse, source_rows, folder, settings, extra_checks).outcomes()
+    places = count_by_year_and_location(read_source(spark, data_dir, "crash_locations"))
+    if expected_rows is None:
+        expected_rows = places.agg(total("count")).first()[0]
+    warehouse = derive_warehouse(inputs.warehouse_sources(spark, data_dir, settings), settings, places)
+    folder = inputs.output_folder(spark, output, "reports")
+    return validate_warehouse(warehouse, expected_rows, folder, settings, extra_checks).outcomes()
 
 
-def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the repeated keys that would stop a build, telling copies from conflicts."""
-    return faults.grain_violations(read_source(spark, data_dir, "crash_locations"), inputs.population(spark, data_dir))
+    population = inputs.population(spark, data_dir, settings)
+    return faults.grain_violations(read_source(spark, data_dir, "crash_locations"), population)
 
 
 def crash_rule_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +87,8 @@ def crash_rule_violations(spark: SparkSession, data_dir: str, settings: Settings
 
 def population_match_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where crash areas and population rows fail to pair, and how many crashes that affects."""
-    return faults.population_match_gaps(inputs.crashes(spark, data_dir), inputs.population(spark, data_dir), settings)
+    population = inputs.population(spark, data_dir, settings)
+    return faults.population_match_gaps(inputs.crashes(spark, data_dir), population, settings)
 
 
 def area_boundary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

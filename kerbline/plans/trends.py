@@ -51,7 +51,7 @@ def measure_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def population_rate_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give burden per resident under every combination of year, area and remoteness."""
-    crashes, population = inputs.crashes(spark, data_dir, settings), inputs.population(spark, data_dir)
+    crashes, population = inputs.crashes(spark, data_dir, settings), inputs.population(spark, data_dir, settings)
     return report_measures.population_rate_cube(crashes, population, settings)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that take in changes between releases, in one batch or as a stream.
+"""Jobs that take in changes: revisions, in one batch or as a stream, and whole new releases.
 
 The ``stream_`` jobs backfill a stream job from a stored table. To follow a live feed, use the job classes in
 ``kerbline.streaming``.
@@ -7,22 +7,32 @@ The ``stream_`` jobs backfill a stream job from a stored table. To follow a live
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline import storage
 from kerbline.config import DEFAULTS, Settings
+from kerbline.operators.execution import map_concurrently
+from kerbline.operators.reshaping import union_named
 from kerbline.plans import inputs
+from kerbline.quality import acceptance
 from kerbline.schemas import CASUALTY_TOTAL, CRASH_REF, FSI
 from kerbline.sources.tables import read_source, source_path
-from kerbline.streaming.feeds import StreamJob, replay_folder, replay_rows
+from kerbline.streaming.feeds import StreamJob, replay
 from kerbline.streaming.loads import FactLoad, FileManifest
 from kerbline.streaming.revisions import AreaYearBurden, CrashUpsert, QualityMonitor
 from kerbline.warehouse import revisions
 from kerbline.warehouse.dimensions import dim_location, dim_year
 from kerbline.warehouse.facts import with_measures
+from kerbline.warehouse.history import CrashHistory
 
+_RELEASE, _NEXT_RELEASE = "crash_locations", "next_release"
 
-def _released(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_source(spark, data_dir, "crash_locations")
+
+def _released(spark: SparkSession, data_dir: str, name: str = _RELEASE) -> DataFrame:
+    return read_source(spark, data_dir, name)
+
+
+def _notices(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_source(spark, data_dir, "release_notices").where(F.col("release_name") == name)
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +40,7 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(data_dir: str, source: str, job: StreamJob) -> DataFrame:
-    path = source_path(job.spark, data_dir, source)
-    if path.endswith(".parquet") and storage.is_folder(job.spark, path):
-        return replay_folder(path, job)
-    return replay_rows(read_source(job.spark, data_dir, source), job)
+    return replay(source_path(job.spark, data_dir, source), read_source(job.spark, data_dir, source), job)
 
 
 def _in_brief(cleaned_rows: DataFrame, *revision_columns: str) -> DataFrame:
@@ -42,14 +49,51 @@ def _in_brief(cleaned_rows: DataFrame, *revision_columns: str) -> DataFrame:
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the revisions into the stored crash table, storing the release first if there is none yet."""
+    """Merge the revisions into the stored crash table, storing the release first if it is a new one."""
+    table = revisions.CrashTable(spark, inputs.output_folder(spark, output, "crashes"))
+    table.store_release(_released(spark, data_dir), _RELEASE)
+    table.merge(_revisions(spark, data_dir))
+    return _in_brief(table.read(), "revision_id")
+
+
+def release_rollover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the stored release by the next one, keeping only the revisions made after its cut-off."""
     table = revisions.CrashTable(spark, inputs.output_folder(spark, output, "crashes"))
     if not table.release.exists():
-        table.store_release(_released(spark, data_dir))
+        table.store_release(_released(spark, data_dir), _RELEASE)
     table.merge(_revisions(spark, data_dir))
+    cut_off = acceptance.cut_off(_notices(spark, data_dir, _NEXT_RELEASE))
+    table.store_release(_released(spark, data_dir, _NEXT_RELEASE), _NEXT_RELEASE, cut_off)
     return _in_brief(table.read(), "revision_id")
 
 
+def release_acceptance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Publish each release's crash fact only if it has the rows and years that its publisher announced."""
+    root = inputs.output_folder(spark, output, "releases")
+
+    def judge(name: str, raw: DataFrame) -> DataFrame:
+        return acceptance.accept_release(raw, _notices(spark, data_dir, name), f"{root}/{name}", settings)
+
+    releases = {name: _released(spark, data_dir, name) for name in (_RELEASE, _NEXT_RELEASE)}
+    return union_named(map_concurrently(spark, judge, releases), "release_name")
+
+
+def release_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a rollover, list the crashes in which the next release departs from the old one as revised."""
+    old, new = _released(spark, data_dir), _released(spark, data_dir, _NEXT_RELEASE)
+    cut_off = acceptance.cut_off(_notices(spark, data_dir, _NEXT_RELEASE))
+    return acceptance.unexplained_changes(old, _revisions(spark, data_dir), new, cut_off)
+
+
+def crash_history_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every crash with the time in which it held, to reproduce past figures."""
+    history = CrashHistory(spark, inputs.output_folder(spark, output, "history"))
+    history.rebuild(_released(spark, data_dir), _revisions(spark, data_dir))
+    return _in_brief(history.read(), "revision_id", "valid_from", "valid_to", "ended_by").drop(CASUALTY_TOTAL)
+
+
 def revision_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the revisions restate each area's published yearly burden."""
     return revisions.restatement(_released(spark, data_dir), _revisions(spark, data_dir))
@@ -94,7 +138,7 @@ def stream_fact_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Stream the crashes into the fact stored by year, and return its control totals."""
-    population = read_source(spark, data_dir, "lga_population")
+    population = read_source(spark, data_dir, "lga_population", settings)
     job = FactLoad(spark, inputs.output_folder(spark, output, "fact"), population, settings)
     return _backfill(data_dir, "crash_locations", job)
 

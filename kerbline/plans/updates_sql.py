@@ -80,3 +80,74 @@ SELECT file_id, url, strlen(content) AS bytes, sha256(content) AS sha256,
        min(file_id) OVER (PARTITION BY url, content) AS first_file_id, first_file_id <> file_id AS is_repeat
 FROM source_files
 """
+
+_NEXT = f"""{_REVISED},
+next AS (
+    SELECT *, loc_local_government_area AS lga, count_casualty_fatality + count_casualty_hospitalised AS fsi
+    FROM {tidy("next_release")}
+),
+dated AS (
+    SELECT *, (revised_at <= (SELECT max(cut_at) FROM release_notices WHERE release_name = 'next_release')) IS TRUE
+                  AS is_taken_in
+    FROM revisions WHERE crash_ref_number IS NOT NULL
+),
+last_revisions AS (
+    SELECT DISTINCT ON (crash_ref_number, is_taken_in) * FROM dated ORDER BY revised_at DESC, revision_id DESC
+)"""
+
+RELEASE_ROLLOVER = f"""{_NEXT},
+kept AS (FROM last_revisions WHERE NOT is_taken_in)
+SELECT crash_ref_number, revision_id, {_BRIEF}
+FROM (FROM next ANTI JOIN kept USING (crash_ref_number) UNION ALL BY NAME FROM kept WHERE NOT withdrawn)
+"""
+
+_CONTENTS = """SELECT crash_ref_number,
+    list_sort(list(DISTINCT json_array(crash_year, lga, crash_severity, *COLUMNS('^count_casualty_'))::VARCHAR))"""
+RELEASE_REVISION_AUDIT = f"""{_NEXT},
+taken_in AS (FROM last_revisions WHERE is_taken_in),
+sides AS (
+    SELECT *, if(revision_id IS NULL, was, revised) AS expected
+    FROM ({_CONTENTS} AS was FROM crashes GROUP BY 1)
+    FULL JOIN ({_CONTENTS} AS found FROM next GROUP BY 1) USING (crash_ref_number)
+    FULL JOIN ({_CONTENTS} AS revised FROM taken_in WHERE NOT withdrawn GROUP BY 1) USING (crash_ref_number)
+    LEFT JOIN (SELECT crash_ref_number, revision_id FROM taken_in) USING (crash_ref_number)
+)
+SELECT crash_ref_number,
+       CASE WHEN expected IS NULL THEN 'unexpected' WHEN found IS NULL THEN 'lost' ELSE 'different' END AS finding,
+       revision_id, revision_id IS NOT NULL AND found IS NOT DISTINCT FROM was AS revision_overlooked
+FROM sides WHERE crash_ref_number IS NOT NULL AND found IS DISTINCT FROM expected
+"""
+
+RELEASE_ACCEPTANCE = """
+WITH years AS (
+    SELECT release_name, crash_year, coalesce(sum(record_count), 0)::BIGINT AS announced_rows,
+           count(loaded) AS loaded_rows, loaded_rows - announced_rows AS difference
+    FROM (
+        SELECT 'crash_locations' AS release_name, crash_year, 1 AS loaded FROM crash_locations
+        UNION ALL SELECT 'next_release', crash_year, 1 FROM next_release
+        UNION ALL BY NAME FROM release_notices WHERE release_name IN ('crash_locations', 'next_release')
+    ) GROUP BY 1, 2
+), verdicts AS (
+    SELECT release_name, sum(difference) = 0 AS row_count_passed,
+           (min(crash_year) FILTER (loaded_rows > 0) = min(crash_year) FILTER (announced_rows > 0)
+            AND max(crash_year) FILTER (loaded_rows > 0) = max(crash_year) FILTER (announced_rows > 0)) IS TRUE
+               AS year_range_passed
+    FROM years GROUP BY 1
+)
+SELECT *, row_count_passed AND year_range_passed AS accepted FROM years JOIN verdicts USING (release_name)
+"""
+
+CRASH_HISTORY_BUILD = f"""{_REVISED},
+counting AS (
+    SELECT DISTINCT ON (crash_ref_number, revised_at) *, make_timestamp(epoch_us(revised_at)) AS valid_from
+    FROM revisions WHERE crash_ref_number IS NOT NULL ORDER BY revision_id DESC
+),
+endings AS (
+    SELECT crash_ref_number AS ended, valid_from AS valid_to, if(withdrawn, 'withdrawal', 'correction') AS ended_by
+    FROM counting
+)
+SELECT crash_ref_number, revision_id, valid_from, valid_to, ended_by, crash_year, lga, crash_severity,
+       fsi AS fatal_and_serious_casualties
+FROM (FROM crashes UNION ALL BY NAME FROM counting WHERE NOT withdrawn)
+ASOF LEFT JOIN endings ON ended = crash_ref_number AND coalesce(valid_from, TIMESTAMP '0001-01-01') < valid_to
+"""

@@ -37,7 +37,8 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Rebuild the eleven tables, publish them if no key repeats, and report on each."""
-    sources, retrieval = inputs.warehouse_sources(spark, data_dir), inputs.folder_as_retrieval(spark, data_dir)
+    sources = inputs.warehouse_sources(spark, data_dir, settings)
+    retrieval = inputs.folder_as_retrieval(spark, data_dir)
     root = inputs.output_folder(spark, output, "warehouse")
     return build.build_warehouse(sources, retrieval, root, settings).summary()
 
@@ -46,7 +47,7 @@ def screened_release_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Build from a faulty release by quarantining its bad rows, and account for every crash."""
-    sources = {name: read_source(spark, data_dir, name) for name in build.CORE_SOURCES}
+    sources = {name: read_source(spark, data_dir, name, settings) for name in build.CORE_SOURCES}
     root = inputs.output_folder(spark, output, "warehouse")
     return screening.build_screened(sources, inputs.folder_as_retrieval(spark, data_dir), root, settings).outcomes()
 
@@ -73,9 +74,9 @@ def fact_crash_build(spark: SparkSession, data_dir: str, settings: Settings = DE
     return facts.fact_crash(inputs.whole_crashes(spark, data_dir, settings))
 
 
-def population_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_unpivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the population fact, one row per area and year."""
-    return inputs.population(spark, data_dir)
+    return inputs.population(spark, data_dir, settings)
 
 
 def area_name_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +88,9 @@ def _area_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.area_keys(area_name_bridge(spark, data_dir))
 
 
-def dim_lga_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_lga_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the area dimension that the crash and population facts share."""
-    return dimensions.dim_lga(_area_keys(spark, data_dir), inputs.population(spark, data_dir))
+    return dimensions.dim_lga(_area_keys(spark, data_dir), inputs.population(spark, data_dir, settings))
 
 
 def fact_crash_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def fact_crash_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(CRASH_REF, "year_key", "lga_key", FSI)
 
 
-def population_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_keyed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the population by area key and year, for the areas that have crashes."""
-    return facts.population_by_area(_area_keys(spark, data_dir), inputs.population(spark, data_dir))
+    return facts.population_by_area(_area_keys(spark, data_dir), inputs.population(spark, data_dir, settings))
 
 
 def profile_facts_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

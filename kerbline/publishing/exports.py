@@ -11,7 +11,7 @@ from kerbline.config import DEFAULTS, Settings
 from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import map_concurrently, materialise, salt_of
+from kerbline.operators.execution import map_concurrently, materialise, with_salt
 from kerbline.operators.joins import join_null_safe
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, ESTIMATE, FSI, TALLY_COUNTS
@@ -80,7 +80,7 @@ def export_by_area(
     parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
     areas = materialise(recent.groupBy("lga").agg(_area_folder("lga").alias("area"), parts))
     by_area = (
-        join_null_safe(recent.withColumn("salt", salt_of(recent)), areas, ["lga"], "left")
+        join_null_safe(with_salt(recent, "salt"), areas, ["lga"], "left")
         .withColumn("part", F.pmod(F.xxhash64(CRASH_REF, "salt"), "parts"))
         .repartition("area", "part")
         .select(*raw_crashes.columns, "area")

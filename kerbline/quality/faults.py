@@ -10,7 +10,8 @@ from kerbline.functions import rules
 from kerbline.functions.names import area_match_name, is_known
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.joins import join_lookup, key_versions, repeated_keys
+from kerbline.operators.execution import materialise
+from kerbline.operators.joins import join_lookup, join_sparing_nulls, key_versions, repeated_keys
 from kerbline.operators.ranking import position_by
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import CASUALTY_TOTAL, CRASH_REF, ESTIMATE, LATITUDE, LONGITUDE, MATCH_NAME
@@ -43,7 +44,7 @@ def rule_violations(crashes: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     }
     check_ids = F.explode(F.array(*(F.when(fault, check_id) for check_id, fault in broken.items())))
     return (
-        join_lookup(crashes, repeated_keys(crashes, [CRASH_REF]), [CRASH_REF])
+        join_sparing_nulls(crashes, materialise(repeated_keys(crashes, [CRASH_REF])), CRASH_REF)
         .select(
             check_ids.alias("check_id"),
             CRASH_REF,

@@ -12,8 +12,8 @@ from kerbline.config import DEFAULTS, Settings
 from kerbline.functions import rules
 from kerbline.functions.text import cleaned
 from kerbline.ingest.catalogue import Retrieval
-from kerbline.operators.execution import materialise_all, run_concurrently, spread
-from kerbline.operators.joins import repeated_keys
+from kerbline.operators.execution import materialise, materialise_all, run_concurrently
+from kerbline.operators.joins import join_sparing_nulls, repeated_keys
 from kerbline.quality.validation import QualityReport, validate_warehouse
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, MATCH_NAME
 from kerbline.sources.stored import VersionedFolder, write_parquet
@@ -57,7 +57,7 @@ def screen_crashes(raw: DataFrame, sound_population: DataFrame, settings: Settin
         .select(F.col("tmr_lga_name").alias("_area"), F.isnull("lga_code_2025").alias("_unmatched"))
     )
     repeated, unmatched = materialise_all(repeated_keys(keyed, ["_ref"]), unmatched)
-    flagged = spread(keyed).join(repeated, "_ref", "left").join(unmatched, "_area", "left")
+    flagged = join_sparing_nulls(keyed, repeated, "_ref").join(unmatched, "_area", "left")
     reason = (
         F.when(F.isnull("_ref"), "no_reference")
         .when(F.isnotnull("row_count"), "repeated_reference")
@@ -83,7 +83,7 @@ def build_screened(
     versions = VersionedFolder(raw.sparkSession, root)
     folder = versions.new_folder()
     population = screen_population(sources["lga_population"])
-    crashes = screen_crashes(raw, _accepted(population), settings)
+    crashes = materialise(screen_crashes(raw, _accepted(population), settings))
     accepted = {**sources, "crash_locations": _accepted(crashes), "lga_population": _accepted(population)}
 
     warehouse, rejected_crashes, rejected_population, source_rows = run_concurrently(

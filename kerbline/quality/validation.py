@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import storage
+from kerbline.analytics import priority
+from kerbline.analytics.scope import crash_count, in_complete_years, placed
 from kerbline.analytics.views import register_views
 from kerbline.config import DEFAULTS, Settings
 from kerbline.errors import RejectedDataError
 from kerbline.functions import rules
+from kerbline.functions.numbers import sums, total
 from kerbline.operators import checks
 from kerbline.operators.checks import Check, Expectation
-from kerbline.schemas import CRASH_REF, MATCH_NAME
+from kerbline.operators.execution import materialise, run_concurrently
+from kerbline.schemas import CRASH_REF, FSI, MATCH_NAME
 from kerbline.warehouse.build import Warehouse
+from kerbline.warehouse.facts import star_join
 
 REPORT_FILE = "data_quality.json"
 _REPORT = "passed boolean, checks array<struct<check_id string, description string, passed boolean, observed string>>"
@@ -55,20 +60,38 @@ class QualityReport:
         return report.withColumnRenamed("passed", "overall_passed").select(F.inline("checks"), "overall_passed")
 
 
-def standard_checks(
-    warehouse: Warehouse, priority: DataFrame, source_rows: int, settings: Settings = DEFAULTS
-) -> list[Check]:
-    """The eleven checks of a warehouse and its priority view."""
-    fact, years = warehouse["fact_crash"], warehouse["dim_year"]
+def _summarise_fact(fact: DataFrame, settings: Settings) -> DataFrame:
+    """Crashes, FSI and faults per year and location: all that the checks need of the fact, but for its key."""
+    return materialise(
+        fact.groupBy("year_key", "location_key").agg(
+            crash_count(),
+            *sums(FSI),
+            F.count_if(rules.stray_coordinates(settings.bounds)).alias("stray_coordinates"),
+            F.count_if(rules.negative_counts()).alias("negative_counts"),
+            F.count_if(rules.wrong_total()).alias("wrong_totals"),
+        )
+    )
+
+
+def persistence_is_possible(area_years: DataFrame, settings: Settings = DEFAULTS) -> Expectation:
+    """Observes the areas that the ranking counts in more years than the period has."""
+    counted_years = F.greatest("years_observed", priority.TOP_YEARS)
+    return checks.no_rows_where(priority.persistence(area_years, settings), counted_years > len(settings.period.years))
+
+
+def standard_checks(warehouse: Warehouse, source_rows: int, settings: Settings = DEFAULTS) -> list[Check]:
+    """The eleven checks of a warehouse. Together they scan the crash fact twice."""
+    fact, years, locations = warehouse["fact_crash"], warehouse["dim_year"], warehouse["dim_location"]
+    cells = _summarise_fact(fact, settings)
+    ranked = placed(in_complete_years(star_join(cells, locations), settings))
     release = settings.release_years
     last_flag = F.max(F.when(F.col("year_key") == release.last, F.col("is_complete_year")))
-    counted_years = F.greatest("years_observed", "years_in_highest_burden_quintile")
     latest_population = warehouse["fact_lga_population"].where(F.col("population_year") == settings.period.last)
     return [
         Check(
             "crash_row_count",
-            "The fact has as many rows as its source",
-            checks.row_count_is(fact, source_rows),
+            "The fact has as many rows as its source, or as were announced",
+            Expectation(cells, total("crash_count"), source_rows),
         ),
         Check(
             "crash_key_unique",
@@ -78,32 +101,32 @@ def standard_checks(
         Check(
             "year_range",
             f"The crashes span exactly {release}",
-            checks.range_is(fact, "year_key", release.first, release.last),
+            checks.range_is(cells, "year_key", release.first, release.last),
         ),
         Check(
             "year_fk",
             "No crash lacks a row in dim_year",
-            checks.keys_resolve(fact, years, "year_key"),
+            checks.keys_resolve(cells, years, "year_key", "crash_count"),
         ),
         Check(
             "location_fk",
             "No crash lacks a row in dim_location",
-            checks.keys_resolve(fact, warehouse["dim_location"], "location_key"),
+            checks.keys_resolve(cells, locations, "location_key", "crash_count"),
         ),
         Check(
             "coordinate_range",
             "No crash lies outside the state",
-            checks.no_rows_where(fact, rules.stray_coordinates(settings.bounds)),
+            Expectation(cells, total("stray_coordinates")),
         ),
         Check(
             "nonnegative_counts",
             "No total, fatality or hospitalised count is below zero",
-            checks.no_rows_where(fact, rules.negative_counts()),
+            Expectation(cells, total("negative_counts")),
         ),
         Check(
             "casualty_component_reconciliation",
             "Each casualty total is the sum of its four parts",
-            checks.no_rows_where(fact, rules.wrong_total()),
+            Expectation(cells, total("wrong_totals")),
         ),
         Check(
             "partial_year_label",
@@ -113,7 +136,7 @@ def standard_checks(
         Check(
             "persistence_max_five",
             f"No area is counted in more years than {settings.period} has",
-            checks.no_rows_where(priority, counted_years > len(settings.period.years)),
+            persistence_is_possible(ranked.groupBy("year_key", "lga").agg(*sums(FSI)), settings),
         ),
         Check(
             "population_lga_match",
@@ -134,8 +157,11 @@ def validate_warehouse(
 
     Call ``require_pass`` on the result to stop a run whose warehouse must not be published.
     """
-    priority = register_views(warehouse, settings)["vw_lga_recent_priority"]
-    outcomes = checks.evaluate([*standard_checks(warehouse, priority, source_rows, settings), *extra_checks])
+    _, outcomes = run_concurrently(
+        warehouse.spark,
+        lambda: register_views(warehouse, settings),
+        lambda: checks.evaluate([*standard_checks(warehouse, source_rows, settings), *extra_checks]),
+    )
     report = QualityReport(warehouse.spark, report_folder)
     document = {
         "generated_at_utc": datetime.now(UTC).isoformat(timespec="seconds"),

@@ -4,7 +4,7 @@ Stages share nothing but files under one root, so each can be run alone or again
 
     <root>/raw/          snapshots and their population files
     <root>/reports/      the source profile
-    <root>/warehouse/    warehouse versions, each with its quality report
+    <root>/warehouse/    warehouse versions, each with its quality report; only one that passes becomes current
     <root>/exports/      CSV exports
     <root>/dashboard/    the dashboard document
 """
@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULTS, Settings
 from kerbline.ingest.catalogue import SourceConfig
+from kerbline.ingest.delivered import read_as_delivered, with_declared_types
 from kerbline.ingest.population import ingest_population, read_population
 from kerbline.ingest.snapshots import Snapshot, SnapshotStore, ingest_snapshots
-from kerbline.operators.execution import map_concurrently, materialise, run_concurrently
+from kerbline.operators.cleaning import typed_projection
+from kerbline.operators.execution import run_concurrently
 from kerbline.publishing.dashboard import write_dashboard
 from kerbline.publishing.exports import export_star_schema
 from kerbline.quality.profile import write_profile
 from kerbline.quality.validation import QualityReport, validate_warehouse
-from kerbline.schemas import CRASH_REF, RELEASE_SCHEMAS
+from kerbline.schemas import CRASH_SCHEMA, TALLY_SCHEMAS
+from kerbline.sources.stored import CANDIDATE, VersionedFolder
 from kerbline.sources.tables import read_source
 from kerbline.warehouse.build import build_warehouse, open_warehouse
 
@@ -40,6 +43,7 @@ class Refresh:
     """One run over the folder of ``downloads``, writing under ``root``.
 
     It works on the latest good retrieval, unless ``retrieval_id`` names another, as when a release is taken back.
+    ``expected_rows`` is the number of crashes that the publisher announced; without it, the records delivered count.
     """
 
     def __init__(
@@ -49,12 +53,14 @@ class Refresh:
         root: str,
         settings: Settings = DEFAULTS,
         retrieval_id: str | None = None,
+        expected_rows: int | None = None,
     ) -> None:
         self.spark = spark
         self.downloads = downloads
         self.root = root.rstrip("/")
         self.settings = settings
         self.retrieval_id = retrieval_id
+        self.expected_rows = expected_rows
         self.snapshots = SnapshotStore(spark, f"{self.root}/raw")
         self.warehouse_root = f"{self.root}/warehouse"
         self.dashboard_folder = f"{self.root}/dashboard"
@@ -75,26 +81,35 @@ class Refresh:
         """Land the population answer that belongs to the current snapshot."""
         retrieval_id = self._snapshot.retrieval.retrieval_id
         answer = self._download("population_responses").where(F.col("retrieval_id") == retrieval_id)
-        ingest_population(answer, self.snapshots.root, self.settings.state_code)
+        ingest_population(answer, self.snapshots.root, self.settings)
 
     def profile(self) -> None:
-        """Profile the current snapshot."""
-        write_profile(self.spark, self._release, self._snapshot.retrieval.retrieval_id, f"{self.root}/reports")
+        """Profile the current snapshot's files as they were delivered."""
+        write_profile(self.spark, self._delivered, self._snapshot.retrieval.retrieval_id, f"{self.root}/reports")
 
     def warehouse(self) -> None:
-        """Rebuild the warehouse from the current snapshot."""
-        sources = {"lga_population": read_population(self.spark, self._snapshot.folder), **self._release}
-        build_warehouse(sources, self._snapshot.retrieval, self.warehouse_root, self.settings).require_keys()
+        """Build a candidate warehouse from the current snapshot. The tallies keep any column that was added."""
+        crashes = self._delivered["crash_locations"]
+        if lacking := [name for name in CRASH_SCHEMA.names if name not in crashes.columns]:
+            _log.warning("no crash file has these columns, so they are null: %s", ", ".join(lacking))
+        sources = {
+            "crash_locations": typed_projection(crashes, CRASH_SCHEMA),
+            "lga_population": read_population(self.spark, self._snapshot.folder),
+            **{name: with_declared_types(self._delivered[name], schema) for name, schema in TALLY_SCHEMAS.items()},
+        }
+        retrieval = self._snapshot.retrieval
+        build_warehouse(sources, retrieval, self.warehouse_root, self.settings, CANDIDATE).require_keys()
 
     def validate(self) -> None:
-        """Check the current warehouse against the snapshot it was built from, and keep the report with it."""
-        warehouse = open_warehouse(self.spark, self.warehouse_root)
-        source_rows = self.snapshots.open(warehouse.retrieval_id()).read("crash_locations", [CRASH_REF]).count()
-        validate_warehouse(warehouse, source_rows, warehouse.folder, self.settings).require_pass()
+        """Check the candidate warehouse, keep the report with it, and make it the current one if it passes."""
+        candidate = open_warehouse(self.spark, self.warehouse_root, CANDIDATE)
+        expected_rows = candidate.source_rows if self.expected_rows is None else self.expected_rows
+        validate_warehouse(candidate, expected_rows, candidate.folder, self.settings).require_pass()
+        VersionedFolder(self.spark, self.warehouse_root).publish(candidate.folder)
 
     def outputs(self) -> None:
-        """Publish the exports and the dashboard document, but only from a warehouse that passed its checks."""
-        warehouse = open_warehouse(self.spark, self.warehouse_root)
+        """Publish the exports and the dashboard document, but only if the last build passed its checks."""
+        warehouse = open_warehouse(self.spark, self.warehouse_root, CANDIDATE)
         QualityReport(self.spark, warehouse.folder).require_pass()
         run_concurrently(
             self.spark,
@@ -110,7 +125,6 @@ class Refresh:
         return self.snapshots.latest() if self.retrieval_id is None else self.snapshots.open(self.retrieval_id)
 
     @cached_property
-    def _release(self) -> dict[str, DataFrame]:
-        """The snapshot's sources. Their CSV is parsed once per run, however many stages read them."""
-        snapshot = self._snapshot
-        return map_concurrently(self.spark, lambda name, _: materialise(snapshot.read(name)), RELEASE_SCHEMAS)
+    def _delivered(self) -> dict[str, DataFrame]:
+        """The snapshot's sources as text. Their CSV is parsed once per run, however many stages read them."""
+        return read_as_delivered(self._snapshot, self.settings.header_map)

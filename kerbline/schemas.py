@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from kerbline.config import DEFAULTS, Period
+
 # Labels as the publisher spells them.
 UNKNOWN = "Unknown"
 YES = "Yes"
@@ -154,10 +156,14 @@ TALLY_COUNTS = {
 # The six sources that make up one release of the crash data.
 RELEASE_SCHEMAS = {"crash_locations": CRASH_SCHEMA, **TALLY_SCHEMAS}
 
-POPULATION_SCHEMA = StructType(
-    _text("lga_code_2025", "lga_name_2025")
-    + _integers(*(f"{ESTIMATE_PREFIX}{year}" for year in range(2001, 2026)))
-)
+
+def population_schema(years: Period) -> StructType:
+    """The wide population table, with a column of estimates for each of the years."""
+    estimates = _integers(*(f"{ESTIMATE_PREFIX}{year}" for year in years.years))
+    return StructType(_text("lga_code_2025", "lga_name_2025") + estimates)
+
+
+POPULATION_SCHEMA = population_schema(DEFAULTS.release_years)
 
 REVISION_SCHEMA = StructType(
     _integers("revision_id")
@@ -174,6 +180,13 @@ SOURCE_SCHEMAS = {
     **RELEASE_SCHEMAS,
     "lga_population": POPULATION_SCHEMA,
     "crash_revisions": REVISION_SCHEMA,
+    "next_release": CRASH_SCHEMA,
+    "release_notices": StructType(
+        _integers("notice_id")
+        + _text("release_name")
+        + _fields(TimestampType(), "cut_at")
+        + _integers("crash_year", "record_count")
+    ),
     "catalog_responses": _RESPONSE_SCHEMA,
     "population_responses": _RESPONSE_SCHEMA,
     "expected_resources": StructType(

@@ -2,18 +2,19 @@
 
 Plain Parquet and CSV have no transactions, so data always goes to a new folder and a small ``CURRENT``
 document is switched to it afterwards. A job that dies before the switch leaves the previous state in force.
-Superseded folders are left for the storage's retention policy, since a reader may still be using them.
+Superseded folders are left in place, since a reader may still be using them; ``superseded_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,11 @@ from kerbline.errors import MissingInputError
 from kerbline.operators.ranking import first_per_group
 from kerbline.operators.reshaping import union_all
 
+CURRENT = "CURRENT"
+# Names a version that is built but has yet to pass its checks.
+CANDIDATE = "CANDIDATE"
+_VERSION_NAME = re.compile(r"\d{8}T\d{6}Z-[0-9a-f]{12}")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its known schema, which also covers partition columns and empty tables."""
@@ -34,13 +40,21 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(rows.sparkSession, path, rows.schema.toNullable())
 
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The version folders under a root that no pointer names. They may go once no job reads or writes them."""
+    names = storage.names_in(spark, root)
+    states = [storage.read_json(spark, f"{root}/{pointer}") for pointer in (CURRENT, CANDIDATE) if pointer in names]
+    in_use = {name for state in states for name in state.get("segments") or [state["version"]]}
+    return [f"{root}/{name}" for name in names if _VERSION_NAME.fullmatch(name) and name not in in_use]
+
+
 class _Published:
     """A root folder with a ``CURRENT`` document."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, pointer: str = CURRENT) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pointer = f"{self.root}/CURRENT"
+        self._pointer = f"{self.root}/{pointer}"
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self._pointer)
@@ -87,9 +101,9 @@ class StoredTable(_Published):
         """The names of the folders that make up the table."""
         return self._state()["segments"] if self.exists() else []
 
-    def batch_id(self) -> int | None:
-        """The streaming batch that last replaced the table, if any."""
-        return self._state().get("batch_id") if self.exists() else None
+    def notes(self) -> dict[str, Any]:
+        """What was recorded when the table was last replaced, such as its source or the streaming batch."""
+        return self._state().get("notes", {}) if self.exists() else {}
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the DataFrame."""
@@ -98,19 +112,18 @@ class StoredTable(_Published):
         folders = (f"{self.root}/{name}" for name in state["segments"])
         return union_all(read_parquet(self.spark, folder, schema) for folder in folders)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
-        """Make these rows the whole table. They may be computed from the table itself."""
-        self._add(rows, [], partition_by, batch_id)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
+        """Make these rows the whole table, in one step with the notes. They may be computed from the table itself."""
+        self._add(rows, [], partition_by, notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as a new segment."""
-        self._add(rows, self.segments(), (), None)
+        self._add(rows, self.segments(), (), self.notes())
 
-    def _add(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], batch_id: int | None) -> None:
+    def _add(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], notes: dict[str, Any]) -> None:
         folder = self.new_folder()
         rows.write.partitionBy(*partition_by).parquet(folder)
-        schema = rows.schema.toNullable().jsonValue()
-        self._switch(segments=[*kept, self._name(folder)], batch_id=batch_id, schema=schema)
+        self._switch(segments=[*kept, self._name(folder)], notes=notes, schema=rows.schema.toNullable().jsonValue())
 
 
 class UpsertTable:
@@ -138,9 +151,14 @@ class UpsertTable:
         if len(self._table.segments()) > self._max_segments:
             self._table.replace(self.read())
 
-    def keys(self) -> DataFrame:
-        """The keys in the table, some more than once. It is a plain scan, so Spark knows its size."""
-        return self._table.read().select(self._key)
+    def retain(self, condition: Column) -> None:
+        """Forget the keys whose current row does not meet the condition."""
+        if self.exists():
+            self._table.replace(self.read().where(condition))
+
+    def keys(self, condition: Column) -> DataFrame:
+        """The keys with a row that meets the condition, some twice. It is a plain scan, so Spark knows its size."""
+        return self._table.read().where(condition).select(self._key)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the keys that occur in ``keys``."""

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import storage
+from kerbline.config import DEFAULTS, Settings
 from kerbline.errors import MissingInputError
-from kerbline.schemas import SOURCE_SCHEMAS
+from kerbline.schemas import SOURCE_SCHEMAS, population_schema
 from kerbline.sources.csv_files import scan_csv
 
 
@@ -25,15 +26,18 @@ def source_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def read_source(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
+def read_source(
+    spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULTS, declared: bool = True
+) -> DataFrame:
     """A raw source table in its declared layout or, if ``declared`` is off, with the columns it really has."""
     path = source_path(spark, folder, name)
-    schema = SOURCE_SCHEMAS[name] if declared else None
+    layouts = SOURCE_SCHEMAS | {"lga_population": population_schema(settings.release_years)}
+    schema = layouts[name] if declared else None
     if path.endswith(".csv"):
         return scan_csv(spark, path, schema)
     return spark.read.load(path, "parquet", schema)
 
 
-def read_available(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def read_available(spark: SparkSession, folder: str, names: Iterable[str], settings: Settings) -> dict[str, DataFrame]:
     """Those of the named source tables that the folder has."""
-    return {name: read_source(spark, folder, name) for name in names if _find(spark, folder, name)}
+    return {name: read_source(spark, folder, name, settings) for name in names if _find(spark, folder, name)}

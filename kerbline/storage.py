@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from functools import cache
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -75,29 +78,53 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         context.rename(source_path, target_path, options)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         raise MissingInputError(f"{path} does not exist")
-    stream = file_system.open(hadoop_path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file so that readers see either its old or its new content, never a part."""
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+@contextmanager
+def _replacing_file(spark: SparkSession, path: str) -> Iterator[Any]:
+    """A Hadoop stream to a file, of which readers see either the old or the new content, never a part."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, draft_path = _resolve(spark, draft)
-    stream = file_system.create(draft_path)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    with closing(file_system.create(draft_path)) as stream:
+        yield stream
     move(spark, draft, path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    with _replacing_file(spark, path) as stream:
+        stream.write(content)
+
+
+class FilePart(NamedTuple):
+    """What a file holds from a byte on."""
+
+    path: str
+    start: int = 0
+
+
+def write_joined(spark: SparkSession, path: str, parts: Iterable[str | FilePart]) -> None:
+    """Write texts and parts of other files as one file. The files are copied through a small buffer."""
+    with _replacing_file(spark, path) as stream:
+        for part in parts:
+            if isinstance(part, str):
+                stream.write(part.encode())
+                continue
+            file_system, source_path = _resolve(spark, part.path)
+            with closing(file_system.open(source_path)) as source:
+                source.seek(part.start)
+                source.transferTo(stream)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
@@ -117,11 +144,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise MissingInputError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_local_scratch().name}"
     return f"{root.rstrip('/')}/kerbline/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """The stand-in for the shared folder on a single machine. It goes when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="kerbline-", ignore_cleanup_errors=True)
+
+
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run took from ``work_folder`` removed when the application ends."""
     file_system, hadoop_path = _resolve(spark, own_folder)

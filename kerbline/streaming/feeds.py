@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbline import storage
-from kerbline.operators.execution import spread
+from kerbline.errors import ChangedSourceError
+from kerbline.operators.execution import content_digest
 from kerbline.sources.stored import VersionedFolder
 
 # Bounds the work of one batch, and so what a failure can lose, when a backlog is taken in.
 DEFAULT_BATCH_BYTES = 64 << 30
-_ROWS_WORTH_A_TASK = 10_000
+_SOURCE_NOTE = "_source"
 
 
 class StreamJob(ABC):
@@ -51,11 +52,22 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
 
-def replay_folder(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
-    """Stream a folder of Parquet files where it lies, in several batches, and return the job's result.
+def replay(table: str, history: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Backfill a job, in several batches, from the ``history`` stored at the path ``table``, and return its result.
 
-    Run again, it takes in only the files that are new.
+    A file stream cannot divide a file, so only a folder with a Parquet file for each batch is streamed where it
+    lies. A job goes on in the way that it began.
     """
+    files = history.inputFiles()
+    has_files_enough = len(files) >= batches and all(name.endswith(".parquet") for name in files)
+    has_backlog, has_begun = (storage.exists(job.spark, f"{job.root}/{name}") for name in ("backlog", "checkpoint"))
+    if not has_backlog and (has_begun or has_files_enough):
+        return replay_folder(table, job, batches)
+    return replay_rows(history, job, batches)
+
+
+def replay_folder(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Stream a folder of Parquet files where it lies. Run again, it takes in only the files that are new."""
     job.drain(table, min(storage.size(job.spark, table) // batches + 1, DEFAULT_BATCH_BYTES))
     return job.result()
 
@@ -65,14 +77,21 @@ def replay_rows(history: DataFrame, job: StreamJob, batches: int = 3) -> DataFra
 
     The rows are cut into deliveries once. The job runs for each, resuming from its checkpoint as it does on a
     schedule. Run again, the backfill takes in only the deliveries that are left.
+
+    Raises:
+        ChangedSourceError: if the job was backfilled from other rows.
     """
     spark, inbox = job.spark, f"{job.root}/inbox"
     backlog = VersionedFolder(spark, f"{job.root}/backlog")
+    source = content_digest(history)
     if not backlog.exists():
         with backlog.replacing() as folder:
-            _cut_into_files(history, folder, batches)
+            history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(folder)
+            storage.write_text(spark, f"{folder}/{_SOURCE_NOTE}", source)
 
     folder = backlog.current()
+    if storage.read_text(spark, f"{folder}/{_SOURCE_NOTE}") != source:
+        raise ChangedSourceError(f"the job in {job.root} was backfilled from other rows; use a new folder")
     pending = [name for name in storage.names_in(spark, folder) if name.endswith(".parquet")]
     if not pending:
         job.drain(inbox)
@@ -81,10 +100,3 @@ def replay_rows(history: DataFrame, job: StreamJob, batches: int = 3) -> DataFra
             storage.move(spark, f"{folder}/{name}", f"{inbox}/{name}")
         job.drain(inbox)
     return job.result()
-
-
-def _cut_into_files(history: DataFrame, folder: str, batches: int) -> None:
-    """Write at least a file per batch and, where there are rows enough, one per batch and core."""
-    per_batch = history.count() // batches + 1
-    per_core = max(per_batch // history.sparkSession.sparkContext.defaultParallelism, _ROWS_WORTH_A_TASK)
-    spread(history).write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(folder)

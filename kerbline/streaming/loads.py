@@ -31,7 +31,8 @@ class FactLoad(StreamJob):
 
     def _fact(self, raw: DataFrame) -> DataFrame:
         crashes = crash_records(raw, self.settings.weights)
-        matched = crashes.join(self._names, area_match_name("lga") == F.col(MATCH_NAME), "left")
+        named = crashes.withColumn("own_name", area_match_name("lga"))
+        matched = named.join(self._names, F.col("own_name") == F.col(MATCH_NAME), "left")
         return fact_crash(matched.withColumn("population_matched", F.isnotnull(MATCH_NAME)), "population_matched")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:

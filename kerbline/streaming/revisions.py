@@ -6,21 +6,26 @@ depend only on the set of revisions seen, never on how it was cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.config import DEFAULTS, Settings
+from kerbline.errors import ChangedSourceError
 from kerbline.functions.numbers import sums
 from kerbline.functions.rules import monitored_faults
 from kerbline.functions.text import cleaned
 from kerbline.functions.times import utc_day
 from kerbline.operators.cleaning import clean_values
+from kerbline.operators.execution import content_digest
 from kerbline.schemas import CRASH_REF, FSI, REVISION_SCHEMA
 from kerbline.sources.stored import StoredTable, UpsertTable
 from kerbline.streaming.feeds import StreamJob
 from kerbline.warehouse.revisions import VERSION, CrashTable, contributions, winning_revisions
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class CrashUpsert(StreamJob):
     """Merges every batch into the ``CrashTable`` at the root. A merge may be repeated, so a batch may be too."""
@@ -43,7 +48,8 @@ class AreaYearBurden(StreamJob):
     """Keeps crashes and FSI per area and year current, by taking back what a revised crash had added.
 
     Two narrow tables remember what each crash contributes: ``released`` as of the release, and ``revised``
-    for crashes revised since. A batch looks up only its own crashes there and adjusts the totals.
+    for crashes revised since. A batch looks up only its own crashes there and adjusts the totals. The release
+    is stored in hash buckets of the crash reference, of which a batch reads only those that it touches.
     """
 
     schema = REVISION_SCHEMA
@@ -54,15 +60,30 @@ class AreaYearBurden(StreamJob):
         self.revised = UpsertTable(spark, f"{self.root}/revised", CRASH_REF, VERSION)
         self.totals = StoredTable(spark, f"{self.root}/totals")
 
-    def start_from(self, raw_release: DataFrame) -> AreaYearBurden:
-        """Set the totals from the release. It does nothing once the job has totals."""
+    def start_from(self, raw_release: DataFrame, buckets: int = 32) -> AreaYearBurden:
+        """Set the totals from the release, unless the job has done so. Give a larger release more ``buckets``.
+
+        Raises:
+            ChangedSourceError: if the job's totals were started from another release.
+        """
+        shares = contributions(clean_values(raw_release)).withColumn("crashes", F.lit(1))
+        source = content_digest(shares)
         if not self.totals.exists():
-            shares = contributions(clean_values(raw_release)).withColumn("crashes", F.lit(1))
             # Summed once here, a much repeated crash reference is no hot key in any later batch.
-            self.released.replace(_summed(shares, CRASH_REF))
+            bucketed = _summed(shares, CRASH_REF).withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+            in_order = bucketed.sortWithinPartitions("bucket", CRASH_REF)
+            self.released.replace(in_order, ["bucket"], buckets=buckets, source=source)
             self.totals.replace(_summed(self.released.read()))
+        elif self.released.notes().get("source") != source:
+            raise ChangedSourceError(f"the totals in {self.root} belong to another release; use a new folder")
         return self
 
+    def released_shares(self, crashes: DataFrame) -> DataFrame:
+        """What the crashes with these references add as of the release."""
+        touched = crashes.agg(F.collect_set(_bucket(self.released.notes()["buckets"]))).first()[0]
+        in_buckets = self.released.read().where(F.col("bucket").isin(touched)).drop("bucket")
+        return in_buckets.join(crashes, CRASH_REF, "left_semi")
+
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self.apply)
 
@@ -77,7 +98,7 @@ class AreaYearBurden(StreamJob):
         )
         try:
             # Counting fills the cache, so the joins below are planned with the batch's true size.
-            if incoming.count() and self.totals.batch_id() != batch_id:
+            if incoming.count() and self.totals.notes().get("batch_id") != batch_id:
                 adjusted = self.totals.read().unionByName(self._changes(incoming))
                 self.totals.replace(_summed(adjusted), batch_id=batch_id)
             self.revised.upsert(incoming)
@@ -87,7 +108,7 @@ class AreaYearBurden(StreamJob):
     def _changes(self, incoming: DataFrame) -> DataFrame:
         """For crashes whose incoming revision is the newest yet: plus its share, minus the one it replaces."""
         crashes = incoming.select(CRASH_REF)
-        held = self.released.read().join(crashes, CRASH_REF, "left_semi")
+        held = self.released_shares(crashes)
         if self.revised.exists():
             held = held.unionByName(self.revised.read(crashes), allowMissingColumns=True)
         rows = held.unionByName(incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -105,19 +126,37 @@ class AreaYearBurden(StreamJob):
         return self.totals.read().withColumnsRenamed({"crashes": "crash_count", "fsi": FSI})
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(CRASH_REF), F.lit(buckets))
+
+
 def _summed(shares: DataFrame, *more_keys: str) -> DataFrame:
     return shares.groupBy(*more_keys, "year_key", "lga").agg(*sums("crashes", "fsi")).where(F.col("crashes") > 0)
 
 
 class QualityMonitor(StreamJob):
-    """Counts each day's revisions and their faults. The state store drops revisions delivered again."""
+    """Counts each day's revisions and their faults. A batch writes only the days that it changes.
+
+    Any revision may be delivered again at any time, so the state holds all ids. It is kept in RocksDB, off the heap.
+    """
 
     schema = REVISION_SCHEMA
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root)
         self.settings = settings
-        self.days = StoredTable(spark, f"{self.root}/days")
+        # A day's count of revisions only ever rises, so it tells which of the day's rows is the newest.
+        self.days = UpsertTable(spark, f"{self.root}/days", "revision_day", ["revisions"])
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the choice of state store need not outlast that."""
+        conf = feed.sparkSession.conf
+        usual = conf.get(_STATE_STORE)
+        conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return super().start(feed, interval)
+        finally:
+            conf.set(_STATE_STORE, usual)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         withdrawn = F.col("withdrawn").eqNullSafe(True)
@@ -130,9 +169,7 @@ class QualityMonitor(StreamJob):
             .groupBy("revision_day")
             .agg(F.count("*").alias("revisions"), *(F.count_if(name).alias(name) for name in flags))
         )
-        return daily.writeStream.outputMode("complete").foreachBatch(
-            lambda days, batch_id: self.days.replace(days.repartition(1), batch_id=batch_id)
-        )
+        return daily.writeStream.outputMode("update").foreachBatch(lambda days, _: self.days.upsert(days))
 
     def result(self) -> DataFrame:
         """One row of counts per UTC day."""

@@ -19,11 +19,11 @@ from kerbline.config import DEFAULTS, Settings, SeverityWeights
 from kerbline.errors import MissingInputError, RejectedDataError
 from kerbline.ingest.catalogue import Retrieval
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import local_frame, map_concurrently, run_concurrently, spread
+from kerbline.operators.execution import local_frame, map_concurrently, materialise, run_concurrently
 from kerbline.operators.joins import repeated_keys
 from kerbline.operators.reshaping import union_named
-from kerbline.schemas import CRASH_REF, MATCH_NAME, RELEASE_SCHEMAS
-from kerbline.sources.stored import VersionedFolder, read_parquet, write_parquet
+from kerbline.schemas import CRASH_REF, LOCATION_COLUMNS, MATCH_NAME, RELEASE_SCHEMAS
+from kerbline.sources.stored import CURRENT, VersionedFolder, read_parquet, write_parquet
 from kerbline.warehouse.dimensions import bridge_lga_name, dim_location, dim_year
 from kerbline.warehouse.facts import TALLY_FACTS, crash_records, fact_crash, fact_population, star_join
 
@@ -38,11 +38,15 @@ _CONTENTS = "tables.json"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables by name, and the crash records with their locations. ``folder`` is set if it is stored."""
+    """The tables by name, and the crash records with their locations.
+
+    A stored warehouse also has its ``folder``, and the number of crash rows that its source had.
+    """
 
     tables: Mapping[str, DataFrame]
     crashes: DataFrame
     folder: str | None = None
+    source_rows: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -109,26 +113,44 @@ def _tally_facts(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {fact: clean_values(sources[name]) for name, fact in TALLY_FACTS.items() if name in sources}
 
 
-def derive_warehouse(sources: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> Warehouse:
-    """The warehouse as lazy queries over the raw sources, for a single use that is not worth a build."""
+def count_by_year_and_location(raw: DataFrame) -> DataFrame:
+    """The ``count`` of source rows per year and location, from one scan. All dimensions follow from it."""
+    places = clean_values(raw.select(F.col("crash_year").alias("year_key"), *LOCATION_COLUMNS))
+    return materialise(places.groupBy(*places.columns).count())
+
+
+def derive_warehouse(
+    sources: Mapping[str, DataFrame], settings: Settings = DEFAULTS, places: DataFrame | None = None
+) -> Warehouse:
+    """The warehouse as lazy queries over the raw sources, for a single use that is not worth a build.
+
+    A use that needs several dimensions should pass ``count_by_year_and_location`` as ``places``.
+    """
     require_sources(sources, CORE_SOURCES)
     crashes = crash_records(sources["crash_locations"], settings.weights)
+    places = crashes if places is None else places
     tables = {
         "fact_crash": fact_crash(crashes),
-        "dim_year": dim_year(crashes, settings.last_complete_year),
-        "dim_location": dim_location(crashes),
-        "bridge_lga_name": bridge_lga_name(crashes),
+        "dim_year": dim_year(places, settings.last_complete_year),
+        "dim_location": dim_location(places),
+        "bridge_lga_name": bridge_lga_name(places),
         "fact_lga_population": fact_population(sources["lga_population"]),
     }
     return Warehouse(tables | _tally_facts(sources), crashes)
 
 
+def write_fact(raw: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the crash fact by year. Rebalancing splits a large year and keeps late rows from making tiny files."""
+    fact = fact_crash(crash_records(raw.hint("rebalance", "crash_year"), settings.weights))
+    return write_parquet(fact, f"{folder}/fact_crash", ["year_key"])
+
+
 def _write_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     return map_concurrently(spark, lambda name, table: write_parquet(table, f"{folder}/{name}"), tables)
 
 
-def _stored(tables: Mapping[str, DataFrame], folder: str) -> Warehouse:
-    return Warehouse(tables, star_join(tables["fact_crash"], tables["dim_location"]), folder)
+def _stored(tables: Mapping[str, DataFrame], folder: str, source_rows: int) -> Warehouse:
+    return Warehouse(tables, star_join(tables["fact_crash"], tables["dim_location"]), folder, source_rows)
 
 
 def write_warehouse(
@@ -136,16 +158,15 @@ def write_warehouse(
 ) -> Warehouse:
     """Write the tables to a new folder, without checking or publishing them.
 
-    The crash fact is written by year straight from the scan, with no join and no shuffle. The year dimension
-    and the bridge are then taken from written tables, so the source is read only twice.
+    The crash fact needs no join. The year dimension and the bridge are taken from written tables, so the source's
+    values are read only twice.
     """
     require_sources(sources, CORE_SOURCES)
     raw = sources["crash_locations"]
     spark = raw.sparkSession
 
     def fact_and_years() -> dict[str, DataFrame]:
-        fact = fact_crash(crash_records(spread(raw), settings.weights))
-        fact = write_parquet(fact, f"{folder}/fact_crash", ["year_key"])
+        fact = write_fact(raw, folder, settings)
         years = write_parquet(dim_year(fact, settings.last_complete_year), f"{folder}/dim_year")
         return {"fact_crash": fact, "dim_year": years}
 
@@ -161,19 +182,23 @@ def write_warehouse(
         }
         return _write_all(spark, tables | _tally_facts(sources), folder)
 
-    parts = run_concurrently(spark, fact_and_years, locations_and_bridge, other_tables)
+    source_rows, *parts = run_concurrently(spark, raw.count, fact_and_years, locations_and_bridge, other_tables)
     written = {name: table for part in parts for name, table in part.items()}
     schemas = {name: table.schema.jsonValue() for name, table in written.items()}
-    storage.write_json(spark, f"{folder}/{_CONTENTS}", schemas)
-    return _stored(written, folder)
+    storage.write_json(spark, f"{folder}/{_CONTENTS}", {"source_rows": source_rows, "tables": schemas})
+    return _stored(written, folder, source_rows)
 
 
 def build_warehouse(
-    sources: Mapping[str, DataFrame], retrieval: Retrieval, root: str, settings: Settings = DEFAULTS
+    sources: Mapping[str, DataFrame],
+    retrieval: Retrieval,
+    root: str,
+    settings: Settings = DEFAULTS,
+    pointer: str = CURRENT,
 ) -> Build:
-    """Rebuild all eleven tables, and make them the current warehouse if no key repeats."""
+    """Rebuild all eleven tables and, if no key repeats, switch the pointer to them."""
     require_sources(sources, ALL_SOURCES)
-    versions = VersionedFolder(sources["crash_locations"].sparkSession, root)
+    versions = VersionedFolder(sources["crash_locations"].sparkSession, root, pointer)
     warehouse = write_warehouse(sources, retrieval, versions.new_folder(), settings)
     repeats = map_concurrently(
         warehouse.spark, lambda name, keys: repeated_keys(warehouse[name], keys).count(), UNIQUE_KEYS
@@ -184,14 +209,15 @@ def build_warehouse(
     return build
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The current warehouse under the root."""
-    folder = VersionedFolder(spark, root).current()
+def open_warehouse(spark: SparkSession, root: str, pointer: str = CURRENT) -> Warehouse:
+    """The warehouse under the root that the pointer names."""
+    folder = VersionedFolder(spark, root, pointer).current()
+    contents = storage.read_json(spark, f"{folder}/{_CONTENTS}")
     tables = {
         name: read_parquet(spark, f"{folder}/{name}", StructType.fromJson(schema))
-        for name, schema in storage.read_json(spark, f"{folder}/{_CONTENTS}").items()
+        for name, schema in contents["tables"].items()
     }
-    return _stored(tables, folder)
+    return _stored(tables, folder, contents["source_rows"])
 
 
 def load_tallies(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:

@@ -6,15 +6,15 @@ for the whole record and takes the place of every released row with that crash r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.numbers import total
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import materialise, materialise_all, run_concurrently, spread
-from kerbline.operators.joins import join_null_safe
+from kerbline.operators.execution import content_digest, materialise, materialise_all, run_concurrently
+from kerbline.operators.joins import join_null_safe, join_sparing_nulls
 from kerbline.operators.ranking import first_per_group
 from kerbline.schemas import AREA, CRASH_REF, CRASH_SCHEMA, LOCATION_COLUMNS
 from kerbline.sources.stored import StoredTable, UpsertTable
@@ -34,12 +34,18 @@ def winning_revisions(raw_revisions: DataFrame) -> DataFrame:
     return first_per_group(addressed, [CRASH_REF], [F.desc(name) for name in VERSION])
 
 
+def made_after(cut_off: int | None) -> Column:
+    """Whether a revision is newer than a release's cut-off, in microseconds. Without a cut-off, all are."""
+    return F.lit(True) if cut_off is None else F.col("revised_at") > F.timestamp_micros(F.lit(cut_off))
+
+
 class CrashTable:
     """A stored release together with the revisions merged into it.
 
     The release is written once. Merges go to a much smaller table of winning revisions that overlays it when
     read, so a merge costs in proportion to the revisions and never rewrites the release. Withdrawals stay in
-    that table, which keeps an older revision that arrives late from reviving a crash.
+    that table, which keeps an older revision that arrives late from reviving a crash. Revisions made up to the
+    release's cut-off are part of it, and are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -48,12 +54,21 @@ class CrashTable:
         self.revised = UpsertTable(spark, f"{root}/revised", CRASH_REF, VERSION)
         self.set_aside = UpsertTable(spark, f"{root}/without_reference", "revision_id", VERSION)
 
-    def store_release(self, raw: DataFrame) -> None:
-        """Store the released crashes, cleaned and by year. Revisions merged earlier stay in force."""
-        self.release.replace(clean_values(spread(raw)), partition_by=["crash_year"])
+    def store_release(self, raw: DataFrame, name: str | None = None, cut_off: int | None = None) -> None:
+        """Make these crashes the release, cleaned and by year, unless they already are. Later revisions stay.
+
+        The release and its cut-off take effect in one step. Clearing away the older revisions changes no result.
+        """
+        notes = {"release_name": name, "cut_off": cut_off, "source": content_digest(raw)}
+        if self.release.notes() != notes:
+            self.release.replace(clean_values(raw.hint("rebalance", "crash_year")), ["crash_year"], **notes)
+        if cut_off is not None:
+            self.revised.retain(made_after(cut_off))
+            self.set_aside.retain(made_after(cut_off))
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Apply revisions in one step. Those without a crash reference are set aside unchanged."""
+        raw_revisions = raw_revisions.where(self._in_force())
         run_concurrently(
             self.spark,
             lambda: self.set_aside.upsert(raw_revisions.where(cleaned(CRASH_REF).isNull())),
@@ -66,8 +81,12 @@ class CrashTable:
         if not self.revised.exists():
             return released
         columns = [*CRASH_SCHEMA.names, "revision_id"]
-        untouched = released.join(self.revised.keys(), CRASH_REF, "left_anti").select(*columns)
-        return untouched.union(self.revised.read().where(~F.col("withdrawn")).select(*columns))
+        in_force = self._in_force()
+        untouched = join_sparing_nulls(released, self.revised.keys(in_force), CRASH_REF, "left_anti").select(*columns)
+        return untouched.union(self.revised.read().where(in_force & ~F.col("withdrawn")).select(*columns))
+
+    def _in_force(self) -> Column:
+        return made_after(self.release.notes().get("cut_off"))
 
 
 class LocationDimension:
@@ -130,11 +149,8 @@ def contributions(cleaned_rows: DataFrame, *extra: str) -> DataFrame:
 def restatement(raw: DataFrame, raw_revisions: DataFrame) -> DataFrame:
     """The area-years whose crashes or FSI the revisions change. One scan of the release gives both sides."""
     winners = materialise(contributions(winning_revisions(raw_revisions), "withdrawn"))
-    released = (
-        contributions(clean_values(raw))
-        .join(winners.select(CRASH_REF, "withdrawn"), CRASH_REF, "left")
-        .withColumns({"before": F.lit(True), "after": F.isnull("withdrawn")})
-    )
+    flagged = join_sparing_nulls(contributions(clean_values(raw)), winners.select(CRASH_REF, "withdrawn"), CRASH_REF)
+    released = flagged.withColumns({"before": F.lit(True), "after": F.isnull("withdrawn")})
     revised = winners.withColumns({"before": F.lit(False), "after": ~F.col("withdrawn")})
     sides = ("before", "after")
     return (

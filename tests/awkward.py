@@ -63,6 +63,14 @@ def _revisions(crashes, chance):
     return rows + rows[::5]
 
 
+def _next_release(crashes, revisions, chance):
+    taken_in = [{name: row[name] for name in CRASH_SCHEMA.names} for row in revisions[:80]]
+    rows = crashes[100:] + taken_in + _rows(CRASH_SCHEMA, 40, chance)
+    announced = [("next_release", 23, row["crash_year"], 1) for row in rows[1:]] + [("next_release", 0, None, 1)]
+    announced += [("next_release", 13, 1990, None), ("Next_Release", 900, 2020, 5), ("crash_locations", 0, 2020, -1)]
+    return {"next_release": rows, "release_notices": [builders.notice(*each) for each in announced]}
+
+
 def _responses(payloads):
     return [builders.response(name, day, payload) for day, (name, payload) in enumerate(payloads.items())]
 
@@ -113,7 +121,8 @@ def awkward_tables(seed=0):
     chance = random.Random(seed)
     sizes = {"crash_locations": 1200}
     tables = {name: _rows(schema, sizes.get(name, 200), chance) for name, schema in RELEASE_SCHEMAS.items()}
-    return tables | _downloads(chance) | {
+    tables |= _downloads(chance) | {
         "lga_population": _population(chance),
         "crash_revisions": _revisions(tables["crash_locations"], chance),
     }
+    return tables | _next_release(tables["crash_locations"], tables["crash_revisions"], chance)

@@ -57,6 +57,11 @@ def revision(revision_id, ref, hour, withdrawn=False, **columns):
     return change | crash(crash_ref_number=ref, **columns)
 
 
+def notice(release_name, hour, year, count):
+    figures = {"cut_at": START + timedelta(hours=hour), "crash_year": year, "record_count": count}
+    return {"notice_id": next(_serial), "release_name": release_name, **figures}
+
+
 def area(name, residents=1000, **columns):
     """A population row with the same estimate in every year."""
     estimates = dict.fromkeys(POPULATION_SCHEMA.names[2:], residents)
@@ -132,7 +137,7 @@ def features(areas, state=3):
 def csv_text(names, rows):
     text = io.StringIO()
     writer = csv.writer(text)
-    writer.writerow(name.title() for name in names)
+    writer.writerow(name.capitalize() for name in names)
     writer.writerows([row.get(name) for name in names] for row in rows)
     return text.getvalue()
 

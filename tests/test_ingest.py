@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from kerbline import DEFAULTS
 from kerbline.errors import MissingInputError, RejectedDataError
 from kerbline.ingest.catalogue import audit_retrievals, catalogue_resources, good_retrievals
 from kerbline.ingest.population import ingest_population, read_population, restatements
@@ -121,6 +122,27 @@ def test_verifying_finds_altered_and_lost_files(spark, tmp_path):
     assert by_key(damaged, "file_id", "status") == {altered.file_id: "altered", lost.file_id: "lost"}
 
 
+def test_a_file_that_the_manifest_does_not_list_changes_nothing(spark, tmp_path):
+    (snapshot,) = ingest_snapshots(*downloads(spark, response("one", 0, catalogue(entries()))), str(tmp_path))
+    before = values(snapshot.summary())
+    Path(snapshot.folder, "crash_locations.csv", "stray.csv").write_text(FILES[0]["content"])
+    assert values(SnapshotStore(spark, str(tmp_path)).latest().summary()) == before
+
+
+@pytest.mark.parametrize("days_of_a, latest, other", [(0, "b", "a"), (0.5 / 86_400, "a", "b")])
+def test_the_pointer_follows_exact_time_and_then_id(spark, tmp_path, days_of_a, latest, other):
+    given = downloads(spark, response("a", days_of_a, catalogue(entries())), response("b", 0, catalogue(entries())))
+    ingest_snapshots(*given, str(tmp_path))
+    ingest_snapshots(*given, str(tmp_path), retrieval_id=other)
+    assert SnapshotStore(spark, str(tmp_path)).latest().retrieval.retrieval_id == latest
+
+
+def test_population_files_have_the_years_of_the_settings(spark, tmp_path):
+    answers = frame(spark, "population_responses", [response("one", 0, features([area("Elm", erp_2026=7)]))])
+    ingest_population(answers, str(tmp_path), DEFAULTS.updated({"release_years": {"last": 2026}}))
+    assert values(read_population(spark, str(tmp_path / "one")), "erp_2025", "erp_2026") == [(1000, 7)]
+
+
 def test_layout_and_padding_are_no_change_between_releases(spark):
     contents = [
         ("v1", "Crash_Ref_Number,Crash_Year\nsame,2020\nmoved,2020\ngone,2020\n,2020"),
@@ -151,7 +173,7 @@ def test_population_files_are_sorted_exact_and_described_by_their_manifest(spark
     ]
     answers = [response("full", 0, features(areas)), response("empty", 1, features([]))]
     answers.append(response("bad", 2, {"error": 1}))
-    assert ingest_population(frame(spark, "population_responses", answers), str(tmp_path), 3) == ["empty", "full"]
+    assert ingest_population(frame(spark, "population_responses", answers), str(tmp_path)) == ["empty", "full"]
 
     rows = read_population(spark, str(tmp_path / "full")).collect()
     assert [row[:3] for row in rows] == [("010", "NA", 0), ("020", None, None), ("030", ' Elm, "Upper"\r\n', None)]
@@ -169,4 +191,4 @@ def test_an_area_absent_from_the_previous_answer_is_not_restated(spark):
         response(str(day), day, features([{"lga_code_2025": code, "erp_2010": erp} for code, erp in answer.items()]))
         for day, answer in enumerate(estimates)
     ]
-    assert values(restatements(frame(spark, "population_responses", answers), 3)) == [("1", "0", "a", 2010, 1, None)]
+    assert values(restatements(frame(spark, "population_responses", answers))) == [("1", "0", "a", 2010, 1, None)]

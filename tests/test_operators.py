@@ -11,8 +11,9 @@ from kerbline.errors import TooManyRowsError
 from kerbline.operators import checks, profiling
 from kerbline.operators.components import connected_components
 from kerbline.operators.execution import collect_summary, local_frame, run_concurrently
+from kerbline.operators.frontier import with_layers
 from kerbline.operators.joins import join_null_safe, key_versions, repeated_keys
-from kerbline.operators.ranges import range_number, with_next_row
+from kerbline.operators.ranges import range_number, with_next_row, with_positions
 from kerbline.operators.ranking import top_k, top_k_per_group, with_ranks
 from kerbline.operators.sampling import sample_per_group
 from tests.compare import values
@@ -100,6 +101,24 @@ def test_every_row_sees_the_next_and_the_last_sees_the_first(spark, size):
     assert values(with_next_row(rows, "id"), "id", "range", "next.range") == expected
 
 
+def test_positions_run_on_from_task_to_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_positions(session.range(100).selectExpr("id", "id < 90 AS large"), "large", F.desc("id"))
+    assert values(numbered, "id", "position") == [(n, 90 - n if n < 90 else 100 - n) for n in range(100)]
+
+
+def test_layers_swept_in_ranges_equal_those_from_all_pairs(spark):
+    chance = random.Random(5)
+    points = sorted((chance.randrange(15), chance.randrange(15)) for _ in range(150))
+    layers, expected = {}, []
+    for x, y in reversed(points):
+        better = [other for other in points if other != (x, y) and other[0] >= x and other[1] >= y]
+        layers[x, y] = 1 + max(map(layers.get, better), default=0)
+        expected.append((x, y, layers[x, y], len(better)))
+    assert values(with_layers(local_frame(spark, points, "x long, y long"), "x", "y", 25)) == expected[::-1]
+
+
 def test_sample_has_the_right_size_whatever_the_layout(spark):
     rows = [("big", number % 70) for number in range(200)] + [(None, 1), (None, 1), ("one", None)]
     table = local_frame(spark, rows, "team string, x long")
@@ -125,8 +144,8 @@ def test_profile_counts(spark):
     assert values(profiling.null_counts(table)) == [("it's a.key", 5, 1, 2), ("x", 5, 2, 0), ("year", 5, 1, 0)]
     assert values(profiling.approx_cardinality(table)) == [("it's a.key", 4, 3), ("x", 3, 2), ("year", 4, 4)]
     assert values(profiling.approx_cardinality(table.limit(0)), "approx_distinct") == [(0,)] * 3
-    assert values(profiling.year_range(table, "year")) == [(2019, 2021)]
-    assert values(profiling.year_range(table, "absent")) == [(None, None)]
+    assert values(profiling.overview(table, "year")) == [(5, [1, 1, 2], 2019, 2021)]
+    assert values(profiling.overview(table, "absent"), "year_min", "year_max") == [(None, None)]
 
     table = table.toDF("key", "year", "x")
     assert values(profiling.duplicate_keys(table, "key")) == [(1,)]

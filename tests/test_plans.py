@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.analytics import burden, priority
-from kerbline.operators.execution import spread
-from kerbline.operators.joins import join_lookup, repeated_keys
-from kerbline.plans import factors, ingestion, inputs, places, priorities, trends, warehousing
+from kerbline.ingest import delivered
+from kerbline.operators.joins import join_lookup, join_sparing_nulls, repeated_keys
+from kerbline.plans import factors, ingestion, inputs, places, priorities, publication, quality, trends, warehousing
+from kerbline.quality import screening
+from kerbline.schemas import CRASH_REF
+from kerbline.sources import tables
 from kerbline.warehouse.build import write_warehouse
 from kerbline.warehouse.facts import population_by_area
-from tests.builders import RETRIEVAL, frames, sound_tables
+from tests.builders import RETRIEVAL, download_tables, frames, sound_tables, write_tables
 
 
 @pytest.fixture
@@ -91,9 +94,55 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 30_000
 
 
-def test_a_small_scan_is_spread_evenly_even_if_all_rows_are_alike(spark):
-    cores = spark.sparkContext.defaultParallelism
-    alike = spark.range(0, 100 * cores, 1, 1).select(F.lit(1).alias("x"))
-    assert rows_per_task(spread(alike, run_rows=10)) == [100] * cores
-    large = spark.range(10**10)
-    assert spread(large) is large
+def test_null_keys_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 1600, 1, 16).selectExpr("if(id % 10 = 0, id, NULL) AS key")
+    joined = join_sparing_nulls(rows, session.range(100).toDF("key"), "key", "left_anti")
+    assert sum(sizes := rows_per_task(joined)) == 1590 and max(sizes) < 1000
+
+
+@pytest.fixture
+def passes_through(spark, monkeypatch):
+    """Counts how often the six crashes of the sound tables flow out of the DataFrames that a function returns."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def watch(name, *modules):
+        original = getattr(modules[0], name)
+
+        def watched(*args, **kwargs):
+            rows = original(*args, **kwargs)
+            return rows.mapInArrow(count, rows.schema) if CRASH_REF in rows.columns else rows
+
+        for module in modules:
+            monkeypatch.setattr(module, name, watched)
+        return lambda: seen.value / 6
+
+    return watch
+
+
+@pytest.mark.parametrize(
+    "job, most", [(quality.warehouse_validate, 3), (quality.source_profile, 3), (publication.bi_export, 2)]
+)
+def test_jobs_read_the_crashes_only_a_few_times(spark, tmp_path, passes_through, job, most):
+    passes = passes_through("read_source", tables, quality, publication)
+    job(spark, write_tables(tmp_path, **sound_tables())).collect()
+    assert 1 <= passes() <= most
+
+
+def test_screening_joins_once(spark, tmp_path, passes_through):
+    passes = passes_through("screen_crashes", screening)
+    warehousing.screened_release_build(spark, write_tables(tmp_path, **sound_tables())).collect()
+    assert passes() == 1
+
+
+def test_a_refresh_parses_the_crash_files_once(spark, tmp_path, passes_through):
+    passes = passes_through("parse_records", delivered)
+    assert publication.full_refresh(spark, write_tables(tmp_path, **download_tables(sound_tables()))).count() == 3
+    assert passes() == 1

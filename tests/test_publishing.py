@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from kerbline.cli import main
-from kerbline.errors import MissingInputError, RejectedDataError
+from kerbline.errors import DamagedSnapshotError, MissingInputError, RejectedDataError
 from kerbline.plans import publication
 from kerbline.publishing.exports import area_index, export_by_area
 from kerbline.refresh import STAGES, Refresh
@@ -91,6 +91,41 @@ def test_a_rejected_release_leaves_the_previous_warehouse_current_and_valid(spar
     Refresh(spark, downloads, root, retrieval_id="first").run(["warehouse"])
 
 
+def test_a_release_that_fails_a_row_check_never_becomes_current(spark, command, refreshed, tmp_path, capsys):
+    root = str(shutil.copytree(refreshed.root, tmp_path / "root"))
+    faulty = sound_tables(crash(count_casualty_total=-1))
+    refresh = Refresh(spark, write_tables(tmp_path / "in", **download_tables(faulty, "second", day=1)), root)
+    with pytest.raises(RejectedDataError, match="nonnegative_counts"):
+        refresh.run()
+    current = open_warehouse(spark, refresh.warehouse_root)
+    assert current.retrieval_id() == "first" and outputs(spark, root) == outputs(spark, refreshed.root)
+    assert command("superseded", refresh.warehouse_root) == 0
+    assert current.folder not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("damage", ["lost", "shortened", "altered", "population"])
+def test_a_damaged_file_stops_the_refresh_before_any_output_changes(spark, refreshed, tmp_path, damage):
+    root = shutil.copytree(refreshed.root, tmp_path / "root")
+    pattern = "lga_population.csv" if damage == "population" else "crash_locations.csv/*"
+    victim = max(root.glob(f"raw/first/{pattern}"), key=lambda path: path.stat().st_size)
+    content = victim.read_bytes()
+    if damage == "lost":
+        victim.unlink()
+    else:
+        victim.write_bytes(content[:-50] if damage == "shortened" else content.replace(b"0", b"1"))
+
+    before = sorted(root.glob("[wed]*/*"))
+    with pytest.raises(DamagedSnapshotError):
+        Refresh(spark, refreshed.downloads, str(root)).run(STAGES[3:] if damage == "population" else STAGES)
+    assert sorted(root.glob("[wed]*/*")) == before
+
+
+def test_a_row_count_from_outside_can_fail_the_check(spark, refreshed, tmp_path):
+    root = str(shutil.copytree(refreshed.root, tmp_path / "root"))
+    with pytest.raises(RejectedDataError, match="crash_row_count"):
+        Refresh(spark, refreshed.downloads, root, expected_rows=7).run(["validate"])
+
+
 def test_a_failed_check_is_reported_and_blocks_the_outputs(spark, tmp_path):
     downloads = write_tables(tmp_path / "in", **download_tables(sound_tables(crash("Elm Town"))))
     assert publication.full_refresh(spark, downloads, output=str(tmp_path / "out")).collect() == []
@@ -149,6 +184,16 @@ def test_the_command_line_lists_and_runs_jobs_with_settings(spark, command, smal
     assert values(spark.read.parquet(str(saved)), "position") == [(1,), (2,)]
 
 
+def test_the_command_line_passes_options_on_and_exits_with_the_verdict(command, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, **sound_tables())
+    assert command("run", "warehouse_validate", "--data", data_dir) == 0
+    assert command("run", "warehouse_validate", "--data", data_dir, "--expected-rows", 7) == 1
+    assert capsys.readouterr().out.count("crash_row_count") == 2
+    assert command("run", "top_contexts", "--data", data_dir, "--lga", "Birch Shire", "--k", 1) == 0
+    assert "Birch Shire" in (shown := capsys.readouterr().out) and "Alder City" not in shown
+    assert command("run", "period_kpis", "--data", data_dir, "--lga", "Birch Shire") == 1
+
+
 def test_the_command_line_queries_a_warehouse_and_reports_refusals(command, refreshed, tmp_path, capsys):
     assert command("sql", "SELECT lga FROM vw_lga_recent_priority", "--warehouse", refreshed.warehouse_root) == 0
     assert "Birch Shire" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline import storage
 from kerbline.errors import MissingInputError
 from kerbline.operators.execution import local_frame, materialise
-from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder
+from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder, superseded_folders
 from tests.compare import values
 
 
@@ -62,3 +62,7 @@ def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):
     assert values(table.read()) == [("a", 2, "new"), ("b", 2, None)]
     assert values(table.read(local_frame(spark, [("a",)], "key string"))) == [("a", 2, "new")]
     assert len(StoredTable(spark, str(tmp_path)).segments()) == 2
+
+    superseded = superseded_folders(spark, str(tmp_path))
+    assert len(superseded) == 3
+    assert not any(folder in path for folder in superseded for path in table.read().inputFiles())

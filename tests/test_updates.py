@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbline.errors import ChangedSourceError
 from kerbline.plans import updates
 from kerbline.schemas import AREA, CRASH_REF, CRASH_SCHEMA
 from kerbline.sources.stored import StoredTable
@@ -121,12 +122,28 @@ def test_totals_survive_a_failure_between_their_two_writes(spark, tmp_path, monk
     assert values(restarted.result()) == [(2022, None, 1, 1), (2022, "Alder City", 2, 2)]
 
 
+def test_a_batch_of_one_revision_reads_one_bucket_of_the_release(spark, tmp_path):
+    release = frame(spark, "crash_locations", [*RELEASE, *(crash() for _ in range(295))])
+    job = AreaYearBurden(spark, str(tmp_path)).start_from(release)
+    stored = list(tmp_path.glob("released/*/bucket=*/*.parquet"))
+    others = [path for path in stored if "gone" not in pq.read_table(path)[CRASH_REF].to_pylist()]
+    assert len(others) == len(stored) - 1 > 20
+    for path in others:
+        path.write_text("deliberately corrupted, so that reading it fails")
+    job.drain(deliver(job, "crash_revisions", [revision(2, "gone", 9, withdrawn=True)]))
+    assert values(job.result()) == [(2022, "Alder City", 299, 299)]
+    with pytest.raises(ChangedSourceError):
+        job.start_from(frame(spark, "crash_locations", RELEASE))
+
+
 def test_the_monitor_counts_each_revision_once_in_its_own_day(spark, tmp_path):
     days = stream_with_repeats(QualityMonitor(spark, str(tmp_path)), "crash_revisions", [NEWER, OLDER + NEWER])
     assert [(day.isoformat(), *counts) for day, *counts in values(days)] == [
         ("2025-07-01", 7, 2, 0, 0, 0, 0, 0),
         ("2025-07-02", 1, 0, 1, 0, 0, 0, 0),
     ]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_the_fact_load_keeps_source_repeats_and_adds_none(spark, tmp_path):
@@ -148,6 +165,16 @@ def test_a_backfill_run_again_loads_nothing_twice(spark, tmp_path):
     for _ in range(2):
         totals = updates.stream_fact_load(spark, data_dir, output=str(tmp_path / "fact"))
         assert values(totals, "crash_count") == [(20,)]
+    write_tables(data_dir, crash_locations=RELEASE)
+    with pytest.raises(ChangedSourceError):
+        updates.stream_fact_load(spark, data_dir, output=str(tmp_path / "fact"))
+
+
+def test_a_folder_with_one_file_is_streamed_in_batches_too(spark, tmp_path):
+    frame(spark, "lga_population", []).write.parquet(str(tmp_path / "lga_population.parquet"))
+    frame(spark, "crash_locations", RELEASE).coalesce(1).write.parquet(str(tmp_path / "crash_locations.parquet"))
+    totals = updates.stream_fact_load(spark, str(tmp_path), output=str(tmp_path / "fact"))
+    assert values(totals, "crash_count") == [(5,)] and (tmp_path / "fact" / "checkpoint" / "commits" / "2").exists()
 
 
 def test_a_folder_of_files_is_streamed_in_place_and_in_batches(spark, tmp_path):

@@ -4,20 +4,24 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline import Period, Settings
 from kerbline.analytics.views import analytical_views, run_sql
 from kerbline.errors import MissingInputError, RejectedDataError
-from kerbline.operators.checks import Check, no_rows_where
+from kerbline.operators.checks import Check, evaluate, no_rows_where
 from kerbline.operators.execution import local_frame
+from kerbline.plans import priorities
 from kerbline.quality.profile import write_profile
 from kerbline.quality.reconciliation import reconcile_layers
 from kerbline.quality.screening import build_screened
-from kerbline.quality.validation import validate_warehouse
+from kerbline.quality.validation import persistence_is_possible, validate_warehouse
 from kerbline.warehouse import dimensions, facts
 from kerbline.warehouse.build import build_warehouse, open_warehouse
-from tests.builders import RETRIEVAL, area, crash, crashes_of, frames, population_of, sound_tables
+from tests.builders import RETRIEVAL, area, crash, crashes_of, frames, population_of, sound_tables, write_tables
 from tests.compare import by_key, records, values
 
 TABLES = sound_tables()
@@ -112,6 +116,20 @@ def test_each_check_catches_its_defect(spark, warehouse, tmp_path):
     assert list(observed.values()) == ["1"] * 8
 
 
+def test_an_area_counted_twice_in_a_year_breaks_the_persistence_bound(spark):
+    rows = [(year, "Alder City", 1) for year in (2020, 2020, 2021, 2022, 2023, 2024)]
+    area_years = local_frame(spark, rows, "year_key long, lga string, fatal_and_serious_casualties long")
+    (outcome,) = evaluate([Check("persistence_max_five", "", persistence_is_possible(area_years))])
+    assert (outcome.passed, outcome.observed) == (False, "1")
+
+
+def test_a_later_release_counts_its_last_year_of_residents(spark, tmp_path):
+    data_dir = write_tables(tmp_path, crash_locations=[crash(year=2025), crash(year=2026)])
+    pq.write_table(pa.Table.from_pylist([area("Alder", erp_2026=1500)]), tmp_path / "lga_population.parquet")
+    settings = Settings(release_years=Period(2001, 2026), last_complete_year=2026, period=Period(2022, 2026))
+    assert values(priorities.lga_priority(spark, data_dir, settings), "population_person_years") == [(2500,)]
+
+
 def test_analysts_reach_tables_and_views_by_name(warehouse):
     statement = """
         SELECT sum(crash_count), (SELECT count(*) FROM fact_crash),
@@ -136,6 +154,17 @@ def test_the_profile_document_lists_nulls_and_labels(spark, tmp_path):
     assert profile["distinct_values"]["crash_severity"] == []
 
 
+def test_the_profile_lists_every_label_of_a_shifted_column(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    label = F.concat(F.col("id").cast("string"), F.lit(' "é"\n\\]'))
+    shifted = session.range(200_001).select(label.alias("crash_severity"), F.lit(" ").alias("loc_abs_remoteness"))
+    write_profile(session, {"crash_locations": shifted}, "first", str(tmp_path))
+    (profile,) = json.loads((tmp_path / "source_profile.json").read_text(encoding="utf-8"))["profiles"]
+    labels = sorted(f'{number} "é"\n\\]' for number in range(200_001))
+    assert profile["distinct_values"] == {"crash_severity": labels, "loc_abs_remoteness": [""]}
+
+
 def test_screening_publishes_the_sound_rest_and_keeps_rejects_unchanged(spark, tmp_path):
     rejects = {
         "no_reference": crash(crash_ref_number="\t", year=None),
