@@ -96,8 +96,10 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, certain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's chance of being right when it votes, and each pattern's chance of being personal.
 
-    ``votes`` has a row of +1, -1 and 0 for each pattern. Labelers are taken to err independently.
+    ``votes`` has a row of +1, -1 and 0 for each pattern. Labelers are taken to err independently. A lone vote can
+    neither be confirmed nor contradicted, so it says nothing about its labeler.
     """
+    counts = counts * (certain | (np.count_nonzero(votes, axis=1) > 1))
     reliability = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     for _ in range(500):
         personal = np.where(certain, 1.0, _sigmoid(_PRIOR_LOG_ODDS + votes @ _log_odds(reliability)))
@@ -115,16 +117,16 @@ def train_classifier(
     """Logistic regression on the soft labels by Newton's method, shrunk toward the weights of the votes alone.
 
     Each pattern is also shown with each vote hidden, so that surface features learn to stand in for a silent labeler.
+    Patterns weigh by the log of their count, or one piece of boilerplate would drown all others.
     """
     views = np.concatenate([features, *(features * (np.arange(_FEATURES) != vote) for vote in range(_VOTES))])
-    shown = np.concatenate([counts, *[counts * _DROPOUT_WEIGHT] * _VOTES])
+    shown = np.outer([1, *[_DROPOUT_WEIGHT] * _VOTES], np.log1p(counts)).ravel()
     targets = np.tile(soft_labels, _VOTES + 1)
-    ridge = _RIDGE * np.sqrt(1 + counts.sum())
     weights = start = np.pad(_log_odds(reliability), (0, _FEATURES - _VOTES))
     for _ in range(100):
         predicted = _sigmoid(_PRIOR_LOG_ODDS + views @ weights)
-        gradient = views.T @ (shown * (predicted - targets)) + ridge * (weights - start)
-        curvature = (views.T * (shown * predicted * (1 - predicted))) @ views + ridge * np.eye(_FEATURES)
+        gradient = views.T @ (shown * (predicted - targets)) + _RIDGE * (weights - start)
+        curvature = (views.T * (shown * predicted * (1 - predicted))) @ views + _RIDGE * np.eye(_FEATURES)
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step / max(1.0, np.abs(step).max())
         if np.allclose(step, 0):

@@ -96,6 +96,15 @@ def test_reliabilities_are_recovered_without_any_label():
     assert np.mean(weighed == personal.ravel()) > np.mean(by_majority == personal.ravel())
 
 
+@pytest.mark.parametrize("spans", [1, 1e3, 1e9])
+def test_a_labeler_that_always_votes_alone_is_believed_in_a_corpus_of_any_size(spans):
+    features, counts = np.array([[0, 0, 0, vote, 0, 1, 1, 0, 0] for vote in (1, 0, -1)], float), np.array([spans, 1, 1])
+    reliability, soft_labels = estimate_reliabilities(features[:, :5], counts, np.zeros(3, bool))
+    assert (soft_labels > 0.5).tolist() == [True, False, False]
+    cued, _, counter_cued = features @ train_classifier(features, counts, soft_labels, reliability) + np.log(0.3 / 0.7)
+    assert cued > 0 > counter_cued
+
+
 def test_the_classifier_judges_spans_without_votes_by_their_surface():
     features = np.array([[0, 0, 0, 1, 0, 1, 1, 0, 1], [0, 0, 0, -1, 0, 1, 1, 0, 0]], float)
     weights = train_classifier(features, np.array([5000.0, 5000.0]), np.array([0.9, 0.05]), np.full(5, 0.85))
