@@ -7,10 +7,7 @@ dives to nothing where it ends. The text between is kept.
 
 from __future__ import annotations
 
-import html
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -19,40 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.columns import text_or_empty
+from kerbline.llm.markup import Line, strip_markup
 from kerbline.llm.tasks import prepare_tasks
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+(?:(?<=/)>|.*?(?:</\1[^>]*+>?|\Z))"
-    rf"|(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
-    r"|[!?/][^>]*+>?)",
-    re.IGNORECASE | re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-
-# Elements by what they do to the flow of text.
-_EMPTY_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_PARAGRAPH_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
-_ITEM_TAGS = {"li", "dt", "dd", "td", "th", "tr"}
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_CONTROL_TAGS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
-_CONTAINER_TAGS = {"article", "body", "center", "div", "main", "section", "td", *_FURNITURE_TAGS}
-_BLOCK_TAGS = {
-    *("address", "blockquote", "caption", "details", "dl", "figcaption", "figure", "hr", "ol", "pre", "summary"),
-    *("table", "ul", *_PARAGRAPH_TAGS, *_ITEM_TAGS, *_CONTAINER_TAGS),
-}
-# Words in a class, id or role that mark what surrounds an article, unless the name says what a wrapper contains.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!tag[-_])(?<!category[-_])"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus"
-    r"|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related"
-    r"|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|topbar)(?![a-z])"
-)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
-_BLANK_LINES_PER_CONTAINER = 2
-_MENU_LINK_SHARE = 0.7
+# How many times its length a stretch weighs inside a declared article, and under the page's headline.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 3
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -71,31 +39,44 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     return pages.withColumn("text", extract(text_or_empty("html")))
 
 
-class Line(NamedTuple):
-    """A block of text. Lines of one ``place`` lie in containers of the same kinds, or in one declared article."""
+class Stretch(NamedTuple):
+    """The lines of text between two dives of the curve."""
 
-    text: str = ""
-    place: int = 0
-    in_article: bool = False
+    lines: list[Line]
+    surges: bool
+
+    @property
+    def has_headline(self) -> bool:
+        return any(line.is_headline for line in self.lines)
+
+    @property
+    def weight(self) -> int:
+        length = sum(len(line.text) * (_ARTICLE_WEIGHT if line.in_article else 1) for line in self.lines)
+        return length * (_HEADLINE_WEIGHT if self.has_headline else 1)
 
 
 def main_text(markup: str, window: int = 3, surge: int = 80) -> str:
-    """The text from the first surge to the last dive in the place that holds the page's heaviest stretch.
+    """One page's main text.
 
-    An advert can cut an article into several stretches. A declared article outweighs anything outside one.
+    A wrapper around everything can be named like furniture. So a page that seems empty is read again without
+    trust in names, and then yields what stands under its headline.
     """
-    lines = strip_markup(markup)
-    curve = block_lengths(lines, window)
-    threshold = min(surge, max(curve, default=0))
-    stretches = [(peak >= threshold or each[0].in_article, each) for peak, each in _stretches(lines, curve)]
-    surging = [each for surges, each in stretches if surges]
-    if not surging:
-        return ""
-    heaviest = max(surging, key=lambda each: (each[0].in_article, sum(len(line.text) for line in each)))
-    places = {line.place for line in heaviest}
-    related = [(surges, each) for surges, each in stretches if any(line.place in places for line in each)]
-    marks = [number for number, (surges, _) in enumerate(related) if surges]
-    return "\n\n".join(line.text for _, each in related[marks[0] : marks[-1] + 1] for line in each)
+    stretches = find_stretches(strip_markup(markup), window, surge)
+    if not stretches:
+        unnamed = find_stretches(strip_markup(markup, trust_names=False), window, surge)
+        stretches = [each for each in unnamed if each.has_headline and len(each.lines) > 1]
+    return "\n\n".join(line.text for each in _article(stretches) for line in each.lines)
+
+
+def _article(stretches: Sequence[Stretch]) -> list[Stretch]:
+    """From the first surge to the last dive in the place of the heaviest stretch, since adverts cut articles up."""
+    heaviest = max((each for each in stretches if each.surges), key=lambda each: each.weight, default=None)
+    if heaviest is None:
+        return []
+    places = {line.place for line in heaviest.lines}
+    related = [each for each in stretches if any(line.place in places for line in each.lines)]
+    surges = [number for number, each in enumerate(related) if each.surges]
+    return related[surges[0] : surges[-1] + 1]
 
 
 def block_lengths(lines: Sequence[Line], window: int) -> list[int]:
@@ -104,129 +85,16 @@ def block_lengths(lines: Sequence[Line], window: int) -> list[int]:
     return [sums[min(start + window, len(lines))] - sums[start] for start in range(len(lines))]
 
 
-def _stretches(lines: Sequence[Line], curve: Sequence[int]) -> Iterator[tuple[int, list[Line]]]:
-    """The peak and the lines of text between each two dives of the curve. An article's edge is a dive too."""
-    for raised, run in groupby(zip(curve, lines), lambda point: point[0] > 0):
-        if raised:
-            heights, members = zip(*run)
-            for _, part in groupby((line for line in members if line.text), lambda line: line.in_article):
-                yield max(heights), list(part)
-
-
-def strip_markup(markup: str) -> list[Line]:
-    """The page as lines. Scripts, styles, menus and whatever the markup itself calls furniture leave no text."""
-    page, at = _Page(), 0
-    for found in _MARKUP.finditer(markup):
-        if found.start() > at:
-            page.write(markup[at : found.start()])
-        at = found.end()
-        if found["closing"]:
-            page.close(found["tag"].lower())
-        elif found["tag"]:
-            page.open(found["tag"].lower(), found["attributes"])
-    page.write(markup[at:])
-    page.end_line()
-    return page.lines
-
-
-class _Element(NamedTuple):
-    tag: str = ""
-    block: str = ""
-    place: int = 0
-    in_article: bool = False
-    in_link: bool = False
-    hidden_by: str = ""
-
-
-class _Page:
-    """Follows the open elements and gathers their text into lines."""
-
-    def __init__(self) -> None:
-        self.lines: list[Line] = []
-        self._open, self._open_tags = [_Element()], Counter()
-        self._parts: list[str] = []
-        self._linked, self._after_break = 0, False
-
-    def write(self, text: str) -> None:
-        inside = self._open[-1]
-        if not inside.hidden_by:
-            self._parts.append(text := _decoded(text))
-            self._linked += len(text.strip()) * inside.in_link
-            self._after_break &= text.isspace()
-
-    def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            if self._after_break:
-                self.end_line()
-            self._parts.append(" ")
-            self._after_break = True
-        elif tag in _BLOCK_TAGS:
-            self.end_line()
-            block = self._open[-1].block
-            if block == "p" or (block == tag and tag in _ITEM_TAGS):
-                self.close(block)
-        elif tag == "a":
-            self.close(tag)
-        if tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
-            self._open_tags[tag] += 1
-            self._mark_edge(tag)
-
-    def close(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_line()
-        while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self.end_line()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            self._mark_edge(closed)
-            if closed == tag:
-                break
-
-    def end_line(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            inside = self._open[-1]
-            is_prose = inside.in_article and inside.block in _PARAGRAPH_TAGS
-            is_menu = self._linked > _MENU_LINK_SHARE * len(text) and not is_prose
-            self.lines.append(Line() if is_menu else Line(text, inside.place, inside.in_article))
-        self._parts, self._linked = [], 0
-
-    def _mark_edge(self, tag: str) -> None:
-        if tag in _CONTAINER_TAGS:
-            self.lines += [Line()] * _BLANK_LINES_PER_CONTAINER
-
-
-def _decoded(text: str) -> str:
-    """Decode character references. Python refuses very long numbers, and eight digits are beyond Unicode already."""
-    if "&" not in text:
-        return text
-    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
-
-
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    """What follows for the text inside an element from its tag, its attributes and its parent."""
-    block = tag if tag in _BLOCK_TAGS else parent.block
-    if parent.hidden_by and tag not in _CONTAINER_TAGS:
-        return _Element(tag, block, hidden_by=parent.hidden_by)
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    is_main = "main" in (tag, values.get("role"))
-    is_article = tag == "article" or values.get("itemprop") == "articleBody"
-    # The main content shows even inside a wrapper that looked like furniture, such as a form around the page.
-    revealed = is_main or (is_article and parent.hidden_by == "form")
-    hidden_by = "" if revealed else parent.hidden_by or (tag if _is_furniture(parent, tag, values) else "")
-    place = parent.place
-    if tag in _CONTAINER_TAGS and not parent.in_article:
-        place = hash((place, tag, values.get("class"), values.get("id")))
-    return _Element(tag, block, place, parent.in_article or is_article, parent.in_link or "href" in values, hidden_by)
-
-
-def _is_furniture(parent: _Element, tag: str, values: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or tag in _CONTROL_TAGS:
-        return not (tag == "header" and parent.in_article)
-    if not values or tag in ("html", "body"):
-        return False
-    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-        return True
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-    return tag in _BLOCK_TAGS and bool(_FURNITURE_NAME.search(re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+def find_stretches(lines: Sequence[Line], window: int, surge: int) -> list[Stretch]:
+    """Cut the lines where the curve dives and at an article's edges. A headline alone goes with what follows it."""
+    curve = block_lengths(lines, window)
+    threshold = min(surge, max(curve, default=0))
+    stretches: list[Stretch] = []
+    for _, run in groupby(zip(curve, lines), lambda point: point[0] > 0):
+        heights, members = zip(*run)
+        surges = max(heights) >= threshold
+        for in_article, part in groupby((line for line in members if line.text), lambda line: line.in_article):
+            before = stretches[-1].lines if stretches else []
+            leads_in = len(before) == 1 and before[0].is_headline and before[0].in_article == in_article
+            stretches.append(Stretch([*(stretches.pop().lines if leads_in else []), *part], surges or in_article))
+    return stretches

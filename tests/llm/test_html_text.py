@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kerbline.llm import jobs
-from kerbline.llm.html_text import Line, block_lengths, extract_main_text, main_text
+from kerbline.llm.html_text import block_lengths, extract_main_text, main_text
+from kerbline.llm.markup import Line
 from tests.compare import values
 from tests.llm.samples import pages, prose, sample_rows, with_clashes
 
@@ -21,9 +22,13 @@ LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{MENU}</nav><article>{BODY}</article><aside>{LONG_OTHER}</aside>",
     "text beside the article": f"<p>{LONG_OTHER}</p><article>{BODY}</article><p>{OTHER}</p>",
     "header in the article": f"<article><header>{TITLE}</header>{''.join(PARAGRAPHS)}<footer>Tags</footer></article>",
-    "named boxes": f"<div id=cookieBar>{OTHER}</div><div class=post>{BODY}</div><div class='comments'>{LONG_OTHER}</div>",
+    "named boxes": f"<div id=cookieBar>{OTHER}</div><div class=post>{BODY}</div><div id=comments>{LONG_OTHER}</div>",
     "meaningless names": f"<div class=a1>{OTHER}</div><div>{MENU}</div><div class=b2>{BODY}</div><div>{OTHER}</div>",
     "no names": f"<div>{MENU}</div><div>Sign in</div><div>{BODY}</div><div>All rights reserved</div>",
+    "long reply": f"<div class=a1>{BODY}</div><div class=b2><div>{prose(200, 5)}</div><div>{OTHER}</div></div>",
+    "headline apart": f"<div>{OTHER}</div><div class=a1>{TITLE}</div><div class=b2>{''.join(PARAGRAPHS)}</div>",
+    "teaser": f"<div class=a1>{BODY}</div><div class=b2><article>{OTHER}</article></div>",
+    "misnamed wrapper": f"<div class='page sidebar-left'><div class=b2>{OTHER}</div><div>{BODY}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Weather: fine</tr></table>",
     "advert inside": f"<div>{TITLE}{PARAGRAPHS[0]}<div class=ad-slot>{OTHER}</div>{''.join(PARAGRAPHS[1:])}</div>",
     "a box per paragraph": "<article>" + "".join(f"<div><div>{block}</div></div>" for block in BLOCKS) + "</article>",
@@ -54,7 +59,7 @@ def test_a_page_without_an_article_has_no_text(page):
     assert main_text(page) == ""
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<a href='", "<!--", "<", "<script ", "</p>", '<p a="b" c=', "<p><i>"])
+@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<a href='", "<!--", "<", "<script ", "</p>", '<p a=" c=', "<p><i>"])
 def test_endless_broken_markup_takes_linear_time(unit):
     assert isinstance(main_text(unit * 50_000), str)
 
