@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import log_gamma
 from kerbline.llm.columns import WORD, count_characters, let, matches, text_or_empty
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe
@@ -156,9 +157,8 @@ def binomial_p_value(k: Column, n: Column, rate: float) -> Column:
 
     The sum runs from k downward. Forty standard deviations on, its terms no longer change a double.
     """
-    log_top_term = (
-        _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k) + k * math.log(rate) + (n - k) * math.log1p(-rate)
-    )
+    log_choices = log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
+    log_top_term = log_choices + k * math.log(rate) + (n - k) * math.log1p(-rate)
     lowest = F.greatest(k - F.ceil(40 * F.sqrt(n * rate)), F.lit(0))
     terms_per_top_term = F.aggregate(
         F.sequence(lowest, k), F.lit(0.0), lambda below, j: 1 + below * j / (n - j + 1) * ((1 - rate) / rate)
@@ -166,13 +166,6 @@ def binomial_p_value(k: Column, n: Column, rate: float) -> Column:
     return F.when(k < n * rate, F.exp(log_top_term) * terms_per_top_term).otherwise(1.0)
 
 
-def _log_factorial(n: Column) -> Column:
-    """Exact up to 20, where 64-bit factorials end, and from Stirling's series to rounding error beyond."""
-    x = n.cast("double")
-    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
-    return F.when(n <= 20, F.log(F.factorial(n.cast("int")))).otherwise(series)
-
-
 def _row_key(docs: DataFrame, stratum: str) -> Column:
     """What a verdict belongs to, so that rows which share an id, or have none, are still told apart."""
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"], docs[stratum]).alias("content"))
