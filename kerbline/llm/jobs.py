@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbline import storage
 from kerbline.llm import bpe
 from kerbline.llm.columns import text_or_empty
+from kerbline.llm.fingerprints import with_fingerprint
 from kerbline.llm.html_text import extract_main_text
 from kerbline.llm.mixing import Recipe, plan_mix
 from kerbline.llm.near_duplicates import near_duplicate_classes
@@ -97,6 +98,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's winnowed hashes with their positions."""
+    return with_fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all pages into a WARC archive, and list the records as they are read back from it."""
     archive = write_archive(read_table(spark, data_dir, "pages"), output or storage.work_folder(spark, "archive"))
