@@ -16,8 +16,8 @@ def with_layers(rows: DataFrame, first: str, second: str, points_per_range: int
     A row beats another if it is as high in both non-null measures and higher in one. The distinct points are put
     in falling order, so that a point is beaten by just those earlier ones whose second measure is as high.
     """
-    distinct = rows.groupBy(first, second).agg(F.count("*").alias("copies")).withColumn("all", F.lit(0))
-    points, count = materialise_counted(with_positions(distinct, "all", F.desc(first), F.desc(second)))
+    distinct = rows.groupBy(first, second).agg(F.count("*").alias("copies"))
+    points, count = materialise_counted(with_positions(distinct, [F.desc(first), F.desc(second)]))
     in_order = points.select("position", "copies", F.col(second).cast("double").alias("height"))
     found = _layers(in_order, count, points_per_range).join(_beaten_by(in_order, count), "position")
     judged = points.join(found, "position").select(first, second, "layer", "beaten_by")

@@ -29,14 +29,14 @@ def range_number(key: Column, starts: Sequence[Any]) -> Column:
     )
 
 
-def with_positions(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
-    """Add each row's ``position`` from 1 in its non-null group. A large group is sorted by many tasks."""
-    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+def with_positions(rows: DataFrame, order: Sequence[Column | str], *within: str) -> DataFrame:
+    """Add each row's ``position`` from 1, overall or ``within`` non-null groups. Many tasks sort a large group."""
+    ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     places = {"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
     numbered = materialise(ranged.withColumns(places))
-    runs = numbered.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max("_at").alias("last"))
-    shift = F.sum("size").over(Window.partitionBy(group).orderBy("_range")) - F.col("last")
-    shifted = numbered.join(runs.select(group, "_range", shift.alias("position")), [group, "_range"])
+    runs = numbered.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.max("_at").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("last")
+    shifted = numbered.join(runs.select(*within, "_range", shift.alias("position")), [*within, "_range"])
     return shifted.withColumn("position", F.col("position") + F.col("_at")).drop("_range", "_at")
 
 

@@ -34,11 +34,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getFileStatus(hadoop_path).isDirectory()
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, hadoop_path = _resolve(spark, path)

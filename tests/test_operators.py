@@ -104,7 +104,7 @@ def test_every_row_sees_the_next_and_the_last_sees_the_first(spark, size):
 def test_positions_run_on_from_task_to_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = with_positions(session.range(100).selectExpr("id", "id < 90 AS large"), "large", F.desc("id"))
+    numbered = with_positions(session.range(100).selectExpr("id", "id < 90 AS large"), [F.desc("id")], "large")
     assert values(numbered, "id", "position") == [(n, 90 - n if n < 90 else 100 - n) for n in range(100)]
 
 
