@@ -12,13 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import total
 from kerbline.llm.columns import WORD, count_characters, text_or_empty, uniform
 from kerbline.operators.execution import materialise
 from kerbline.operators.joins import join_null_safe
+from kerbline.operators.ranges import with_positions
 
 # Cells per unit of log key, coarse to fine. The fullest fine cell holds six millionths of its source.
 _CELLS_PER_UNIT = (1 << 6, 1 << 16)
 _LEAST_QUALITY = 0.05
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -60,27 +63,27 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``target`` to one row per ``source`` with its ``source_size``.
 
-    Targets rise in proportion to weight until they reach their caps. Supposing that just the sources before a
-    given one are capped gives too low a rate for any but the right one, so the greatest such rate holds.
+    A target is the source's weight times a common rate, up to its cap. The rate rises, one aggregate at a time,
+    until the sources below their caps make up for the others.
     """
-    if isinstance(recipe.weights, Mapping):
-        named = {source: float(weight) for source, weight in recipe.weights.items() if source is not None}
-        table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
-        weight = F.when(F.isnull("source"), recipe.weights.get(None)).otherwise(F.try_element_at(table, "source"))
-    else:
-        number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        weight = F.get(F.lit([float(weight) for weight in recipe.weights]), number % len(recipe.weights))
-    weighted = sources.withColumn("weight", F.when(weight > 0, weight))
-
-    cap = F.col("source_size") * float(recipe.max_epochs)
-    by_saturation = Window.orderBy(F.asc_nulls_last(cap / F.col("weight")), "source")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    everything, before = by_saturation.rowsBetween(first, last), by_saturation.rowsBetween(first, -1)
-    left = F.sum("source_size").over(everything) * float(recipe.budget) - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    sharing = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    rated = weighted.withColumn("rate", F.when(F.col("weight").isNotNull(), F.try_divide(left, sharing)))
-    share = F.coalesce(F.col("weight") * F.max("rate").over(Window.partitionBy()), F.lit(0.0))
-    return rated.withColumn("target", F.least(cap, share)).drop("weight", "rate")
+    weighted = materialise(_with_weight(sources, recipe.weights))
+    cap, rate = F.col("source_size") * float(recipe.max_epochs), 0.0
+    while True:
+        is_capped = cap <= F.col("weight") * rate
+        left = F.sum("source_size") * float(recipe.budget) - total(F.when(is_capped, cap))
+        needed = weighted.agg(F.try_divide(left, F.sum(F.when(~is_capped, F.col("weight"))))).first()[0]
+        if needed is None or needed <= rate * (1 + _ROUNDING):
+            return weighted.withColumn("target", F.least(cap, F.col("weight") * rate)).drop("weight")
+        rate = needed
+
+
+def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    if isinstance(weights, Mapping):
+        named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    numbered = with_positions(sources, [F.asc_nulls_last("source")])
+    weight = F.get(F.lit(list(map(float, weights))), ((F.col("position") - 1) % len(weights)).cast("int"))
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
 
 def _turn(recipe: Recipe) -> Column:
