@@ -1,8 +1,9 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, mixing and tokenising.
 
 Operators take a DataFrame of documents (``doc_id``, ``text``, ...) or pages (``page_id``, ``url``, ``html``).
-Unless an operator says otherwise, a null text counts as empty, repeated rows are treated alike, an empty table
-gives an empty result, other columns pass through, and a column that has the name of a result is replaced.
+Unless an operator says otherwise, a null text counts as empty, bytes that are not UTF-8 count as U+FFFD, a text of
+any length is read whole, repeated rows are treated alike, an empty table gives an empty result, other columns
+pass through, and a column that has the name of a result is replaced.
 
 Nothing else in the library imports this package.
 """

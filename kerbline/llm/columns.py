@@ -12,7 +12,8 @@ _SCAN_BLOCK = 256
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name), F.lit(""))
+    """The column with null as empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
 def matches(text: Column, pattern: str) -> Column:

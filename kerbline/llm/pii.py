@@ -88,7 +88,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
         return let(covered, lambda ends: rewrite(content, spans, ends))
 
     # Cutting bytes takes no scan from the start of the text, as cutting code points would.
-    content, spans = F.col("text").cast("binary"), F.sort_array(F.transform(_accept(model), place))
+    content, spans = text_or_empty().cast("binary"), F.sort_array(F.transform(_accept(model), place))
     masked = F.zip_with(F.array(content), F.array(spans), mask_all)[0]
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 

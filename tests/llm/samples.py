@@ -17,15 +17,15 @@ ODD_TEXTS = [
     "one",
     "it's we'll they'VE 'r ''s !'re  two  spaces \n\n\n end ",
     "a<|endoftext|>b \n <|endoftext|><|endoftext|> <|endoftext",
-    "Größe naïve 漢字かな \U0001f600\U0001f3f3️‍ \U0001d400\U0001d401c ՘x \xa0  \x1c\x00 ٣٤²",
-    "﻿marked",
+    "Größe naïve 漢字かな \U0001f600\U0001f3f3\ufe0f\u200d \U0001d400\U0001d401c \u0558x \xa0\u2003 \x1c\x00 ٣٤²",
+    "\ufeffmarked",
     "a" * 5001,
     "-" * 3000 + " " * 700 + "1234567890" * 120,
     "long line of words. " * 3000,
 ]
 
 _FRAGMENTS = [
-    *("a", "the", "s", "r", "e", "l", "v", "é", "\U0001d400", "՘", "1", "23", "'", "!", "-", "\U0001f600"),
+    *("a", "the", "s", "r", "e", "l", "v", "é", "\U0001d400", "\u0558", "1", "23", "'", "!", "-", "\U0001f600"),
     *(" ", "  ", "\n", "\t", "\xa0", "\x1c", "<", "<|end", "oftext|>", "<|endoftext|>"),
 ]
 tricky_texts = st.lists(st.sampled_from(_FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)

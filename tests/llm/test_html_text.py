@@ -22,7 +22,7 @@ LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{MENU}</nav><article>{BODY}</article><aside>{LONG_OTHER}</aside>",
     "text beside the article": f"<p>{LONG_OTHER}</p><article>{BODY}</article><p>{OTHER}</p>",
     "header in the article": f"<article><header>{TITLE}</header>{''.join(PARAGRAPHS)}<footer>Tags</footer></article>",
-    "named boxes": f"<div id=cookieBar>{OTHER}</div><div class=post>{BODY}</div><div id=comments>{LONG_OTHER}</div>",
+    "named boxes": f"<div id=cookieBar>{OTHER}</div><div class=post>{BODY}</div><div id=comments>{LONG_OTHER}",
     "meaningless names": f"<div class=a1>{OTHER}</div><div>{MENU}</div><div class=b2>{BODY}</div><div>{OTHER}</div>",
     "no names": f"<div>{MENU}</div><div>Sign in</div><div>{BODY}</div><div>All rights reserved</div>",
     "long reply": f"<div class=a1>{BODY}</div><div class=b2><div>{prose(200, 5)}</div><div>{OTHER}</div></div>",
@@ -34,7 +34,7 @@ LAYOUTS = {
     "a box per paragraph": "<article>" + "".join(f"<div><div>{block}</div></div>" for block in BLOCKS) + "</article>",
     "breaks": f"<div>{MENU}</div><div>{'<br> <br>'.join(BLOCKS)}</div>",
     "unclosed": f"<BODY class=sidebar><p class=notice>{OTHER}<DIV>" + "".join(f"<P><b>{block}" for block in BLOCKS),
-    "form around the page": f"<form><label>Search</label><input><div class=has-sidebar><main>{BODY}</main></div></form>",
+    "form around all": f"<form><label>Search</label><input><div class=has-sidebar><main>{BODY}</main></div></form>",
     "scripts": f"<title>T</title><script>a='</p><!--'</script><!-- <p>{OTHER} --><style>p{{}}</style>{BODY}<script>x",
     "hidden": f"<div style='display: none'>{LONG_OTHER}</div><div>{BODY}<button>Like</button></div>",
 }
@@ -73,7 +73,7 @@ def test_odd_rows_keep_their_place(spark):
     huge_reference = "&#" + "9" * 5000 + ";"
     rows = [(None, None, None), (1, "u", "plain"), (1, "u", "plain"), (2, None, f"<p>{OTHER}" * 5000)]
     rows = with_clashes(pages(spark, [*rows, (3, "u", huge_reference)]), "text")
-    expected = [(None, ""), (1, "plain"), (1, "plain"), (2, "\n\n".join([OTHER] * 5000)), (3, "�")]
+    expected = [(None, ""), (1, "plain"), (1, "plain"), (2, "\n\n".join([OTHER] * 5000)), (3, "\ufffd")]
     assert values(extract_main_text(rows), "page_id", "text") == expected
     assert extract_main_text(rows.limit(0)).collect() == []
 

@@ -34,7 +34,7 @@ def cycled(sources):
 
 @pytest.mark.parametrize("budget", [0.3, 1.5, 1.99, 5])
 def test_what_capped_sources_cannot_give_is_reshared(spark, budget):
-    sizes = {"b": 10, "B": 5000, "é": 700, "\U0001f600": 0, "￮": 90, None: 300, "": 300}
+    sizes = {"b": 10, "B": 5000, "é": 700, "\U0001f600": 0, "\uffee": 90, None: 300, "": 300}
     sources = local_frame(spark, list(sizes.items()), "source string, source_size long")
     found = by_key(source_targets(sources, Recipe((3, 1, 2), budget)), "source", "target")
     assert found == pytest.approx(targets_by_resharing(sizes, cycled(sizes), budget, 2))

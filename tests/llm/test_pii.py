@@ -62,7 +62,8 @@ def certain_spans(text):
 
 def test_certain_spans_are_those_of_a_plain_search(spark, medium_dir, tmp_path):
     chance = random.Random(1)
-    parts = [*"a.@+- ()\n1é\U0001f600", "0", "25", "256", "000", "x@y.z", "1.2", ".0.", "4111111111111111", "+1 555 0100"]
+    parts = [*"a.@+- ()\n1é\U0001f600", "0", "25", "256", "000", "x@y.z", "1.2", ".0."]
+    parts += ["4111111111111111", "+1 555 0100"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "7 " * 40_000, "a@b" + ".c" * 40_000, "é 10.0.0.1 " * 700, "1.2.3.00000000000255"]
     texts += [row["text"] for row in sample_rows(medium_dir)]

@@ -41,8 +41,8 @@ def test_signals_of_odd_texts_match_their_sql_and_a_count_by_hand(spark, tmp_pat
 
 def test_p_values_are_exact(spark):
     cases = [(0, 0), (0, 1), (0, 59), (3, 100), (5, 100), (20, 700), (21, 700), (130, 3000)]
-    found = values(local_frame(spark, cases, "k long, n long"), "k", "n", binomial_p_value(F.col("k"), F.col("n"), 0.05))
-    for k, n, p_value in found:
+    rows = local_frame(spark, cases, "k long, n long")
+    for k, n, p_value in values(rows, "k", "n", binomial_p_value(rows.k, rows.n, 0.05)):
         exact = Fraction(sum(math.comb(n, j) * 19 ** (n - j) for j in range(k + 1)), 20**n)
         assert p_value == (pytest.approx(float(exact), rel=1e-9) if k < n / 20 else 1.0)
 

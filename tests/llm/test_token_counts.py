@@ -54,5 +54,6 @@ def test_odd_rows_are_counted(spark, library_ids):
 
 
 def test_the_job_flags_long_documents(spark, small_dir, library_ids):
-    sizes = [(row["doc_id"], len(row["text"].encode()), len(library_ids(row["text"]))) for row in sample_rows(small_dir)]
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(small_dir)}
+    sizes = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in texts.items()]
     assert values(jobs.token_counts(spark, small_dir)) == sorted((*row, row[2] > 1024) for row in sizes)

@@ -46,8 +46,8 @@ def archive(spark, root):
 def test_large_copies_revisit_the_page_with_the_greatest_id(archive):
     records = archive.records()
     assert records.count() == len(ROWS)
-    revisits = records.where("record_type = 'revisit'")
-    assert values(revisits, "page_id", "refers_to", "payload_bytes", "payload") == [(1, 9, 1000, None), (4, 9, 1000, None)]
+    revisits = records.where("record_type = 'revisit'").select("page_id", "refers_to", "payload_bytes", "payload")
+    assert values(revisits) == [(1, 9, 1000, None), (4, 9, 1000, None)]
     assert by_key(records, "page_id", "url")[6] == "https://a.example/%C3%A4%20b%0D%0AWARC-Type:%20x"
 
 
