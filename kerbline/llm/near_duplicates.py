@@ -67,8 +67,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each class, that with the least ``doc_id``, and all rows without an id."""
     firsts = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = join_lookup(rows, firsts, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
+    return _one_row_of_each(rows, firsts, "doc_id").union(rows.where(F.isnull("doc_id"))).select("row.*")
+
+
+def _one_row_of_each(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ids grow with the corpus, so they are never broadcast. One shuffle serves to pick rows and drop repeats."""
+    return rows.join(ids.hint("merge"), key, "left_semi").dropDuplicates([key])
 
 
 def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -76,12 +80,13 @@ def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = materialise(join_lookup(banded, buckets.where("size > 1"), ["bucket"], "inner").where("node != pivot"))
     involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    texts = materialise(join_lookup(texts, involved, ["node"], "left_semi").dropDuplicates(["node"]))
+    texts = materialise(_one_row_of_each(texts, involved, "node"))
     classes = _classes(_verify(members, texts, similarity))
 
     members, unsettled = _unsettled(members.select("bucket", "node"), classes)
     if unsettled:
-        suspects = texts.join(members.select("node", "class_id").distinct(), "node")
+        suspects = materialise(texts.join(members.select("node", "class_id").distinct(), "node"))
+        texts = suspects.drop("class_id")
         members, unsettled = _unsettled(_by_rarest_shingles(suspects, similarity), classes)
     pivots = _PIVOT_GROWTH
     while unsettled:

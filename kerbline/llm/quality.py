@@ -86,7 +86,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
 def keep_good_documents(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, as they were."""
     rejected = materialise(judge_quality(docs, labels, policy).where("NOT kept").select("row_key"))
-    return docs.join(rejected, _row_key(docs, policy.stratum) == rejected["row_key"], "left_anti")
+    # The rejects grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    return docs.join(rejected.hint("shuffle_hash"), _row_key(docs, policy.stratum) == rejected["row_key"], "left_anti")
 
 
 def measure_quality(docs: DataFrame, stratum: str) -> DataFrame:
