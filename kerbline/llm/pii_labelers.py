@@ -35,6 +35,7 @@ _GIVEN_NAMES = (
 _NOT_PERSONS = f"{_STREET_TYPES}|Bank|City|College|Company|Foundation|Hospital|Inc|Licen[cs]e|Ltd|School|University"
 # Words that announce a number or name which is not personal.
 _COUNTER_CUES = "build|checksum|commit|doi|invoice|isbn|md5|order|release|section|serial|sha[0-9]*|sku|version"
+_CARD_CUES = "amex|card|carte|karte|kreditkarte|mastercard|tarjeta|visa"
 _PHONE_CUES = "call|cell|fax|mobile?|phone|tel|telefon|teléfono|téléphone"
 
 
@@ -102,6 +103,10 @@ def _passes_mod_97(value: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97) == 1
 
 
+def _has_card_issuer(value: Column) -> Column:
+    return value.rlike(f"^(?:{_CARD_ISSUERS})")
+
+
 def _is_ip_address(value: Column) -> Column:
     return value.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:\.|$)){4}$")
 
@@ -129,10 +134,10 @@ DETECTORS = (
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
         hint="[0-9]",
-        cues="amex|card|carte|karte|kreditkarte|mastercard|tarjeta|visa",
+        cues=_CARD_CUES,
         shape=_says(r"^[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})$", r"\b[0-9]{1,2}\b"),
         checksum=_passes_luhn,
-        gazetteer=lambda value: value.rlike(f"^(?:{_CARD_ISSUERS})"),
+        gazetteer=_has_card_issuer,
         plausible=_has_digits(13, 19),
         certain=lambda value: _has_digits(16, 19)(value) & _passes_luhn(value),
     ),
@@ -146,6 +151,22 @@ DETECTORS = (
         plausible=_has_digits(7, 17),
         certain=_has_digits(8, 15),
     ),
+    # The two patterns above run on into a neighbouring number and then fail. These two find what that hides.
+    Detector(
+        "card",
+        r"(?<=[0-9] )[0-9]{16}(?![0-9])|(?<![0-9])[0-9]{16}(?= [0-9])",
+        hint="[0-9]",
+        cues=_CARD_CUES,
+        checksum=_passes_luhn,
+        gazetteer=_has_card_issuer,
+    ),
+    Detector(
+        "phone",
+        r"\+[0-9]{1,3} \(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?= (?:[ ().-]*+[0-9]){5})",
+        hint="[0-9]",
+        cues=_PHONE_CUES,
+        gazetteer=_says(rf"^\+(?:{_CALLING_CODES})"),
+    ),
     Detector(
         "phone",
         r"(?<![\w+.-])(?<![0-9)] )(?:\([0-9]{2,4}\) ?|(?:[0-9]{3}|0[0-9]{1,4})[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"

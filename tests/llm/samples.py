@@ -17,7 +17,8 @@ ODD_TEXTS = [
     "one",
     "it's we'll they'VE 'r ''s !'re  two  spaces \n\n\n end ",
     "a<|endoftext|>b \n <|endoftext|><|endoftext|> <|endoftext",
-    "Größe naïve 漢字かな \U0001f600\U0001f3f3\ufe0f\u200d \U0001d400\U0001d401c \u0558x \xa0\u2003 \x1c\x00 ٣٤²",
+    "Größe naïve 漢字かな \U0001f600\U0001f3f3\ufe0f\u200d "
+    "\U0001d400\U0001d401c \u0558x \xa0\u2003 \x1c\x00 ٣٤²",
     "\ufeffmarked",
     "a" * 5001,
     "-" * 3000 + " " * 700 + "1234567890" * 120,

@@ -36,6 +36,8 @@ CERTAIN = {
 MASKED = {
     "Größe \U0001f600 ann@mail.example.com, 203.0.113.7.": "Größe \U0001f600 [EMAIL], [IP].",
     "4111 1111 1111 1111 or +1 (202) 555-0143": "[CARD] or [PHONE]",
+    "+1 (202) 555-0143 203.0.113.7": "[PHONE] [IP]",
+    "9999999999999999 4111111111111111 4111111111111112": "9999999999999999 [CARD] 4111111111111112",
     "+12025550143@sms.example.com é": "[PHONE] é",
     "a@b.example+12025550143": "[EMAIL][PHONE]",
     "Call (202) 555-0188 or write to bob [at] example [dot] org": "Call [PHONE] or write to [EMAIL]",
