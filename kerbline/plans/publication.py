@@ -12,7 +12,7 @@ from kerbline.publishing import dashboard, exports
 from kerbline.refresh import Refresh
 from kerbline.schemas import FSI
 from kerbline.sources.tables import read_source
-from kerbline.warehouse.build import count_by_year_and_location, derive_warehouse
+from kerbline.warehouse.build import by_year_and_location, derive_warehouse
 
 
 @no_rows_if_rejected(
@@ -32,7 +32,7 @@ def bi_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Export the star schema as ten CSV tables, and return control totals read back from the files."""
-    places = count_by_year_and_location(read_source(spark, data_dir, "crash_locations"))
+    places = by_year_and_location(read_source(spark, data_dir, "crash_locations"))
     warehouse = derive_warehouse(inputs.warehouse_sources(spark, data_dir, settings), settings, places)
     root = inputs.output_folder(spark, output, "exports")
     return exports.control_totals(exports.export_star_schema(warehouse, root))

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import burden
 from kerbline.config import DEFAULTS, Settings
-from kerbline.functions.numbers import total
 from kerbline.operators import profiling
 from kerbline.operators.checks import Check
-from kerbline.operators.execution import map_concurrently, materialise
+from kerbline.operators.execution import map_concurrently, materialise, run_concurrently
 from kerbline.operators.reshaping import union_named
 from kerbline.plans import inputs
 from kerbline.quality import faults, profile, reconciliation
-from kerbline.quality.validation import validate_warehouse
+from kerbline.quality.validation import checked_measures, validate_warehouse
 from kerbline.schemas import RELEASE_SCHEMAS
 from kerbline.sources.tables import read_source
-from kerbline.warehouse.build import count_by_year_and_location, derive_warehouse
+from kerbline.warehouse.build import by_year_and_location, derive_warehouse
 from kerbline.warehouse.dimensions import dim_location
 from kerbline.warehouse.facts import fact_crash, star_join
 
@@ -66,12 +65,15 @@ def warehouse_validate(
     expected_rows: int | None = None,
 ) -> DataFrame:
     """Check the warehouse that the sources give and write the report. ``overall_passed`` is the verdict."""
-    places = count_by_year_and_location(read_source(spark, data_dir, "crash_locations"))
-    if expected_rows is None:
-        expected_rows = places.agg(total("count")).first()[0]
-    warehouse = derive_warehouse(inputs.warehouse_sources(spark, data_dir, settings), settings, places)
-    folder = inputs.output_folder(spark, output, "reports")
-    return validate_warehouse(warehouse, expected_rows, folder, settings, extra_checks).outcomes()
+    raw = read_source(spark, data_dir, "crash_locations")
+    cells, sources, source_rows = run_concurrently(
+        spark,
+        lambda: by_year_and_location(raw, *checked_measures(settings)),
+        lambda: inputs.warehouse_sources(spark, data_dir, settings),
+        lambda: raw.count() if expected_rows is None else expected_rows,
+    )
+    warehouse, folder = derive_warehouse(sources, settings, cells), inputs.output_folder(spark, output, "reports")
+    return validate_warehouse(warehouse, source_rows, folder, settings, extra_checks, cells).outcomes()
 
 
 def grain_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

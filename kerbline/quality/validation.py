@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import storage
@@ -16,6 +16,7 @@ from kerbline.analytics.views import register_views
 from kerbline.config import DEFAULTS, Settings
 from kerbline.errors import RejectedDataError
 from kerbline.functions import rules
+from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.numbers import sums, total
 from kerbline.operators import checks
 from kerbline.operators.checks import Check, Expectation
@@ -60,17 +61,14 @@ class QualityReport:
         return report.withColumnRenamed("passed", "overall_passed").select(F.inline("checks"), "overall_passed")
 
 
-def _summarise_fact(fact: DataFrame, settings: Settings) -> DataFrame:
-    """Crashes, FSI and faults per year and location: all that the checks need of the fact, but for its key."""
-    return materialise(
-        fact.groupBy("year_key", "location_key").agg(
-            crash_count(),
-            *sums(FSI),
-            F.count_if(rules.stray_coordinates(settings.bounds)).alias("stray_coordinates"),
-            F.count_if(rules.negative_counts()).alias("negative_counts"),
-            F.count_if(rules.wrong_total()).alias("wrong_totals"),
-        )
-    )
+def checked_measures(settings: Settings) -> list[Column]:
+    """With the crash count, these sums per year and location are all that the checks need of the fact but its key."""
+    return [
+        F.sum(fatal_and_serious()).alias(FSI),
+        F.count_if(rules.stray_coordinates(settings.bounds)).alias("stray_coordinates"),
+        F.count_if(rules.negative_counts()).alias("negative_counts"),
+        F.count_if(rules.wrong_total()).alias("wrong_totals"),
+    ]
 
 
 def persistence_is_possible(area_years: DataFrame, settings: Settings = DEFAULTS) -> Expectation:
@@ -79,11 +77,12 @@ def persistence_is_possible(area_years: DataFrame, settings: Settings = DEFAULTS
     return checks.no_rows_where(priority.persistence(area_years, settings), counted_years > len(settings.period.years))
 
 
-def standard_checks(warehouse: Warehouse, source_rows: int, settings: Settings = DEFAULTS) -> list[Check]:
-    """The eleven checks of a warehouse. Together they scan the crash fact twice."""
+def standard_checks(
+    warehouse: Warehouse, cells: DataFrame, source_rows: int, settings: Settings = DEFAULTS
+) -> list[Check]:
+    """The eleven checks of a warehouse. Only one reads the crash fact; the others use its ``checked_measures``."""
     fact, years, locations = warehouse["fact_crash"], warehouse["dim_year"], warehouse["dim_location"]
-    cells = _summarise_fact(fact, settings)
-    ranked = placed(in_complete_years(star_join(cells, locations), settings))
+    ranked = placed(in_complete_years(star_join(cells.select("year_key", "location_key", FSI), locations), settings))
     release = settings.release_years
     last_flag = F.max(F.when(F.col("year_key") == release.last, F.col("is_complete_year")))
     latest_population = warehouse["fact_lga_population"].where(F.col("population_year") == settings.period.last)
@@ -152,15 +151,20 @@ def validate_warehouse(
     report_folder: str,
     settings: Settings = DEFAULTS,
     extra_checks: Iterable[Check] = (),
+    cells: DataFrame | None = None,
 ) -> QualityReport:
     """Register the views, run all checks without stopping at a failure, and write the report.
 
-    Call ``require_pass`` on the result to stop a run whose warehouse must not be published.
+    Call ``require_pass`` on the result to stop a run whose warehouse must not be published. A caller that has
+    the ``checked_measures`` per year and location can pass them as ``cells`` to save a scan.
     """
+    if cells is None:
+        by_cell = warehouse["fact_crash"].groupBy("year_key", "location_key")
+        cells = materialise(by_cell.agg(crash_count(), *checked_measures(settings)))
     _, outcomes = run_concurrently(
         warehouse.spark,
         lambda: register_views(warehouse, settings),
-        lambda: checks.evaluate([*standard_checks(warehouse, source_rows, settings), *extra_checks]),
+        lambda: checks.evaluate([*standard_checks(warehouse, cells, source_rows, settings), *extra_checks]),
     )
     report = QualityReport(warehouse.spark, report_folder)
     document = {

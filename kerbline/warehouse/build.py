@@ -10,7 +10,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from kerbline.operators.joins import repeated_keys
 from kerbline.operators.reshaping import union_named
 from kerbline.schemas import CRASH_REF, LOCATION_COLUMNS, MATCH_NAME, RELEASE_SCHEMAS
 from kerbline.sources.stored import CURRENT, VersionedFolder, read_parquet, write_parquet
-from kerbline.warehouse.dimensions import bridge_lga_name, dim_location, dim_year
+from kerbline.warehouse.dimensions import bridge_lga_name, dim_location, dim_year, location_key
 from kerbline.warehouse.facts import TALLY_FACTS, crash_records, fact_crash, fact_population, star_join
 
 CORE_SOURCES = ("crash_locations", "lga_population")
@@ -113,10 +113,14 @@ def _tally_facts(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {fact: clean_values(sources[name]) for name, fact in TALLY_FACTS.items() if name in sources}
 
 
-def count_by_year_and_location(raw: DataFrame) -> DataFrame:
-    """The ``count`` of source rows per year and location, from one scan. All dimensions follow from it."""
-    places = clean_values(raw.select(F.col("crash_year").alias("year_key"), *LOCATION_COLUMNS))
-    return materialise(places.groupBy(*places.columns).count())
+def by_year_and_location(raw: DataFrame, *measures: Column) -> DataFrame:
+    """One scan of the source that all dimensions follow from, with ``crash_count`` and other additive measures.
+
+    Labels are cleaned after the crashes are reduced, so a year and location has a row for each of its spellings.
+    """
+    spellings = raw.groupBy(F.col("crash_year").alias("year_key"), *LOCATION_COLUMNS)
+    places = clean_values(spellings.agg(F.count("*").alias("crash_count"), *measures))
+    return materialise(places).withColumn("location_key", location_key())
 
 
 def derive_warehouse(
@@ -124,7 +128,7 @@ def derive_warehouse(
 ) -> Warehouse:
     """The warehouse as lazy queries over the raw sources, for a single use that is not worth a build.
 
-    A use that needs several dimensions should pass ``count_by_year_and_location`` as ``places``.
+    A use that needs several dimensions should pass ``by_year_and_location`` as ``places``.
     """
     require_sources(sources, CORE_SOURCES)
     crashes = crash_records(sources["crash_locations"], settings.weights)

@@ -91,10 +91,10 @@ def test_the_history_gives_the_table_of_any_moment(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory):
-    """Retrieval 'first' adds and renames a column of one tally. In 'second' the crash files have lost one."""
+    """Retrieval 'first' adds and renames columns of one tally. In 'second' the crash files have lost one."""
     tables = builders.download_tables(builders.sound_tables())
     texts = {
-        builders.url("vehicle_types"): "Crash Year,Lorry,Involving Truck,Note\ntbc,Yes,No, new \n",
+        builders.url("vehicle_types"): "Crash Year,Lorry,Involving Truck,Content,\ntbc,Yes,No, new \n",
         builders.url("crash_locations", "v2"): builders.csv_text(CRASH_SCHEMA.names[:-1], [crash()]),
     }
     tables["source_files"] += [{"file_id": -n, "url": url, "content": texts[url]} for n, url in enumerate(texts)]
@@ -107,7 +107,7 @@ def deliveries(tmp_path_factory):
 def test_the_profile_shows_added_and_dropped_columns_and_takes_no_junk_for_null(spark, deliveries, tmp_path):
     columns = ingestion.delivered_file_profile(spark, deliveries, str(tmp_path))
     nulls = by_key(columns.where("logical_name = 'vehicle_types'"), "column_name", "null_count")
-    assert (nulls["crash_year"], nulls["note"]) == (0, 1)
+    assert (nulls["crash_year"], nulls["content"]) == (0, 1)
     assert values(columns.where("column_name = 'count_unit_other'"), "retrieval_id") == [("first",)]
     assert json.loads((tmp_path / "reports/second/source_profile.json").read_text())["retrieval_id"] == "second"
 
@@ -116,11 +116,12 @@ def test_a_load_maps_headers_keeps_extras_and_refuses_a_lost_crash_column(spark,
     settings = DEFAULTS.updated({"header_map": {"lorry": "involving_truck"}})
     report = ingestion.delivered_columns_load(spark, deliveries, settings, str(tmp_path))
     assert values(report.where("status != 'declared'")) == [
-        ("first", "vehicle_types", "note", "extra", 2, 1, None),
+        ("first", "vehicle_types", "", "extra", 2, 0, None),
+        ("first", "vehicle_types", "content", "extra", 2, 1, None),
         ("second", "crash_locations", "count_unit_other", "lacking", None, None, None),
     ]
     stored = spark.read.parquet(f"{VersionedFolder(spark, str(tmp_path / 'tables/first')).current()}/vehicle_types")
-    assert values(stored, "crash_year", "involving_truck", "note") == [(None, "Yes", "new"), (2022, None, None)]
+    assert values(stored, "crash_year", "involving_truck", "content") == [(None, "Yes", "new"), (2022, None, None)]
     assert not Path(tmp_path, "tables/second").exists()
 
 
