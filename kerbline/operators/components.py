@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.execution import materialise, materialise_counted, self_contained
+from kerbline.operators.joins import join_salted
 
 _ENDS = ("src", "dst")
 
@@ -33,31 +34,35 @@ def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> Dat
         passes.append(materialise(_pick_leaders(dealt, seed=len(passes))))
         edges, remaining = materialise_counted(_contract(edges, passes[-1]))
 
-    labels = (passes.pop() if passes else edges).toDF("node", "component")
+    labels = (passes.pop().drop("degree") if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         labels = materialise(_follow(leaders, labels))
     return labels
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash that the edges of any one partition connect it with."""
+    """For each node its ``degree``, and the one with the least hash that any one partition connects it with."""
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in _ENDS})
-    offers = hashed.mapInArrow(self_contained(_label_partition), edges.toDF("node", "leader").schema)
+    layout = edges.toDF("node", "leader").schema.add("degree", "long")
+    offers = hashed.mapInArrow(self_contained(_label_partition), layout)
     best = F.min(F.struct(F.xxhash64("leader", F.lit(seed)), "leader"))
-    return offers.groupBy("node").agg(best["leader"].alias("leader"))
+    return offers.groupBy("node").agg(best["leader"].alias("leader"), F.sum("degree").alias("degree"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges between different leaders."""
+    """The distinct edges between different leaders. The edges of a hub are spread over tasks."""
+    edges = edges.withColumn("edge", F.hash(*_ENDS))
     for end in _ENDS:
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+        of_end = leaders.withColumnsRenamed({"node": end, "degree": "row_count"})
+        led = join_salted(edges, of_end.select(end, "leader"), end, salt="edge", sizes=of_end)
+        edges = led.drop(end).withColumnRenamed("leader", end)
     ordered = edges.select(F.least(*_ENDS).alias("src"), F.greatest(*_ENDS).alias("dst"))
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
 def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each node its leader's component. A leader without edges of its own is a component by itself."""
-    joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+    joined = join_salted(leaders, labels.withColumnRenamed("node", "leader"), "leader", salt="node", how="left")
     return joined.select("node", F.coalesce("component", "leader").alias("component"))
 
 
@@ -72,10 +77,11 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     hashes[ends] = np.concatenate([batch[f"{end}_hash"] for end in _ENDS for batch in batches])
     by_hash = np.argsort(hashes)
     ends = np.argsort(by_hash)[ends].reshape(2, -1).T
+    degrees = np.bincount(ends.ravel())
 
     root = np.arange(len(nodes))
     while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
         np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pa.record_batch({"node": nodes.take(by_hash), "leader": nodes.take(by_hash[root])})
+    yield pa.record_batch({"node": nodes.take(by_hash), "leader": nodes.take(by_hash[root]), "degree": degrees})

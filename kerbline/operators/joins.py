@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
-from kerbline.operators.execution import materialise
+from kerbline.operators.execution import materialise, shuffle_partitions
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +30,39 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(materialise(lookup), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join, null equal to null, that deals the rows of a hot key over lanes by their ``salt``.
+
+    A key gets a lane for each partition's worth of rows, and its lookup rows are copied to each lane. Unlike adaptive
+    execution, this also splits keys whose rows are few in bytes but costly once joined. ``sizes`` gives each key's
+    ``row_count`` where that is known already. The inputs are read more than once, so they should be stored tables.
+    """
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    hot = F.broadcast(_hot_keys(sizes, key))
+    further_lanes = F.explode(F.sequence(F.lit(1), F.col("_lanes") - 1))
+    copies = materialise(join_null_safe(lookup, hot, [key]).withColumn("_lane", further_lanes).drop("_lanes"))
+    lane = F.coalesce(F.pmod(F.xxhash64(salt), "_lanes"), F.lit(0))
+    in_lanes = join_null_safe(rows, hot, [key], "left").withColumn("_lane", lane).drop("_lanes")
+    in_every_lane = lookup.withColumn("_lane", F.lit(0)).unionByName(copies)
+    return join_null_safe(in_lanes, in_every_lane, [key, "_lane"], how).drop("_lane")
+
+
+def join_group_summary(rows: DataFrame, summary: DataFrame, key: str, salt: str) -> DataFrame:
+    """Give rows their group's row of a ``summary`` that holds its ``row_count``. Groups without one are left out."""
+    summary = materialise(summary)
+    return join_salted(rows, summary, key, salt, sizes=summary)
+
+
+def _hot_keys(sizes: DataFrame, key: str) -> DataFrame:
+    """The keys that need several ``_lanes``. Each has more than a partition's share, so partitions outnumber them."""
+    total = sizes.agg(F.sum("row_count")).first()[0] or 1
+    share = math.ceil(total / shuffle_partitions(sizes.sparkSession))
+    return sizes.where(F.col("row_count") > share).select(key, F.ceil(F.col("row_count") / share).alias("_lanes"))
+
+
 def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or anti join in which rows with a null key, which match nothing, do not all meet in one task."""
     in_lanes = rows.withColumn("_lane", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))

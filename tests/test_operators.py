@@ -12,13 +12,34 @@ from kerbline.operators import checks, profiling
 from kerbline.operators.components import connected_components
 from kerbline.operators.execution import collect_summary, local_frame, run_concurrently
 from kerbline.operators.frontier import with_layers
-from kerbline.operators.joins import join_null_safe, key_versions, repeated_keys
+from kerbline.operators.joins import join_null_safe, join_salted, key_versions, repeated_keys
 from kerbline.operators.ranges import range_number, with_next_row, with_positions
 from kerbline.operators.ranking import top_k, top_k_per_group, with_ranks
 from kerbline.operators.sampling import sample_per_group
 from tests.compare import values
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    keys = ["hot"] * 50 + [None] * 40 + ["unmatched"] * 40 + ["a", "b", "b"]
+    rows = local_frame(spark, list(enumerate(keys)) * 2, "id long, key string")
+    lookup = local_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("b", 4), ("c", 5)], "key string, value long")
+    assert values(join_salted(rows, lookup, "key", "id", how)) == values(join_null_safe(rows, lookup, ["key"], how))
+    assert join_salted(rows.limit(0), lookup, "key", "id", how).collect() == []
+
+
+def test_a_salted_join_spreads_a_hot_key_without_help_from_spark(spark):
+    session = spark.newSession()
+    settings = {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 32}
+    for setting, value in settings.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    rows = session.range(6000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    joined = join_salted(rows, session.range(6000).toDF("key"), "key", salt="id")
+    loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert loads.total() == 6000
+    assert max(loads.values()) < 600
+
+
 def test_histogram_ranks_equal_counting_the_higher_rows(spark):
     chance = random.Random(1)
     rows = [(number, chance.choice(["a", "a", "b", None]), chance.randrange(-2, 9)) for number in range(300)]
