@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import total
 from kerbline.llm.columns import WORD, count_characters, text_or_empty, uniform
 from kerbline.operators.execution import materialise
-from kerbline.operators.joins import join_null_safe
+from kerbline.operators.joins import join_null_safe, join_salted
 from kerbline.operators.ranges import with_positions
 
 # Cells per unit of log key, coarse to fine. The fullest fine cell holds six millionths of its source.
@@ -49,14 +49,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     the same id and quality are taken together. The result depends on the seed but not on the partitioning.
     """
     measured = _measure(docs, recipe)
-    planned = join_null_safe(measured, _plan_sources(measured, recipe), ["source"])
+    planned = _with_plan(measured, _plan_sources(measured, recipe))
     return planned.select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row as many times as ``plan_mix`` takes it."""
     rows = docs.select(F.struct("*").alias("row"), "source", _turn(recipe).alias("turn"))
-    planned = join_null_safe(rows, _plan_sources(_measure(docs, recipe), recipe), ["source"])
+    planned = _with_plan(rows, _plan_sources(_measure(docs, recipe), recipe))
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
@@ -95,6 +95,11 @@ def _turn(recipe: Recipe) -> Column:
     return F.struct(F.log(key).alias("log_key"), "doc_id")
 
 
+def _with_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Give each row its source's plan. Where the plans are too many to broadcast, a large source is split."""
+    return join_salted(rows, plans, "source", salt="turn", sizes=plans)
+
+
 def _copies() -> Column:
     last = F.col("last_turn")
     is_drawn = (F.col("turn") < last) | ((F.col("turn") == last) & F.col("takes_last"))
@@ -108,8 +113,9 @@ def _measure(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _plan_sources(measured: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source with its target, its complete ``epochs`` and where the queue for the rest is cut."""
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("row_count"))
     sources = materialise(
-        source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
+        source_targets(sizes, recipe)
         .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
     )
@@ -122,17 +128,18 @@ def _find_cuts(measured: DataFrame, sources: DataFrame) -> DataFrame:
     No source is sorted in one task. Sizes are summed by cell of the key, and only the cell in which the budget
     runs out is looked into further.
     """
-    queue = join_null_safe(measured, sources.select("source", "budget"), ["source"])
+    queue, budgets = measured, sources
     for resolution in _CELLS_PER_UNIT:
         in_cells = queue.withColumn("cell", F.floor(F.col("turn.log_key") * resolution))
-        last_cells = materialise(_last_cells(in_cells).drop("size"))
-        queue = join_null_safe(in_cells.drop("budget"), last_cells, ["source", "cell"])
-    cuts = _last_cells(queue.withColumn("cell", F.col("turn")))
+        budgets = materialise(_last_cells(in_cells, budgets))
+        queue = join_null_safe(in_cells, budgets, ["source", "cell"], "left_semi")
+    cuts = _last_cells(queue.withColumn("cell", F.col("turn")), budgets)
     return cuts.select("source", F.col("cell").alias("last_turn"), F.expr("2 * budget >= size").alias("takes_last"))
 
 
-def _last_cells(queue: DataFrame) -> DataFrame:
+def _last_cells(queue: DataFrame, budgets: DataFrame) -> DataFrame:
     """Each source's ``cell`` in which the ``budget`` runs out, with its ``size`` and the budget left for it."""
-    cells = queue.groupBy("source", "budget", "cell").agg(F.sum("size").alias("size"))
+    sizes = queue.groupBy("source", "cell").agg(F.sum("size").alias("size"))
+    cells = join_null_safe(sizes, budgets.select("source", "budget"), ["source"])
     spent = F.sum("size").over(Window.partitionBy("source").orderBy("cell")) - F.col("size")
     return cells.withColumn("budget", F.col("budget") - spent).where("0 < budget AND budget <= size")
