@@ -7,6 +7,8 @@ No bucket is ever expanded into all its pairs, and none is cut short:
 3. Where a bucket's other members still lie in different classes, often because they merely share a passage,
    they are regrouped by their rarest shingles, which loses no similar pair. There they are verified against a
    growing number of pivots, across classes only, until no group has two classes left to compare.
+
+One text, bucket, shingle or class may hold much of the corpus, so every join on those is salted.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from kerbline.llm.probminhash import band_keys, probability_jaccard, shingles_of
 from kerbline.llm.tasks import prepare_tasks
 from kerbline.operators.components import connected_components
 from kerbline.operators.execution import materialise, materialise_counted
-from kerbline.operators.joins import join_lookup
+from kerbline.operators.joins import join_group_summary, join_salted
 
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 _TOLERANCE = 1e-9
@@ -54,8 +56,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty().alias("text"))
     sketches = materialise(texts.select("node", _sketch(similarity).alias("sketch")).select("node", "sketch.*"))
-    originals = sketches.groupBy("content").agg(F.min("node").alias("original"))
-    copies = materialise(join_lookup(sketches.select("node", "content"), originals, ["content"]).drop("content"))
+    originals = sketches.groupBy("content").agg(F.min("node").alias("original"), _row_count())
+    copies = materialise(join_group_summary(sketches, originals, "content", salt="node").select("node", "original"))
     distinct = sketches.join(copies.where("node = original"), "node", "left_semi").dropDuplicates(["node"])
 
     classes = _link(distinct.select("node", F.explode("bands").alias("bucket")), texts, similarity)
@@ -77,8 +79,9 @@ def _one_row_of_each(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``class_id`` of each ``node`` that is linked to another."""
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = materialise(join_lookup(banded, buckets.where("size > 1"), ["bucket"], "inner").where("node != pivot"))
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), _row_count()).where("row_count > 1")
+    in_buckets = join_group_summary(banded, buckets, "bucket", salt="node")
+    members = materialise(in_buckets.where("node != pivot").select("bucket", "node", "pivot"))
     involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     texts = materialise(_one_row_of_each(texts, involved, "node"))
     classes = _classes(_verify(members, texts, similarity))
@@ -93,7 +96,7 @@ def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         # Members of a bucket's largest class need not be pivots: they are linked to each other already.
         is_pivot = (F.col("class_id") != F.col("largest")) & (uniform("node") * F.col("outsiders") < pivots)
         chosen = members.where(is_pivot).select("bucket", F.struct("node", "class_id", "outline").alias("other"))
-        pairs = members.join(chosen, "bucket").where(
+        pairs = join_salted(members, chosen, "bucket", salt="node").where(
             (F.col("class_id") != F.col("other.class_id"))
             & ~(is_pivot & (F.col("node") < F.col("other.node")))
             & _may_be_similar(F.col("outline"), F.col("other.outline"), similarity)
@@ -107,8 +110,12 @@ def _link(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 def _classes(links: DataFrame) -> DataFrame:
     components = connected_components(links.toDF("src", "dst"))
-    least = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    return materialise(join_lookup(components, least, ["component"]).select("node", "class_id"))
+    least = components.groupBy("component").agg(F.min("node").alias("class_id"), _row_count())
+    return materialise(join_group_summary(components, least, "component", salt="node").select("node", "class_id"))
+
+
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -125,10 +132,11 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
         .agg(
             F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.sum("count").alias("row_count"),
         )
         .where("outsiders > 0")
     )
-    return materialise_counted(join_lookup(members, mixed, ["bucket"], "inner"))
+    return materialise_counted(join_group_summary(members, mixed, "bucket", salt="node").drop("row_count"))
 
 
 def _by_rarest_shingles(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,11 +148,11 @@ def _by_rarest_shingles(suspects: DataFrame, similarity: Similarity) -> DataFram
     held = materialise(suspects.select("node", "class_id", F.inline(_weighted_shingles(similarity))))
     shared = (
         held.groupBy("bucket")
-        .agg(F.count("*").alias("holders"), (F.min("class_id") != F.max("class_id")).alias("across_classes"))
+        .agg(_row_count(), (F.min("class_id") != F.max("class_id")).alias("across_classes"))
         .where("across_classes")
     )
     document = Window.partitionBy("node")
-    commonest_first = document.orderBy(F.desc("holders"), "bucket")
+    commonest_first = document.orderBy(F.desc("row_count"), "bucket")
     bit, word = F.expr("shiftleft(1L, int(bucket & 63))"), F.pmod(F.shiftright("bucket", 6), F.lit(_BITMAP_WORDS))
     bitmap = (F.bit_or(F.when(word == number, bit).otherwise(0)).over(document) for number in range(_BITMAP_WORDS))
     outline = F.struct(
@@ -154,7 +162,8 @@ def _by_rarest_shingles(suspects: DataFrame, similarity: Similarity) -> DataFram
         F.min("weight").over(document).alias("least_weight"),
         F.array(*bitmap).alias("bitmap"),
     )
-    outlined = join_lookup(held, shared, ["bucket"], "inner").select("bucket", "node", outline.alias("outline"))
+    shareable = join_group_summary(held, shared, "bucket", salt="node")
+    outlined = shareable.select("bucket", "node", outline.alias("outline"))
     return outlined.where(F.col("outline.this_and_commoner") >= similarity.threshold - _TOLERANCE)
 
 
@@ -186,7 +195,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         texts = zip(ones.to_pylist(), others.to_pylist())
         return pa.array([probability_jaccard(shingles(one), shingles(other)) for one, other in texts], pa.float64())
 
-    both = pairs.select("node", "pivot").distinct().join(texts, "node").join(texts.toDF("pivot", "other"), "pivot")
+    pairs = materialise(pairs.select("node", "pivot").distinct())
+    partners = pairs.groupBy("pivot").agg(_row_count())
+    with_text = pairs.join(texts.hint("merge"), "node")
+    both = join_salted(with_text, texts.toDF("pivot", "other"), "pivot", salt="node", sizes=partners)
     return both.where(exact_similarity("text", "other") >= similarity.threshold - _TOLERANCE).select("node", "pivot")
 
 
