@@ -41,7 +41,13 @@ def join_salted(
     """
     if sizes is None:
         sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    hot = F.broadcast(_hot_keys(sizes, key))
+    total, largest = sizes.agg(F.sum("row_count"), F.max("row_count")).fillna(0).first()
+    share = math.ceil(total / shuffle_partitions(rows.sparkSession))
+    if largest <= share:
+        return join_null_safe(rows, lookup, [key], how)
+
+    # Each hot key has more than a partition's share, so fewer keys are broadcast than there are partitions.
+    hot = F.broadcast(sizes.select(key, F.ceil(F.col("row_count") / share).alias("_lanes")).where("_lanes > 1"))
     further_lanes = F.explode(F.sequence(F.lit(1), F.col("_lanes") - 1))
     copies = materialise(join_null_safe(lookup, hot, [key]).withColumn("_lane", further_lanes).drop("_lanes"))
     lane = F.coalesce(F.pmod(F.xxhash64(salt), "_lanes"), F.lit(0))
@@ -56,13 +62,6 @@ def join_group_summary(rows: DataFrame, summary: DataFrame, key: str, salt: str)
     return join_salted(rows, summary, key, salt, sizes=summary)
 
 
-def _hot_keys(sizes: DataFrame, key: str) -> DataFrame:
-    """The keys that need several ``_lanes``. Each has more than a partition's share, so partitions outnumber them."""
-    total = sizes.agg(F.sum("row_count")).first()[0] or 1
-    share = math.ceil(total / shuffle_partitions(sizes.sparkSession))
-    return sizes.where(F.col("row_count") > share).select(key, F.ceil(F.col("row_count") / share).alias("_lanes"))
-
-
 def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or anti join in which rows with a null key, which match nothing, do not all meet in one task."""
     in_lanes = rows.withColumn("_lane", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
