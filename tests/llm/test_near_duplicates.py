@@ -78,6 +78,14 @@ def test_no_link_is_lost_in_crowded_buckets_of_texts_built_from_common_parts(spa
     assert by_key(classes, "doc_id", "class_id") == classes_from_all_pairs(dict(enumerate(texts)))
 
 
+def test_groups_that_each_hold_a_third_of_the_corpus_stay_whole(spark):
+    exact = [prose(60, 10)] * 400
+    near = [f"{prose(60, 11)} copy{number}" for number in range(400)]
+    unrelated = [prose(60, seed) for seed in range(1000, 1400)]
+    found = by_key(near_duplicate_classes(documents(spark, exact + near + unrelated)), "doc_id", "class_id")
+    assert found == dict(enumerate([0] * 400 + [400] * 400 + list(range(800, 1200))))
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(80, 9)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (None, text), (9, None), (8, "")]
