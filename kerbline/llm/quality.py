@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import log_gamma
 from kerbline.llm.columns import WORD, count_characters, let, matches, text_or_empty
 from kerbline.operators.execution import materialise
-from kerbline.operators.joins import join_null_safe
+from kerbline.operators.joins import join_salted
 
 _REPEAT_WORDS = 5
 
@@ -75,8 +75,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
     strictness = F.coalesce("level", pooled) / policy.levels
     failed = F.array_compact(F.array(*(F.when(rule.rejects(strictness), rule.name) for rule in policy.rules)))
     guarantee = F.when(F.col("level").isNotNull(), "stratum").when(pooled.isNotNull(), "pooled").otherwise("none")
+    own_levels = levels.where("NOT pooled").select("stratum", "level")
     return (
-        join_null_safe(signals, levels.where("NOT pooled").select("stratum", "level"), ["stratum"], "left")
+        join_salted(signals, own_levels, "stratum", salt="row_key", how="left")
         .withColumns({"failed_rules": failed, "guarantee": guarantee})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("level")
@@ -85,7 +86,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, as they were."""
-    rejected = materialise(judge_quality(docs, labels, policy).where("NOT kept").select("row_key"))
+    rejected = materialise(judge_quality(docs, labels, policy).where("NOT kept").select("row_key").distinct())
     # The rejects grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
     return docs.join(rejected.hint("shuffle_hash"), _row_key(docs, policy.stratum) == rejected["row_key"], "left_anti")
 
@@ -110,7 +111,7 @@ def calibrate(signals: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPo
     """The ``level`` and ``cutoffs`` of each stratum that has a supported level, and of all strata ``pooled``.
 
     Of the supported levels, those with the fewest mistakes on the labels are found and the middle one is taken.
-    Labels that are null or contradict each other are ignored.
+    Labels that are null or contradict each other are ignored, and a repeated row counts once.
     """
     agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
 
@@ -120,8 +121,8 @@ def calibrate(signals: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPo
     ladder = F.sequence(F.lit(0), F.lit(policy.levels))
     histogram = materialise(
         signals.where("NOT base_failed")
+        .distinct()
         .join(agreed, "doc_id")
-        .dropDuplicates(["doc_id", "row_key"])
         .withColumn("passes", F.size(F.filter(ladder, lambda level: ~is_rejected(level))))
         .groupBy("stratum", "passes")
         .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))

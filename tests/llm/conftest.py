@@ -1,4 +1,4 @@
-"""The tokenizer that the token tests compare with."""
+"""The tokenizer that the token tests compare with, and a session that shows skew."""
 
 from pathlib import Path
 
@@ -27,3 +27,13 @@ def library(definition):
 @pytest.fixture(scope="session")
 def library_ids(library):
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="session")
+def unaided_spark(spark):
+    """A session that neither broadcasts small tables nor splits hot partitions by itself."""
+    session = spark.newSession()
+    settings = {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16}
+    for setting, value in settings.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    return session

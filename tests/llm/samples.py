@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
@@ -64,3 +65,8 @@ def sample_rows(data_dir, table="documents"):
 def runs_python(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("Python", "Pandas", "Arrow"))
+
+
+def busiest_task_share(rows):
+    loads = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(loads.values()) / loads.total()

@@ -12,7 +12,7 @@ from kerbline.llm import jobs, jobs_sql
 from kerbline.llm.quality import RiskPolicy, Rule, binomial_p_value, calibrate, judge_quality, keep_good_documents
 from kerbline.operators.execution import local_frame
 from tests.compare import assert_matches_sql, by_key, values
-from tests.llm.samples import ODD_TEXTS, documents, prose, runs_python, with_clashes, words
+from tests.llm.samples import ODD_TEXTS, busiest_task_share, documents, prose, runs_python, with_clashes, words
 
 VERDICT = ("kept", "failed_rules", "guarantee")
 
@@ -87,3 +87,15 @@ def test_too_few_labels_support_no_rule(spark):
     labels = labels_of(spark, [(0, 1), (1, 0)])
     assert values(judge_quality(docs, labels), "kept", "guarantee") == [(True, "none")] * 2
     assert keep_good_documents(docs.limit(0), labels).collect() == []
+
+
+def test_a_language_that_holds_most_documents_is_judged_by_many_tasks(unaided_spark):
+    docs = documents(unaided_spark, [prose(20, seed) for seed in range(800)], langs=["en"] * 780 + ["xx"] * 20)
+    judged = judge_quality(docs, labels_of(unaided_spark, ((number, 1) for number in range(200))))
+    assert by_key(judged.groupBy("guarantee").count(), "guarantee", "count") == {"stratum": 780, "pooled": 20}
+    assert busiest_task_share(judged) < 0.35
+
+
+def test_repeats_of_one_labelled_row_support_no_guarantee(spark):
+    docs = documents(spark, [prose(40, 1)] * 300, [7] * 300)
+    assert values(judge_quality(docs, labels_of(spark, [(7, 1)] * 300)), "guarantee") == [("none",)] * 300
