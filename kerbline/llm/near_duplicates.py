@@ -56,12 +56,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty().alias("text"))
     sketches = materialise(texts.select("node", _sketch(similarity).alias("sketch")).select("node", "sketch.*"))
-    originals = sketches.groupBy("content").agg(F.min("node").alias("original"), _row_count())
-    copies = materialise(join_group_summary(sketches, originals, "content", salt="node").select("node", "original"))
-    distinct = sketches.join(copies.where("node = original"), "node", "left_semi").dropDuplicates(["node"])
+    originals = materialise(
+        sketches.groupBy("content").agg(F.min("node").alias("node"), F.first("bands").alias("bands"), _row_count())
+    )
+    banded = originals.dropna(subset="node").select("node", F.explode("bands").alias("bucket"))
+    classes = _with_class(originals, _link(banded, texts, similarity)).select("content", "class_id", "row_count")
 
-    classes = _link(distinct.select("node", F.explode("bands").alias("bucket")), texts, similarity)
-    labelled = _with_class(copies.select(F.col("node").alias("doc_id"), F.col("original").alias("node")), classes)
+    copies = sketches.select("content", F.col("node").alias("doc_id"))
+    labelled = join_group_summary(copies, classes, "content", salt="doc_id")
     return labelled.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
 

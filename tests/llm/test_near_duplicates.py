@@ -12,7 +12,7 @@ from kerbline.llm import jobs
 from kerbline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from kerbline.llm.probminhash import probability_jaccard, shingles_of, signature
 from tests.compare import by_key, values
-from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words
+from tests.llm.samples import ODD_TEXTS, busiest_task_share, documents, prose, sample_rows, with_clashes, words
 
 
 def shingle_counts(text, width=5):
@@ -101,3 +101,10 @@ def test_the_job_finds_the_sample_corpus_copies(spark, small_dir):
     expected = classes_from_all_pairs({row["doc_id"]: row["text"] for row in sample_rows(small_dir)})
     assert by_key(jobs.duplicate_classes(spark, small_dir), "doc_id", "class_id") == expected
     assert len(set(expected.values())) < len(expected)
+
+
+def test_the_copies_of_one_text_get_their_class_in_many_tasks(unaided_spark):
+    text = prose(60, 12)
+    classes = near_duplicate_classes(documents(unaided_spark, [f"{text} more", *[text] * 800]))
+    assert values(classes) == [(number, 0) for number in range(801)]
+    assert busiest_task_share(classes) < 0.35
