@@ -29,7 +29,7 @@ from kerbline.llm.columns import text_or_empty
 from kerbline.llm.seekable_zstd import FrameReader, FrameWriter
 from kerbline.llm.tasks import in_groups, prepare_tasks, rows_of
 from kerbline.operators.execution import materialise, shuffle_partitions
-from kerbline.operators.joins import join_lookup
+from kerbline.operators.joins import join_group_summary, join_lookup, join_salted
 from kerbline.sources.raw_files import create_file, open_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -116,9 +116,14 @@ class Archive:
         """The pages again, each revisit with the html of its response."""
         records = materialise(self.records())
         responses = records.where(F.col("record_type") == "response")
-        originals = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
         revisits = records.where(F.col("record_type") == "revisit").drop("payload")
-        restored = join_lookup(revisits, originals.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
+        originals = materialise(
+            responses.select(F.col("record_id").alias("refers_to_record"), "payload")
+            .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
+            .dropDuplicates(["refers_to_record"])
+        )
+        # Revisits are small until they get their payload, so adaptive execution would not see a hot response.
+        restored = join_salted(revisits, originals, "refers_to_record", salt="record_id", how="left")
         return responses.unionByName(restored).select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
@@ -134,10 +139,10 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     copies = materialise(large.select("page_id", "record_id", "url", F.sha2("payload", 256).alias("content")))
     originals = (
         copies.groupBy("content")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
     )
-    earlier = join_lookup(copies, originals, ["content"], "inner").where("page_id < original.page_id")
+    earlier = join_group_summary(copies, originals, "content", salt="page_id").where("page_id < original.page_id")
     return earlier.select("record_id", "original").distinct()
 
 

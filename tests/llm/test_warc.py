@@ -13,7 +13,7 @@ from kerbline.llm import jobs, jobs_sql
 from kerbline.llm.seekable_zstd import FrameReader, FrameWriter
 from kerbline.llm.warc import ArchiveLayout, write_archive
 from tests.compare import assert_matches_sql, by_key, values
-from tests.llm.samples import pages, prose, with_clashes
+from tests.llm.samples import busiest_task_share, pages, prose, with_clashes
 
 AT_LIMIT, UNDER_LIMIT = "é" * 500, "x" * 999
 LOOKALIKE = "\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\n\x00"
@@ -108,3 +108,10 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 
 def test_the_job_matches_its_sql(spark, medium_dir):
     assert_matches_sql(jobs.archived_pages(spark, medium_dir), jobs_sql.ARCHIVE_RECORDS, medium_dir)
+
+
+def test_the_revisits_of_one_response_are_restored_by_many_tasks(unaided_spark, tmp_path):
+    rows = [(number, f"https://example.com/{number}", "<p>same</p>" * 100) for number in range(800)]
+    restored = write_archive(pages(unaided_spark, rows), str(tmp_path)).pages()
+    assert values(restored) == rows
+    assert busiest_task_share(restored) < 0.35
