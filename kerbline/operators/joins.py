@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import quoted
 from kerbline.operators.execution import materialise, shuffle_partitions
 
+# With eight keys to a 64-bit word, a Bloom filter lets about one in thirty other keys through.
+_KEYS_PER_FILTER_WORD = 8
+_MAX_FILTER_WORDS = 2**21
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null. The keys are those of the left side."""
@@ -63,11 +67,24 @@ def join_group_summary(rows: DataFrame, summary: DataFrame, key: str, salt: str)
 
 
 def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A left or anti join in which rows with a null key, which match nothing, do not all meet in one task."""
-    in_lanes = rows.withColumn("_lane", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
-    # Spark would take a literal 0 out of the join's keys.
-    in_lane_zero = lookup.withColumn("_lane", F.least(F.spark_partition_id(), F.lit(0)))
-    return in_lanes.join(in_lane_zero, [key, "_lane"], how).drop("_lane")
+    """A left or anti join that rows which cannot match, those with a null key among them, pass without a shuffle.
+
+    A Bloom filter of the lookup's keys picks the rows that may match, and only those are joined. The filter's size
+    is bounded: a larger lookup sends more rows into the join, with the same result. Both inputs are read more than
+    once, so they should be scans of stored tables.
+    """
+    words = min(lookup.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    hashed = f"xxhash64(string({quoted(key)}))"
+    # The low 24 bits of a key's hash choose four bits of a word, and the others choose the word.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    word = F.when(F.isnotnull(key), F.expr(f"shiftrightunsigned({hashed}, 24) % {words}"))
+    bloom = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    # This merges no partitions. It keeps the probe out of a wide projection's method, which would outgrow the JIT.
+    probed = rows.coalesce(2**31 - 1).join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, spared = (probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+    return candidates.join(lookup, key, how).unionByName(spared, allowMissingColumns=True)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

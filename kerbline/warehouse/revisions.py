@@ -147,7 +147,7 @@ def contributions(cleaned_rows: DataFrame, *extra: str) -> DataFrame:
 
 
 def restatement(raw: DataFrame, raw_revisions: DataFrame) -> DataFrame:
-    """The area-years whose crashes or FSI the revisions change. One scan of the release gives both sides."""
+    """The area-years whose crashes or FSI the revisions change. One join of the release gives both sides."""
     winners = materialise(contributions(winning_revisions(raw_revisions), "withdrawn"))
     flagged = join_sparing_nulls(contributions(clean_values(raw)), winners.select(CRASH_REF, "withdrawn"), CRASH_REF)
     released = flagged.withColumns({"before": F.lit(True), "after": F.isnull("withdrawn")})

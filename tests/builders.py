@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbline.ingest.catalogue import Retrieval, SourceConfig
 from kerbline.schemas import (
     AREA,
     CASUALTY_COMPONENTS,
+    CRASH_SCHEMA,
     POPULATION_SCHEMA,
     RELEASE_SCHEMAS,
     SOURCE_SCHEMAS,
@@ -109,6 +111,14 @@ def sound_tables(*more_crashes):
     return {"crash_locations": [*crashes, *more_crashes], "lga_population": population, **tallies}
 
 
+def many_crashes(spark, count, tasks):
+    """Made-up crashes whose references count from 0. Every task holds some of each year from 2020 to 2022."""
+    alike = crash()
+    columns = {field.name: F.lit(alike.get(field.name)).cast(field.dataType) for field in CRASH_SCHEMA}
+    columns |= {"crash_ref_number": F.col("id").cast("string"), "crash_year": 2020 + F.col("id") % 3}
+    return spark.range(0, count, 1, tasks).withColumns(columns).drop("id")
+
+
 def frames(spark, tables):
     return {name: frame(spark, name, rows) for name, rows in tables.items()}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.analytics import burden, priority
 from kerbline.ingest import delivered
+from kerbline.operators import joins
 from kerbline.operators.joins import join_lookup, join_sparing_nulls, repeated_keys
 from kerbline.plans import factors, ingestion, inputs, places, priorities, publication, quality, trends, warehousing
 from kerbline.quality import screening
@@ -14,7 +15,9 @@ from kerbline.schemas import CRASH_REF
 from kerbline.sources import tables
 from kerbline.warehouse.build import write_warehouse
 from kerbline.warehouse.facts import population_by_area
-from tests.builders import RETRIEVAL, download_tables, frames, sound_tables, write_tables
+from kerbline.warehouse.history import crash_versions
+from tests.builders import RETRIEVAL, download_tables, frame, frames, many_crashes, revision, sound_tables, write_tables
+from tests.compare import values
 
 
 @pytest.fixture
@@ -103,6 +106,28 @@ def test_null_keys_do_not_meet_in_one_task(spark):
     assert sum(sizes := rows_per_task(joined)) == 1590 and max(sizes) < 1000
 
 
+def test_the_history_leaves_unrevised_crashes_in_the_tasks_that_read_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    changes = frame(session, "crash_revisions", [revision(ref, str(ref), 1) for ref in range(0, 2000, 100)])
+    versions = crash_versions(many_crashes(session, 2000, tasks=2), changes)
+    tasks = versions.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("valid_to").alias("ended"))
+    sizes, ended = zip(*values(tasks, "rows", "ended"))
+    assert (sum(sizes), sum(ended)) == (2020, 20)
+    assert sum(size > 900 for size in sizes) == 2
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("keys, max_words", [(0, 100), (300, 100), (300, 1)])
+def test_sparing_rows_gives_the_plain_join_even_with_a_full_filter(spark, monkeypatch, how, keys, max_words):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", max_words)
+    rows = spark.range(3000).selectExpr("id", "if(id % 7 = 0, NULL, string(id % 2000)) AS key")
+    lookup = spark.range(keys).selectExpr("if(id % 50 = 0, NULL, string(id % 200 * 11)) AS key", "id AS found")
+    joined, plain = join_sparing_nulls(rows, lookup, "key", how), rows.join(lookup, "key", how)
+    assert joined.dtypes == plain.dtypes and values(joined) == values(plain)
+
+
 @pytest.fixture
 def passes_through(spark, monkeypatch):
     """Counts how often the six crashes of the sound tables flow out of the DataFrames that a function returns."""
