@@ -55,13 +55,13 @@ class CrashTable:
         self.set_aside = UpsertTable(spark, f"{root}/without_reference", "revision_id", VERSION)
 
     def store_release(self, raw: DataFrame, name: str | None = None, cut_off: int | None = None) -> None:
-        """Make these crashes the release, cleaned and by year, unless they already are. Later revisions stay.
+        """Make these crashes the release, cleaned and in their own order, unless they already are. Later revisions stay.
 
         The release and its cut-off take effect in one step. Clearing away the older revisions changes no result.
         """
         notes = {"release_name": name, "cut_off": cut_off, "source": content_digest(raw)}
         if self.release.notes() != notes:
-            self.release.replace(clean_values(raw.hint("rebalance", "crash_year")), ["crash_year"], **notes)
+            self.release.replace(clean_values(raw), **notes)
         if cut_off is not None:
             self.revised.retain(made_after(cut_off))
             self.set_aside.retain(made_after(cut_off))

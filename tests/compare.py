@@ -25,6 +25,11 @@ def values(frame, *columns):
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def writing_tasks(folder):
+    """The number of the task that wrote each Parquet file in the folder."""
+    return sorted(int(path.name.split("-")[1]) for path in Path(folder).glob("part-*.parquet"))
+
+
 def by_key(frame, key, column):
     return dict(frame.select(key, column).collect())
 

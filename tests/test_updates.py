@@ -13,8 +13,8 @@ from kerbline.sources.stored import StoredTable
 from kerbline.streaming.loads import FactLoad, FileManifest
 from kerbline.streaming.revisions import AreaYearBurden, CrashUpsert, QualityMonitor
 from kerbline.warehouse.revisions import CrashTable, LocationDimension
-from tests.builders import area, arrow_table, crash, crashes_of, frame, revision, write_tables
-from tests.compare import by_key, values
+from tests.builders import area, arrow_table, crash, crashes_of, frame, many_crashes, revision, write_tables
+from tests.compare import by_key, values, writing_tasks
 
 RELEASE = [crash(crash_ref_number=ref) for ref in ("moved", " moved", "gone", "kept", None)]
 NEWER = [
@@ -74,6 +74,20 @@ def test_merging_is_blind_to_order_and_repeats(spark, tmp_path, deliveries):
     assert values(table.set_aside.read(), "revision_id", CRASH_REF) == [(5, " ")]
 
 
+def test_a_release_is_stored_by_the_tasks_that_read_it(spark, tmp_path):
+    table = CrashTable(spark, str(tmp_path))
+    table.store_release(many_crashes(spark, 30, tasks=3))
+    (segment,) = table.release.segments()
+    assert writing_tasks(tmp_path / "release" / segment) == [0, 1, 2]
+    assert values(table.read(), CRASH_REF, "crash_year") == sorted((str(ref), 2020 + ref % 3) for ref in range(30))
+
+
+def test_a_release_that_was_stored_by_year_is_still_read(spark, tmp_path):
+    table, release = CrashTable(spark, str(tmp_path)), many_crashes(spark, 6, tasks=1)
+    table.release.replace(release, ["crash_year"])
+    assert values(table.read().drop("revision_id")) == values(release)
+
+
 def test_a_merge_that_stops_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     table = CrashTable(spark, str(tmp_path))
     table.store_release(frame(spark, "crash_locations", RELEASE))
