@@ -16,6 +16,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file whose cells may hold line breaks is read whole by one task, so a writer starts a new file after this many rows.
+_ROWS_PER_FILE = 100_000
 
 
 def scan_csv(
@@ -33,7 +35,7 @@ def scan_csv(
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new folder of CSV files with headers, and return the rows as read back from it."""
-    rows.write.partitionBy(*partition_by).options(header=True, **DIALECT).csv(path)
+    rows.write.partitionBy(*partition_by).options(header=True, maxRecordsPerFile=_ROWS_PER_FILE, **DIALECT).csv(path)
     return read_written_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -6,6 +6,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.errors import MissingInputError
@@ -83,3 +84,15 @@ def test_a_source_folder_may_hold_csv(spark, tmp_path):
     assert values(read_source(spark, str(tmp_path), "road_casualties"), "crash_year", "casualty_count") == [(2021, 4)]
     with pytest.raises(MissingInputError, match="crash_factors"):
         read_source(spark, str(tmp_path), "crash_factors")
+
+
+def test_one_tasks_large_output_stays_in_order_and_is_read_back_by_several_tasks(spark, tmp_path):
+    note = 'Mill Rd, "old"\nalignment'
+    written = write_csv(spark.range(0, 250_000, 1, 1).withColumn("note", F.lit(note)), str(tmp_path / "out"))
+    tasks = written.where(F.col("note") == note).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in values(tasks, "count")]
+    assert sum(sizes) == 250_000 and len(sizes) > 1
+
+    files = [list(csv.DictReader(io.StringIO(path.read_text()))) for path in sorted(tmp_path.glob("out/part-*.csv"))]
+    assert [len(rows) for rows in files] == [100_000, 100_000, 50_000]
+    assert [int(row["id"]) for rows in files for row in rows] == list(range(250_000))
