@@ -8,6 +8,7 @@ Superseded folders are left in place, since a reader may still be using them; ``
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -28,15 +29,53 @@ CURRENT = "CURRENT"
 CANDIDATE = "CANDIDATE"
 _VERSION_NAME = re.compile(r"\d{8}T\d{6}Z-[0-9a-f]{12}")
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 64
+# Each open file holds a row group in memory.
+_ROW_GROUP_BYTES = 16 * 2**20
+# For each session, its partitioned writes under way and the setting that it had before them.
+_writes_under_way: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its known schema, which also covers partition columns and empty tables."""
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Spark has no write option for this, so the session is set until the last of its concurrent writes ends."""
+    with _writes_lock:
+        writes, usual = _writes_under_way.get(spark, (0, spark.conf.get(_OPEN_FILES_SETTING)))
+        spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+        _writes_under_way[spark] = writes + 1, usual
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            writes, usual = _writes_under_way.pop(spark)
+            if writes > 1:
+                _writes_under_way[spark] = writes - 1, usual
+            else:
+                spark.conf.set(_OPEN_FILES_SETTING, usual)
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """A task keeps a file open in each partition's folder, so its rows need no shuffle and no sort.
+
+    A task that meets more than ``_MAX_OPEN_FILES`` partitions sorts the rest of its rows.
+    """
+    if not partition_by:
+        rows.write.parquet(path)
+        return
+    with _keeping_files_open(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    _write(rows, path, partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema.toNullable())
 
 
@@ -122,7 +161,7 @@ class StoredTable(_Published):
 
     def _add(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], notes: dict[str, Any]) -> None:
         folder = self.new_folder()
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        _write(rows, folder, partition_by)
         self._switch(segments=[*kept, self._name(folder)], notes=notes, schema=rows.schema.toNullable().jsonValue())
 
 

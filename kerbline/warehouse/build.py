@@ -144,8 +144,8 @@ def derive_warehouse(
 
 
 def write_fact(raw: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the crash fact by year. Rebalancing splits a large year and keeps late rows from making tiny files."""
-    fact = fact_crash(crash_records(raw.hint("rebalance", "crash_year"), settings.weights))
+    """Write the crash fact by year, straight from the scan. A task writes one file for each year that it meets."""
+    fact = fact_crash(crash_records(raw, settings.weights))
     return write_parquet(fact, f"{folder}/fact_crash", ["year_key"])
 
 

@@ -15,8 +15,8 @@ from kerbline.sources.stored import StoredTable, VersionedFolder
 from kerbline.warehouse.history import CrashHistory
 from kerbline.warehouse.revisions import CrashTable
 from tests import builders
-from tests.builders import START, crash, frame, notice, revision, write_tables
-from tests.compare import by_key, values
+from tests.builders import START, crash, frame, many_crashes, notice, revision, write_tables
+from tests.compare import by_key, values, writing_tasks
 
 CUT_OFF = int((START + timedelta(hours=5)).timestamp()) * 10**6
 
@@ -79,6 +79,15 @@ def test_only_a_release_as_announced_is_published(spark, tmp_path, announced, ve
     assert json.loads(report.read_text())["observed"] == {"row_count": 3, "year_range": "2020 to 2021"}
 
 
+def test_a_releases_fact_is_written_by_year_by_the_tasks_that_read_it(spark, tmp_path):
+    years = (2020, 2021, 2022)
+    notices = frame(spark, "release_notices", [notice("any", 0, year, 10) for year in years])
+    report = acceptance.accept_release(many_crashes(spark, 30, tasks=3), notices, str(tmp_path))
+    assert values(report, "crash_year", "loaded_rows", "accepted") == [(year, 10, True) for year in years]
+    written = {folder.name: writing_tasks(folder) for folder in tmp_path.glob("*/fact_crash/year_key=*")}
+    assert written == {f"year_key={year}": [0, 1, 2] for year in years}
+
+
 def test_the_history_gives_the_table_of_any_moment(spark, tmp_path):
     changes = [revision(1, "a", 1, lga="Beaten"), revision(2, "a", 1, lga="Birch Shire")]
     changes += [revision(3, "a", 2, withdrawn=True), revision(4, "a", 100, lga="Elm Town")]

@@ -3,12 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kerbline import storage
 from kerbline.errors import MissingInputError
-from kerbline.operators.execution import local_frame, materialise
-from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder, superseded_folders
+from kerbline.operators.execution import local_frame, map_concurrently, materialise
+from kerbline.sources.stored import StoredTable, UpsertTable, VersionedFolder, superseded_folders, write_parquet
 from tests.compare import values
 
 
@@ -66,3 +67,20 @@ def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):
     superseded = superseded_folders(spark, str(tmp_path))
     assert len(superseded) == 3
     assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
+
+
+def test_partitioned_writes_keep_files_open_lose_no_row_and_leave_the_session_as_it_was(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(setting)
+    open_files = F.udf(lambda: TaskContext.get().getLocalProperty(setting))
+
+    def write(name, folders):
+        rows = spark.range(0, 200, 1, 1).select("id", (F.col("id") % folders).alias("part"), open_files().alias("open"))
+        return values(write_parquet(rows, str(tmp_path / name), ["part"]))
+
+    sizes = {"few": 3, "more_than_stay_open": 70}
+    expected = {name: [(row, row % folders, "64") for row in range(200)] for name, folders in sizes.items()}
+    assert map_concurrently(spark, write, sizes) == expected
+    with pytest.raises(Exception, match="already exists"):
+        write("few", 3)
+    assert spark.conf.get(setting) == usual
