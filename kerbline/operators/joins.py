@@ -66,13 +66,24 @@ def join_group_summary(rows: DataFrame, summary: DataFrame, key: str, salt: str)
     return join_salted(rows, summary, key, salt, sizes=summary)
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the planner's estimate of its size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or anti join that rows which cannot match, those with a null key among them, pass without a shuffle.
 
-    A Bloom filter of the lookup's keys picks the rows that may match, and only those are joined. The filter's size
-    is bounded: a larger lookup sends more rows into the join, with the same result. Both inputs are read more than
-    once, so they should be scans of stored tables.
+    A lookup that Spark broadcasts anyway is joined in one pass. Otherwise a Bloom filter of its keys picks the rows
+    that may match, and only those are joined. The filter's size is bounded: a larger lookup sends more rows into the
+    join, with the same result. Both inputs are then read more than once, so they should be scans of stored tables.
     """
+    # This merges no partitions. It keeps the probe out of a wide projection's method, which would outgrow the JIT.
+    rows = rows.coalesce(2**31 - 1)
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, key, how)
+
     words = min(lookup.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
     hashed = f"xxhash64(string({quoted(key)}))"
     # The low 24 bits of a key's hash choose four bits of a word, and the others choose the word.
@@ -80,8 +91,7 @@ def join_sparing_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str =
     word = F.when(F.isnotnull(key), F.expr(f"shiftrightunsigned({hashed}, 24) % {words}"))
     bloom = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
-    # This merges no partitions. It keeps the probe out of a wide projection's method, which would outgrow the JIT.
-    probed = rows.coalesce(2**31 - 1).join(F.broadcast(bloom), word == F.col("_word"), "left")
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     candidates, spared = (probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
     return candidates.join(lookup, key, how).unionByName(spared, allowMissingColumns=True)

@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.analytics.scope import crash_count
 from kerbline.config import DEFAULTS, Settings
 from kerbline.functions import rules
+from kerbline.functions.numbers import sums, total
 from kerbline.functions.text import cleaned
 from kerbline.ingest.catalogue import Retrieval
-from kerbline.operators.execution import materialise, materialise_all, run_concurrently
+from kerbline.operators.execution import materialise_all, run_concurrently
 from kerbline.operators.joins import join_sparing_nulls, repeated_keys
-from kerbline.quality.validation import QualityReport, validate_warehouse
+from kerbline.quality.validation import QualityReport, checked_cells, validate_warehouse
 from kerbline.schemas import AREA, CASUALTY_TOTAL, CRASH_REF, MATCH_NAME
-from kerbline.sources.stored import VersionedFolder, write_parquet
+from kerbline.sources.stored import VersionedFolder, materialise_by, write_parquet
 from kerbline.warehouse.build import CORE_SOURCES, Warehouse, require_sources, write_warehouse
 from kerbline.warehouse.dimensions import bridge_lga_name
 from kerbline.warehouse.facts import with_match_name
@@ -24,21 +26,26 @@ from kerbline.warehouse.facts import with_match_name
 
 @dataclass(frozen=True)
 class ScreenedBuild:
-    """What a screened build wrote. It became the current warehouse if its report passed."""
+    """What a screened build wrote. It became the current warehouse if its report passed.
+
+    ``loaded_cells`` has the crashes and casualties per year and location, as read back from the written fact.
+    """
 
     warehouse: Warehouse
     quarantined_crashes: DataFrame
     quarantined_population: DataFrame
     report: QualityReport
+    loaded_cells: DataFrame
 
     def outcomes(self) -> DataFrame:
         """Crashes and casualties per year that were 'loaded' or set aside for each reason."""
-        loaded = self.warehouse["fact_crash"].select(F.lit("loaded"), "year_key", CASUALTY_TOTAL)
+        loaded = self.loaded_cells.select(F.lit("loaded"), "year_key", CASUALTY_TOTAL, "crash_count")
         set_aside = self.quarantined_crashes.select(F.col("reason").alias("outcome"), "crash_year", CASUALTY_TOTAL)
         return (
-            set_aside.union(loaded)
+            set_aside.withColumn("crash_count", F.lit(1))
+            .union(loaded)
             .groupBy("outcome", "crash_year")
-            .agg(F.count("*").alias("crash_count"), F.sum(CASUALTY_TOTAL).alias("all_casualties"))
+            .agg(total("crash_count").alias("crash_count"), F.sum(CASUALTY_TOTAL).alias("all_casualties"))
         )
 
 
@@ -48,11 +55,17 @@ def screen_population(wide_population: DataFrame) -> DataFrame:
     return with_match_name(wide_population).withColumn("reason", F.when(shared, "shared_match_name")).drop(MATCH_NAME)
 
 
-def screen_crashes(raw: DataFrame, sound_population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add to the unchanged rows the first ``reason`` for which each would stop a build or fail a check."""
+def screen_crashes(
+    raw: DataFrame, sound_population: DataFrame, settings: Settings = DEFAULTS, areas: DataFrame | None = None
+) -> DataFrame:
+    """Add to the unchanged rows the first ``reason`` for which each would stop a build or fail a check.
+
+    A caller that has grouped the rows by their area label can pass the groups as ``areas`` to save a scan.
+    """
+    areas = raw if areas is None else areas
     keyed = raw.withColumns({"_ref": cleaned(CRASH_REF), "_area": cleaned(AREA)})
     unmatched = (
-        bridge_lga_name(keyed.select(F.col("_area").alias(AREA)))
+        bridge_lga_name(areas.select(cleaned(AREA).alias(AREA)))
         .join(with_match_name(sound_population), MATCH_NAME, "left")
         .select(F.col("tmr_lga_name").alias("_area"), F.isnull("lga_code_2025").alias("_unmatched"))
     )
@@ -82,18 +95,22 @@ def build_screened(
     raw = sources["crash_locations"]
     versions = VersionedFolder(raw.sparkSession, root)
     folder = versions.new_folder()
-    population = screen_population(sources["lga_population"])
-    crashes = materialise(screen_crashes(raw, _accepted(population), settings))
-    accepted = {**sources, "crash_locations": _accepted(crashes), "lga_population": _accepted(population)}
+    by_area = raw.groupBy(AREA).agg(crash_count())
+    population, areas = materialise_all(screen_population(sources["lga_population"]), by_area)
+    screened = screen_crashes(raw, _accepted(population), settings, areas)
+    crashes = materialise_by(screened.withColumn("is_sound", F.isnull("reason")), "is_sound")
+    sound, faulty = crashes.where("is_sound").drop("is_sound", "reason"), crashes.where("NOT is_sound").drop("is_sound")
+    accepted = {**sources, "crash_locations": sound, "lga_population": _accepted(population)}
 
     warehouse, rejected_crashes, rejected_population, source_rows = run_concurrently(
         raw.sparkSession,
         lambda: write_warehouse(accepted, retrieval, folder, settings),
-        lambda: write_parquet(crashes.dropna(subset="reason"), f"{folder}/quarantine/crash_locations"),
+        lambda: write_parquet(faulty, f"{folder}/quarantine/crash_locations"),
         lambda: write_parquet(population.dropna(subset="reason"), f"{folder}/quarantine/lga_population"),
-        raw.count,
+        lambda: areas.agg(total("crash_count")).first()[0],
     )
-    report = validate_warehouse(warehouse, source_rows - rejected_crashes.count(), folder, settings)
+    cells = checked_cells(warehouse["fact_crash"], settings, *sums(CASUALTY_TOTAL))
+    report = validate_warehouse(warehouse, source_rows - rejected_crashes.count(), folder, settings, cells=cells)
     if report.passed:
         versions.publish(folder)
-    return ScreenedBuild(warehouse, rejected_crashes, rejected_population, report)
+    return ScreenedBuild(warehouse, rejected_crashes, rejected_population, report, cells)

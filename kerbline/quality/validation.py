@@ -71,6 +71,12 @@ def checked_measures(settings: Settings) -> list[Column]:
     ]
 
 
+def checked_cells(fact: DataFrame, settings: Settings, *more_measures: Column) -> DataFrame:
+    """One scan of the crash fact for its ``checked_measures``, and any others, per year and location."""
+    by_cell = fact.groupBy("year_key", "location_key")
+    return materialise(by_cell.agg(crash_count(), *checked_measures(settings), *more_measures))
+
+
 def persistence_is_possible(area_years: DataFrame, settings: Settings = DEFAULTS) -> Expectation:
     """Observes the areas that the ranking counts in more years than the period has."""
     counted_years = F.greatest("years_observed", priority.TOP_YEARS)
@@ -159,8 +165,7 @@ def validate_warehouse(
     the ``checked_measures`` per year and location can pass them as ``cells`` to save a scan.
     """
     if cells is None:
-        by_cell = warehouse["fact_crash"].groupBy("year_key", "location_key")
-        cells = materialise(by_cell.agg(crash_count(), *checked_measures(settings)))
+        cells = checked_cells(warehouse["fact_crash"], settings)
     _, outcomes = run_concurrently(
         warehouse.spark,
         lambda: register_views(warehouse, settings),

@@ -79,6 +79,14 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(rows.sparkSession, path, rows.schema.toNullable())
 
 
+def materialise_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialise``, with a folder for each of the column's few values. A filter on it reads only its part."""
+    folder = storage.work_folder(rows.sparkSession, "intermediate")
+    stored = write_parquet(rows, folder, [column])
+    storage.remove_on_exit(rows.sparkSession, folder)
+    return stored
+
+
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     """The version folders under a root that no pointer names. They may go once no job reads or writes them."""
     names = storage.names_in(spark, root)

@@ -10,7 +10,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -143,9 +143,17 @@ def derive_warehouse(
     return Warehouse(tables | _tally_facts(sources), crashes)
 
 
-def write_fact(raw: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the crash fact by year, straight from the scan. A task writes one file for each year that it meets."""
+def write_fact(
+    raw: DataFrame, folder: str, settings: Settings = DEFAULTS, seen: Observation | None = None
+) -> DataFrame:
+    """Write the crash fact by year, straight from the scan. A task writes one file for each year that it meets.
+
+    ``seen`` is told the number of ``rows`` that the scan gave, and their ``years``.
+    """
     fact = fact_crash(crash_records(raw, settings.weights))
+    if seen is not None:
+        # Observing the raw rows would part the cleaning from the scan's generated code and slow it down.
+        fact = fact.observe(seen, F.count("*").alias("rows"), F.collect_set("year_key").alias("years"))
     return write_parquet(fact, f"{folder}/fact_crash", ["year_key"])
 
 
@@ -162,16 +170,17 @@ def write_warehouse(
 ) -> Warehouse:
     """Write the tables to a new folder, without checking or publishing them.
 
-    The crash fact needs no join. The year dimension and the bridge are taken from written tables, so the source's
-    values are read only twice.
+    The crash fact needs no join. The source's row count and years are noted while the fact is written, and the bridge
+    is taken from the written locations, so the source is read only twice.
     """
     require_sources(sources, CORE_SOURCES)
     raw = sources["crash_locations"]
-    spark = raw.sparkSession
+    spark, seen = raw.sparkSession, Observation()
 
     def fact_and_years() -> dict[str, DataFrame]:
-        fact = write_fact(raw, folder, settings)
-        years = write_parquet(dim_year(fact, settings.last_complete_year), f"{folder}/dim_year")
+        fact = write_fact(raw, folder, settings, seen)
+        year_keys = local_frame(spark, [(year,) for year in seen.get["years"]], "year_key long").coalesce(1)
+        years = write_parquet(dim_year(year_keys, settings.last_complete_year), f"{folder}/dim_year")
         return {"fact_crash": fact, "dim_year": years}
 
     def locations_and_bridge() -> dict[str, DataFrame]:
@@ -186,7 +195,8 @@ def write_warehouse(
         }
         return _write_all(spark, tables | _tally_facts(sources), folder)
 
-    source_rows, *parts = run_concurrently(spark, raw.count, fact_and_years, locations_and_bridge, other_tables)
+    parts = run_concurrently(spark, fact_and_years, locations_and_bridge, other_tables)
+    source_rows = seen.get["rows"]
     written = {name: table for part in parts for name, table in part.items()}
     schemas = {name: table.schema.jsonValue() for name, table in written.items()}
     storage.write_json(spark, f"{folder}/{_CONTENTS}", {"source_rows": source_rows, "tables": schemas})

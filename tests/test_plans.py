@@ -120,14 +120,23 @@ def test_the_history_leaves_unrevised_crashes_in_the_tasks_that_read_them(spark)
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 @pytest.mark.parametrize("keys, max_words", [(0, 100), (300, 100), (300, 1)])
-def test_sparing_rows_gives_the_plain_join_even_with_a_full_filter(spark, monkeypatch, how, keys, max_words):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_sparing_rows_gives_the_plain_join_even_with_a_full_filter(spark, monkeypatch, how, keys, max_words, threshold):
     monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", max_words)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = spark.range(3000).selectExpr("id", "if(id % 7 = 0, NULL, string(id % 2000)) AS key")
     lookup = spark.range(keys).selectExpr("if(id % 50 = 0, NULL, string(id % 200 * 11)) AS key", "id AS found")
     joined, plain = join_sparing_nulls(rows, lookup, "key", how), rows.join(lookup, "key", how)
     assert joined.dtypes == plain.dtypes and values(joined) == values(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_are_read_once_beside_a_lookup_that_is_broadcast(spark, plan_of, how):
+    plan = plan_of(join_sparing_nulls(spark.range(3000), spark.range(10), "id", how))
+    assert plan.count("Range (0, 3000") == 1 and "Exchange hashpartitioning" not in plan
+
+
 @pytest.fixture
 def passes_through(spark, monkeypatch):
     """Counts how often the six crashes of the sound tables flow out of the DataFrames that a function returns."""
@@ -167,6 +176,13 @@ def test_screening_joins_once(spark, tmp_path, passes_through):
     assert passes() == 1
 
 
+@pytest.mark.parametrize("job, most", [(warehousing.screened_release_build, 3), (warehousing.warehouse_build, 2)])
+def test_a_build_makes_no_pass_only_to_count_the_crashes(spark, tmp_path, passes_through, job, most):
+    passes = passes_through("read_source", tables, warehousing)
+    job(spark, write_tables(tmp_path, **sound_tables())).collect()
+    assert 1 <= passes() <= most
+
+
 def test_a_refresh_parses_the_crash_files_once(spark, tmp_path, passes_through):
     passes = passes_through("parse_records", delivered)
     assert publication.full_refresh(spark, write_tables(tmp_path, **download_tables(sound_tables()))).count() == 3

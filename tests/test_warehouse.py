@@ -19,6 +19,7 @@ from kerbline.quality.profile import write_profile
 from kerbline.quality.reconciliation import reconcile_layers
 from kerbline.quality.screening import build_screened
 from kerbline.quality.validation import persistence_is_possible, validate_warehouse
+from kerbline.schemas import CRASH_SCHEMA
 from kerbline.warehouse import dimensions, facts
 from kerbline.warehouse.build import build_warehouse, open_warehouse
 from tests.builders import RETRIEVAL, area, crash, crashes_of, frames, population_of, sound_tables, write_tables
@@ -165,6 +166,20 @@ def test_the_profile_lists_every_label_of_a_shifted_column(spark, tmp_path):
     assert profile["distinct_values"] == {"crash_severity": labels, "loc_abs_remoteness": [""]}
 
 
+def test_screening_accounts_for_null_and_repeated_rows_when_none_is_sound(spark, tmp_path):
+    twice = crash(None, crash_ref_number="twice", count_casualty_total=None)
+    rows = [{}, twice, twice | {"crash_ref_number": " twice"}, crash(year=None)]
+    build = build_screened(frames(spark, TABLES | {"crash_locations": rows}), RETRIEVAL, str(tmp_path))
+    assert values(build.outcomes()) == [
+        ("bad_year", None, 1, 1),
+        ("no_reference", None, 1, None),
+        ("repeated_reference", 2022, 2, None),
+    ]
+    assert build.quarantined_crashes.columns == [*CRASH_SCHEMA.names, "reason"]
+    assert (build.warehouse.source_rows, build.warehouse["dim_year"].count()) == (0, 0)
+    assert "crash_row_count" not in build.report.failures and not build.report.passed
+
+
 def test_screening_publishes_the_sound_rest_and_keeps_rejects_unchanged(spark, tmp_path):
     rejects = {
         "no_reference": crash(crash_ref_number="\t", year=None),
