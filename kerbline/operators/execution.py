Stop rereading releases and reranking winners in release_rollover

Symptom: release_rollover read 10.6 million rows and shuffled 102 MB for two releases of 2 million crashes and 150,000 revisions.
Evidence: Each release was scanned in full for its digest and again to be stored. The stored winning revisions were shuffled and ranked anew on every read, although they already had one row per key.
Fix: Take a new release's digest while it is written, and scan ahead only if its name and cut-off are those already stored. Rank stored rows only when they lie in several segments. revision_merge and the stream jobs share this code, and stored digests stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1924 -> 1743 s, shuffle 1.04 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.76 GB, longest task 48 -> 60 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 8532 -> 8164 s, shuffle 6.24 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 10.54 GB, longest task 75 -> 96 s, peak JVM execution memory of a task 587 -> 487 MB; with hot keys, at 1 GB of input CPU 1852 -> 1758 s, shuffle 1.04 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.76 GB, longest task 46 -> 60 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -10,14 +10,14 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline import storage
 from kerbline.errors import TooManyRowsError
-from kerbline.functions.text import quoted
+from kerbline.functions.text import own_method_sql, quoted
 
 Key = TypeVar("Key")
 Value = TypeVar("Value")
@@ -63,12 +63,34 @@ def with_salt(rows: DataFrame, name: str) -> DataFrame:
     return in_order.withColumn(name, F.monotonically_increasing_id())
 
 
-def content_digest(rows: DataFrame) -> str:
-    """A short text that changes when the rows do, but not with their order or partitioning."""
+def _row_hash_sql(rows: DataFrame) -> str:
     # The hash skips nulls, so their places are hashed as well.
     hashed = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
-    count, total = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({hashed}) AS DECIMAL(20)))").first()
-    return f"{count}:{total}"
+    return f"xxhash64({hashed})"
+
+
+def _digest_parts(row_hash: str) -> list[Column]:
+    return [F.expr("count(*) AS row_count"), F.expr(f"sum(CAST({row_hash} AS DECIMAL(20))) AS total")]
+
+
+def observe_digest(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Observation]:
+    """The prepared rows, and an observation in which writing them leaves the ``content_digest`` of the given ones.
+
+    ``prepare`` must keep every row and pass integer columns through. It comes before the observation, which would
+    otherwise part it from the scan's generated code and slow it down.
+    """
+    seen = Observation()
+    hashed = rows.selectExpr("*", f"{own_method_sql(_row_hash_sql(rows))} AS _row_hash")
+    return prepare(hashed).observe(seen, *_digest_parts("_row_hash")).drop("_row_hash"), seen
+
+
+def content_digest(rows: DataFrame | Observation) -> str:
+    """A short text that changes when the rows do, but not with their order or partitioning.
+
+    It takes a scan, unless the rows are given by their observation from ``observe_digest``.
+    """
+    parts = rows.get if isinstance(rows, Observation) else rows.agg(*_digest_parts(_row_hash_sql(rows))).first()
+    return f"{parts['row_count']}:{parts['total']}"
 
 
 def map_concurrently(

@@ -154,13 +154,19 @@ class StoredTable(_Published):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the DataFrame."""
+        return union_all(self.read_segments())
+
+    def read_segments(self) -> list[DataFrame]:
+        """The rows of each segment that the table has now."""
         state = self._state()
         schema = StructType.fromJson(state["schema"])
-        folders = (f"{self.root}/{name}" for name in state["segments"])
-        return union_all(read_parquet(self.spark, folder, schema) for folder in folders)
+        return [read_parquet(self.spark, f"{self.root}/{name}", schema) for name in state["segments"]]
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Make these rows the whole table, in one step with the notes. They may be computed from the table itself."""
+        """Make these rows the whole table, in one step with the notes. They may be computed from the table itself.
+
+        A note that is given as a function is worked out after the rows are written.
+        """
         self._add(rows, [], partition_by, notes)
 
     def append(self, rows: DataFrame) -> None:
@@ -170,6 +176,7 @@ class StoredTable(_Published):
     def _add(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], notes: dict[str, Any]) -> None:
         folder = self.new_folder()
         _write(rows, folder, partition_by)
+        notes = {name: note() if callable(note) else note for name, note in notes.items()}
         self._switch(segments=[*kept, self._name(folder)], notes=notes, schema=rows.schema.toNullable().jsonValue())
 
 
@@ -209,10 +216,12 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the keys that occur in ``keys``."""
-        rows = self._table.read()
+        segments = self._table.read_segments()
+        rows = union_all(segments)
         if keys is not None:
             rows = rows.join(keys, self._key, "left_semi")
-        return self._winners(rows)
+        # A segment is written with one row per key, so only rows of different segments compete.
+        return self._winners(rows) if len(segments) > 1 else rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, [self._key], [F.desc(name) for name in self._version])

@@ -13,7 +13,7 @@ from kerbline.functions.measures import fatal_and_serious
 from kerbline.functions.numbers import total
 from kerbline.functions.text import cleaned
 from kerbline.operators.cleaning import clean_values
-from kerbline.operators.execution import content_digest, materialise, materialise_all, run_concurrently
+from kerbline.operators.execution import content_digest, materialise, materialise_all, observe_digest, run_concurrently
 from kerbline.operators.joins import join_null_safe, join_sparing_nulls
 from kerbline.operators.ranking import first_per_group
 from kerbline.schemas import AREA, CRASH_REF, CRASH_SCHEMA, LOCATION_COLUMNS
@@ -59,9 +59,12 @@ class CrashTable:
 
         The release and its cut-off take effect in one step. Clearing away the older revisions changes no result.
         """
-        notes = {"release_name": name, "cut_off": cut_off, "source": content_digest(raw)}
-        if self.release.notes() != notes:
-            self.release.replace(clean_values(raw), **notes)
+        held, labels = self.release.notes(), {"release_name": name, "cut_off": cut_off}
+        # Only a release under the stored name and cut-off has to be scanned to tell whether it is new.
+        is_stored = labels.items() <= held.items() and held.get("source") == content_digest(raw)
+        if not is_stored:
+            rows, seen = observe_digest(raw, clean_values)
+            self.release.replace(rows, **labels, source=lambda: content_digest(seen))
         if cut_off is not None:
             self.revised.retain(made_after(cut_off))
             self.set_aside.retain(made_after(cut_off))

@@ -16,6 +16,7 @@ from kerbline.sources import tables
 from kerbline.warehouse.build import write_warehouse
 from kerbline.warehouse.facts import population_by_area
 from kerbline.warehouse.history import crash_versions
+from kerbline.warehouse.revisions import CrashTable
 from tests.builders import RETRIEVAL, download_tables, frame, frames, many_crashes, revision, sound_tables, write_tables
 from tests.compare import values
 
@@ -183,6 +184,23 @@ def test_a_build_makes_no_pass_only_to_count_the_crashes(spark, tmp_path, passes
     assert 1 <= passes() <= most
 
 
+def test_a_new_release_is_stored_in_one_pass(spark, tmp_path, passes_through):
+    passes = passes_through("read_source", tables)
+    release = tables.read_source(spark, write_tables(tmp_path, **sound_tables()), "crash_locations")
+    table = CrashTable(spark, str(tmp_path / "table"))
+    table.store_release(release, "old")
+    table.store_release(release, "new", cut_off=0)
+    assert passes() == 2
+
+
+def test_revisions_merged_at_once_are_not_ranked_again_when_read(spark, tmp_path, plan_of):
+    table = CrashTable(spark, str(tmp_path))
+    table.merge(frame(spark, "crash_revisions", [revision(1, "a", 2), revision(2, " a", 1), revision(3, None, 1)] * 2))
+    for stored, winner in (table.revised, 1), (table.set_aside, 3):
+        assert not re.search("Exchange|Window", plan_of(stored.read()))
+        assert values(stored.read(), "revision_id") == [(winner,)]
+
+
 def test_a_refresh_parses_the_crash_files_once(spark, tmp_path, passes_through):
     passes = passes_through("parse_records", delivered)
     assert publication.full_refresh(spark, write_tables(tmp_path, **download_tables(sound_tables()))).count() == 3

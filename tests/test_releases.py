@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 
 from kerbline import DEFAULTS, PopulationSource
-from kerbline.plans import ingestion, updates
+from kerbline.ingest.delivered import load_delivery
+from kerbline.ingest.snapshots import ingest_snapshots
+from kerbline.operators.execution import content_digest
+from kerbline.plans import ingestion, inputs, updates
 from kerbline.quality import acceptance
 from kerbline.schemas import AREA, CRASH_REF, CRASH_SCHEMA
 from kerbline.sources.stored import StoredTable, VersionedFolder
@@ -34,6 +37,16 @@ def test_a_changed_release_replaces_the_stored_one(spark, tmp_path):
     assert len([path for path in (tmp_path / "table" / "release").iterdir() if path.is_dir()]) == 2
 
 
+@pytest.mark.parametrize("rows", [[], [{}, {}, crash(crash_ref_number=" a", crash_latitude=float("nan"))] * 2])
+def test_a_stored_release_is_known_again_by_the_digest_of_its_raw_rows(spark, tmp_path, rows):
+    release, table = frame(spark, "crash_locations", rows), CrashTable(spark, str(tmp_path))
+    table.store_release(release, "new", CUT_OFF)
+    assert table.release.notes() == {"release_name": "new", "cut_off": CUT_OFF, "source": content_digest(release)}
+    segments = table.release.segments()
+    table.store_release(release, "new", CUT_OFF)
+    assert table.release.segments() == segments and table.read().count() == len(rows)
+
+
 def test_a_rollover_keeps_only_later_revisions_and_happens_in_one_step(spark, tmp_path, monkeypatch):
     changes = [revision(1, "a", 5), revision(2, "b", 6), revision(3, "c", 1, withdrawn=True)]
     revisions, table = frame(spark, "crash_revisions", changes), CrashTable(spark, str(tmp_path))
